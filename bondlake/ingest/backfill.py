@@ -1,6 +1,7 @@
 """Converting quote files straight into Bronze, without database or broker."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ def backfill_records(quotes: DataFrame, stamp_delay_days: int = STAMP_DELAY_DAYS
 
 def backfill(
     spark: SparkSession,
-    location: str,
+    locations: Sequence[str],
     lake: Lake,
     quarantine_folder: str,
     *,
@@ -43,13 +44,13 @@ def backfill(
     stamp_delay_days: int = STAMP_DELAY_DAYS,
     strict: bool = False,
 ) -> dict[str, int]:
-    """Add the quotes of every file at `location` to Bronze, and count the records per topic.
+    """Add the quotes delivered at `locations` to Bronze, and count the records per topic.
 
     They go to a subfolder of each topic that is named after their content. So a rerun adds
     nothing, and neither landed records nor earlier backfills are overwritten.
     """
     with (
-        open_deliveries(spark, [location]) as lines,
+        open_deliveries(spark, locations) as lines,
         screened_quotes(lines, quarantine_folder, strict) as quotes,
     ):
         records = backfill_records(quotes, stamp_delay_days)

@@ -57,13 +57,13 @@ def ingest_files(
     """Load the deliveries at `locations`, in order of preference, and count each table's rows.
 
     `mode` is `replace`, `append` or `upsert`. All written rows share one stamp, `load_time`,
-    which defaults to now.
+    which defaults to now. If the locations are empty, the tables keep their rows.
     """
-    load = LOAD_MODES[mode]
     with (
         open_deliveries(spark, locations) as lines,
         screened_quotes(lines, quarantine_folder, strict) as quotes,
     ):
+        load = append_to_tables if lines.isEmpty() else LOAD_MODES[mode]
         load(quotes, tables, load_time or utc_now())
     row_counts = run_each(spark, tables, lambda family: tables[family].read().count())
     log.info("Rows in the source tables: %s", row_counts)

@@ -81,7 +81,7 @@ def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot, work = Snapshot(spark, data_dir), scratch_folder(spark, "backfill")
     snapshot.restore_files(snapshot.file_lines().select("file_id").distinct(), f"{work}/files")
     lake = Lake.under(f"{work}/lake")
-    backfill(spark, f"{work}/files", lake, f"{work}/quarantine")
+    backfill(spark, [f"{work}/files"], lake, f"{work}/quarantine")
     return per_family(
         spark, lake.families, RECORD_SCHEMA, lambda family: read_bronze(spark, lake.bronze(family))
     )

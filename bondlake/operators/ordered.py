@@ -75,19 +75,21 @@ class LargeOrderedGroups(OrderedGroups):
         """Aggregate over earlier rows `_inside` and `_outside` the range, and the `_whole` group."""
         order = [F.desc(name) if backwards else F.asc(name) for name in self.order]
         range_key = ["_range", *self.keys]
-        ranged = rows.repartitionByRange(shuffle_partitions(rows), *self.keys, *order)
+        ranges = shuffle_partitions(rows)
+        ranged = rows.withColumn("_term", value).repartitionByRange(ranges, *self.keys, *order)
         # Range bounds come from a sample, so both passes must read one stored copy.
         ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
 
         group = Window.partitionBy(*self.keys)
-        summaries = ranged.groupBy(*range_key).agg(aggregate(value).alias("_summary"))
+        summaries = ranged.groupBy(*range_key).agg(aggregate("_term").alias("_summary"))
         carried = summaries.select(
             *range_key,
             aggregate("_summary").over(_before(group.orderBy("_range"))).alias("_outside"),
             aggregate("_summary").over(group).alias("_whole"),
         )
-        inside = aggregate(value).over(_before(Window.partitionBy(*range_key).orderBy(*order)))
-        return join_lookup(ranged.withColumn("_inside", inside), carried, range_key)
+        inside = aggregate("_term").over(_before(Window.partitionBy(*range_key).orderBy(*order)))
+        scanned = ranged.repartitionById(ranges, "_range").withColumn("_inside", inside)
+        return join_lookup(scanned, carried, range_key)
 
 
 def scan_groups(

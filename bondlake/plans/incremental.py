@@ -3,9 +3,8 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from bondlake.functions.times import millis_to_date, month_start
 from bondlake.operators.frames import cached, join_keys, run_each
@@ -30,6 +29,8 @@ from bondlake.sources.table import LakeTable, Partition
 log = logging.getLogger(__name__)
 
 _NAME = ("tipo", "family")
+_NAME_MONTH = (*_NAME, "quote_month")
+_SILVER_VERSION = "silver_version"
 
 
 class SilverStore:
@@ -134,36 +135,53 @@ class GoldStore:
             family=STRING, **types_of(GOLD_SCHEMA, GOLD_SCHEMA.names), updated_in=LONG
         )
         self.table = LakeTable(spark, f"{path}/names", schema)
-        self._months = LakeTable(spark, f"{path}/months", self._subtotal_schema())
+        subtotals = _monthly_subtotals(self._silver.load([]))
+        self._months = LakeTable(spark, f"{path}/months", subtotals.schema.toNullable())
 
     def refresh(self) -> None:
         """Upsert the names whose Silver rows changed. Repeating or resuming it is harmless."""
         version = self._silver.version()
-        done = {"silver_version": version}
-
-        since = self._months.marks().get("silver_version", 0)
-        if since < version:
-            subtotals = _monthly_subtotals(self._silver.read(self._silver.changed_since(since)))
-            with cached(subtotals.where(F.col("updated_in") > since)) as changed:
-                self._months.upsert(changed, [*_NAME, "quote_month"], marks=done)
-
-        since = self.table.marks().get("silver_version", 0)
-        if since < version:
-            months = self._months.read()
-            names = months.where(F.col("updated_in") > since).select(*_NAME)
-            totals = (
-                join_keys(months, names, _NAME, "left_semi")
-                .groupBy(*_NAME)
-                .agg(*gold.combined_subtotals(), F.max("updated_in").alias("updated_in"))
+        if (since := _silver_version(self._months)) < version:
+            self._refresh_months(since, version)
+        if (since := _silver_version(self.table)) < version:
+            self._refresh_names(since, version)
+
+    def _refresh_months(self, since: int, version: int) -> None:
+        """A month whose rows were all deleted stays, with null subtotals, to mark its name."""
+        folders = self._silver.changed_since(since)
+        subtotals = _monthly_subtotals(self._silver.read(folders))
+        if since:
+            stored = self._months.read().where(self._silver.is_in(folders))
+            sizes = stored.selectExpr(*_NAME_MONTH, "total_registros AS size_before")
+            subtotals = (
+                subtotals.unionByName(sizes, allowMissingColumns=True)
+                .groupBy(*_NAME_MONTH)
+                .agg(*gold.combined_subtotals(), *_greatest("updated_in", "size_before"))
+                .where(f"updated_in > {since} OR NOT total_registros <=> size_before")
             )
-            rows = totals.select(*_NAME, *gold.measures(), "updated_in")
-            self.table.upsert(rows, _NAME, marks=done)
+        with cached(subtotals.withColumn("updated_in", F.lit(version))) as changed:
+            self._months.upsert(changed, _NAME_MONTH, marks={_SILVER_VERSION: version})
+
+    def _refresh_names(self, since: int, version: int) -> None:
+        months = self._months.read()
+        names = months.where(F.col("updated_in") > since).select(*_NAME)
+        rows = (
+            join_keys(months, names, _NAME, "left_semi")
+            .groupBy(*_NAME)
+            .agg(*gold.combined_subtotals(), *_greatest("updated_in"))
+            .select(*_NAME, *gold.measures(), "updated_in")
+        )
+        has_quotes = F.isnotnull("total_registros")
+        self.table.upsert(rows, _NAME, keep=has_quotes, marks={_SILVER_VERSION: version})
+
 
-    def _subtotal_schema(self) -> StructType:
-        return _monthly_subtotals(self._silver.load([])).schema.toNullable()
+def _silver_version(table: LakeTable) -> int:
+    return table.marks().get(_SILVER_VERSION, 0)
 
 
 def _monthly_subtotals(silver: DataFrame) -> DataFrame:
-    return silver.groupBy(*_NAME, "quote_month").agg(
-        *gold.subtotals(), F.max("updated_in").alias("updated_in")
-    )
+    return silver.groupBy(*_NAME_MONTH).agg(*gold.subtotals(), *_greatest("updated_in"))
+
+
+def _greatest(*columns: str) -> list[Column]:
+    return [F.max(name).alias(name) for name in columns]

@@ -31,7 +31,7 @@ REJECT_COLUMNS = ("file_id", "line_no", "reason", "bad_field", "bad_value", "raw
 
 
 class NoReadableSourceError(RuntimeError):
-    """None of the locations holds a quote file that can be read."""
+    """None of the locations of the quote files can be read."""
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -197,7 +197,7 @@ def _read_location(
             scanned = scanned.where(F.col("delivery") != _delivery_of(F.lit(path), folder))
         else:
             log.info("Read %d lines from %s", line_count, location)
-            return lines if line_count else None
+            return None if failed and not line_count else lines
 
 
 def _failed_file(error: Py4JJavaError) -> str | None:

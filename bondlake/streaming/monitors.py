@@ -21,7 +21,7 @@ from bondlake.functions.times import (
     month_start,
     period_start,
 )
-from bondlake.operators.frames import cached
+from bondlake.operators.frames import cached, shuffle_partitions
 from bondlake.plans.silver import has_prices
 from bondlake.quality.delivery import landed_messages
 from bondlake.schema import (
@@ -240,7 +240,8 @@ def _start_upserts(
     keep: Column | None = None,
 ) -> StreamingQuery:
     def write(rows: DataFrame, _: Batch) -> None:
-        with cached(table.clustered(rows)) as updated:
+        # Spark 4.1 cannot cache a batch that claims a sort order; `coalesce` drops the claim.
+        with cached(rows.coalesce(shuffle_partitions(rows))) as updated:
             table.upsert(updated, key, keep)
 
     return start_stream(totals, write, checkpoint, interval, "update")

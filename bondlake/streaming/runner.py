@@ -1,12 +1,14 @@
 """What the streaming jobs share: how they start, and how they drop copies."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -37,10 +39,15 @@ def start_stream(
     Without a watermark state keeps growing, so it is kept on disk, in RocksDB, unless the session
     names another state store.
     """
+    settings = stream.sparkSession.conf
+    is_adaptive = settings.get(_ADAPTIVE)
 
     def write_batch(rows: DataFrame, number: int) -> None:
-        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(rows, Batch(stream_id, number))
+        spark = rows.sparkSession
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # A stateful stream turns adaptive execution off, but its own plan is fixed by now.
+        with _setting(spark, _ADAPTIVE, is_adaptive):
+            write(rows, Batch(stream_id, number))
 
     writer = (
         stream.writeStream.outputMode(output_mode)
@@ -48,14 +55,8 @@ def start_stream(
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    settings = stream.sparkSession.conf
-    if settings.get(_PROVIDER, None):
+    with _setting(stream.sparkSession, _PROVIDER, settings.get(_PROVIDER, _ROCKSDB)):
         return writer.start()
-    settings.set(_PROVIDER, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        settings.unset(_PROVIDER)
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -73,3 +74,16 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             yield batch.take(firsts["_row_min"].combine_chunks())
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
