@@ -29,7 +29,7 @@ def top_movers(quotes: DataFrame, count: int = 5) -> DataFrame:
     No bond's previous quote is later than that day. So ranking by the previous date first puts
     the eligible moves on top, and the day is then found from the few ranked rows, with no join.
     """
-    moves = _steps(priced(quotes), "price").withColumn("price_return", F.expr("price / previous - 1"))
+    moves = _steps(priced(quotes), "price").selectExpr("*", "price / previous - 1 AS price_return")
     direction = F.expr("CASE WHEN price_return > 0 THEN 'up' WHEN price_return < 0 THEN 'down' END")
     order = [F.desc("previous_date"), F.abs("price_return").desc(), "tipo", "data_vencimento"]
     ranked = top_per_group(

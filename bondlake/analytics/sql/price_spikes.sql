@@ -1,5 +1,6 @@
 WITH neighbourhoods AS (
-  SELECT *, list_sort(list(price) OVER (PARTITION BY family, tipo, data_vencimento ORDER BY data_base
+  SELECT *, list_sort(list(price) OVER (PARTITION BY family, tipo, data_vencimento
+                                        ORDER BY data_base
                                         ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING)) AS nearby
   FROM $priced_quotes
 )

@@ -1,4 +1,4 @@
-"""A bond's quotes against its family's trading days, the days on which any of its bonds is quoted."""
+"""A bond's quotes against its family's trading days: those on which any bond is quoted."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -53,6 +53,7 @@ _OPTIONS = {
     "load-time": {"type": datetime.fromisoformat, "help": "UTC stamp of the load; default: now"},
     "strict": {"action": "store_true", "help": "fail, before any write, on a rejected line"},
     "records-per-file": {"type": int, "default": 1_000_000},
+    "unique-offsets": {"action": "store_true", "help": "no message comes twice: keep no state"},
     "every-ms": {"type": int, "help": "keep running, at this interval"},
     "sql": {"help": "a query to show instead"},
     "output": {"required": True, "help": "a new folder"},
@@ -108,7 +109,7 @@ def _land(spark: SparkSession, args: Namespace) -> None:
         _lake(args).topic_roots(),
         f"{args.state}/landing",
         max_records_per_file=args.records_per_file,
-        redeliveries=False,
+        redeliveries=not args.unique_offsets,
         interval=args.every_ms and f"{args.every_ms} milliseconds",
     ).awaitTermination()
 
@@ -158,7 +159,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "check": (_check, [*_STORE, "table", "sql", "rows"]),
     "backfill": (_backfill, ["files", *_LAKE, "quarantine", "records-per-file", "strict"]),
     "capture": (_capture, [*_STORE, "table", *_TOPICS, "state", "every-ms"]),
-    "land": (_land, [*_TOPICS, *_LAKE, "state", "records-per-file", "every-ms"]),
+    "land": (_land, [*_TOPICS, *_LAKE, "state", "records-per-file", "unique-offsets", "every-ms"]),
     "refresh": (_refresh, [*_LAKE, "rows"]),
     "readback": (_readback, [*_LAKE, "rows"]),
     "report": (_report, [*_LAKE, "sql", "rows"]),

@@ -15,7 +15,7 @@ def has_definition(name: str) -> bool:
 
 
 def sql_definition(name: str) -> str:
-    """The statement in `<name>.sql`, with each `$other` replaced by that statement as a subquery."""
+    """The statement in `<name>.sql`, with each `$other` expanded to that one as a subquery."""
     template = Template(_FILES[name].read_text(encoding="utf-8"))
     parts = {other: f"(\n{sql_definition(other)})" for other in template.get_identifiers()}
     return template.substitute(parts)

@@ -15,6 +15,12 @@ def loads_into(family: str, name: Column) -> Column:
     return F.coalesce(name.rlike(f"(?i){FAMILY_WORDS[family]}"), F.lit(False))
 
 
+def load_families(name: Column) -> Column:
+    """The array of all families that a name loads into."""
+    matches = (F.when(loads_into(family, name), family) for family in FAMILY_WORDS)
+    return F.array_compact(F.array(*matches))
+
+
 def backfill_family(name: Column) -> Column:
     """The backfill's rule: `ipca` if the name holds that word in capitals, else `pre`."""
     return F.when(name.contains(FAMILY_WORDS["ipca"]), "ipca").otherwise("pre")

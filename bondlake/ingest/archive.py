@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bondlake.functions.csv_text import charset_of, decode_line
 from bondlake.functions.routing import backfill_family, loads_into
-from bondlake.sources.quote_files import chosen_files
+from bondlake.sources.deliveries import chosen_files
 
 
 def delivery_outcomes(fetch_attempts: DataFrame, lines: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from bondlake.functions.times import midnight_millis
 from bondlake.ingest.loads import screened_quotes
 from bondlake.operators.frames import fingerprint, run_each
 from bondlake.schema import DATES, FIELDS
+from bondlake.sources.deliveries import open_deliveries
 from bondlake.sources.lake import Lake, write_records
-from bondlake.sources.quote_files import open_deliveries
 from bondlake.sources.storage import Folder
 
 log = logging.getLogger(__name__)

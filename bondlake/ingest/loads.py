@@ -14,7 +14,8 @@ from bondlake.functions.times import utc_now
 from bondlake.operators.frames import run_each
 from bondlake.operators.ranking import newest
 from bondlake.schema import FAMILIES, FIELDS, KEY, NUMBERS, TABLE_PREFIX
-from bondlake.sources.quote_files import accepted, open_deliveries, parsed_once, rejected
+from bondlake.sources.deliveries import open_deliveries
+from bondlake.sources.quote_files import accepted, parsed_once, rejected
 from bondlake.sources.source_tables import SourceStore, SourceTable, conform
 from bondlake.sources.storage import materialize, quarantine
 

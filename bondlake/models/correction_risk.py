@@ -87,7 +87,8 @@ def score(rows: DataFrame, model_folder: str) -> DataFrame:
     model = LogisticRegressionModel.load(f"{model_folder}/regression")
     described = _with_name_records(rows, model_folder)
     scored = model.transform(described.withColumn("features", array_to_vector(_features())))
-    return scored.select("seq", *_QUOTE, "corrected", vector_to_array("probability")[1].alias("risk"))
+    risk = vector_to_array("probability")[1]
+    return scored.select("seq", *_QUOTE, "corrected", risk.alias("risk"))
 
 
 def evaluate(scored: DataFrame) -> float:

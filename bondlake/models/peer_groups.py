@@ -52,7 +52,8 @@ class PeerGroups:
         if not any(scales):
             return cls(means, scales, [[0.0] * len(FEATURES)])
 
-        points = profiles.select(array_to_vector(F.array(*_scaled(means, scales))).alias("features"))
+        point = array_to_vector(F.array(*_scaled(means, scales)))
+        points = profiles.select(point.alias("features"))
         runs = run_each(
             profiles.sparkSession,
             range(restarts),

@@ -72,7 +72,7 @@ class LargeOrderedGroups(OrderedGroups):
     def _scan(
         self, rows: DataFrame, aggregate: Callable, value: Column, backwards: bool = False
     ) -> DataFrame:
-        """Aggregate over earlier rows `_inside` and `_outside` the range, and the `_whole` group."""
+        """Aggregate earlier rows `_inside` and `_outside` the range, and the `_whole` group."""
         order = [F.desc(name) if backwards else F.asc(name) for name in self.order]
         range_key = ["_range", *self.keys]
         ranges = shuffle_partitions(rows)

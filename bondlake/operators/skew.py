@@ -6,14 +6,15 @@ the route: both routes see all of their rows and give the same result.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bondlake.operators.frames import join_keys, shuffle_partitions
+from bondlake.sources.storage import checkpoint
 
 # Session settings, with their defaults.
 HOT_KEY_ROWS = ("spark.bondlake.hotKeyRows", "20000")
-BROADCAST_ROWS = ("spark.bondlake.broadcastRows", "100000")
+BROADCAST_BYTES = ("spark.bondlake.broadcastBytes", str(256 * 2**20))
 
 _SAMPLED_ROWS_OF_HOT_KEY = 100
 # A key that misses this list holds less than one row in ten thousand.
@@ -26,7 +27,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     limit = int(rows.sparkSession.conf.get(*HOT_KEY_ROWS))
     fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / limit)
     key_hash = F.xxhash64(*keys)
-    counts = rows.sample(fraction, seed=0).groupBy(key_hash.alias("hash")).count()
+    counts = rows.sample(fraction=fraction, seed=1).groupBy(key_hash.alias("hash")).count()
     hottest = counts.where(F.col("count") >= limit * fraction).orderBy(F.desc("count"))
     hashes = [row.hash for row in hottest.take(_MAX_HOT_KEYS)]
     return key_hash.isin(hashes) if hashes else None
@@ -75,17 +76,17 @@ def join_skewed(
 
 
 class Lookup:
-    """A narrow table with at most one row per key, which is usually small but need not be.
+    """A table with at most one row per key, which is usually small but need not be.
 
-    It is broadcast if it proves to be within the row limit, and else left to `join_skewed`.
+    It is computed once and measured. Within the limit it is broadcast, and beyond it joined by
+    `join_skewed`. Its size as JSON serves as a generous estimate of its size in memory.
     """
 
     def __init__(self, table: DataFrame):
-        spark = table.sparkSession
-        limit = int(spark.conf.get(*BROADCAST_ROWS))
-        head = table.limit(limit + 1).toArrow()
-        self._is_small = head.num_rows <= limit
-        self._table = spark.createDataFrame(head, table.schema) if self._is_small else table
+        measured = Observation()
+        size = F.expr("zeroifnull(sum(octet_length(to_json(struct(*))))) AS bytes")
+        self._table = checkpoint(table.hint("rebalance").observe(measured, size))
+        self._is_small = measured.get["bytes"] <= int(table.sparkSession.conf.get(*BROADCAST_BYTES))
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         if self._is_small:

@@ -10,11 +10,12 @@ from bondlake.capture.transport import carry_to_bronze
 from bondlake.functions.routing import loads_into
 from bondlake.ingest.loads import family_tables, replace_tables, screened_quotes
 from bondlake.operators.frames import local_frame, run_each
+from bondlake.operators.verification import expect_count
 from bondlake.plans.gold import ranking
-from bondlake.plans.refresh import build_layers, combined_gold, count_layers, expect_count
+from bondlake.plans.refresh import build_layers, combined_gold, verify_layers
 from bondlake.schema import BRONZE_SCHEMA
+from bondlake.sources.deliveries import open_deliveries
 from bondlake.sources.lake import Lake, read_bronze
-from bondlake.sources.quote_files import open_deliveries
 from bondlake.sources.source_tables import SourceStore
 from bondlake.sources.storage import CommitLog, Folder
 from bondlake.sources.topics import Topics
@@ -76,10 +77,9 @@ class Pipeline:
         funnels = build_layers(self._spark, lake, self._bronze)
 
         def check(family: str) -> None:
-            funnel, stored = funnels[family], count_layers(self._spark, lake, family)
+            funnel = funnels[family]
             expect_count(f"records in {lake.bronze(family)}", funnel.raw, expected_records[family])
-            expect_count(f"rows in {lake.silver(family)}", stored.silver_rows, funnel.final)
-            expect_count(f"quotes covered by {lake.gold(family)}", stored.gold_quotes, funnel.final)
+            verify_layers(self._spark, lake, family, funnel)
 
         run_each(self._spark, lake.families, check)
 

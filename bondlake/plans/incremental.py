@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondlake.functions.times import millis_to_date, month_start
-from bondlake.operators.frames import cached, join_keys, run_each
+from bondlake.operators.frames import cached, join_keys
+from bondlake.operators.verification import expect_count, row_counts
 from bondlake.plans import gold
-from bondlake.plans.refresh import expect_count
 from bondlake.plans.silver import decode_times, has_prices
 from bondlake.schema import (
     DATE,
@@ -102,12 +102,10 @@ class SilverStore:
             before = table.read(affected)
             remaining = join_keys(before, deleted.select(*self._key), self._key, "left_anti")
             staged = table.stage(table.clustered(remaining))
-            frames = {"before": before, "remaining": table.load(staged), "deleted": deleted}
-            counts = run_each(table.spark, frames, lambda name: frames[name].count())
-            accounted_for = counts["remaining"] + counts["deleted"]
-            expect_count("remaining and deleted rows", accounted_for, counts["before"])
+            stored_rows, kept_rows, deleted_rows = row_counts(before, table.load(staged), deleted)
+            expect_count("remaining and deleted rows", kept_rows + deleted_rows, stored_rows)
             table.commit(version, staged, affected)
-            log.info("Deleted %d rows from %d Silver folders", counts["deleted"], len(affected))
+            log.info("Deleted %d rows from %d Silver folders", deleted_rows, len(affected))
         return decode_times(deleted)
 
     def _winners(self, rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bondlake.functions.times import month_start, timestamp
 from bondlake.operators.frames import fingerprint, run_each
 from bondlake.operators.skew import join_lookup
+from bondlake.operators.verification import VerificationError
 from bondlake.plans.silver import current_versions, has_prices
 from bondlake.schema import BRONZE_SCHEMA, DATE, json_spelling
 from bondlake.sources.table import LakeTable
@@ -20,10 +21,6 @@ MAX_RECORDS_PER_FILE = 100_000
 _FOLDER = ["family", "landing_month"]
 
 
-class VerificationError(RuntimeError):
-    """A rewrite of Bronze did not pass its check, so the old files stay in use."""
-
-
 class BronzeArchive:
     """Bronze records with their provenance, in folders by family and landing month.
 

@@ -12,7 +12,7 @@ from bondlake.plans import gold, history, refresh, silver
 from bondlake.plans.chain import Pipeline
 from bondlake.plans.incremental import GoldStore, SilverStore
 from bondlake.plans.maintenance import BronzeArchive, landed_before
-from bondlake.schema import FIELDS, SILVER_SCHEMA
+from bondlake.schema import FIELDS, GOLD_SCHEMA, KEY, SILVER_SCHEMA
 from bondlake.sources.lake import Lake, per_family, read_silver
 from bondlake.sources.snapshot import YEAR_START, Snapshot, instalments
 from bondlake.sources.source_tables import open_store
@@ -47,8 +47,12 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bonds of all families by mean buy price, highest first."""
-    quotes = silver.current_versions(Snapshot(spark, data_dir).bronze())
-    return gold.ranking(gold.to_gold(quotes, ["family", "tipo"]))
+    snapshot = Snapshot(spark, data_dir)
+
+    def gold_of(family: str) -> DataFrame:
+        return gold.to_gold(silver.current_versions(snapshot.bronze(family), KEY))
+
+    return gold.ranking(per_family(spark, snapshot.families(), GOLD_SCHEMA, gold_of))
 
 
 def lake_readback_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondlake.operators.frames import local_frame, run_each
+from bondlake.operators.verification import expect_count
 from bondlake.plans.gold import build_gold, ranking
 from bondlake.plans.silver import Funnel, build_silver
 from bondlake.schema import DOUBLE, GOLD_SCHEMA, LONG, STRING, struct_of
@@ -29,15 +30,6 @@ _SUMMARY = struct_of(
 )
 
 
-class CountMismatchError(RuntimeError):
-    """Rows were lost or gained between two stages."""
-
-
-def expect_count(what: str, found: int, expected: int) -> None:
-    if found != expected:
-        raise CountMismatchError(f"Expected {expected} {what}, but found {found}")
-
-
 @dataclass(frozen=True)
 class StoredCounts:
     """What one family's written layers hold."""
@@ -61,21 +53,23 @@ def refresh_lake(spark: SparkSession, lake: Lake) -> Refresh:
 
     Bronze is only read, so after a failure at any point a rerun gives the same lake.
     """
-    funnels = build_layers(spark, lake, lambda family: read_bronze(spark, lake.bronze(family)))
+    bronze = {family: read_bronze(spark, lake.bronze(family)) for family in lake.families}
+    funnels = build_layers(spark, lake, bronze.get)
 
     def summarize(family: str) -> tuple:
-        funnel, stored = funnels[family], count_layers(spark, lake, family)
-        expect_count(f"rows in {lake.silver(family)}", stored.silver_rows, funnel.final)
-        expect_count(f"quotes covered by {lake.gold(family)}", stored.gold_quotes, funnel.final)
-        gold = read_gold(spark, lake.gold(family)).select("tipo", "media_pucompramanha")
-        top = gold.orderBy(F.desc("media_pucompramanha"), "tipo").first() or (None, None)
+        funnel, gold = funnels[family], read_gold(spark, lake.gold(family))
+        stored = verify_layers(spark, lake, family, funnel)
+        _show(lake.bronze(family), bronze[family])
+        _show(lake.silver(family), read_silver(spark, lake.silver(family)))
+        _show(lake.gold(family), gold)
+        by_price = gold.orderBy(F.desc("media_pucompramanha"), "tipo")
+        top = by_price.select("tipo", "media_pucompramanha").first() or (None, None)
         losses = (funnel.raw, funnel.invalid, funnel.removed)
         return (family, *losses, stored.silver_rows, stored.gold_rows, *top)
 
     summary = local_frame(spark, run_each(spark, lake.families, summarize).values(), _SUMMARY)
     report = ranking(combined_gold(spark, lake))
-    if log.isEnabledFor(logging.INFO):
-        _show_layers(spark, lake, report)
+    _show("Ranking", report)
     return Refresh(summary, funnels, report)
 
 
@@ -108,6 +102,14 @@ def count_layers(spark: SparkSession, lake: Lake, family: str) -> StoredCounts:
     )
 
 
+def verify_layers(spark: SparkSession, lake: Lake, family: str, funnel: Funnel) -> StoredCounts:
+    """Count one family's stored layers, and check that both hold every cleaned quote."""
+    stored = count_layers(spark, lake, family)
+    expect_count(f"rows in {lake.silver(family)}", stored.silver_rows, funnel.final)
+    expect_count(f"quotes covered by {lake.gold(family)}", stored.gold_quotes, funnel.final)
+    return stored
+
+
 def readback(spark: SparkSession, lake: Lake) -> DataFrame:
     """Per family and layer, the rows stored and the quotes they stand for."""
     counts = run_each(spark, lake.families, lambda family: count_layers(spark, lake, family))
@@ -125,14 +127,6 @@ def _totals(layer: DataFrame, folder: str, *aggregates: str) -> tuple:
         raise LayerError(folder) from error
 
 
-def _show_layers(spark: SparkSession, lake: Lake, report: DataFrame) -> None:
-    for family in lake.families:
-        _show(lake.bronze(family), read_bronze(spark, lake.bronze(family)))
-        _show(lake.silver(family), read_silver(spark, lake.silver(family)))
-        _show(lake.gold(family), read_gold(spark, lake.gold(family)))
-    _show("Ranking", report)
-
-
 def _show(title: str, rows: DataFrame) -> None:
     sample = "\n".join(" | ".join(map(str, row)) for row in rows.take(5))
     log.info("%s\n%s%s", title, rows.schema.treeString(), sample)

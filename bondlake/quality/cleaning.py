@@ -1,4 +1,4 @@
-"""What cleaning does to Bronze: which records are lost and why, and which survivors are doubtful."""
+"""Which Bronze records cleaning removes and why, and which of the survivors are doubtful."""
 
 import logging
 from functools import reduce
@@ -88,7 +88,6 @@ def corrections(records: DataFrame) -> DataFrame:
     """The quotes whose final prices differ from those first published, and the delay."""
     return (
         first_and_last_versions(records)
-        .where("first.pucompramanha != last.pucompramanha OR first.puvendamanha != last.puvendamanha")
         .selectExpr(
             "last.seq AS seq",
             "first.seq AS first_seq",
@@ -100,6 +99,7 @@ def corrections(records: DataFrame) -> DataFrame:
             "last.puvendamanha AS final_sell",
             "try_subtract(last.dt_update, first.dt_update) AS delay_ms",
         )
+        .where("first_buy != final_buy OR first_sell != final_sell")
     )
 
 

@@ -79,9 +79,8 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         *_PARTITION, F.inline(neighbours)
     )
     in_order = Window.partitionBy(*_PARTITION).orderBy("block")
-    between = blocks.agg(F.min("msg_offset").alias("after"), F.max("msg_offset").alias("last")).select(
-        *_PARTITION, F.lag("last").over(in_order).alias("before"), "after"
-    )
+    ends = blocks.agg(F.min("msg_offset").alias("after"), F.max("msg_offset").alias("last"))
+    between = ends.select(*_PARTITION, F.lag("last").over(in_order).alias("before"), "after")
     return (
         inside.unionByName(between)
         .where("after - before > 1")

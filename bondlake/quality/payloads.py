@@ -6,36 +6,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondlake.functions.binding import computed_once
-from bondlake.functions.json_text import decode_record, is_plain_record, member_types, skeleton
-from bondlake.operators.frames import run_each
-from bondlake.plans.refresh import expect_count
-from bondlake.schema import MESSAGE_ID, RECORD_SCHEMA, json_spelling
+from bondlake.functions.json_text import is_plain_record, member_types, skeleton
+from bondlake.operators.verification import expect_count, row_counts
+from bondlake.schema import FIELDS, MESSAGE_ID, RECORD_SCHEMA, json_spelling
 from bondlake.sources.storage import materialize, quarantine
+from bondlake.sources.topics import with_records
 
 log = logging.getLogger(__name__)
 
 
 def scan_messages(messages: DataFrame, quarantine_folder: str) -> DataFrame:
     """The messages that fit the declared schema, parsed. The others are quarantined as they are."""
-    parsed = messages.withColumn("record", computed_once(decode_record(F.col("payload"))))
     # Parsing comes first, so that only unreadable payloads are shuffled as text.
-    slim = parsed.selectExpr(
-        *MESSAGE_ID,
-        "record.*",
-        "record IS NOT NULL AS readable",
-        "IF(record IS NULL, payload, NULL) AS payload",
+    slim = with_records(messages).selectExpr(
+        *MESSAGE_ID, *FIELDS, "readable", "IF(readable, NULL, payload) AS payload"
     )
     scanned = materialize(slim.distinct(), "messages")
     unreadable = scanned.where("NOT readable").select(*MESSAGE_ID, "payload")
-    frames = {
-        "input": messages.select(*MESSAGE_ID).distinct(),
-        "readable": scanned.where("readable").drop("readable", "payload"),
-        "quarantined": quarantine(unreadable, quarantine_folder),
-    }
-    counts = run_each(messages.sparkSession, frames, lambda name: frames[name].count())
-    expect_count("messages", counts["readable"] + counts["quarantined"], counts["input"])
-    log.info("Messages scanned: %s", counts)
-    return frames["readable"]
+    quarantined = quarantine(unreadable, quarantine_folder)
+    readable = scanned.where("readable").drop("readable", "payload")
+
+    total, good, bad = row_counts(messages.select(*MESSAGE_ID).distinct(), readable, quarantined)
+    expect_count("readable and quarantined messages", good + bad, total)
+    log.info("Read %d messages and quarantined %d", good, bad)
+    return readable
 
 
 def infer_schema(messages: DataFrame) -> DataFrame:

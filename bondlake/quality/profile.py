@@ -12,7 +12,7 @@ from bondlake.schema import NUMBERS, TIMES
 
 
 def column_profile(records: DataFrame) -> DataFrame:
-    """Per family and field: nulls, NaNs, exact distinct values and range (of lengths, for names)."""
+    """Per family and field: nulls, NaNs, exact distinct values and range (for names, of length)."""
     cells = [
         *(f"'{name}', {name}, NULL, NULL" for name in NUMBERS),
         *(f"'{name}', NULL, {name}, NULL" for name in TIMES),

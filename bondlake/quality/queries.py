@@ -3,15 +3,21 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bondlake.capture.cursors import current_cursors
-from bondlake.plans.silver import has_prices
-from bondlake.quality import cleaning, delivery, payloads, profile, reconcile
+from bondlake.functions.routing import load_families
+from bondlake.plans.silver import current_versions, decode_times, has_prices
+from bondlake.quality import cleaning, delivery, freshness, payloads, profile, reconcile, repair
 from bondlake.schema import FAMILIES, TABLE_PREFIX
+from bondlake.sources.lake import family_of_topic
+from bondlake.sources.quote_files import accepted, parse_lines
 from bondlake.sources.snapshot import Snapshot
 from bondlake.sources.storage import materialize, quarantine, scratch_folder
+from bondlake.sources.topics import with_records
 
 NAME_PREFIXES = {"ipca": "Papel IPCA", "pre": "Papel Prefixado"}
+FIELD_ALIASES = {"PU_Compra": "pucompramanha", "PU_Venda": "puvendamanha", "PU_Base": "pubasemanha"}
 
 
 def bronze_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +111,36 @@ def source_silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key on which the source tables and Silver disagree."""
     snapshot = Snapshot(spark, data_dir)
     return reconcile.disagreements(snapshot.source_rows(), snapshot.bronze())
+
+
+def message_repair(
+    spark: SparkSession, data_dir: str, aliases: Mapping[str, str] = FIELD_ALIASES
+) -> DataFrame:
+    """The quotes that can be recovered from enveloped, renamed or mistyped messages."""
+    return repair.repaired_messages(Snapshot(spark, data_dir).messages(), aliases)
+
+
+def garbled_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bond names whose accents were garbled by a wrong charset, and what they should be."""
+    return repair.garbled_names(Snapshot(spark, data_dir).bronze())
+
+
+def pipeline_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each stage, from the files to Silver, is behind the newest quote."""
+    snapshot = Snapshot(spark, data_dir)
+    delivered = accepted(parse_lines(snapshot.delivered_lines()))
+    published = with_records(snapshot.messages().distinct()).where("readable")
+    stages = {
+        "files": delivered.withColumn("family", F.explode(load_families(F.col("tipo")))),
+        "source": snapshot.source_rows(),
+        "topic": decode_times(published).withColumn("family", family_of_topic(F.col("topic"))),
+        "bronze": decode_times(snapshot.bronze()),
+        "silver": decode_times(current_versions(snapshot.bronze())),
+    }
+    return freshness.stage_freshness(stages)
+
+
+def delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many keys each delivered file adds, repeats and revises."""
+    lines = Snapshot(spark, data_dir).delivered_lines()
+    return freshness.delivery_changes(accepted(parse_lines(lines)))

@@ -47,6 +47,11 @@ def topic_of_family(family: Column) -> Column:
     return F.concat(F.lit(TOPIC_PREFIX + TABLE_PREFIX), family)
 
 
+def family_of_topic(topic: Column) -> Column:
+    """The inverse of `topic_of_family`."""
+    return F.substr(topic, F.lit(len(TOPIC_PREFIX + TABLE_PREFIX) + 1))
+
+
 def bronze_folder(root: str, topic: str) -> str:
     """Where a topic lands. Topic names can come from the data, so they are checked."""
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", topic):
@@ -131,6 +136,14 @@ def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_records(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The Bronze records of all families, with a `family` column, as the analyses take them."""
+    schema = struct_of(seq=LONG, **types_of(RECORD_SCHEMA, FIELDS))
+    return per_family(
+        spark, lake.families, schema, lambda family: read_bronze(spark, lake.bronze(family))
+    )
+
+
 def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line in the Bronze folders under `root`, unparsed: `topic` and `line_text`."""
     frames = [

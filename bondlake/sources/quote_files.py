@@ -1,39 +1,25 @@
-"""Reading published quote files.
+"""Parsing the lines of published quote files.
 
 Spark's CSV reader takes one charset and one column order for a whole scan, and gives no line
 numbers. These files mix charsets line by line and reorder their columns. So they are read as
 splittable lines of bytes, `(file_id, line_no, raw_line)`, and parsed by column expressions.
 """
 
-import logging
-import re
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from bondlake.functions import csv_text
 from bondlake.functions.binding import computed_once
-from bondlake.functions.times import to_utc
-from bondlake.operators.frames import cached, union_all
-from bondlake.operators.ranking import first_per_group
+from bondlake.operators.frames import cached
 from bondlake.operators.skew import join_lookup
 from bondlake.schema import CSV_NAMES, DATES, NUMBERS
-from bondlake.sources.storage import Folder
-
-log = logging.getLogger(__name__)
 
 REJECT_COLUMNS = ("file_id", "line_no", "reason", "bad_field", "bad_value", "raw_line")
 
 
-class NoReadableSourceError(RuntimeError):
-    """None of the locations of the quote files can be read."""
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One row per data line: its own columns, the eight typed fields and why it is rejected.
 
@@ -108,134 +94,3 @@ def _first_fault(texts: dict[str, Column]) -> Column:
         is_bad = F.isnull(name) & ~csv_text.is_null_marker(texts[name])
         first = first.when(is_bad, fault("bad_number", name))
     return first
-
-
-def chosen_files(fetch_attempts: DataFrame) -> DataFrame:
-    """Of a log of attempts to fetch each delivery, the readable one that is most preferred."""
-    return first_per_group(
-        fetch_attempts.where("readable"), ["delivery_id"], ["preference", "file_id"]
-    )
-
-
-def scan_files(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, location: str
-) -> DataFrame:
-    """The lines of a file, or of all files under a folder, in no need of a common charset.
-
-    Each entry of the folder is a `delivery`: a file, or a subfolder of files with a header each.
-    """
-    text = reader.text(location, lineSep="\n", recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
-    return text.select(
-        path.alias("file_id"),
-        _delivery_of(path, Folder(spark, location)).alias("delivery"),
-        to_utc(F.col("_metadata.file_modification_time")).alias("fetched_at"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").cast("binary").alias("raw_line"),
-    )
-
-
-@contextmanager
-def numbered_lines(scanned: DataFrame, fetch_log: DataFrame | None = None) -> Iterator[DataFrame]:
-    """Give the rows of `scan_files` their line numbers, without gathering a file in one task."""
-    with cached(_with_positions(scanned)) as lines:
-        yield _number(lines, _splits(lines), fetch_log)
-
-
-@contextmanager
-def open_deliveries(
-    spark: SparkSession, locations: Sequence[str], fetch_log: DataFrame | None = None
-) -> Iterator[DataFrame]:
-    """The lines of every delivery, each from the first location where it can be read.
-
-    `locations` are in order of preference, such as the publisher's folder and a local mirror, or
-    a single file and its copy. Copies of a delivery are never combined.
-
-    Lines come with their `delivery` and its `fetched_at`. That is the file's modification time,
-    unless a `fetch_log` with these two columns gives another.
-    """
-    with ExitStack() as caches:
-        scans, splits = [], None
-        for location in locations:
-            lines = _read_location(spark, location, splits, caches)
-            if lines is None:
-                continue
-            scans.append(lines)
-            found = _splits(lines)
-            if splits is not None:
-                found = splits.unionByName(found.join(splits, "delivery", "left_anti"))
-            splits = found
-        if not scans:
-            raise NoReadableSourceError(f"No quote file can be read in {', '.join(locations)}")
-        yield _number(union_all(scans), splits, fetch_log)
-
-
-def _read_location(
-    spark: SparkSession, location: str, found: DataFrame | None, caches: ExitStack
-) -> DataFrame | None:
-    """Cache the readable deliveries of a location; None if it adds nothing to those `found`."""
-    try:
-        folder = Folder(spark, location)
-        if found is not None and _listing(folder).join(found, "delivery", "left_anti").isEmpty():
-            return None
-        scanned = scan_files(spark, spark.read, location)
-    except (AnalysisException, Py4JJavaError) as error:
-        log.warning("Cannot open %s: %s", location, error)
-        return None
-
-    failed = set()
-    while True:
-        lines = caches.enter_context(cached(_with_positions(scanned)))
-        try:
-            line_count = lines.count()
-        except Py4JJavaError as error:
-            path = _failed_file(error)
-            if path is None or path in failed:
-                raise
-            failed.add(path)
-            log.warning("Cannot read %s; its delivery is left to the next location", path)
-            scanned = scanned.where(F.col("delivery") != _delivery_of(F.lit(path), folder))
-        else:
-            log.info("Read %d lines from %s", line_count, location)
-            return None if failed and not line_count else lines
-
-
-def _failed_file(error: Py4JJavaError) -> str | None:
-    match = re.search(r"\[FAILED_READ_FILE.*? reading file (\S+)\. ", str(error))
-    return match and match.group(1)
-
-
-def _listing(folder: Folder) -> DataFrame:
-    files = folder.spark.read.load(folder.path, format="binaryFile", recursiveFileLookup=True)
-    return files.select(_delivery_of(F.col("_metadata.file_path"), folder).alias("delivery"))
-
-
-def _delivery_of(path: Column, location: Folder) -> Column:
-    """The segment of a file's URI that follows the location; empty if the location is the file."""
-    scheme_and_host = r"\A[^/]*+(?://[^/]*+)?+"
-    return F.regexp_extract(path, f"{scheme_and_host}(?:/[^/]++){{{location.depth()}}}/([^/]+)", 1)
-
-
-def _with_positions(scanned: DataFrame) -> DataFrame:
-    """A task reads a split from start to end, so these numbers are consecutive within a split."""
-    return scanned.withColumn("position", F.monotonically_increasing_id())
-
-
-def _splits(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("file_id", "split_start", "delivery", "fetched_at").agg(
-        F.min("position").alias("first_position"), F.count("*").alias("line_count")
-    )
-
-
-def _number(lines: DataFrame, splits: DataFrame, fetch_log: DataFrame | None) -> DataFrame:
-    if fetch_log is not None:
-        logged = fetch_log.groupBy("delivery").agg(F.max("fetched_at").alias("logged_at"))
-        splits = splits.join(logged, "delivery", "left")
-        splits = splits.withColumn("fetched_at", F.coalesce("logged_at", "fetched_at"))
-    lines_so_far = F.sum("line_count").over(Window.partitionBy("file_id").orderBy("split_start"))
-    shift = lines_so_far - F.col("line_count") - F.col("first_position") + 1
-    split_key = ["file_id", "split_start"]
-    shifts = splits.select(*split_key, "fetched_at", shift.alias("shift"))
-    return join_lookup(lines.drop("fetched_at"), shifts, split_key).selectExpr(
-        "file_id", "position + shift AS line_no", "raw_line", "delivery", "fetched_at"
-    )

@@ -14,10 +14,11 @@ from pyspark.sql.types import StructType
 
 from bondlake.functions.times import timestamp
 from bondlake.operators.frames import run_each, shuffle_partitions
+from bondlake.operators.ranking import first_per_group
 from bondlake.operators.skew import join_lookup
 from bondlake.schema import BRONZE_SCHEMA, FAMILIES, MESSAGE_SCHEMA, SOURCE_SCHEMA, TABLE_PREFIX
+from bondlake.sources.deliveries import chosen_files
 from bondlake.sources.lake import Lake, per_family, write_records
-from bondlake.sources.quote_files import chosen_files
 from bondlake.sources.source_tables import FolderStore, SourceTable
 from bondlake.sources.storage import Folder, scratch_folder
 
@@ -107,12 +108,15 @@ class Snapshot:
         return run_each(self.spark, FAMILIES, restore)
 
     def restore_locations(self, folder: str) -> list[str]:
-        """Write the readable copies of every delivery, and return their locations by preference."""
-        place = "row_number() OVER (PARTITION BY delivery_id ORDER BY preference, file_id)"
-        copies = self.fetch_attempts().withColumn("location", F.expr(place)).where("readable")
-        self.restore_files(copies.select("file_id", "location", "delivery_id"), folder)
-        names = sorted(Folder(self.spark, folder).names(), key=lambda name: (len(name), name))
-        return [f"{folder}/{name}" for name in names] or [folder]
+        """Write each delivery's readable primary file and copy, and return their locations."""
+        readable = self.fetch_attempts().where("readable")
+        files = first_per_group(
+            readable.withColumn("is_copy", F.col("preference") > 1),
+            ["delivery_id", "is_copy"],
+            ["preference", "file_id"],
+        )
+        self.restore_files(files.select("file_id", "is_copy", "delivery_id"), folder)
+        return [f"{folder}/{name}" for name in Folder(self.spark, folder).names()] or [folder]
 
     def fetch_log(self, named_by: str) -> DataFrame:
         """When each restored delivery was fetched, given the column that names its folder."""
@@ -130,8 +134,9 @@ class Snapshot:
         lines = self.file_lines()
 
         body = join_lookup(lines.where("line_no > 1"), files, ["file_id"]).withColumn("task", task)
-        first_pieces = files.withColumn("line_no", F.lit(1)).select(*files.columns, task.alias("task"))
-        pieces = body.select(*first_pieces.columns).union(first_pieces).distinct()
+        first_lines = files.withColumn("line_no", F.lit(1)).withColumn("task", task)
+        piece = [*files.columns, "task"]
+        pieces = body.select(piece).union(first_lines.select(piece)).distinct()
         headers = pieces.join(lines.where("line_no = 1"), "file_id", "left")
         (
             body.unionByName(headers)

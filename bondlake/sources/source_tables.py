@@ -1,6 +1,5 @@
 """The source tables, one per family, in a JDBC database or in lake folders."""
 
-import logging
 import re
 import uuid
 from abc import ABC, abstractmethod
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from bondlake.functions.times import month_start, timestamp, utc_now
+from bondlake.operators.skew import join_skewed
 from bondlake.schema import (
     DATE,
     DATES,
@@ -26,8 +26,6 @@ from bondlake.schema import (
 from bondlake.sources.storage import Folder
 from bondlake.sources.table import LakeTable
 
-log = logging.getLogger(__name__)
-
 
 def conform(rows: DataFrame, default_stamp: datetime | None = None) -> DataFrame:
     """`rows` in the nine declared columns and types.
@@ -67,7 +65,7 @@ class SourceTable(ABC):
 
     @abstractmethod
     def upsert(self, rows: DataFrame) -> None:
-        """Put `rows` in place of the stored rows with their keys, all at once or not at all."""
+        """Put `rows`, one per key, in place of the stored rows of their keys, atomically."""
 
     def read_around(self, quotes: DataFrame) -> DataFrame:
         """At least the rows that share a quote date with `quotes`."""
@@ -152,7 +150,11 @@ class FolderTable(SourceTable):
         self._table.replace(self._with_month(rows))
 
     def upsert(self, rows: DataFrame) -> None:
-        self._table.upsert(self._with_month(rows), KEY)
+        delivered = self._with_month(rows)
+        months = self._table.partitions_of(delivered)
+        # Unlike the other tables of the lake, this one may hold any number of rows per key.
+        others = join_skewed(self._table.read(months), delivered.select(*KEY), KEY, "left_anti")
+        self._table.replace(others.unionByName(delivered), months)
 
     @staticmethod
     def _with_month(rows: DataFrame) -> DataFrame:

@@ -119,22 +119,20 @@ def unique_name(label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path under `spark.checkpoint.dir`, which all executors share.
+    """A new path in the folder that all executors share."""
+    return f"{_shared_folder(spark)}/bondlake/{unique_name(label)}"
 
-    Only a local session may lack that setting; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="bondlake-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/bondlake/{unique_name(label)}"
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and keep them in the shared folder, cutting their lineage."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(_shared_folder(rows.sparkSession))
+    return rows.checkpoint()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write `rows` to the shared scratch folder and read them back, cutting their lineage."""
+    """Like `checkpoint`, but as Parquet, which suits large rows that are read selectively."""
     path = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -149,3 +147,14 @@ def quarantine(rows: DataFrame, folder: str, run: str | None = None) -> DataFram
     name = f"run={run or unique_name('batch')}"
     target.publish(name, rows.write.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(target.child(name))
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """`spark.checkpoint.dir`. Only a local session may lack it, and then gets a temporary one."""
+    context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="bondlake-"))
+    return context.getCheckpointDir()

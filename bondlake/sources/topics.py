@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bondlake.functions.binding import computed_once
+from bondlake.functions.json_text import decode_record
 from bondlake.functions.times import timestamp, to_utc, utc_now
 from bondlake.schema import MESSAGE_SCHEMA, TOPIC_PREFIX
 from bondlake.sources.storage import Folder
@@ -101,6 +103,12 @@ class KafkaTopics(Topics):
         return {**defaults, **self._options}
 
 
+def with_records(messages: DataFrame) -> DataFrame:
+    """Messages with the nine fields of their payload, all null unless it is `readable`."""
+    parsed = messages.withColumn("record", computed_once(decode_record(F.col("payload"))))
+    return parsed.selectExpr(*messages.columns, "record.*", "record IS NOT NULL AS readable")
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source in `MESSAGE_SCHEMA`."""
     return records.select(

@@ -11,7 +11,8 @@ from bondlake.functions.routing import loads_into
 from bondlake.ingest.loads import family_quotes
 from bondlake.operators.frames import run_each
 from bondlake.schema import FAMILIES, LONG, STRING, TABLE_PREFIX, struct_of
-from bondlake.sources.quote_files import accepted, numbered_lines, parsed_once, rejected, scan_files
+from bondlake.sources.deliveries import numbered_lines, scan_files
+from bondlake.sources.quote_files import accepted, parsed_once, rejected
 from bondlake.sources.source_tables import FolderTable, conform
 from bondlake.sources.storage import Folder, quarantine
 from bondlake.sources.table import LakeTable
@@ -54,7 +55,7 @@ class InboxLoader:
         for table in self.tables.values():
             table.create()
         reader = self._spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
-        arriving = scan_files(self._spark, reader, inbox)
+        arriving = scan_files(Folder(self._spark, inbox), reader)
         return start_stream(arriving, partial(self._load, fetch_log), checkpoint, interval)
 
     def loaded_deliveries(self) -> DataFrame:

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bondlake.functions.binding import computed_once
 from bondlake.functions.csv_text import to_single_line
-from bondlake.functions.json_text import decode_record
 from bondlake.operators.frames import cached, run_each
 from bondlake.schema import FIELDS, MESSAGE_ID, NUMBERS, RECORD_SCHEMA, STRING, struct_of, types_of
 from bondlake.sources.lake import bronze_folder
 from bondlake.sources.storage import Folder
+from bondlake.sources.topics import with_records
 from bondlake.streaming.runner import Batch, first_sightings, start_stream
 
 CHANGE_SCHEMA = struct_of(topic=STRING, **types_of(RECORD_SCHEMA, FIELDS))
@@ -63,9 +62,9 @@ def forward_changes(
     Values are compared, not text. Records that differ only in their stamp all pass.
     """
     records = (
-        messages.withColumn("record", computed_once(decode_record(F.col("payload"))))
-        .where("record IS NOT NULL")
-        .select("topic", "record.*")
+        with_records(messages)
+        .where("readable")
+        .select(*CHANGE_SCHEMA.names)
         # State keys are compared bit by bit; adding zero turns -0.0 into 0.0.
         .withColumns({name: F.col(name) + 0.0 for name in NUMBERS})
     )

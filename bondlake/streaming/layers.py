@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bondlake.functions.binding import computed_once
-from bondlake.functions.json_text import decode_record
 from bondlake.operators.frames import cached
 from bondlake.plans.incremental import GoldStore, SilverStore
 from bondlake.plans.silver import has_prices
 from bondlake.schema import FIELDS, MESSAGE_ID
 from bondlake.sources.storage import quarantine
+from bondlake.sources.topics import with_records
 from bondlake.streaming.runner import Batch, start_stream
 
 
@@ -30,10 +29,9 @@ def maintain_silver(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Upsert raw messages into a `topic_silver`; quarantine the unreadable and the invalid."""
-    fault = F.when(F.isnull("record"), "unreadable").when(~has_prices(), "invalid")
+    fault = F.when(~F.col("readable"), "unreadable").when(~has_prices(), "invalid")
     parsed = (
-        messages.withColumn("record", computed_once(decode_record(F.col("payload"))))
-        .select("*", "record.*")
+        with_records(messages)
         .withColumn("fault", fault)
         .selectExpr(*MESSAGE_ID, *FIELDS, "fault", "IF(fault IS NULL, NULL, payload) AS payload")
     )

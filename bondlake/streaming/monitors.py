@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bondlake.functions.binding import computed_once
-from bondlake.functions.json_text import decode_record
 from bondlake.functions.numbers import is_positive_finite
 from bondlake.functions.times import (
     epoch_micros,
@@ -38,6 +36,7 @@ from bondlake.schema import (
     types_of,
 )
 from bondlake.sources.table import LakeTable
+from bondlake.sources.topics import with_records
 from bondlake.streaming.runner import Batch, first_sightings, start_stream
 
 _VERDICTS = ("unreadable", "invalid", "valid")
@@ -55,13 +54,13 @@ class HourlyQuality:
         self, messages: DataFrame, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:
         verdict = (
-            F.when(F.isnull("record"), "unreadable").when(has_prices(), "valid").otherwise("invalid")
+            F.when(~F.col("readable"), "unreadable")
+            .when(has_prices(), "valid")
+            .otherwise("invalid")
         )
         hour = period_start(F.col("produced_at"), 3600)
-        judged = (
-            messages.withColumn("record", computed_once(decode_record(F.col("payload"))))
-            .select("*", "record.*")
-            .select(*MESSAGE_ID, hour.alias("hour_start"), verdict.alias("verdict"))
+        judged = with_records(messages).select(
+            *MESSAGE_ID, hour.alias("hour_start"), verdict.alias("verdict")
         )
         key = ["topic", "hour_start"]
         counts = (

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bondlake.plans.incremental import GoldStore, SilverStore
 from bondlake.schema import MESSAGE_ID, SILVER_SCHEMA
+from bondlake.sources.deliveries import chosen_files
 from bondlake.sources.lake import read_landed_lines
-from bondlake.sources.quote_files import chosen_files
 from bondlake.sources.snapshot import YEAR_START, Snapshot, instalments
 from bondlake.sources.storage import Folder, scratch_folder
 from bondlake.sources.topics import folder_stream
@@ -100,7 +100,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot, work = Snapshot(spark, data_dir), scratch_folder(spark, "inbox")
     loader = InboxLoader(spark, f"{work}/tables", f"{work}/log")
     fetch_log = snapshot.fetch_log(named_by="file_id")
-    for files in instalments(chosen_files(snapshot.fetch_attempts()), "fetched_at", [YEAR_START]):
+    for files in _instalments(chosen_files(snapshot.fetch_attempts())):
         snapshot.restore_files(files.select("file_id"), f"{work}/inbox")
         loader.start(f"{work}/inbox", f"{work}/checkpoint", fetch_log=fetch_log).awaitTermination()
     loaded = loader.loaded_deliveries()
@@ -112,13 +112,14 @@ def _replay(tables: list[DataFrame], start: Callable[..., StreamingQuery]) -> No
     """Call `start(*streams, checkpoint)` once for each instalment of messages or Bronze records."""
     spark = tables[0].sparkSession
     work = scratch_folder(spark, "replay")
-    folders = [f"{work}/source-{number}" for number in range(len(tables))]
-    arrivals = [
-        instalments(rows, "landed_at" if "landed_at" in rows.columns else "produced_at", [YEAR_START])
-        for rows in tables
-    ]
-    for number, parts in enumerate(zip(*arrivals)):
-        for folder, rows in zip(folders, parts):
-            rows.write.parquet(f"{folder}/instalment-{number}")
-        streams = [folder_stream(spark, folder, rows.schema) for folder, rows in zip(folders, parts)]
+    for number, parts in enumerate(zip(*map(_instalments, tables))):
+        streams = []
+        for source, rows in enumerate(parts):
+            rows.write.parquet(f"{work}/source-{source}/instalment-{number}")
+            streams.append(folder_stream(spark, f"{work}/source-{source}", rows.schema))
         start(*streams, f"{work}/checkpoint").awaitTermination()
+
+
+def _instalments(rows: DataFrame) -> list[DataFrame]:
+    (arrival,) = {"fetched_at", "produced_at", "landed_at"}.intersection(rows.columns)
+    return instalments(rows, arrival, [YEAR_START])

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from bondlake.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS
+from bondlake.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.dirty_snapshot import write_dirty_snapshot
 
 
@@ -52,7 +52,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 def at_scale(configure: Callable[[str, object], None]) -> None:
     """Make small data take the routes of large data: keys are hot, and lookups too large."""
     configure(HOT_KEY_ROWS[0], 6)
-    configure(BROADCAST_ROWS[0], 1)
+    configure(BROADCAST_BYTES[0], 1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 

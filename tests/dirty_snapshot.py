@@ -48,7 +48,7 @@ def write_dirty_snapshot(folder: Path, seed: int = 7) -> Path:
         "bronze_quotes": (records, to_arrow_schema(BRONZE_SCHEMA)),
         "topic_messages": (_messages(dice, records), to_arrow_schema(MESSAGE_SCHEMA)),
         "capture_cursors": (_cursors(dice), None),
-        "csv_files": (files, pa.Table.from_pylist(files).schema.set(2, pa.field("preference", "i4"))),
+        "csv_files": (files, None),
         "csv_lines": (lines, None),
     }
     for family in FAMILIES:
@@ -74,7 +74,9 @@ def _bronze(dice: random.Random) -> list[dict]:
                     "data_vencimento": millis(MATURITIES[number % len(MATURITIES)]),
                     "data_base": millis(day),
                 }
-                records += [_version(dice, quote) for _ in range(dice.choice([0, *[1, 1, 2, 4] * 4]))]
+                versions = dice.choice([0, *[1, 1, 2, 4] * 4])
+                records += [_version(dice, quote) for _ in range(versions)]
+    # The last quote is re-sent until it is a third of all records.
     records += [_version(dice, quote) for _ in range(len(records) // 2)]
     for seq, row in zip(dice.sample(range(10**6), len(records)), records):
         row["seq"] = seq
@@ -148,7 +150,7 @@ def _payload(dice: random.Random, row: dict) -> str | None:
     return dice.choice(
         [
             dice.choice([None, "", " ", "{}", "null", "7", "plain text"]),
-            dice.choice([text[:-9], text + " x", text + text, f"[{text}]", f'{{"payload":{text}}}']),
+            dice.choice([text[:-9], text + " x", text * 2, f"[{text}]", f'{{"payload":{text}}}']),
             json.dumps(members, indent=1, sort_keys=True),
             json.dumps({name: item for name, item in members.items() if name != field}),
             json.dumps({**members, field: value}),
@@ -164,7 +166,7 @@ def _files(dice: random.Random) -> tuple[list[dict], list[dict]]:
             {
                 "file_id": file_id,
                 "delivery_id": dice.randrange(14),
-                "preference": dice.choice([1, 2]),
+                "preference": pa.scalar(dice.choice([1, 2]), pa.int32()),
                 "file_path": f"quotes_{file_id}.csv",
                 "readable": dice.random() < 0.7,
                 "fetched_at": datetime(2025, 12, 29, 9, 0, 0, dice.choice([0, 400]))
@@ -204,5 +206,6 @@ def _line(dice: random.Random, titles: list[str]) -> bytes:
         for field in fields
     )
     if dice.random() < 0.15:
-        line = dice.choice(["", " ", line + ";", line[: dice.randrange(len(line))], '"' + line, HEADER])
+        cut_off = line[: dice.randrange(len(line))]
+        line = dice.choice(["", " ", line + ";", cut_off, '"' + line, HEADER])
     return line.encode(dice.choice(["utf-8", "latin-1"]), errors="replace")

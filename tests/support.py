@@ -1,4 +1,4 @@
-"""Builders of small inputs, and comparison of results. All quotes here are made up for the tests."""
+"""Builders of small inputs, and comparison of results. All quotes are made up for the tests."""
 
 import json
 import math

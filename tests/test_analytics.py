@@ -59,8 +59,8 @@ def test_clipping_equal_borderline_and_nested_prices(spark):
 
 
 def bisect_yield(name, days, price):
-    payments = [(days, 1000)] + [(day, 50) for day in range(days, 0, -182) if "cupom" in name.lower()]
-    years, amounts = np.array(payments).T / [[365], [1]]
+    coupons = [(day, 50) for day in range(days, 0, -182) if "cupom" in name.lower()]
+    years, amounts = np.array([(days, 1000), *coupons]).T / [[365], [1]]
     low, high = 0.1, 200.0
 
     def values(percent):
@@ -225,7 +225,8 @@ def test_distinct_key_estimates_are_within_five_percent(spark, snapshot):
     monthly = sketches.key_sketches(Snapshot(spark, str(snapshot)).bronze())
     estimates = dict(sketches.keys_between(monthly, date(2025, 12, 1), date(2026, 1, 1)).collect())
     in_range = records[records.month.between("2025-12-01", "2026-01-01")]
-    assert estimates == pytest.approx(in_range.groupby("family").key_no.nunique().to_dict(), rel=0.05)
+    exact = in_range.groupby("family").key_no.nunique().to_dict()
+    assert estimates == pytest.approx(exact, rel=0.05)
 
 
 def assert_heavy_names(rows, counts):

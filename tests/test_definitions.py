@@ -17,6 +17,8 @@ ROUTED_BY_SIZE = [
     "buy_sell_spread",
     "csv_ingest",
     "csv_reject_report",
+    "csv_upsert_load",
+    "delivery_revisions",
     "landing_audit",
     "landing_lateness",
     "latest_quote_board",

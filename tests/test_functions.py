@@ -1,4 +1,4 @@
-"""Column functions against plain Python. The broken lines and payloads are made up for the tests."""
+"""Column functions against plain Python. The broken lines and JSON are made up for the tests."""
 
 import csv
 import json
@@ -6,6 +6,7 @@ import math
 import random
 from datetime import date, datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,7 +41,8 @@ def test_epoch_millis_round_down_and_ignore_daylight_saving(apply):
     moments = [skipped_hour, datetime(1969, 12, 31, 23, 59, 59, 999_500), datetime(9999, 12, 31)]
     expected = [(moment - datetime(1970, 1, 1)) // timedelta(milliseconds=1) for moment in moments]
     assert apply(times.epoch_millis, moments, TIMESTAMP) == expected
-    assert apply(times.millis_to_text, expected, LONG) == [f"{m:%Y-%m-%d %H:%M:%S}" for m in moments]
+    texts = [moment.isoformat(" ", "seconds") for moment in moments]
+    assert apply(times.millis_to_text, expected, LONG) == texts
     assert apply(times.millis_to_date, expected, LONG) == [moment.date() for moment in moments]
 
 
@@ -71,7 +73,7 @@ def test_exact_mean_equals_decimal_arithmetic(spark):
     groups = [[1.0, 1.01], [-1.0, -1.01], [2.0049995], [0.005] * 999 + [0.004999], [-0.001]]
     for _ in range(300):
         size, places = 10 ** dice.randrange(9), dice.choice([2, 3, 7])
-        groups.append([round(dice.uniform(-size, size), places) for _ in range(dice.choice([1, 2]))])
+        groups.append([round(dice.uniform(-size, size), places) for _ in range(dice.randint(1, 2))])
     assert dict(exact_means(spark, groups)) == dict(enumerate(map(expected, groups)))
 
 
@@ -121,8 +123,8 @@ def test_each_line_is_decoded_in_its_own_charset(apply):
 
 def test_the_two_routing_rules(apply):
     names = ["IPCA", "ipca", "Selic", "IPCA Prefixado", None]
-    assert apply(lambda n: routing.loads_into("ipca", n), names) == [True, True, False, True, False]
-    assert apply(lambda n: routing.loads_into("pre", n), names) == [False, False, False, True, False]
+    assert apply(partial(routing.loads_into, "ipca"), names) == [True, True, False, True, False]
+    assert apply(partial(routing.loads_into, "pre"), names) == [False, False, False, True, False]
     assert apply(routing.backfill_family, names) == ["ipca", "pre", "pre", "ipca", "pre"]
 
 

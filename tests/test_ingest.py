@@ -1,4 +1,4 @@
-"""Loads from real files. Database tables are tested on the in-process Derby that ships with Spark."""
+"""Loads from real files. Database tables are tested on Spark's in-process Derby."""
 
 import gzip
 import json
@@ -15,8 +15,9 @@ from bondlake.ingest.backfill import backfill
 from bondlake.ingest.queries import source_preview
 from bondlake.plans.silver import to_silver
 from bondlake.schema import CSV_NAMES, FIELDS, JSON_NAMES
+from bondlake.sources.deliveries import NoReadableSourceError, open_deliveries
 from bondlake.sources.lake import Lake, read_bronze
-from bondlake.sources.quote_files import NoReadableSourceError, open_deliveries, parse_lines
+from bondlake.sources.quote_files import parse_lines
 from bondlake.sources.snapshot import Snapshot
 from bondlake.sources.source_tables import DatabaseStore, conform, open_store
 from bondlake.sources.storage import CommitLog
@@ -70,10 +71,11 @@ def delivered_names(spark, *locations):
 
 
 def test_a_load_routes_stamps_and_can_be_repeated(spark, load, store, tmp_path):
-    lines = [csv_line(name) for name in ("título ipca", "IPCA Prefixado", "Selic", "")]
+    names = ["título ipca", "IPCA Prefixado", "Selic", ""]
+    lines = [csv_line(name) for name in names]
     for _ in range(2):
         assert load(*lines, csv_line(price="1.234,56"), load_time=LATER) == {"ipca": 2, "pre": 1}
-    expected = [source_row(tipo=name, dt_update=LATER) for name in ("título ipca", "IPCA Prefixado")]
+    expected = [source_row(tipo=name, dt_update=LATER) for name in names[:2]]
     assert tuples(store.read("source_ipca")) == tuples(source_rows(spark, *expected))
     rejected = spark.read.parquet(str(tmp_path / "rejected")).first()
     assert (rejected.line_no, rejected.bad_value) == (6, "1.234,56")
@@ -211,13 +213,14 @@ def test_an_empty_location_leaves_the_tables_as_they_are(spark, load, store, tmp
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 5000)
-    reversed_header = ";".join(reversed(CSV_NAMES.values()))
     lines = [csv_line(str(number)) for number in range(2, 1000)]
     write_csv(tmp_path / "a.csv", *lines, encoding="utf-8-sig")
-    write_csv(tmp_path / "b.csv", *(";".join(x.split(";")[::-1]) for x in lines), header=reversed_header)
+    header, *mirrored = (";".join(reversed(line.split(";"))) for line in [HEADER, *lines])
+    write_csv(tmp_path / "b.csv", *mirrored, header=header)
     with open_deliveries(spark, [str(tmp_path)]) as read:
         assert read.select(F.spark_partition_id()).distinct().count() > 10
-        assert parse_lines(read).where("tipo = line_no AND reason IS NULL").count() == 2 * len(lines)
+        in_place = parse_lines(read).where("tipo = line_no AND reason IS NULL")
+        assert in_place.count() == 2 * len(lines)
 
 
 def test_a_large_file_is_restored_in_pieces_with_a_header_each(spark, tmp_path):
@@ -225,7 +228,7 @@ def test_a_large_file_is_restored_in_pieces_with_a_header_each(spark, tmp_path):
     lines = spark.range(1, 50_002).select(F.lit(7).cast("long"), "id", text.cast("binary"))
     lines.toDF("file_id", "line_no", "raw_line").write.parquet(str(tmp_path / "csv_lines.parquet"))
     snapshot = Snapshot(spark, str(tmp_path))
-    snapshot.restore_files(snapshot.file_lines().select("file_id").distinct(), str(tmp_path / "out"))
+    snapshot.restore_files(snapshot.file_lines().select("file_id").distinct(), f"{tmp_path}/out")
     assert len(data_files(tmp_path / "out")) == 3
     assert delivered_names(spark, tmp_path / "out") == ["Papel IPCA+"] * 50_000
 

@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from bondlake.plans import chain, gold, maintenance, refresh
+from bondlake.operators.verification import VerificationError
+from bondlake.plans import chain, gold, refresh
 from bondlake.plans.incremental import GoldStore, SilverStore
-from bondlake.plans.maintenance import BronzeArchive, VerificationError
+from bondlake.plans.maintenance import BronzeArchive
 from bondlake.plans.silver import Funnel, build_silver, to_silver
 from bondlake.schema import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
 from bondlake.sources.lake import Lake, LayerError, read_bronze, read_silver, write_records
@@ -127,8 +128,9 @@ def test_the_readback_names_a_missing_or_unreadable_layer(spark, lake):
 @pytest.fixture
 def run_pipeline(spark, tmp_path):
     def run():
-        store, topics = open_store(spark, f"{tmp_path}/db"), open_topics(spark, f"{tmp_path}/topics")
-        pipeline = chain.Pipeline(spark, store, topics, Lake.under(str(tmp_path)), f"{tmp_path}/state")
+        store, lake = open_store(spark, f"{tmp_path}/db"), Lake.under(str(tmp_path))
+        topics = open_topics(spark, f"{tmp_path}/topics")
+        pipeline = chain.Pipeline(spark, store, topics, lake, f"{tmp_path}/state")
         return tuples(pipeline.run([f"{tmp_path}/files"]))
 
     write_csv(tmp_path / "files" / "1.csv", csv_line(), csv_line(day="03/06/2025", price="101,01"))
@@ -260,11 +262,14 @@ def test_a_purge_reports_what_it_removed_and_then_finds_nothing(archive, dirty_r
 
 
 @pytest.mark.parametrize(
-    "rewrite", [maintenance.BronzeArchive.compact, lambda bronze: bronze.purge(datetime(2026, 1, 1))]
+    "rewrite", [BronzeArchive.compact, lambda bronze: bronze.purge(datetime(2026, 1, 1))]
 )
 def test_a_rewrite_that_loses_records_does_not_take_over(archive, monkeypatch, rewrite):
+    def stage_with_losses(table, rows, max_records_per_file):
+        return stage(table, rows.where("seq > 9000"), max_records_per_file)
+
     stage = LakeTable.stage
-    monkeypatch.setattr(LakeTable, "stage", lambda t, rows, n: stage(t, rows.where("seq > 9000"), n))
+    monkeypatch.setattr(LakeTable, "stage", stage_with_losses)
     with pytest.raises(VerificationError):
         rewrite(archive)
     assert archive.table.version() == 1

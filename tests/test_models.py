@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bondlake.analytics.daily import BOND, daily_quotes
+from bondlake.analytics.daily import BOND
 from bondlake.models import correction_risk, queries, rate_forecast
 from bondlake.models.peer_groups import FEATURES, PeerGroups
 from bondlake.sources.snapshot import Snapshot
@@ -45,7 +45,8 @@ def test_forecasts_beat_the_last_rate(spark, sample):
 
 def test_a_forecast_uses_nothing_from_its_own_day_on(spark, sample, tmp_path):
     noise = F.when(F.col("data_base") >= millis(MID_JANUARY), F.rand(1)).otherwise(0)
-    altered = Snapshot(spark, sample).bronze().withColumn("compramanha", F.col("compramanha") + noise)
+    records = Snapshot(spark, sample).bronze()
+    altered = records.withColumn("compramanha", records.compramanha + noise)
     assert_same_rows(
         *(
             queries.next_rate_forecast(spark, folder)
@@ -79,11 +80,11 @@ def test_risk_ranks_corrected_quotes_first(spark, sample):
 
 
 def test_risk_does_not_use_later_versions_of_scored_quotes(spark, sample, tmp_path):
-    scored = queries.correction_risk_model(spark, sample)
-    is_known = (F.col("data_base") < millis(date(2026, 1, 1))) | F.col("seq").isin(column(scored, "seq"))
+    risks = dict(tuples(queries.correction_risk_model(spark, sample), "seq", "risk"))
+    is_known = (F.col("data_base") < millis(date(2026, 1, 1))) | F.col("seq").isin(list(risks))
     as_published = with_bronze(Snapshot(spark, sample).bronze().where(is_known), tmp_path)
     rescored = queries.correction_risk_model(spark, as_published)
-    assert dict(tuples(rescored, "seq", "risk")) == pytest.approx(dict(tuples(scored, "seq", "risk")))
+    assert dict(tuples(rescored, "seq", "risk")) == pytest.approx(risks)
 
 
 def test_peer_groups_are_tight_and_settled(spark, snapshot):

@@ -27,7 +27,7 @@ def test_only_a_dominant_key_is_hot(lopsided):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_large_lookup_is_joined_without_gathering_the_hot_key(lopsided, configure, how):
-    configure(skew.BROADCAST_ROWS[0], 100)
+    configure(skew.BROADCAST_BYTES[0], 100)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", "false")
     lookup = lopsided.where("id < 45000").groupBy("key").agg(F.max("id").alias("found"))
@@ -39,7 +39,8 @@ def test_a_large_lookup_is_joined_without_gathering_the_hot_key(lopsided, config
 @pytest.mark.parametrize("function", ["previous", "next", "earlier_max", "running_sum"])
 def test_split_groups_give_the_same_as_plain_windows(spark, function):
     dice = random.Random(4)
-    values = [(dice.choice([None, 1, 1, dice.randrange(60)]), i, dice.randrange(99)) for i in range(400)]
+    keys = [dice.choice([None, 1, 1, dice.randrange(60)]) for _ in range(400)]
+    values = [(key, place, dice.randrange(99)) for place, key in enumerate(keys)]
     rows = local_frame(spark, values, struct_of(key=LONG, place=LONG, value=LONG))
     plain, split = (
         getattr(groups(["key"], ["place"]), function)(rows, "result", F.col("value"))

@@ -37,7 +37,7 @@ def plan_of(spark, sample, capsys, configure):
         ("version_tie_conflicts", 1),
         ("implied_yield", 1),
         ("latest_quote_board", 1),
-        ("gold_ranking", 2),
+        ("earliest_quotes", 2),
         ("clipped_mean_prices", 2),
         ("max_drawdown", 2),
         ("quote_forward_fill", 2),
@@ -52,12 +52,12 @@ def test_shuffles_are_few_and_the_work_stays_in_the_jvm(plan_of, query, shuffles
 
 
 def test_copies_are_dropped_before_the_shuffle(plan_of):
-    assert re.search(r"Final\n.*\n.*Exchange.*\n.*WindowGroupLimit.*Partial", plan_of("gold_ranking"))
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of("gold_ranking"))
 
 
 def test_filters_and_columns_reach_the_scan(plan_of):
-    (scan,) = re.findall("FileScan.*", plan_of("gold_ranking"))
-    assert "PushedFilters: [IsNotNull(pucompramanha), IsNotNull(puvendamanha)]" in scan
+    scan = re.search("FileScan.*", plan_of("gold_ranking"))[0]
+    assert "EqualTo(family,ipca), IsNotNull(pucompramanha), IsNotNull(puvendamanha)]" in scan
     assert "pubasemanha" not in scan and "landed_at" not in scan
 
 

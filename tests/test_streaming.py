@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from bondlake.definitions import sql_definition
 from bondlake.sources.lake import bronze_folder, read_landed_lines
