@@ -61,7 +61,7 @@ def reduce_by_key(
 def join_skewed(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a large `lookup` that has at most one row per key.
+    """Join `rows` to a large `lookup` that has at most one row per key, of the same types.
 
     The rows of hot keys stay where they are. Their lookup rows, at most one for each of a bounded
     number of keys, are broadcast to them.

@@ -53,9 +53,8 @@ def family_of_topic(topic: Column) -> Column:
 
 
 def bronze_folder(root: str, topic: str) -> str:
-    """Where a topic lands. Topic names can come from the data, so they are checked."""
-    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", topic):
-        raise ValueError(f"{topic!r} cannot be the name of a Bronze folder")
+    """Where a topic lands."""
+    _check_folder_name(topic)
     return f"{root}/{BRONZE_FOLDER}/{topic}"
 
 
@@ -70,6 +69,10 @@ class Lake:
     roots: Mapping[str, str]
     tables: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        for family in self.roots:
+            _check_folder_name(family)
+
     @classmethod
     def under(cls, root: str, families: Iterable[str] = FAMILIES) -> "Lake":
         """A lake whose families share one root."""
@@ -165,6 +168,12 @@ def read_gold(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark.read.schema(GOLD_SCHEMA).format("parquet"), folder)
 
 
+def _check_folder_name(name: str) -> None:
+    """Topics and families can come from the data, and must not lead out of their folder."""
+    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
+        raise ValueError(f"{name!r} cannot be the name of a folder of the lake")
+
+
 def _load(reader: DataFrameReader, folder: str) -> DataFrame:
     try:
         return reader.load(folder)

@@ -40,37 +40,37 @@ class Folder:
         paths = [status.getPath().toString().split("/")[-depth:] for status in matches]
         return sorted("/".join(parts) for parts in paths if not parts[-1].startswith(("_", ".")))
 
-    def publish(self, name: str, write: Callable[[str], None]) -> bool:
-        """Have `write` fill a hidden path, then rename that to `name`.
+    def publish(self, name: str, write: Callable[[str], None]) -> None:
+        """Have `write` fill a hidden folder, and make that the subfolder `name`, at most once.
 
-        Readers never see a half-written entry. If `name` exists already nothing is written and
-        the result is false, which makes it safe to repeat a step after a crash.
+        A small claim file is the commit point. Once it exists, repeating the step after a crash
+        writes nothing, and only finishes the rename, which an object store does file by file.
         """
+        claim = f"_claims/{name}"
+        if not self.has(claim):
+            attempt = _hidden_name()
+            write(self.child(attempt))
+            self.publish_json(claim, attempt)
+        claimed = self.read_json(claim)
         if self.has(name):
-            return False
-        pending = f"_pending-{uuid.uuid4().hex}"
-        write(self.child(pending))
-        if self.has(name):
-            return False
-        if not self._fs.rename(self._entry(pending), self._entry(name)):
-            raise OSError(f"Cannot rename {self.child(pending)} to {name}")
-        return True
+            for left_behind in self.names(f"{claimed}/*"):
+                self._rename(left_behind, left_behind.replace(claimed, name))
+        elif self.has(claimed):
+            self._rename(claimed, name)
 
     def read_published(self, schema: StructType) -> DataFrame:
         """The rows of all entries, which are Parquet folders; none if nothing is published yet."""
         return self.spark.read.schema(schema).parquet(*map(self.child, self.names()))
 
     def publish_json(self, name: str, document: Any) -> bool:
-        """Publish a small JSON document."""
-
-        def write(path: str) -> None:
-            stream = self._fs.create(self._to_path(path), False)
-            try:
-                stream.write(json.dumps(document).encode())
-            finally:
-                stream.close()
-
-        return self.publish(name, write)
+        """Make a small JSON file appear whole. False, and no change, if it exists already."""
+        attempt = _hidden_name()
+        stream = self._fs.create(self._entry(attempt), False)
+        try:
+            stream.write(json.dumps(document).encode())
+        finally:
+            stream.close()
+        return self._rename(attempt, name)
 
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._entry(name))
@@ -79,6 +79,14 @@ class Folder:
         finally:
             stream.close()
 
+    def _rename(self, old: str, new: str) -> bool:
+        if self.has(new):
+            return False
+        self._fs.mkdirs(self._entry(new).getParent())
+        if not self._fs.rename(self._entry(old), self._entry(new)):
+            raise OSError(f"Cannot rename {self.child(old)} to {new}")
+        return True
+
     def _entry(self, name: str):
         return self._to_path(self.child(name))
 
@@ -149,6 +157,10 @@ def quarantine(rows: DataFrame, folder: str, run: str | None = None) -> DataFram
     return rows.sparkSession.read.schema(rows.schema).parquet(target.child(name))
 
 
+def _hidden_name() -> str:
+    return f"_pending-{uuid.uuid4().hex}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """`spark.checkpoint.dir`. Only a local session may lack it, and then gets a temporary one."""
     context = spark.sparkContext

@@ -57,7 +57,7 @@ class LakeTable:
         return self._log.read(version).get("folders", [])
 
     def retired_folders(self) -> list[str]:
-        """Paths that the current version does not use, for a retention policy to remove."""
+        """Paths that the current version does not use. They can go while no job is running."""
         unused = set(self._folders_of("write=*")) - set(self.folders())
         return [self._data.child(folder) for folder in sorted(unused)]
 
@@ -134,7 +134,9 @@ class LakeTable:
             return
         others = join_keys(self.read(partitions), rows.select(*key), key, "left_anti")
         written = rows if keep is None else rows.where(keep)
-        self.replace(others.unionByName(written.select(*self.schema.names)), partitions, marks)
+        merged = others.unionByName(written.select(*self.schema.names))
+        # Without this an unpartitioned table would gain files with every upsert.
+        self.replace(merged if self.partition_by else merged.hint("rebalance"), partitions, marks)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """`rows` gathered by partition, for few files. A large partition is split among tasks."""

@@ -19,6 +19,7 @@ from bondlake.sources.storage import Folder, scratch_folder
 from bondlake.sources.topics import folder_stream
 from bondlake.streaming import landing, layers, monitors
 from bondlake.streaming.inbox import InboxLoader
+from bondlake.streaming.runner import temporary_setting
 
 
 def topic_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,12 +113,17 @@ def _replay(tables: list[DataFrame], start: Callable[..., StreamingQuery]) -> No
     """Call `start(*streams, checkpoint)` once for each instalment of messages or Bronze records."""
     spark = tables[0].sparkSession
     work = scratch_folder(spark, "replay")
+    # State is never repartitioned, so it is sized now, while the whole volume is known.
+    splits = sum(rows.rdd.getNumPartitions() for rows in tables)
+    state_partitions = max(splits, spark.sparkContext.defaultParallelism)
     for number, parts in enumerate(zip(*map(_instalments, tables))):
         streams = []
         for source, rows in enumerate(parts):
             rows.write.parquet(f"{work}/source-{source}/instalment-{number}")
             streams.append(folder_stream(spark, f"{work}/source-{source}", rows.schema))
-        start(*streams, f"{work}/checkpoint").awaitTermination()
+        with temporary_setting(spark, "spark.sql.shuffle.partitions", str(state_partitions)):
+            query = start(*streams, f"{work}/checkpoint")
+        query.awaitTermination()
 
 
 def _instalments(rows: DataFrame) -> list[DataFrame]:

@@ -46,7 +46,7 @@ def start_stream(
         spark = rows.sparkSession
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # A stateful stream turns adaptive execution off, but its own plan is fixed by now.
-        with _setting(spark, _ADAPTIVE, is_adaptive):
+        with temporary_setting(spark, _ADAPTIVE, is_adaptive):
             write(rows, Batch(stream_id, number))
 
     writer = (
@@ -55,7 +55,7 @@ def start_stream(
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    with _setting(stream.sparkSession, _PROVIDER, settings.get(_PROVIDER, _ROCKSDB)):
+    with temporary_setting(stream.sparkSession, _PROVIDER, settings.get(_PROVIDER, _ROCKSDB)):
         return writer.start()
 
 
@@ -77,7 +77,8 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for a block. A stream keeps the settings it was started with."""
     before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:

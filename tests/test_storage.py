@@ -68,8 +68,24 @@ def test_a_half_written_folder_stays_hidden(spark, tmp_path):
     with pytest.raises(SimulatedCrash):
         folder.publish("batch", lambda path: rows.write.parquet(path) or crash())
     assert folder.read_published(SCHEMA).count() == 0
-    assert folder.publish("batch", rows.write.parquet)
-    assert not folder.publish("batch", crash)
+    folder.publish("batch", rows.write.parquet)
+    folder.publish("batch", crash)
+    assert tuples(folder.read_published(SCHEMA)) == ROWS
+
+
+def test_a_rename_that_broke_off_after_one_file_is_finished(spark, tmp_path, monkeypatch):
+    def like_an_object_store(folder, old, new):
+        if (tmp_path / old).is_file():
+            return rename(folder, old, new)
+        first = folder.names(f"{old}/*")[0]
+        return crash(rename(folder, first, first.replace(old, new)))
+
+    folder, rename = Folder(spark, str(tmp_path)), Folder._rename
+    with monkeypatch.context() as patch, pytest.raises(SimulatedCrash):
+        patch.setattr(Folder, "_rename", like_an_object_store)
+        folder.publish("batch", local_frame(spark, ROWS, SCHEMA).repartition(3).write.parquet)
+    assert 0 < folder.read_published(SCHEMA).count() < len(ROWS)
+    folder.publish("batch", crash)
     assert tuples(folder.read_published(SCHEMA)) == ROWS
 
 
@@ -87,7 +103,9 @@ def test_each_family_may_have_its_own_root_and_table():
     assert lake.gold("ipca") == "s3a://one/analytics/ipca/gold"
 
 
-@pytest.mark.parametrize("topic", ["..", "a/../b", "_hidden", "*", ""])
-def test_a_topic_name_cannot_leave_the_bronze_folder(topic):
+@pytest.mark.parametrize("name", ["..", "a/../b", "_hidden", "*", ""])
+def test_a_name_from_the_data_cannot_leave_its_folder(name):
+    with pytest.raises(ValueError):
+        bronze_folder("/lake", name)
     with pytest.raises(ValueError):
-        bronze_folder("/lake", topic)
+        Lake.under("/lake", [name])

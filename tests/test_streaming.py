@@ -59,12 +59,12 @@ def deliver(spark, tmp_path):
 
 @pytest.fixture
 def crash_after_next_write(monkeypatch):
-    """Run a stream so that it dies after its first output, before Spark marks the batch done."""
-    publish = Folder.publish
+    """Run a stream so that it dies after its first commit, before Spark marks the batch done."""
+    commit = Folder.publish_json
 
     def run(stream):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Crash"):
-            patch.setattr(Folder, "publish", lambda *arguments: crash(publish(*arguments)))
+            patch.setattr(Folder, "publish_json", lambda *arguments: crash(commit(*arguments)))
             stream()
 
     return run
