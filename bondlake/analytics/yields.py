@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondlake.analytics.daily import DAYS_PER_YEAR, priced, unmatured
+from bondlake.functions.binding import bind
 
 FACE_VALUE = 1000.0
 COUPON = 50.0
@@ -13,7 +14,8 @@ COUPON_DAYS = 182
 YIELD_RANGE = (0.1, 200.0)
 
 _PERIOD_YEARS = COUPON_DAYS / DAYS_PER_YEAR
-_NEWTON_STEPS = 12
+_MAX_STEPS = 30
+_SMALLEST_STEP = 1e-14
 
 
 def implied_yields(quotes: DataFrame) -> DataFrame:
@@ -21,59 +23,78 @@ def implied_yields(quotes: DataFrame) -> DataFrame:
 
     A bond with `cupom` in its name also pays coupons, counted back from maturity. Both results
     are null if the yield lies outside `YIELD_RANGE`.
-
-    The logarithm of the price is convex in the continuous rate, and its slope is minus the
-    duration. So Newton's method climbs from the lowest rate to the root without overshooting.
-    The steps are plain projections and add no shuffle.
     """
     lowest, highest = (math.log1p(percent / 100) for percent in YIELD_RANGE)
     bonds = unmatured(priced(quotes.where(F.col("family") == "pre"))).withColumns(
         {
             "years": F.col("days_left") / DAYS_PER_YEAR,
-            "coupon": F.when(F.col("tipo").rlike("(?i)cupom"), COUPON).otherwise(0.0),
             "coupons": F.ceil(F.col("days_left") / COUPON_DAYS),
-            "rate": F.lit(lowest),
+            "log_price": F.log("price"),
         }
     )
-    rate = F.col("rate")
-    log_value, duration = _valuation(rate)
-    newton_step = rate + (log_value - F.log("price")) / duration
-    # The margins leave a root outside the range visibly outside it.
-    next_rate = F.greatest(F.lit(lowest / 2), F.least(newton_step, F.lit(highest * 1.01)))
-    for _ in range(_NEWTON_STEPS):
-        bonds = bonds.withColumn("rate", next_rate)
-
+    has_coupons = F.col("tipo").rlike("(?i)cupom")
+    discount_rate = (math.log(FACE_VALUE) - F.col("log_price")) / F.col("years")
+    solution = F.when(has_coupons, _solve(lowest, highest)).otherwise(
+        _estimate(discount_rate, F.col("years"), step=F.lit(0.0))
+    )
+    rate = F.col("solution.rate")
     is_in_range = rate.between(lowest, highest)
-    return bonds.select(
+    return bonds.withColumn("solution", solution).select(
         "tipo",
         "data_vencimento",
         "data_base",
         "price",
         "compramanha",
         F.when(is_in_range, 100 * F.expm1(rate)).alias("implied_yield"),
-        F.when(is_in_range, duration).alias("duration_years"),
+        F.when(is_in_range, F.col("solution.duration")).alias("duration_years"),
     )
 
 
-def _valuation(rate: Column) -> tuple[Column, Column]:
-    """The logarithm of the payments' present value, and their duration, at a continuous rate.
+def _solve(lowest: float, highest: float) -> Column:
+    """The continuous rate of a coupon bond, by Newton's method.
+
+    The logarithm of the price is convex in the rate, and its slope is minus the duration. So the
+    steps climb from the lowest rate to the root without overshooting. They end when they vanish,
+    point downwards or pass the highest rate; the last two leave the rate out of range.
+    """
+
+    def step_from(rate: Column) -> Column:
+        def move(bond: Column) -> Column:
+            step = (F.log(bond["value"]) - F.col("log_price")) / bond["duration"]
+            return _estimate(rate + step, bond["duration"], step)
+
+        return bind(_valuation(rate), move)
+
+    def improve(estimate: Column, _: Column) -> Column:
+        is_climbing = (estimate["step"] > _SMALLEST_STEP) & (estimate["rate"] <= highest)
+        return F.when(is_climbing, step_from(estimate["rate"])).otherwise(estimate)
+
+    start = _estimate(F.lit(lowest), F.col("years"), step=F.lit(math.inf))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_STEPS)), start, improve)
+
+
+def _estimate(rate: Column, duration: Column, step: Column) -> Column:
+    return F.struct(rate.alias("rate"), duration.alias("duration"), step.alias("step"))
+
+
+def _valuation(rate: Column) -> Column:
+    """The present `value` and the `duration` of a coupon bond at a continuous rate.
 
     Coupons form a geometric series, so the cost does not grow with their number.
     """
     years, count = F.col("years"), F.col("coupons")
-    first_years = years - (count - 1) * _PERIOD_YEARS
-    one_period = -F.expm1(-rate * _PERIOD_YEARS)
-    all_periods = -F.expm1(-rate * _PERIOD_YEARS * count)
-
-    coupon_value = F.col("coupon") * F.exp(-rate * first_years) * all_periods / one_period
-    coupon_years = years + _PERIOD_YEARS * (1 / one_period - count / all_periods)
-    face_value = FACE_VALUE * F.exp(-rate * years)
-    value = coupon_value + face_value
-
-    has_coupons = F.col("coupon") > 0
-    return (
-        F.when(has_coupons, F.log(value)).otherwise(math.log(FACE_VALUE) - rate * years),
-        F.when(has_coupons, (coupon_value * coupon_years + face_value * years) / value).otherwise(
-            years
-        ),
+    terms = F.array(
+        COUPON * F.exp(-rate * (years - (count - 1) * _PERIOD_YEARS)),
+        FACE_VALUE * F.exp(-rate * years),
+        -F.expm1(-rate * _PERIOD_YEARS),
+        -F.expm1(-rate * _PERIOD_YEARS * count),
     )
+
+    def combine(values: Column) -> Column:
+        first_coupon, face, one_period, all_periods = (values[i] for i in range(4))
+        coupons = first_coupon * all_periods / one_period
+        coupons_lead = _PERIOD_YEARS * (count / all_periods - 1 / one_period)
+        duration = years - coupons_lead * coupons / (coupons + face)
+        return F.struct((coupons + face).alias("value"), duration.alias("duration"))
+
+    return bind(terms, combine)

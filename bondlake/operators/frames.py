@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from bondlake.settings import SHUFFLE_PARTITIONS
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -45,14 +47,14 @@ def row_hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(*columns, *map(F.isnull, columns))
 
 
-def fingerprint(columns: Sequence[str]) -> Column:
+def fingerprint(columns: Sequence[str], where: Column | bool = True) -> Column:
     """An aggregate that is equal for equal multisets of rows, in whatever order."""
-    return F.abs(F.sum(row_hash(columns).cast("decimal(28)")))
+    return F.abs(F.sum(F.when(F.lit(where), row_hash(columns)).cast("decimal(28)")))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, for shuffles that must not be coalesced."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

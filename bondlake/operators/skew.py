@@ -10,12 +10,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bondlake.operators.frames import join_keys, shuffle_partitions
+from bondlake.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from bondlake.sources.storage import checkpoint
 
-# Session settings, with their defaults.
-HOT_KEY_ROWS = ("spark.bondlake.hotKeyRows", "20000")
-BROADCAST_BYTES = ("spark.bondlake.broadcastBytes", str(256 * 2**20))
-
 _SAMPLED_ROWS_OF_HOT_KEY = 100
 # A key that misses this list holds less than one row in ten thousand.
 _MAX_HOT_KEYS = 10_000
@@ -24,7 +21,7 @@ _REPEATS_PER_CHUNK = 10_000
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate that is true for the keys with too many rows for one task, or None."""
-    limit = int(rows.sparkSession.conf.get(*HOT_KEY_ROWS))
+    limit = HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / limit)
     key_hash = F.xxhash64(*keys)
     counts = rows.sample(fraction=fraction, seed=1).groupBy(key_hash.alias("hash")).count()
@@ -86,10 +83,10 @@ class Lookup:
         measured = Observation()
         size = F.expr("zeroifnull(sum(octet_length(to_json(struct(*))))) AS bytes")
         self._table = checkpoint(table.hint("rebalance").observe(measured, size))
-        self._is_small = measured.get["bytes"] <= int(table.sparkSession.conf.get(*BROADCAST_BYTES))
+        self.is_small = measured.get["bytes"] <= BROADCAST_BYTES.of(table.sparkSession)
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        if self._is_small:
+        if self.is_small:
             return join_keys(rows, F.broadcast(self._table), keys, how)
         return join_skewed(rows, self._table, keys, how)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bondlake.functions.times import millis_to_date, month_start
 from bondlake.operators.frames import cached, join_keys
+from bondlake.operators.skew import Lookup
 from bondlake.operators.verification import expect_count, row_counts
 from bondlake.plans import gold
 from bondlake.plans.silver import decode_times, has_prices
@@ -95,13 +96,18 @@ class SilverStore:
         """Delete the rows whose key the source no longer has; log them first, and return them."""
         table = self.table
         version, stored = table.version(), table.read()
-        source_keys = source_records.select(*self._key).distinct()
-        deleted = quarantine(join_keys(stored, source_keys, self._key, "left_anti"), log_folder)
+        sightings = stored.select(*self._key, F.lit(False).alias("in_source")).union(
+            source_records.select(*self._key, F.lit(True))
+        )
+        keys = sightings.groupBy(*self._key).agg(F.bool_or("in_source").alias("in_source"))
+        orphans = Lookup(keys.where("NOT in_source"))
+        deleted = quarantine(orphans.join(stored, self._key, "left_semi"), log_folder)
 
         if affected := table.partitions_of(deleted):
             before = table.read(affected)
-            remaining = join_keys(before, deleted.select(*self._key), self._key, "left_anti")
-            staged = table.stage(table.clustered(remaining))
+            remaining = orphans.join(before, self._key, "left_anti")
+            # A broadcast join leaves the rows grouped by folder, as they were read.
+            staged = table.stage(remaining if orphans.is_small else table.clustered(remaining))
             stored_rows, kept_rows, deleted_rows = row_counts(before, table.load(staged), deleted)
             expect_count("remaining and deleted rows", kept_rows + deleted_rows, stored_rows)
             table.commit(version, staged, affected)

@@ -2,16 +2,18 @@
 
 import logging
 from datetime import datetime
+from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondlake.functions.times import month_start, timestamp
-from bondlake.operators.frames import fingerprint, run_each
+from bondlake.operators.frames import fingerprint, row_hash, run_each
 from bondlake.operators.skew import join_lookup
 from bondlake.operators.verification import VerificationError
 from bondlake.plans.silver import current_versions, has_prices
-from bondlake.schema import BRONZE_SCHEMA, DATE, json_spelling
+from bondlake.schema import BRONZE_SCHEMA, DATE, FAMILY_KEY, VERSION, json_spelling
 from bondlake.sources.table import LakeTable
 
 log = logging.getLogger(__name__)
@@ -80,23 +82,14 @@ class BronzeArchive:
         before = table.read(affected)
         retained = current_versions(before.where(is_old)).unionByName(before.where(~is_old))
         staged = table.stage(table.clustered(retained), MAX_RECORDS_PER_FILE)
-        after = table.load(staged)
-
-        checks = {
-            "records before": before.groupBy("family").count(),
-            "records after": after.groupBy("family").count(),
-            "Silver before": _silver_fingerprints(before),
-            "Silver after": _silver_fingerprints(after),
-        }
-        found = run_each(table.spark, checks, lambda name: dict(checks[name].collect()))
-        if found["Silver before"] != found["Silver after"]:
+
+        sides = [before, table.load(staged)]
+        old, new = run_each(table.spark, range(2), lambda side: _census(sides[side])).values()
+        if old.silver != new.silver:
             raise VerificationError("Purging would change Silver")
         table.commit(version, staged, affected)
 
-        purged = {
-            family: count - found["records after"].get(family, 0)
-            for family, count in found["records before"].items()
-        }
+        purged = {family: n - new.records.get(family, 0) for family, n in old.records.items()}
         log.info("Records purged: %s", purged)
         return purged
 
@@ -123,8 +116,26 @@ def _inventory(records: DataFrame) -> DataFrame:
     )
 
 
-def _silver_fingerprints(records: DataFrame) -> DataFrame:
-    return current_versions(records).groupBy("family").agg(fingerprint(BRONZE_SCHEMA.names))
+class _Census(NamedTuple):
+    """Per family, the number of records and, if it has a Silver, that Silver's fingerprint."""
+
+    records: dict[str, int]
+    silver: dict[str, Decimal]
+
+
+def _census(records: DataFrame) -> _Census:
+    contender = F.struct(*VERSION, row_hash(BRONZE_SCHEMA.names))
+    per_family = (
+        records.groupBy(*FAMILY_KEY)
+        .agg(F.count("*").alias("copies"), F.max(F.when(has_prices(), contender)).alias("winner"))
+        .groupBy("family")
+        .agg(F.sum("copies"), fingerprint(["winner"], where=F.isnotnull("winner")))
+        .collect()
+    )
+    return _Census(
+        records={family: count for family, count, _ in per_family},
+        silver={family: digest for family, _, digest in per_family if digest is not None},
+    )
 
 
 def _lower_case(records: DataFrame) -> DataFrame:

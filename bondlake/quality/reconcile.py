@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from bondlake.capture.cursors import is_past
 from bondlake.capture.polling import to_records
 from bondlake.operators.frames import join_keys
-from bondlake.operators.skew import reduce_by_key, repeat_rows
+from bondlake.operators.skew import join_lookup, reduce_by_key, repeat_rows
 from bondlake.plans.silver import has_prices
 from bondlake.schema import DATES, FAMILY_KEY, FIELDS, NUMBERS, VERSION
+from bondlake.sources.storage import materialize
 
 
 def blind_spots(
@@ -34,17 +35,18 @@ def blind_spots(
         .groupBy(*row)
         .agg(F.sum("in_source").alias("copies"), F.min("in_source").alias("only_in_source"))
     )
+    missing = materialize(sightings.where("only_in_source = 1"), "missing-rows")
+
     stamp = [*FAMILY_KEY, "dt_update"]
-    landed_stamps = records.select(*stamp).distinct().withColumn("stamp_landed", F.lit(True))
+    namesakes = join_lookup(records, missing.select(*stamp).distinct(), stamp, "left_semi")
+    landed_stamps = namesakes.select(*stamp).distinct().withColumn("stamp_landed", F.lit(True))
     reason = (
         F.when(F.isnull("dt_update"), "null_stamp")
         .when(F.col("stamp_landed"), "silent_update")
         .otherwise("not_landed")
     )
-    missing = join_keys(sightings.where("only_in_source = 1"), landed_stamps, stamp, "left")
-    return repeat_rows(
-        missing.select("family", reason.alias("reason"), *FIELDS, "copies"), "copies"
-    )
+    explained = join_keys(missing, landed_stamps, stamp, "left").withColumn("reason", reason)
+    return repeat_rows(explained.select("family", "reason", *FIELDS, "copies"), "copies")
 
 
 def disagreements(source_rows: DataFrame, records: DataFrame) -> DataFrame:

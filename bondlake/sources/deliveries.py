@@ -19,6 +19,7 @@ from bondlake.functions.times import to_utc
 from bondlake.operators.frames import cached, union_all
 from bondlake.operators.ranking import first_per_group
 from bondlake.operators.skew import join_lookup
+from bondlake.settings import defaults, listing_settings
 from bondlake.sources.storage import Folder, checkpoint
 
 log = logging.getLogger(__name__)
@@ -64,7 +65,9 @@ def open_deliveries(
 def scan_files(location: Folder, reader: DataFrameReader | DataStreamReader) -> DataFrame:
     """The bytes of every line at a location, with its file, delivery and split."""
     path = F.col("_metadata.file_path")
-    return reader.text(location.path, lineSep="\n", recursiveFileLookup=True).select(
+    with defaults(location.spark, listing_settings(location.spark)):
+        text = reader.text(location.path, lineSep="\n", recursiveFileLookup=True)
+    return text.select(
         path.alias("file_id"),
         F.regexp_extract(path, _delivery_pattern(location), 1).alias("delivery"),
         to_utc(F.col("_metadata.file_modification_time")).alias("fetched_at"),

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bondlake.plans.incremental import GoldStore, SilverStore
 from bondlake.schema import MESSAGE_ID, SILVER_SCHEMA
+from bondlake.settings import SHUFFLE_PARTITIONS, overridden
 from bondlake.sources.deliveries import chosen_files
 from bondlake.sources.lake import read_landed_lines
 from bondlake.sources.snapshot import YEAR_START, Snapshot, instalments
@@ -19,7 +20,6 @@ from bondlake.sources.storage import Folder, scratch_folder
 from bondlake.sources.topics import folder_stream
 from bondlake.streaming import landing, layers, monitors
 from bondlake.streaming.inbox import InboxLoader
-from bondlake.streaming.runner import temporary_setting
 
 
 def topic_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def _replay(tables: list[DataFrame], start: Callable[..., StreamingQuery]) -> No
         for source, rows in enumerate(parts):
             rows.write.parquet(f"{work}/source-{source}/instalment-{number}")
             streams.append(folder_stream(spark, f"{work}/source-{source}", rows.schema))
-        with temporary_setting(spark, "spark.sql.shuffle.partitions", str(state_partitions)):
+        with overridden(spark, {SHUFFLE_PARTITIONS: state_partitions}):
             query = start(*streams, f"{work}/checkpoint")
         query.awaitTermination()
 

@@ -1,16 +1,22 @@
 """What the streaming jobs share: how they start, and how they drop copies."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from bondlake.settings import defaults, listing_settings, overridden
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # This metric costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -39,14 +45,13 @@ def start_stream(
     Without a watermark state keeps growing, so it is kept on disk, in RocksDB, unless the session
     names another state store.
     """
-    settings = stream.sparkSession.conf
-    is_adaptive = settings.get(_ADAPTIVE)
+    spark = stream.sparkSession
+    adaptivity = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
 
     def write_batch(rows: DataFrame, number: int) -> None:
-        spark = rows.sparkSession
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # A stateful stream turns adaptive execution off, but its own plan is fixed by now.
-        with temporary_setting(spark, _ADAPTIVE, is_adaptive):
+        with overridden(rows.sparkSession, adaptivity):
             write(rows, Batch(stream_id, number))
 
     writer = (
@@ -55,7 +60,7 @@ def start_stream(
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    with temporary_setting(stream.sparkSession, _PROVIDER, settings.get(_PROVIDER, _ROCKSDB)):
+    with defaults(spark, _STATE_ON_DISK | listing_settings(spark)):
         return writer.start()
 
 
@@ -74,17 +79,3 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             yield batch.take(firsts["_row_min"].combine_chunks())
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
-
-
-@contextmanager
-def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a session setting for a block. A stream keeps the settings it was started with."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)

@@ -1,11 +1,12 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from bondlake.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
+from bondlake.settings import BROADCAST_BYTES, HOT_KEY_ROWS, overridden
 from tests.dirty_snapshot import write_dirty_snapshot
 
 
@@ -36,23 +37,16 @@ def data_root() -> Path:
 
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
-    """Change session settings, which have no value of their own, for one test."""
-    changed = []
-
-    def change(key: str, value: object) -> None:
-        changed.append(key)
-        spark.conf.set(key, str(value))
-
-    yield change
-    for key in changed:
-        spark.conf.unset(key)
+    """Change session settings for one test."""
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(overridden(spark, {key: value}))
 
 
 @pytest.fixture
 def at_scale(configure: Callable[[str, object], None]) -> None:
     """Make small data take the routes of large data: keys are hot, and lookups too large."""
-    configure(HOT_KEY_ROWS[0], 6)
-    configure(BROADCAST_BYTES[0], 1)
+    configure(HOT_KEY_ROWS.key, 6)
+    configure(BROADCAST_BYTES.key, 1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 

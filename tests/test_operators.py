@@ -7,6 +7,7 @@ from bondlake.operators import skew
 from bondlake.operators.frames import fingerprint, join_keys, local_frame, run_each
 from bondlake.operators.ordered import LargeOrderedGroups, OrderedGroups
 from bondlake.schema import LONG, struct_of
+from bondlake.settings import BROADCAST_BYTES
 from tests.support import SimulatedCrash, column, crash, tuples
 
 
@@ -27,7 +28,7 @@ def test_only_a_dominant_key_is_hot(lopsided):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_large_lookup_is_joined_without_gathering_the_hot_key(lopsided, configure, how):
-    configure(skew.BROADCAST_BYTES[0], 100)
+    configure(BROADCAST_BYTES.key, 100)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", "false")
     lookup = lopsided.where("id < 45000").groupBy("key").agg(F.max("id").alias("found"))

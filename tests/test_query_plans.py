@@ -18,9 +18,9 @@ def sample(data_root):
 def plan_of(spark, sample, capsys, configure):
     configure("spark.sql.maxMetadataStringLength", 2000)
 
-    def explain(query):
+    def explain(query, mode="simple"):
         rows = snapshot_queries()[query](spark, sample) if isinstance(query, str) else query
-        rows.explain()
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -64,3 +64,10 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 def test_a_filter_does_not_parse_a_line_again(spark, sample, plan_of):
     plan = plan_of(rejected(parse_lines(Snapshot(spark, sample).file_lines())))
     assert plan.count("regexp_extract_all") == 1
+
+
+@pytest.mark.parametrize("query", ["routing_comparison", "implied_yield", "gold_rollup"])
+def test_generated_code_is_small_enough_for_the_jvm_to_compile(plan_of, configure, query):
+    configure("spark.sql.adaptive.enabled", "false")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(query, "codegen"))
+    assert max(map(int, sizes)) < 8000
