@@ -123,7 +123,7 @@ def watch_tables(
 
 
 def _census(rows: DataFrame) -> tuple[str | None, datetime | None]:
-    """A digest of the rows' stamps, and the newest. A database answers this from its index."""
+    """A digest of the rows' stamps, and the newest. Only that one column is read."""
     digest, newest_stamp = rows.agg(
         fingerprint(["dt_update"]).cast("string"), F.max("dt_update")
     ).first()

@@ -17,6 +17,7 @@ from bondlake.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
+# A backfilled record is stamped this long after its quote date.
 STAMP_DELAY_DAYS = 161
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bondlake.functions.times import epoch_millis, millis_to_date, millis_to_text, timestamp
 from bondlake.operators.ranking import newest, top_per_group
-from bondlake.schema import DATES, FAMILY_KEY, KEY, NUMBERS, SILVER_SCHEMA, VERSION
+from bondlake.schema import DATES, FAMILY_KEY, KEY, NUMBERS, PRICES, SILVER_SCHEMA, VERSION
 
 log = logging.getLogger(__name__)
 
@@ -29,9 +29,9 @@ class Funnel:
     final: int
 
 
-def has_prices() -> Column:
+def has_prices(required: Sequence[str] = PRICES) -> Column:
     """Silver's only validity rule. Zero, negative and NaN prices pass, as do null rates."""
-    return F.expr("pucompramanha IS NOT NULL AND puvendamanha IS NOT NULL")
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in required))
 
 
 def current_versions(records: DataFrame, key: Sequence[str] = FAMILY_KEY) -> DataFrame:
@@ -48,16 +48,18 @@ def decode_times(records: DataFrame) -> DataFrame:
     return records.withColumns({**dates, "dt_update": millis_to_text(F.col("dt_update"))})
 
 
-def to_silver(records: DataFrame, funnel: Observation | None = None) -> DataFrame:
-    """The Silver of one family's Bronze records.
+def to_silver(
+    records: DataFrame, required: Sequence[str] = PRICES, funnel: Observation | None = None
+) -> DataFrame:
+    """The Silver of one family's Bronze records; those with a null in `required` are invalid.
 
     One aggregation both picks the winners and counts the losers. `funnel` observes the counts
     after the shuffle, where a retried task cannot add to them twice.
     """
     per_key = records.groupBy(*KEY).agg(
-        F.max(F.when(has_prices(), F.struct(*_FULL_VERSION))).alias("winner"),
+        F.max(F.when(has_prices(required), F.struct(*_FULL_VERSION))).alias("winner"),
         F.count("*").alias("raw"),
-        F.count_if(has_prices()).alias("valid"),
+        F.count_if(has_prices(required)).alias("valid"),
     )
     if funnel is not None:
         raw, valid = F.zeroifnull(F.sum("raw")), F.zeroifnull(F.sum("valid"))
@@ -72,10 +74,10 @@ def to_silver(records: DataFrame, funnel: Observation | None = None) -> DataFram
     return decode_times(winners).select(*SILVER_SCHEMA.names)
 
 
-def build_silver(records: DataFrame, folder: str) -> Funnel:
+def build_silver(records: DataFrame, folder: str, required: Sequence[str] = PRICES) -> Funnel:
     """Overwrite one family's Silver folder, and report what cleaning removed."""
     counts = Observation()
-    to_silver(records, counts).write.mode("overwrite").parquet(folder)
+    to_silver(records, required, counts).write.mode("overwrite").parquet(folder)
     funnel = Funnel(**counts.get)
     log.info("Wrote %s: %s", folder, funnel)
     return funnel

@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 FAMILIES = ("ipca", "pre")
 
 NUMBERS = ("compramanha", "vendamanha", "pucompramanha", "puvendamanha", "pubasemanha")
+PRICES = ("pucompramanha", "puvendamanha")
 DATES = ("data_vencimento", "data_base")
 TIMES = (*DATES, "dt_update")
 FIELDS = (*NUMBERS, *DATES, "tipo", "dt_update")

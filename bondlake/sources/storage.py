@@ -100,11 +100,17 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self._last_seen = len(self._folder.names("*.json"))
+        self._last_seen = 0
 
     def version(self) -> int:
-        while self._folder.has(self._name(self._last_seen + 1)):
-            self._last_seen += 1
+        """Found by probing ahead in doubling steps, since a long log is slow to list."""
+        step = 1
+        while step:
+            if self._folder.has(self._name(self._last_seen + step)):
+                self._last_seen += step
+                step *= 2
+            else:
+                step //= 2
         return self._last_seen
 
     def read(self, version: int | None = None) -> dict[str, Any]:

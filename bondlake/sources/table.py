@@ -20,6 +20,7 @@ from bondlake.sources.storage import CommitLog, Folder
 Partition = tuple[str, ...]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LOSSLESS_JSON = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class LakeTable:
@@ -150,7 +151,7 @@ class LakeTable:
             format=self.file_format,
             partitionBy=list(self.partition_by),
             maxRecordsPerFile=max_records_per_file,
-            ignoreNullFields=False,
+            **_LOSSLESS_JSON,
         )
         return self._folders_of(name)
 

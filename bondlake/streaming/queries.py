@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bondlake.plans.incremental import GoldStore, SilverStore
 from bondlake.schema import MESSAGE_ID, SILVER_SCHEMA
-from bondlake.settings import SHUFFLE_PARTITIONS, overridden
+from bondlake.settings import SHUFFLE_PARTITIONS, defaults, listing_settings, overridden
 from bondlake.sources.deliveries import chosen_files
 from bondlake.sources.lake import read_landed_lines
 from bondlake.sources.snapshot import YEAR_START, Snapshot, instalments
@@ -101,9 +101,10 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot, work = Snapshot(spark, data_dir), scratch_folder(spark, "inbox")
     loader = InboxLoader(spark, f"{work}/tables", f"{work}/log")
     fetch_log = snapshot.fetch_log(named_by="file_id")
-    for files in _instalments(chosen_files(snapshot.fetch_attempts())):
-        snapshot.restore_files(files.select("file_id"), f"{work}/inbox")
-        loader.start(f"{work}/inbox", f"{work}/checkpoint", fetch_log=fetch_log).awaitTermination()
+    with defaults(spark, listing_settings(spark)):
+        for files in _instalments(chosen_files(snapshot.fetch_attempts())):
+            snapshot.restore_files(files.select("file_id"), f"{work}/inbox")
+            loader.start(f"{work}/inbox", f"{work}/state", fetch_log=fetch_log).awaitTermination()
     loaded = loader.loaded_deliveries()
     file_id = F.substring_index("delivery", "=", -1).cast("long")
     return loaded.withColumn("delivery", file_id).withColumnRenamed("delivery", "file_id")

@@ -248,8 +248,9 @@ def test_a_backfill_writes_bounded_json_files_and_can_be_repeated(spark, tmp_pat
     assert read_bronze(spark, lake.bronze("ipca")).count() == 6
 
 
-def test_transcoded_files_hold_their_lines_in_order(spark, dirty_snapshot, tmp_path, configure):
-    configure("spark.sql.adaptive.enabled", "false")
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_transcoded_files_keep_their_order(spark, dirty_snapshot, tmp_path, configure, adaptive):
+    configure("spark.sql.adaptive.enabled", adaptive)
     decoded = archive.decode_lines(Snapshot(spark, str(dirty_snapshot)).file_lines())
     archive.write_utf8_files(decoded, str(tmp_path / "utf8"))
     lines = sorted(decoded.collect())

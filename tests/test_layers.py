@@ -12,7 +12,14 @@ from bondlake.plans.incremental import GoldStore, SilverStore
 from bondlake.plans.maintenance import BronzeArchive
 from bondlake.plans.silver import Funnel, build_silver, to_silver
 from bondlake.schema import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
-from bondlake.sources.lake import Lake, LayerError, read_bronze, read_silver, write_records
+from bondlake.sources.lake import (
+    Lake,
+    LayerError,
+    read_bronze,
+    read_records,
+    read_silver,
+    write_records,
+)
 from bondlake.sources.snapshot import Snapshot
 from bondlake.sources.source_tables import open_store
 from bondlake.sources.storage import CommitLog
@@ -79,6 +86,11 @@ def test_silver_and_gold_of_the_edge_cases(spark, edge_cases, tmp_path):
     ]
 
 
+def test_other_columns_can_be_required(edge_cases):
+    silver = to_silver(edge_cases.where("tipo = 'A'"), required=["compramanha"])
+    assert column(silver, "pucompramanha") == [None, 100.0, 110.0]
+
+
 def test_silver_does_not_depend_on_order_or_replays_even_without_seq(dirty_records):
     records = dirty_records.withColumn("seq", F.lit(None).cast("long"))
     replayed = records.union(records).repartition(5).sortWithinPartitions(F.rand(1))
@@ -116,6 +128,10 @@ def test_a_refresh_after_a_failure_gives_the_whole_lake(spark, lake, monkeypatch
     assert "data_base: date" in caplog.text
 
 
+def test_all_families_can_be_read_as_one_frame(spark, lake):
+    assert tuples(read_records(spark, lake).groupBy("family").count()) == [("ipca", 12), ("pre", 6)]
+
+
 def test_the_readback_names_a_missing_or_unreadable_layer(spark, lake):
     with pytest.raises(LayerError, match=lake.silver("ipca")):
         refresh.readback(spark, lake)
@@ -255,6 +271,13 @@ def test_compaction_keeps_every_record_in_few_bounded_files(archive, dirty_recor
     assert archive.table.version() == 2
 
 
+def test_json_folders_keep_microseconds(spark, tmp_path):
+    landed_at = datetime(2025, 5, 31, 23, 59, 59, 999_999)
+    stored = BronzeArchive(spark, str(tmp_path))
+    stored.append(bronze(spark, record(landed_at=landed_at)))
+    assert column(stored.read(), "landed_at") == [landed_at]
+
+
 def test_a_purge_reports_what_it_removed_and_then_finds_nothing(archive, dirty_records):
     purged = archive.purge(datetime(2026, 1, 10))
     assert sum(purged.values()) == dirty_records.count() - archive.read().count() > 0

@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -95,6 +96,12 @@ def test_scratch_folders_are_new_and_in_the_shared_folder(spark):
     assert urlparse(first).path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_cluster_gets_no_machine_local_scratch_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "x")
+
+
 def test_each_family_may_have_its_own_root_and_table():
     lake = Lake({"ipca": "s3a://one", "pre": "/two"}, {"pre": "public.fixed"})
     assert lake.bronze("ipca") == "s3a://one/raw-data/kafka/postgres-source_ipca"

@@ -115,6 +115,13 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
         query.stop()
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, deliver, tmp_path):
+    settings = spark.conf.getAll
+    deliver(monitors.LoadBursts(spark, f"{tmp_path}/bursts").start, messages(spark, message(1)))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.getAll == settings
+
+
 def test_copies_are_told_by_value(spark, deliver, tmp_path):
     def start(stream, checkpoint):
         return landing.forward_changes(stream, f"{tmp_path}/out", checkpoint)
