@@ -17,6 +17,7 @@ from bondlake.ingest.export import export_quotes
 from bondlake.ingest.loads import LOAD_MODES, family_tables, ingest_files
 from bondlake.ingest.source_checks import check_loads, preview
 from bondlake.plans.chain import Pipeline
+from bondlake.plans.extract import take_snapshot
 from bondlake.plans.gold import GOLD_VIEW, ranking
 from bondlake.plans.refresh import combined_gold, readback, refresh_lake
 from bondlake.schema import FAMILIES
@@ -145,6 +146,12 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     _show(pipeline.run(args.files), args)
 
 
+def _snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Extract every stage into a snapshot."""
+    stages = (args.files, _store(spark, args), _topics(spark, args), _lake(args))
+    take_snapshot(spark, *stages, args.state, args.output)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run an audit, analysis or job against a snapshot."""
     result = snapshot_queries()[args.name](spark, args.snapshot)
@@ -165,6 +172,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "report": (_report, [*_LAKE, "sql", "rows"]),
     "export": (_export, [*_LAKE, "output"]),
     "run": (_run, ["files", *_STORE, *_TOPICS, *_LAKE, "state", "rows"]),
+    "snapshot": (_snapshot, ["files", *_STORE, *_TOPICS, *_LAKE, "state", "output"]),
     "query": (_query, ["name", "snapshot", "save", "rows"]),
 }
 

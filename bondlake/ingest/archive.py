@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bondlake.functions.csv_text import charset_of, decode_line
 from bondlake.functions.routing import backfill_family, loads_into
+from bondlake.operators.frames import shuffle_partitions
 from bondlake.sources.deliveries import chosen_files
 
 
@@ -51,7 +52,9 @@ def write_utf8_files(decoded: DataFrame, folder: str) -> None:
     The lines are sorted by range, so a large file is written by several tasks, and its parts,
     taken in the order of their names, give the lines in order.
     """
-    in_order = decoded.orderBy("file_id", "line_no").select("file_id", "line_text")
+    place = ("file_id", "line_no")
+    ranges = decoded.repartitionByRange(shuffle_partitions(decoded), *place)
+    in_order = ranges.sortWithinPartitions(*place).select("file_id", "line_text")
     in_order.write.partitionBy("file_id").text(folder)
 
 

@@ -11,7 +11,6 @@ from bondlake.operators.frames import run_each
 from bondlake.plans.silver import to_silver
 from bondlake.schema import (
     FAMILIES,
-    FIELDS,
     RECORD_SCHEMA,
     SOURCE_SCHEMA,
     STRING,
@@ -72,7 +71,7 @@ def csv_upsert_load(
     tables = snapshot.restore_source_tables(f"{work}/tables")
     with loads.screened_quotes(snapshot.delivered_lines(), f"{work}/quarantine") as quotes:
         upserts = loads.upsert_into_tables(quotes, tables, load_time)
-    schema = struct_of(change_kind=STRING, **types_of(SOURCE_SCHEMA, FIELDS))
+    schema = struct_of(change_kind=STRING, **types_of(SOURCE_SCHEMA))
     return per_family(spark, upserts, schema, lambda family: upserts[family].written)
 
 

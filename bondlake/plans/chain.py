@@ -9,15 +9,14 @@ from bondlake.capture.cursors import CursorLog, Position
 from bondlake.capture.transport import carry_to_bronze
 from bondlake.functions.routing import loads_into
 from bondlake.ingest.loads import family_tables, replace_tables, screened_quotes
-from bondlake.operators.frames import local_frame, run_each
+from bondlake.operators.frames import run_each
 from bondlake.operators.verification import expect_count
 from bondlake.plans.gold import ranking
 from bondlake.plans.refresh import build_layers, combined_gold, verify_layers
-from bondlake.schema import BRONZE_SCHEMA
 from bondlake.sources.deliveries import open_deliveries
-from bondlake.sources.lake import Lake, read_bronze
+from bondlake.sources.lake import Lake, read_records
 from bondlake.sources.source_tables import SourceStore
-from bondlake.sources.storage import CommitLog, Folder
+from bondlake.sources.storage import CommitLog
 from bondlake.sources.topics import Topics
 
 
@@ -84,8 +83,4 @@ class Pipeline:
         run_each(self._spark, lake.families, check)
 
     def _bronze(self, family: str) -> DataFrame:
-        """A family has no Bronze folder until its first message lands."""
-        folder = self._lake.bronze(family)
-        if Folder(self._spark, folder).has():
-            return read_bronze(self._spark, folder)
-        return local_frame(self._spark, [], BRONZE_SCHEMA)
+        return read_records(self._spark, self._lake.only(family))

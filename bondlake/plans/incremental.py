@@ -14,7 +14,6 @@ from bondlake.plans import gold
 from bondlake.plans.silver import decode_times, has_prices
 from bondlake.schema import (
     DATE,
-    FIELDS,
     GOLD_SCHEMA,
     KEY,
     LONG,
@@ -54,7 +53,7 @@ class SilverStore:
         self._key = (*KEY, owner)
         self._record = ("dt_update", *tie_breakers, *NUMBERS)
         schema = struct_of(
-            **types_of(RECORD_SCHEMA, FIELDS),
+            **types_of(RECORD_SCHEMA),
             **dict.fromkeys([*tie_breakers, "inserted_in", "updated_in"], LONG),
             **{owner: STRING, "quote_month": DATE},
         )
@@ -136,7 +135,7 @@ class GoldStore:
     def __init__(self, spark: SparkSession, path: str, silver: SilverStore):
         self._silver = silver.table
         schema = struct_of(
-            family=STRING, **types_of(GOLD_SCHEMA, GOLD_SCHEMA.names), updated_in=LONG
+            family=STRING, **types_of(GOLD_SCHEMA), updated_in=LONG
         )
         self.table = LakeTable(spark, f"{path}/names", schema)
         subtotals = _monthly_subtotals(self._silver.load([]))

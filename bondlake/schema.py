@@ -67,9 +67,9 @@ def struct_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
-def types_of(schema: StructType, names: Iterable[str]) -> dict[str, DataType]:
-    """The types that `schema` gives to `names`, ready to pass to `struct_of`."""
-    return {name: schema[name].dataType for name in names}
+def types_of(schema: StructType, names: Iterable[str] | None = None) -> dict[str, DataType]:
+    """The types of all or some columns of `schema`, ready to pass to `struct_of`."""
+    return {name: schema[name].dataType for name in names or schema.names}
 
 
 def _quote_schema(time_type: DataType) -> StructType:
@@ -91,7 +91,7 @@ BRONZE_SCHEMA = struct_of(
     topic_partition=LONG,
     msg_offset=LONG,
     landed_at=TIMESTAMP,
-    **types_of(RECORD_SCHEMA, FIELDS),
+    **types_of(RECORD_SCHEMA),
 )
 
 MESSAGE_SCHEMA = struct_of(

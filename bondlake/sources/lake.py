@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bondlake.functions.json_text import encode_record
+from bondlake.functions.times import to_utc
 from bondlake.operators.frames import local_frame, union_all
 from bondlake.schema import (
     FAMILIES,
@@ -20,6 +21,7 @@ from bondlake.schema import (
     SILVER_SCHEMA,
     STRING,
     TABLE_PREFIX,
+    TIMESTAMP,
     TOPIC_PREFIX,
     json_spelling,
     struct_of,
@@ -82,6 +84,9 @@ class Lake:
     def families(self) -> tuple[str, ...]:
         return tuple(self.roots)
 
+    def only(self, family: str) -> "Lake":
+        return Lake({family: self.roots[family]}, self.tables)
+
     def table(self, family: str) -> str:
         return self.tables.get(family, TABLE_PREFIX + family)
 
@@ -113,7 +118,7 @@ def per_family(
     ]
     if frames:
         return union_all(frames)
-    return local_frame(spark, [], struct_of(family=STRING, **types_of(schema, schema.names)))
+    return local_frame(spark, [], struct_of(family=STRING, **types_of(schema)))
 
 
 def write_records(records: DataFrame, folder: str, max_records_per_file: int = 0) -> None:
@@ -124,7 +129,7 @@ def write_records(records: DataFrame, folder: str, max_records_per_file: int = 0
 
 
 def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON Lines records in a folder and its subfolders: `seq` and the nine fields.
+    """The JSON Lines records in a folder and its subfolders, with their `file` and `landed_at`.
 
     `seq` is null where the records have none. A line that does not fit the declared schema gives
     nine nulls, so it is counted as invalid and no half-read quote reaches Silver.
@@ -134,17 +139,19 @@ def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
     records = _load(
         reader.options(recursiveFileLookup=True, columnNameOfCorruptRecord="_unfit"), folder
     )
-    return records.selectExpr(
-        "seq", *(f"IF(_unfit IS NULL, {name}, NULL) AS {name}" for name in FIELDS)
+    return records.select(
+        "seq",
+        F.col("_metadata.file_path").alias("file"),
+        to_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
+        *(F.expr(f"IF(_unfit IS NULL, {name}, NULL) AS {name}") for name in FIELDS),
     )
 
 
 def read_records(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The Bronze records of all families, with a `family` column, as the analyses take them."""
-    schema = struct_of(seq=LONG, **types_of(RECORD_SCHEMA, FIELDS))
-    return per_family(
-        spark, lake.families, schema, lambda family: read_bronze(spark, lake.bronze(family))
-    )
+    """The Bronze records of all families, with their `family`. A family may have none yet."""
+    schema = struct_of(seq=LONG, file=STRING, landed_at=TIMESTAMP, **types_of(RECORD_SCHEMA))
+    landed = [family for family in lake.families if Folder(spark, lake.bronze(family)).has()]
+    return per_family(spark, landed, schema, lambda family: read_bronze(spark, lake.bronze(family)))
 
 
 def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -10,13 +10,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, BooleanType, IntegerType
 
 from bondlake.functions.times import timestamp
 from bondlake.operators.frames import run_each, shuffle_partitions
 from bondlake.operators.ranking import first_per_group
 from bondlake.operators.skew import join_lookup
-from bondlake.schema import BRONZE_SCHEMA, FAMILIES, MESSAGE_SCHEMA, SOURCE_SCHEMA, TABLE_PREFIX
+from bondlake.schema import (
+    BRONZE_SCHEMA,
+    FAMILIES,
+    LONG,
+    MESSAGE_SCHEMA,
+    SOURCE_SCHEMA,
+    STRING,
+    TABLE_PREFIX,
+    TIMESTAMP,
+    struct_of,
+)
 from bondlake.sources.deliveries import chosen_files
 from bondlake.sources.lake import Lake, per_family, write_records
 from bondlake.sources.source_tables import FolderStore, SourceTable
@@ -25,14 +35,24 @@ from bondlake.sources.storage import Folder, scratch_folder
 # Where a replay of the snapshot pauses, unless the caller names another moment.
 YEAR_START = datetime(2026, 1, 1)
 
-_FETCH_ATTEMPTS = (
-    "file_id BIGINT, delivery_id BIGINT, preference INT, file_path STRING, readable BOOLEAN,"
-    " fetched_at TIMESTAMP_NTZ"
-)
-_FILE_LINES = "file_id BIGINT, line_no BIGINT, raw_line BINARY"
-_CURSOR_HISTORY = (
-    "commit_id BIGINT, source_table STRING, committed_at TIMESTAMP_NTZ, cursor_at TIMESTAMP_NTZ"
-)
+EXTRACT_SCHEMAS = {
+    "csv_files": struct_of(
+        file_id=LONG,
+        delivery_id=LONG,
+        preference=IntegerType(),
+        file_path=STRING,
+        readable=BooleanType(),
+        fetched_at=TIMESTAMP,
+    ),
+    "csv_lines": struct_of(file_id=LONG, line_no=LONG, raw_line=BinaryType()),
+    **{TABLE_PREFIX + family: SOURCE_SCHEMA for family in FAMILIES},
+    "capture_cursors": struct_of(
+        commit_id=LONG, source_table=STRING, committed_at=TIMESTAMP, cursor_at=TIMESTAMP
+    ),
+    "topic_messages": MESSAGE_SCHEMA,
+    "bronze_quotes": BRONZE_SCHEMA,
+}
+
 _LINES_PER_PIECE = 20_000
 
 
@@ -45,11 +65,11 @@ class Snapshot:
 
     def fetch_attempts(self) -> DataFrame:
         """One row per attempt to fetch a delivery from one of its locations."""
-        return self._read("csv_files", _FETCH_ATTEMPTS)
+        return self._read("csv_files")
 
     def file_lines(self) -> DataFrame:
         """The bytes of every fetched file, line by line."""
-        return self._read("csv_lines", _FILE_LINES)
+        return self._read("csv_lines")
 
     def delivered_lines(self) -> DataFrame:
         """The lines of the file chosen for each delivery, with its `fetched_at`."""
@@ -66,15 +86,15 @@ class Snapshot:
 
     def cursor_history(self) -> DataFrame:
         """Every position that change capture has saved."""
-        return self._read("capture_cursors", _CURSOR_HISTORY)
+        return self._read("capture_cursors")
 
     def messages(self) -> DataFrame:
         """The topics' messages as a consumer gets them, redeliveries included."""
-        return self._read("topic_messages", MESSAGE_SCHEMA)
+        return self._read("topic_messages")
 
     def bronze(self, family: str | None = None) -> DataFrame:
         """The Bronze records, with their provenance, of all families or one."""
-        records = self._read("bronze_quotes", BRONZE_SCHEMA)
+        records = self._read("bronze_quotes")
         return records if family is None else records.where(F.col("family") == family)
 
     def families(self) -> list[str]:
@@ -149,10 +169,11 @@ class Snapshot:
         )
 
     def _source(self, family: str) -> DataFrame:
-        return self._read(TABLE_PREFIX + family, SOURCE_SCHEMA)
+        return self._read(TABLE_PREFIX + family)
 
-    def _read(self, table: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+    def _read(self, name: str) -> DataFrame:
+        reader = self.spark.read.schema(EXTRACT_SCHEMAS[name])
+        return reader.parquet(f"{self.folder}/{name}.parquet")
 
 
 def instalments(rows: DataFrame, time_column: str, pauses: Sequence[datetime]) -> list[DataFrame]:

@@ -123,7 +123,7 @@ class FolderTable(SourceTable):
     def __init__(self, store: Folder, name: str):
         self.name = name
         self._path = store.child(name)
-        schema = struct_of(**types_of(SOURCE_SCHEMA, FIELDS), quote_month=DATE)
+        schema = struct_of(**types_of(SOURCE_SCHEMA), quote_month=DATE)
         self._table = LakeTable(store.spark, self._path, schema, ["quote_month"])
 
     def create(self) -> None:
@@ -240,6 +240,7 @@ class DatabaseTable(SourceTable):
             raise ValueError(f"{name!r} is not a plain table name")
         self.name = name
         self._store = store
+        self._ranges: list[str] = []
 
     def create(self) -> None:
         if self._exists():
@@ -260,11 +261,12 @@ class DatabaseTable(SourceTable):
 
     def read(self) -> DataFrame:
         store = self._store
-        return conform(
-            store.spark.read.jdbc(
-                store.url, self.name, predicates=self._date_ranges(), properties=store.options
-            )
+        # Finding the ranges scans the table, which a poll must not do. They stay complete.
+        self._ranges = self._ranges or self._date_ranges()
+        rows = store.spark.read.jdbc(
+            store.url, self.name, predicates=self._ranges or None, properties=store.options
         )
+        return conform(rows)
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, self.name, "append")
@@ -279,7 +281,7 @@ class DatabaseTable(SourceTable):
         columns = ", ".join(map(_quoted, FIELDS))
         same_key = " AND ".join(
             f"{_comparable(f'delivered.{_quoted(name)}', name)}"
-            f" = {_comparable(f'stored.{_quoted(name)}', name)}"
+            f" = {_comparable(f'existing.{_quoted(name)}', name)}"
             for name in KEY
         )
         # A retried task may have staged its rows twice.
@@ -287,7 +289,7 @@ class DatabaseTable(SourceTable):
         self._write(rows, staging, "errorifexists")
         try:
             self._store.execute(
-                f"DELETE FROM {self.name} AS stored"
+                f"DELETE FROM {self.name} AS existing"
                 f" WHERE EXISTS (SELECT 1 FROM {staging} AS delivered WHERE {same_key})",
                 f"INSERT INTO {self.name} ({columns})"
                 f" SELECT DISTINCT {distinct_rows} FROM {staging}",
@@ -307,9 +309,9 @@ class DatabaseTable(SourceTable):
         column = _quoted("data_base")
         bounds = f"SELECT MIN({column}) AS earliest, MAX({column}) AS latest FROM {self.name}"
         first, last = self._store.query(bounds).first()
-        parts = int(self._store.options["numPartitions"])
-        if first == last or parts == 1:
-            return ["1 = 1"]
+        if first == last:
+            return []
+        parts = max(2, int(self._store.options["numPartitions"]))
         cuts = [first + (last - first) * i / parts for i in range(1, parts)]
         cuts = [f"'{cut.isoformat(' ', 'seconds')}'" for cut in cuts]
         return [

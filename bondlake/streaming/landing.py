@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bondlake.functions.csv_text import to_single_line
 from bondlake.operators.frames import cached, run_each
-from bondlake.schema import FIELDS, MESSAGE_ID, NUMBERS, RECORD_SCHEMA, STRING, struct_of, types_of
+from bondlake.schema import MESSAGE_ID, NUMBERS, RECORD_SCHEMA, STRING, struct_of, types_of
 from bondlake.sources.lake import bronze_folder
 from bondlake.sources.storage import Folder
 from bondlake.sources.topics import with_records
 from bondlake.streaming.runner import Batch, first_sightings, start_stream
 
-CHANGE_SCHEMA = struct_of(topic=STRING, **types_of(RECORD_SCHEMA, FIELDS))
+CHANGE_SCHEMA = struct_of(topic=STRING, **types_of(RECORD_SCHEMA))
 
 
 def land_topics(

@@ -1,7 +1,7 @@
 import pytest
 
 from bondlake.cli import main
-from tests.support import HEADER, csv_line, data_files, write_csv
+from tests.support import HEADER, column, csv_line, data_files, write_csv
 
 
 @pytest.fixture
@@ -33,11 +33,20 @@ def test_the_stages_one_by_one(run, tmp_path):
     assert (tmp_path / "other" / "raw-data" / "kafka" / "postgres-fixed").is_dir()
 
 
-def test_the_whole_pipeline(run):
-    places = "--store ~/db --topics ~/topics --lake ~/lake --state ~/state"
-    assert "250.5" in run(f"run --files ~/quotes.csv {places}")
+def test_a_snapshot_of_the_whole_pipeline_passes_its_audits(spark, run, tmp_path):
+    def query(name):
+        run(f"query --name {name} --snapshot ~/snapshot --save ~/{name}")
+        return spark.read.parquet(str(tmp_path / name))
 
+    tied_versions = [csv_line(price=price) for price in ("1,00", "250,50", "2,00")]
+    write_csv(tmp_path / "files" / "quotes.csv", *tied_versions)
+    places = "--files ~/missing ~/files --store ~/db --table ipca=linked --topics ~/topics"
+    places += " --lake ~/lake --state ~/state"
+    report = run(f"run {places}")
+    assert "250.5" in report
 
-def test_a_query_against_a_snapshot(spark, run, dirty_snapshot, tmp_path):
-    run(f"query --name name_prefix_counts --snapshot {dirty_snapshot} --save ~/counts")
-    assert spark.read.parquet(str(tmp_path / "counts")).count() == 2
+    run(f"snapshot {places} --output ~/snapshot")
+    assert run("query --name gold_ranking --snapshot ~/snapshot") == report
+    assert query("source_silver_reconcile").count() == query("capture_blind_spots").count() == 0
+    assert column(query("pipeline_freshness").where("family = 'ipca'"), "days_behind") == [0] * 5
+    assert column(query("csv_source_fallback"), "outcome") == ["fallback"]
