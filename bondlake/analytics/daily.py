@@ -1,7 +1,7 @@
 """Daily quotes: one per bond and calendar day.
 
-Copies and versions are collapsed before the shuffle. From there on the calendar bounds a bond's
-rows, at some 250 a year, however large the lake is, so a window over one bond fits a task.
+Once copies and versions are collapsed, the calendar bounds a bond's rows, at some 250 a year,
+however large the lake is. So a window over one bond always fits a task.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bondlake.functions.numbers import is_finite, is_positive_finite
 from bondlake.functions.times import millis_to_date
 from bondlake.operators.ranking import newest
+from bondlake.operators.skew import hot_keys, route_by_heat
 from bondlake.plans.silver import has_prices
 from bondlake.schema import DATES, FAMILY_KEY, NUMBERS, VERSION
 
@@ -32,6 +33,24 @@ def daily_quotes(records: DataFrame) -> DataFrame:
     return newest(dated_records(records), FAMILY_KEY, VERSION).drop(*VERSION)
 
 
+def bond_series(records: DataFrame) -> DataFrame:
+    """`daily_quotes`, laid out so that windows and aggregates per bond need no further shuffle.
+
+    Records are shuffled by bond, and the sort that orders its days also finds their newest
+    versions. Only a bond with too many records for that has them collapsed beforehand.
+    """
+    dated = dated_records(records)
+    bounded = route_by_heat(
+        dated, hot_keys(dated, BOND), lambda few: few, lambda hot: newest(hot, FAMILY_KEY, VERSION)
+    )
+    next_date = F.lead("data_base").over(whole_bond().orderBy("data_base", *VERSION))
+    return (
+        bounded.withColumn("next_date", next_date)
+        .where("NOT next_date <=> data_base")
+        .drop("next_date", *VERSION)
+    )
+
+
 def priced(quotes: DataFrame) -> DataFrame:
     """The quotes with a usable buy price, as `price`."""
     price = F.col("pucompramanha")

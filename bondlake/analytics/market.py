@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from bondlake.analytics.daily import (
     BOND,
     bond_history,
-    daily_quotes,
     dated_records,
     preceding_trading_day,
     priced,
@@ -17,6 +16,7 @@ from bondlake.functions.times import month_start
 from bondlake.operators.ordered import OrderedGroups, scan_groups
 from bondlake.operators.ranking import newest, top_per_group
 from bondlake.operators.skew import hot_keys, join_lookup
+from bondlake.schema import DATES, FAMILY_KEY, VERSION
 from bondlake.sources.storage import materialize
 
 _DAY = ("data_base", "family")
@@ -84,20 +84,18 @@ def monthly_spreads(records: DataFrame) -> DataFrame:
     The median is exact. A name with very many maturities is ranked across several tasks.
     """
     buy, sell = F.col("pucompramanha"), F.col("puvendamanha")
-    month = month_start(F.col("data_base"))
     group = ["quote_month", "tipo", "family"]
-    order = ["spread", "data_vencimento", "data_base"]
-    spreads = (
-        daily_quotes(records)
-        .where(is_positive_finite(buy) & is_positive_finite(sell))
-        .withColumns({"quote_month": month, "spread": 10_000 * (buy - sell) / ((buy + sell) / 2)})
-        .select(*group, *order)
-    )
+    dated = dated_records(records).withColumn("quote_month", month_start(F.col("data_base")))
 
     def summarize(rows: DataFrame, by_spread: OrderedGroups) -> DataFrame:
+        spreads = (
+            newest(rows, [*FAMILY_KEY, "quote_month"], VERSION)
+            .where(is_positive_finite(buy) & is_positive_finite(sell))
+            .select(*group, *DATES, (10_000 * (buy - sell) / ((buy + sell) / 2)).alias("spread"))
+        )
         in_the_middle = F.expr("2 * place - place_total BETWEEN 0 AND 2")
         return (
-            by_spread.running_sum(rows, "place", F.lit(1))
+            by_spread.running_sum(spreads, "place", F.lit(1))
             .groupBy(*reversed(group))
             .agg(
                 F.count("*").alias("quote_count"),
@@ -108,9 +106,8 @@ def monthly_spreads(records: DataFrame) -> DataFrame:
             )
         )
 
-    # A group with many quotes has many raw records too, and those can be sampled without a shuffle.
-    is_hot = hot_keys(dated_records(records).withColumn("quote_month", month), group)
-    return scan_groups(spreads, OrderedGroups(group, order), is_hot, summarize)
+    by_spread = OrderedGroups(group, ["spread", *DATES])
+    return scan_groups(dated, by_spread, hot_keys(dated, group), summarize)
 
 
 def _steps(quotes: DataFrame, value: str) -> DataFrame:

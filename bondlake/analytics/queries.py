@@ -3,44 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bondlake.analytics import curves, market, series, sketches, trading_days, yields
-from bondlake.analytics.daily import daily_quotes
+from bondlake.analytics.daily import bond_series, daily_quotes
 from bondlake.sources.snapshot import Snapshot
 from bondlake.sources.storage import materialize
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bond's price return and rate change from one quote to the next."""
-    return series.daily_returns(_quotes(spark, data_dir))
+    return series.daily_returns(_series(spark, data_dir))
 
 
 def monthly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bond's monthly open, high, low, close and mean buy price."""
-    return series.monthly_bars(_quotes(spark, data_dir))
+    return series.monthly_bars(_series(spark, data_dir))
 
 
 def rolling_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bond's moving mean price and annualised volatility over 21 quotes."""
-    return series.rolling_stats(_quotes(spark, data_dir))
+    return series.rolling_stats(_series(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bond's worst fall in buy price from an earlier peak."""
-    return series.max_drawdown(_quotes(spark, data_dir))
+    return series.max_drawdown(_series(spark, data_dir))
 
 
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of three or more quotes in which a bond's prices stay frozen."""
-    return series.stale_runs(_quotes(spark, data_dir))
+    return series.stale_runs(_series(spark, data_dir))
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buy prices more than 20% from the median of the bond's neighbouring quotes."""
-    return series.price_spikes(_quotes(spark, data_dir))
+    return series.price_spikes(_series(spark, data_dir))
 
 
 def clipped_mean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bond's mean buy price, before and after discarding outliers."""
-    return series.clipped_means(_quotes(spark, data_dir))
+    return series.clipped_means(_series(spark, data_dir))
 
 
 def quote_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,17 +60,17 @@ def latest_quote_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's five biggest gainers and losers per family."""
-    return market.top_movers(_quotes(spark, data_dir))
+    return market.top_movers(_series(spark, data_dir))
 
 
 def family_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A chained daily price index per family."""
-    return market.price_index(_quotes(spark, data_dir))
+    return market.price_index(_series(spark, data_dir))
 
 
 def bond_rate_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each bond's rate follows its family's daily moves."""
-    return market.rate_betas(_quotes(spark, data_dir))
+    return market.rate_betas(_series(spark, data_dir))
 
 
 def buy_sell_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +121,7 @@ def approx_heavy_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_quotes(Snapshot(spark, data_dir).bronze())
+
+
+def _series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bond_series(Snapshot(spark, data_dir).bronze())

@@ -146,7 +146,6 @@ def clipped_means(quotes: DataFrame, deviations: float = 3.0) -> DataFrame:
     settled = F.aggregate(prices, _clipping_round(prices, F.lit(0), deviations), another_round)
     return (
         priced(quotes)
-        .repartition(*BOND)
         .groupBy(*BOND)
         .agg(
             F.sort_array(F.collect_list("price")).alias("prices"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bondlake.analytics.daily import BOND, bond_history, daily_quotes, dated_records
+from bondlake.analytics.daily import BOND, bond_history, bond_series, dated_records
 from bondlake.operators.ranking import newest
 from bondlake.operators.skew import Lookup, join_lookup
 from bondlake.schema import NUMBERS, VERSION
@@ -28,11 +28,10 @@ def trading_calendar(records: DataFrame) -> DataFrame:
 
 def quote_gaps(records: DataFrame) -> DataFrame:
     """The stretches of trading days between two quotes of a bond on which it has none."""
-    quoted = dated_records(records).select(*BOND, "data_base").distinct()
     history = bond_history()
     skipped = F.lead("day_no").over(history) - F.col("day_no") - 1
     return (
-        join_lookup(quoted, trading_calendar(records), ["family", "data_base"])
+        join_lookup(bond_series(records), trading_calendar(records), ["family", "data_base"])
         .select(
             *BOND,
             F.col("day_after").alias("gap_start"),
@@ -48,7 +47,7 @@ def forward_fill(records: DataFrame) -> DataFrame:
     calendar = Lookup(trading_calendar(records).selectExpr("family", "data_base", "day_no"))
     next_quoted = F.ifnull(F.lead("day_no").over(bond_history()), F.col("day_no") + 1)
     covered = (
-        calendar.join(daily_quotes(records), ["family", "data_base"])
+        calendar.join(bond_series(records), ["family", "data_base"])
         .withColumn("last_day_no", next_quoted - 1)
         .withColumn("day_no", F.explode(F.sequence("day_no", "last_day_no")))
         .withColumnRenamed("data_base", "quoted_on")

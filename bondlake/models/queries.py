@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondlake.analytics.daily import daily_quotes
+from bondlake.analytics.daily import bond_series, daily_quotes
 from bondlake.functions.times import epoch_millis, timestamp
 from bondlake.models import correction_risk, rate_forecast
 from bondlake.models.peer_groups import PeerGroups, bond_profiles
@@ -17,7 +17,7 @@ def next_rate_forecast(
     spark: SparkSession, data_dir: str, train_before: datetime = YEAR_START
 ) -> DataFrame:
     """Each later quote's rate beside the rate that a model of the earlier quotes expected."""
-    quotes = daily_quotes(Snapshot(spark, data_dir).bronze())
+    quotes = bond_series(Snapshot(spark, data_dir).bronze())
     examples = materialize(rate_forecast.examples(quotes), "rate-examples")
     is_training = F.col("data_base") < timestamp(train_before).cast("date")
     model_folder = scratch_folder(spark, "rate-model")

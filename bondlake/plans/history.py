@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bondlake.functions.times import month_start
 from bondlake.operators.ordered import OrderedGroups, scan_groups
 from bondlake.operators.ranking import newest
-from bondlake.operators.skew import hot_keys
+from bondlake.operators.skew import hot_keys, reduce_by_key
 from bondlake.plans.gold import MEAN_BUY_PRICE
 from bondlake.plans.silver import has_prices
 from bondlake.schema import DATES, FAMILY_KEY, NUMBERS, VERSION
@@ -47,7 +47,7 @@ def monthly_gold(records: DataFrame) -> DataFrame:
     dated = records.withColumn("month", month_start(F.col("landed_at")))
     months = sorted(row.month for row in dated.select("month").distinct().collect())
 
-    changes = _reigns(dated.where(has_prices())).selectExpr(
+    changes = reduce_by_key(dated.where(has_prices()), FAMILY_KEY, _reigns).selectExpr(
         "family", "tipo", "pucompramanha", "stack(2, month, 1, replaced_in, -1) AS (month, sign)"
     )
     terms = MEAN_BUY_PRICE.signed_terms(F.col("sign"))

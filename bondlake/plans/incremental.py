@@ -134,9 +134,7 @@ class GoldStore:
 
     def __init__(self, spark: SparkSession, path: str, silver: SilverStore):
         self._silver = silver.table
-        schema = struct_of(
-            family=STRING, **types_of(GOLD_SCHEMA), updated_in=LONG
-        )
+        schema = struct_of(family=STRING, **types_of(GOLD_SCHEMA), updated_in=LONG)
         self.table = LakeTable(spark, f"{path}/names", schema)
         subtotals = _monthly_subtotals(self._silver.load([]))
         self._months = LakeTable(spark, f"{path}/months", subtotals.schema.toNullable())

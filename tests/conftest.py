@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from bondlake.settings import BROADCAST_BYTES, HOT_KEY_ROWS, overridden
 from tests.dirty_snapshot import write_dirty_snapshot
+from tests.planted_market import write_planted_market
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +60,9 @@ def dirty_snapshot(tmp_path_factory: pytest.TempPathFactory) -> Path:
 def snapshot(request: pytest.FixtureRequest, data_root: Path, dirty_snapshot: Path) -> Path:
     """Runs a test on the sample data and on the dirty snapshot."""
     return data_root / "sf0.01" if request.param == "sample" else dirty_snapshot
+
+
+@pytest.fixture(params=["sample", "planted"])
+def market(request: pytest.FixtureRequest, data_root: Path, tmp_path: Path) -> Path:
+    """Runs a test on the sample data and on a market with a planted structure."""
+    return data_root / "sf0.01" if request.param == "sample" else write_planted_market(tmp_path)

@@ -122,9 +122,9 @@ def assert_best_fit(years, rates, fit):
     assert error <= max(least * 1.001, least + 1e-7)
 
 
-def test_fitted_curves_are_as_good_as_a_fine_grid(spark, data_root):
-    quotes = defined_rows(data_root / "sf0.01", "rated_quotes").query("days_left > 0")
-    fitted = queries.yield_curve_fit(spark, str(data_root / "sf0.01")).collect()
+def test_fitted_curves_are_as_good_as_a_fine_grid(spark, market):
+    quotes = defined_rows(market, "rated_quotes").query("days_left > 0")
+    fitted = queries.yield_curve_fit(spark, str(market)).collect()
     fits = {row[:2]: row[2:] for row in fitted}
     for (family, day), curve in quotes.groupby(["family", "data_base"]):
         if curve.days_left.nunique() >= 6:
@@ -150,8 +150,8 @@ def test_a_curve_needs_six_maturities_with_usable_rates(spark):
     assert curves.fitted_curves(sixth).first().quote_count == 11
 
 
-def test_principal_components_equal_numpy(spark, data_root):
-    quotes = defined_rows(data_root / "sf0.01", "rated_quotes").query("days_left > 0")
+def test_principal_components_equal_numpy(spark, market):
+    quotes = defined_rows(market, "rated_quotes").query("days_left > 0")
     quotes["bucket"] = np.searchsorted([730, 1825, 3650], quotes.days_left)
     expected = []
     for family, rows in quotes.groupby("family"):
@@ -161,7 +161,7 @@ def test_principal_components_equal_numpy(spark, data_root):
             signed = vector * np.sign(max(vector, key=abs))
             share = size**2 / (sizes**2).sum()
             expected += [(family, number, i, loading, share) for i, loading in enumerate(signed, 1)]
-    result = queries.curve_principal_components(spark, str(data_root / "sf0.01"))
+    result = queries.curve_principal_components(spark, str(market))
     assert_same_rows(result.collect(), expected)
 
 

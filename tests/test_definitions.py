@@ -15,16 +15,20 @@ ROUTED_BY_SIZE = [
     "bond_rate_beta",
     "bronze_record_fate",
     "buy_sell_spread",
+    "capture_blind_spots",
     "csv_ingest",
     "csv_reject_report",
     "csv_upsert_load",
+    "daily_returns",
     "delivery_revisions",
+    "gold_monthly_history",
     "landing_audit",
     "landing_lateness",
     "latest_quote_board",
     "quote_forward_fill",
     "quote_gaps",
     "quote_version_history",
+    "silver_delete_sync",
     "source_silver_reconcile",
     "version_tie_conflicts",
 ]

@@ -3,6 +3,7 @@
 import gzip
 import json
 import uuid
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -172,12 +173,11 @@ def test_an_extract_cannot_be_written(spark, dirty_snapshot):
         table.replace(table.read())
 
 
-def test_the_preview_shows_five_real_rows_of_each_table(spark, data_root):
-    snapshot = str(data_root / "sf0.001")
-    shown = source_preview(spark, snapshot)
-    for table in Snapshot(spark, snapshot).source_tables():
-        rows = tuples(shown.where(F.col("source_table") == table.name), *FIELDS)
-        assert len(rows) == 5 and set(rows) <= set(tuples(table.read()))
+def test_the_preview_shows_five_real_rows_of_each_table(spark, snapshot):
+    shown = source_preview(spark, str(snapshot)).collect()
+    for table in Snapshot(spark, str(snapshot)).source_tables():
+        rows = Counter(repr(row[1:]) for row in shown if row.source_table == table.name)
+        assert rows.total() == 5 and rows <= Counter(map(repr, tuples(table.read())))
 
 
 def test_a_missing_empty_or_unreachable_file_falls_back_to_its_copy(spark, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bondlake.operators.verification import VerificationError
-from bondlake.plans import chain, gold, refresh
+from bondlake.plans import chain, gold, history, refresh
 from bondlake.plans.incremental import GoldStore, SilverStore
 from bondlake.plans.maintenance import BronzeArchive
 from bondlake.plans.silver import Funnel, build_silver, to_silver
@@ -254,6 +254,20 @@ def test_deleted_rows_leave_silver_and_gold_and_are_logged(spark, silver, tmp_pa
     assert tuples(stored_gold.table.read(), "tipo", "min_pucompra") == [("A", 100.0)]
 
 
+def test_odd_prices_leave_no_trace_in_later_months_of_the_history(spark):
+    prices = [2.0, math.nan, math.inf, -math.inf, 1e300, 4.01]
+    versions = (
+        record(pucompramanha=price, dt_update=month, landed_at=datetime(2025, month, 1))
+        for month, price in enumerate(prices, 1)
+    )
+    steady = record(data_base=MAY, pucompramanha=0.0, landed_at=datetime(2025, 1, 1))
+    months = history.monthly_gold(bronze(spark, steady, *versions))
+    assert_same_rows(
+        months.select(F.month("snapshot_month"), "media_pucompramanha").collect(),
+        enumerate([1.0, math.nan, math.inf, -math.inf, 5e299, 2.01], 1),
+    )
+
+
 @pytest.fixture
 def archive(spark, dirty_records, tmp_path):
     fragmented = BronzeArchive(spark, str(tmp_path))

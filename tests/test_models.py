@@ -38,8 +38,8 @@ def test_forecasts_cover_the_held_out_quotes(spark, snapshot):
     assert np.isfinite([row.predicted_rate for row in rows]).all()
 
 
-def test_forecasts_beat_the_last_rate(spark, sample):
-    errors = rate_forecast.evaluate(queries.next_rate_forecast(spark, sample))
+def test_forecasts_beat_the_last_rate(spark, market):
+    errors = rate_forecast.evaluate(queries.next_rate_forecast(spark, str(market)))
     assert errors.rows > 1000 and errors.model <= 0.93 * errors.last_rate
 
 
@@ -71,8 +71,8 @@ def test_risks_cover_the_held_out_quotes(spark, snapshot):
     assert all(0 <= risk <= 1 for risk in column(scored, "risk"))
 
 
-def test_risk_ranks_corrected_quotes_first(spark, sample):
-    scored = queries.correction_risk_model(spark, sample)
+def test_risk_ranks_corrected_quotes_first(spark, market):
+    scored = queries.correction_risk_model(spark, str(market))
     corrected, others = (column(scored.where(test), "risk") for test in ("corrected", "!corrected"))
     area = np.mean(np.sign(np.subtract.outer(corrected, others))) / 2 + 0.5
     assert area >= 0.7

@@ -38,11 +38,11 @@ def plan_of(spark, sample, capsys, configure):
         ("implied_yield", 1),
         ("latest_quote_board", 1),
         ("earliest_quotes", 2),
-        ("clipped_mean_prices", 2),
-        ("max_drawdown", 2),
-        ("quote_forward_fill", 2),
-        ("rolling_price_stats", 2),
-        ("stale_price_runs", 2),
+        ("clipped_mean_prices", 1),
+        ("max_drawdown", 1),
+        ("quote_forward_fill", 1),
+        ("rolling_price_stats", 1),
+        ("stale_price_runs", 1),
     ],
 )
 def test_shuffles_are_few_and_the_work_stays_in_the_jvm(plan_of, query, shuffles):
