@@ -24,7 +24,10 @@ from bondlake.schema import FAMILIES
 from bondlake.sources.lake import Lake, read_silver
 from bondlake.sources.source_tables import SourceStore, open_store
 from bondlake.sources.topics import Topics, open_topics
+from bondlake.streaming.inbox import InboxLoader
 from bondlake.streaming.landing import land_topics
+from bondlake.streaming.layers import maintain_silver, topic_silver
+from bondlake.streaming.monitors import HourlyQuality, LoadBursts
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -38,6 +41,7 @@ def _json_file(path: str) -> dict[str, str]:
     return {key: str(value) for key, value in json.loads(Path(path).read_text()).items()}
 
 
+_MONITORS = {"quality": HourlyQuality, "bursts": LoadBursts}
 _PER_FAMILY = {"type": _pair, "action": "append", "default": []}
 _OPTIONS = {
     "files": {"nargs": "+", "required": True, "help": "CSV files or folders, preferred first"},
@@ -56,6 +60,9 @@ _OPTIONS = {
     "records-per-file": {"type": int, "default": 1_000_000},
     "unique-offsets": {"action": "store_true", "help": "no message comes twice: keep no state"},
     "every-ms": {"type": int, "help": "keep running, at this interval"},
+    "folder": {"required": True, "help": "the folder in which files arrive"},
+    "target": {"required": True, "help": "folder of what the stream maintains"},
+    "kind": {"required": True, "choices": list(_MONITORS)},
     "sql": {"help": "a query to show instead"},
     "output": {"required": True, "help": "a new folder"},
     "rows": {"type": int, "default": 20, "help": "how many rows to show"},
@@ -66,6 +73,7 @@ _OPTIONS = {
 _STORE = ("store", "store-options")
 _TOPICS = ("topics", "topic-options")
 _LAKE = ("lake", "family-root", "table")
+_STREAM = ("target", "state", "every-ms", "rows")
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -111,10 +119,32 @@ def _land(spark: SparkSession, args: Namespace) -> None:
         f"{args.state}/landing",
         max_records_per_file=args.records_per_file,
         redeliveries=not args.unique_offsets,
-        interval=args.every_ms and f"{args.every_ms} milliseconds",
+        interval=_interval(args),
     ).awaitTermination()
 
 
+def _inbox(spark: SparkSession, args: Namespace) -> None:
+    """Append the files that arrive in a folder to source tables kept in folders."""
+    loader = InboxLoader(spark, args.target, f"{args.state}/inbox-log")
+    loader.start(args.folder, f"{args.state}/inbox", interval=_interval(args)).awaitTermination()
+    _show(loader.loaded_deliveries(), args)
+
+
+def _live_silver(spark: SparkSession, args: Namespace) -> None:
+    """Keep a Silver table straight from the topics."""
+    silver, messages = topic_silver(spark, args.target), _topics(spark, args).read_stream()
+    state = f"{args.state}/live-silver"
+    maintain_silver(messages, silver, args.quarantine, state, _interval(args)).awaitTermination()
+    _show(silver.read(), args)
+
+
+def _monitor(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of the topics' hourly quality, or of their load bursts."""
+    monitor, messages = _MONITORS[args.kind](spark, args.target), _topics(spark, args).read_stream()
+    monitor.start(messages, f"{args.state}/{args.kind}", _interval(args)).awaitTermination()
+    _show(monitor.read(), args)
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild Silver and Gold from Bronze."""
     outcome = refresh_lake(spark, _lake(args))
@@ -167,6 +197,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "backfill": (_backfill, ["files", *_LAKE, "quarantine", "records-per-file", "strict"]),
     "capture": (_capture, [*_STORE, "table", *_TOPICS, "state", "every-ms"]),
     "land": (_land, [*_TOPICS, *_LAKE, "state", "records-per-file", "unique-offsets", "every-ms"]),
+    "inbox": (_inbox, ["folder", *_STREAM]),
+    "live-silver": (_live_silver, [*_TOPICS, "quarantine", *_STREAM]),
+    "monitor": (_monitor, ["kind", *_TOPICS, *_STREAM]),
     "refresh": (_refresh, [*_LAKE, "rows"]),
     "readback": (_readback, [*_LAKE, "rows"]),
     "report": (_report, [*_LAKE, "sql", "rows"]),
@@ -205,5 +238,9 @@ def _lake(args: Namespace) -> Lake:
     return Lake(dict.fromkeys(FAMILIES, args.lake) | dict(args.family_root), dict(args.table))
 
 
+def _interval(args: Namespace) -> str | None:
+    return None if args.every_ms is None else f"{args.every_ms} milliseconds"
+
+
 def _show(rows: DataFrame, args: Namespace) -> None:
     rows.show(args.rows, truncate=False)

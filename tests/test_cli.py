@@ -33,6 +33,15 @@ def test_the_stages_one_by_one(run, tmp_path):
     assert (tmp_path / "other" / "raw-data" / "kafka" / "postgres-fixed").is_dir()
 
 
+def test_the_streams(run, tmp_path):
+    write_csv(tmp_path / "inbox" / "monday.csv", csv_line(price="250,50"), csv_line(price=""))
+    assert "|monday.csv|2 " in run("inbox --folder ~/inbox --target ~/db --state ~/state")
+    topics = "--topics ~/topics --state ~/state"
+    run(f"capture --store ~/db {topics}")
+    assert "250.5" in run(f"live-silver {topics} --target ~/silver --quarantine ~/bad")
+    assert "|2            |0 " in run(f"monitor --kind quality {topics} --target ~/quality")
+
+
 def test_a_snapshot_of_the_whole_pipeline_passes_its_audits(spark, run, tmp_path):
     def query(name):
         run(f"query --name {name} --snapshot ~/snapshot --save ~/{name}")

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import random
 import uuid
 from collections import Counter
 from datetime import date, datetime
@@ -268,3 +269,17 @@ def test_an_export_loads_back_as_the_same_quotes(spark, tmp_path):
         assert path.read_text("latin-1").startswith(HEADER + "\n")
     with open_deliveries(spark, [str(tmp_path / "out")]) as lines:
         assert tuples(parse_lines(lines), *CSV_NAMES) == tuples(silver, *CSV_NAMES)
+
+
+def test_only_names_with_a_semicolon_or_a_quote_are_exported_in_quotes(spark, tmp_path):
+    def as_field(name):
+        text = name.encode("latin-1", "replace").decode("latin-1").translate({10: " ", 13: " "})
+        return '"' + text.replace('"', '""') + '"' if set(text) & set(';"') else text
+
+    dice = random.Random(6)
+    alphabet = 'a ;"\\#\t\0\r\n\x85é€😀'
+    names = {"".join(dice.choices(alphabet, k=dice.randrange(4))) for _ in range(3000)}
+    silver = to_silver(bronze(spark, *(record(tipo=name) for name in names)))
+    export.export_quotes(silver, f"{tmp_path}/out")
+    lines = column(export.read_exported_lines(spark, f"{tmp_path}/out"), "line_text")
+    assert lines == sorted(csv_line(as_field(name)) for name in names)
