@@ -82,13 +82,13 @@ class Lookup:
     def __init__(self, table: DataFrame):
         measured = Observation()
         size = F.expr("zeroifnull(sum(octet_length(to_json(struct(*))))) AS bytes")
-        self._table = checkpoint(table.hint("rebalance").observe(measured, size))
+        self.table = checkpoint(table.hint("rebalance").observe(measured, size))
         self.is_small = measured.get["bytes"] <= BROADCAST_BYTES.of(table.sparkSession)
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         if self.is_small:
-            return join_keys(rows, F.broadcast(self._table), keys, how)
-        return join_skewed(rows, self._table, keys, how)
+            return join_keys(rows, F.broadcast(self.table), keys, how)
+        return join_skewed(rows, self.table, keys, how)
 
 
 def join_lookup(

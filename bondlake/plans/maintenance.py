@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bondlake.functions.times import month_start, timestamp
 from bondlake.operators.frames import fingerprint, row_hash, run_each
-from bondlake.operators.skew import join_lookup
+from bondlake.operators.skew import Lookup
 from bondlake.operators.verification import VerificationError
 from bondlake.plans.silver import current_versions, has_prices
 from bondlake.schema import BRONZE_SCHEMA, DATE, FAMILY_KEY, VERSION, json_spelling
@@ -44,24 +44,25 @@ class BronzeArchive:
         self.table.commit(version, self.table.stage(dated, max_records_per_file))
 
     def inventory(self) -> DataFrame:
-        """Per folder: its records, the valid ones, their range of `seq`, and its files."""
+        """Per folder: its records, the valid ones, their range of `seq`, and its file sizes."""
         return _inventory(self.table.read())
 
     def compact(self, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
-        """Rewrite the folders that have more than twice the files they need."""
+        """Rewrite the folders that have an oversized file or over twice the files they need."""
         table = self.table
         version = table.version()
         needed = F.ceil(F.col("record_count") / max_records_per_file)
-        fragmented = self.inventory().where(F.col("file_count") > 2 * needed)
-        plan = fragmented.select(*_FOLDER, "record_count", needed.alias("files")).toArrow()
-        if not plan.num_rows:
+        untidy = (F.col("file_count") > 2 * needed) | (F.col("largest_file") > max_records_per_file)
+        plan = Lookup(
+            self.inventory().where(untidy).select(*_FOLDER, "record_count", needed.alias("files"))
+        )
+        expected = self._record_counts(plan.table)
+        if not expected:
             return
-        plan = table.spark.createDataFrame(plan)
-        expected = self._record_counts(plan)
 
         # A folder is dealt out to as many tasks as it needs files, and each task starts a second
         # file only beyond the limit. So it ends with fewer than twice that number.
-        records = join_lookup(table.read(expected), plan, _FOLDER)
+        records = plan.join(table.read(expected), _FOLDER)
         dealt = records.repartition(*_FOLDER, F.pmod(F.xxhash64("seq"), "files"))
         staged = table.stage(dealt, max_records_per_file)
         found = self._record_counts(_inventory(table.load(staged)))
@@ -103,16 +104,19 @@ def landed_before(cutoff: datetime) -> Column:
 
 
 def _inventory(records: DataFrame) -> DataFrame:
-    return (
-        records.withColumn("file", F.input_file_name())
-        .groupBy(*_FOLDER)
-        .agg(
-            F.count("*").alias("record_count"),
-            F.count_if(has_prices()).alias("valid_count"),
-            F.min("seq").alias("min_seq"),
-            F.max("seq").alias("max_seq"),
-            F.count_distinct("file").alias("file_count"),
-        )
+    per_file = records.groupBy(*_FOLDER, F.input_file_name()).agg(
+        F.count("*").alias("records"),
+        F.count_if(has_prices()).alias("valid"),
+        F.min("seq").alias("min_seq"),
+        F.max("seq").alias("max_seq"),
+    )
+    return per_file.groupBy(*_FOLDER).agg(
+        F.sum("records").alias("record_count"),
+        F.sum("valid").alias("valid_count"),
+        F.min("min_seq").alias("min_seq"),
+        F.max("max_seq").alias("max_seq"),
+        F.count("*").alias("file_count"),
+        F.max("records").alias("largest_file"),
     )
 
 

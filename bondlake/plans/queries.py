@@ -160,7 +160,7 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = BronzeArchive(spark, scratch_folder(spark, "bronze"))
     archive.append(records, min(records.count() // _SMALL_FILES + 1, _SMALL_FILE_RECORDS))
     archive.compact()
-    return archive.inventory()
+    return archive.inventory().drop("largest_file")
 
 
 def bronze_version_purge(

@@ -15,7 +15,7 @@ from pyspark.sql.types import BinaryType, BooleanType, IntegerType
 from bondlake.functions.times import timestamp
 from bondlake.operators.frames import run_each, shuffle_partitions
 from bondlake.operators.ranking import first_per_group
-from bondlake.operators.skew import join_lookup
+from bondlake.operators.skew import Lookup, join_lookup
 from bondlake.schema import (
     BRONZE_SCHEMA,
     FAMILIES,
@@ -151,10 +151,10 @@ class Snapshot:
         subfolders = [name for name in files.columns if name != "file_id"] or ["file_id"]
         tasks = shuffle_partitions(files)
         task = F.expr(f"int(pmod(hash(file_id) + line_no DIV {_LINES_PER_PIECE}, {tasks}))")
-        lines = self.file_lines()
+        lines, wanted = self.file_lines(), Lookup(files)
 
-        body = join_lookup(lines.where("line_no > 1"), files, ["file_id"]).withColumn("task", task)
-        first_lines = files.withColumn("line_no", F.lit(1)).withColumn("task", task)
+        body = wanted.join(lines.where("line_no > 1"), ["file_id"]).withColumn("task", task)
+        first_lines = wanted.table.withColumn("line_no", F.lit(1)).withColumn("task", task)
         piece = [*files.columns, "task"]
         pieces = body.select(piece).union(first_lines.select(piece)).distinct()
         headers = pieces.join(lines.where("line_no = 1"), "file_id", "left")

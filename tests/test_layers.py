@@ -162,6 +162,12 @@ def test_the_pipeline_resumes_after_any_stage(spark, run_pipeline, tmp_path, mon
     assert read_bronze(spark, Lake.under(str(tmp_path)).bronze("ipca")).count() == 2
 
 
+def test_the_pipeline_notices_records_that_did_not_land(run_pipeline, monkeypatch):
+    monkeypatch.setattr(chain, "carry_to_bronze", lambda *_: None)
+    with pytest.raises(VerificationError, match="Expected 2 records"):
+        run_pipeline()
+
+
 def test_a_later_delivery_wins_in_the_next_run(run_pipeline, tmp_path):
     run_pipeline()
     write_csv(tmp_path / "files" / "2.csv", csv_line(price="1,01"))
@@ -285,6 +291,14 @@ def test_compaction_keeps_every_record_in_few_bounded_files(archive, dirty_recor
     assert archive.table.version() == 2
 
 
+def test_compaction_also_splits_an_oversized_file(spark, tmp_path):
+    stored = BronzeArchive(spark, str(tmp_path))
+    stored.append(bronze(spark, *[record()] * 25).coalesce(1))
+    stored.compact(max_records_per_file=10)
+    folder = stored.inventory().first()
+    assert folder.record_count == 25 and folder.largest_file <= 10
+
+
 def test_json_folders_keep_microseconds(spark, tmp_path):
     landed_at = datetime(2025, 5, 31, 23, 59, 59, 999_999)
     stored = BronzeArchive(spark, str(tmp_path))
