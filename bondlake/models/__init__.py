@@ -1 +1 @@
-"""Models that help to judge incoming quotes, trained with Spark ML."""
+"""Models that help to assess incoming quotes, trained with Spark ML."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondlake.functions.times import millis_to_date, month_start
-from bondlake.operators.frames import cached, join_keys
+from bondlake.operators.frames import cached
 from bondlake.operators.skew import Lookup
 from bondlake.operators.verification import expect_count, row_counts
 from bondlake.plans import gold
@@ -128,16 +128,16 @@ class GoldStore:
     """Gold that follows a `SilverStore`.
 
     A minimum or maximum cannot be undone when a correction replaces a quote. So subtotals are
-    kept per name and quote month: a refresh reads only the Silver folders that changed, and adds
-    up the months of only the names that changed. `updated_in` is the Silver version behind a row.
+    kept per name and quote month: a refresh reads only the Silver folders that changed, adds up
+    the months, and upserts the names that changed. `updated_in` is the Silver version behind a row.
     """
 
     def __init__(self, spark: SparkSession, path: str, silver: SilverStore):
         self._silver = silver.table
         schema = struct_of(family=STRING, **types_of(GOLD_SCHEMA), updated_in=LONG)
         self.table = LakeTable(spark, f"{path}/names", schema)
-        subtotals = _monthly_subtotals(self._silver.load([]))
-        self._months = LakeTable(spark, f"{path}/months", subtotals.schema.toNullable())
+        subtotals = _monthly_subtotals(self._silver.load([])).schema.toNullable()
+        self._months = LakeTable(spark, f"{path}/months", subtotals, self._silver.partition_by)
 
     def refresh(self) -> None:
         """Upsert the names whose Silver rows changed. Repeating or resuming it is harmless."""
@@ -148,32 +148,32 @@ class GoldStore:
             self._refresh_names(since, version)
 
     def _refresh_months(self, since: int, version: int) -> None:
-        """A month whose rows were all deleted stays, with null subtotals, to mark its name."""
+        """Deletes show as a change of size. An emptied month stays, with null subtotals."""
         folders = self._silver.changed_since(since)
         subtotals = _monthly_subtotals(self._silver.read(folders))
         if since:
-            stored = self._months.read().where(self._silver.is_in(folders))
-            sizes = stored.selectExpr(*_NAME_MONTH, "total_registros AS size_before")
+            stored = self._months.read(folders).selectExpr(
+                *_NAME_MONTH, "updated_in", "total_registros AS size_before"
+            )
+            updated_in = F.expr(f"IF(total_registros <=> size_before, updated_in, {version})")
             subtotals = (
-                subtotals.unionByName(sizes, allowMissingColumns=True)
+                subtotals.unionByName(stored, allowMissingColumns=True)
                 .groupBy(*_NAME_MONTH)
                 .agg(*gold.combined_subtotals(), *_greatest("updated_in", "size_before"))
-                .where(f"updated_in > {since} OR NOT total_registros <=> size_before")
+                .withColumn("updated_in", updated_in)
             )
-        with cached(subtotals.withColumn("updated_in", F.lit(version))) as changed:
-            self._months.upsert(changed, _NAME_MONTH, marks={_SILVER_VERSION: version})
+        self._months.replace(subtotals, folders, marks={_SILVER_VERSION: version})
 
     def _refresh_names(self, since: int, version: int) -> None:
-        months = self._months.read()
-        names = months.where(F.col("updated_in") > since).select(*_NAME)
-        rows = (
-            join_keys(months, names, _NAME, "left_semi")
+        totals = (
+            self._months.read()
             .groupBy(*_NAME)
             .agg(*gold.combined_subtotals(), *_greatest("updated_in"))
-            .select(*_NAME, *gold.measures(), "updated_in")
+            .where(F.col("updated_in") > since)
         )
-        has_quotes = F.isnotnull("total_registros")
-        self.table.upsert(rows, _NAME, keep=has_quotes, marks={_SILVER_VERSION: version})
+        with cached(totals.select(*_NAME, *gold.measures(), "updated_in")) as changed:
+            has_quotes = F.isnotnull("total_registros")
+            self.table.upsert(changed, _NAME, keep=has_quotes, marks={_SILVER_VERSION: version})
 
 
 def _silver_version(table: LakeTable) -> int:

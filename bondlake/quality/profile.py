@@ -75,9 +75,11 @@ def spelling_variants(records: DataFrame) -> DataFrame:
 
 
 def _normal_form(name: Column) -> Column:
-    # Spark has no Unicode normalisation. This runs once per distinct name, not per record.
+    """Spark has no Unicode normalisation."""
+
     @F.pandas_udf("string")
     def normalise(names: pd.Series) -> pd.Series:
         return names.str.normalize("NFKC").str.lower().str.split().str.join(" ")
 
-    return normalise(name)
+    # Otherwise Catalyst moves the join's null check to the scan, and runs this for every record.
+    return normalise.asNondeterministic()(name)

@@ -9,7 +9,7 @@ from bondlake.capture.cursors import current_cursors
 from bondlake.functions.routing import load_families
 from bondlake.plans.silver import current_versions, decode_times, has_prices
 from bondlake.quality import cleaning, delivery, freshness, payloads, profile, reconcile, repair
-from bondlake.schema import FAMILIES, TABLE_PREFIX
+from bondlake.schema import FAMILIES, MESSAGE_ID, TABLE_PREFIX, TIMES
 from bondlake.sources.lake import family_of_topic
 from bondlake.sources.quote_files import accepted, parse_lines
 from bondlake.sources.snapshot import Snapshot
@@ -125,11 +125,12 @@ def garbled_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.garbled_names(Snapshot(spark, data_dir).bronze())
 
 
-def pipeline_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each stage, from the files to Silver, is behind the newest quote."""
     snapshot = Snapshot(spark, data_dir)
     delivered = accepted(parse_lines(snapshot.delivered_lines()))
-    published = with_records(snapshot.messages().distinct()).where("readable")
+    readable = with_records(snapshot.messages()).where("readable")
+    published = readable.select(*MESSAGE_ID, *TIMES).distinct()
     stages = {
         "files": delivered.withColumn("family", F.explode(load_families(F.col("tipo")))),
         "source": snapshot.source_rows(),

@@ -57,5 +57,5 @@ def test_a_snapshot_of_the_whole_pipeline_passes_its_audits(spark, run, tmp_path
     run(f"snapshot {places} --output ~/snapshot")
     assert run("query --name gold_ranking --snapshot ~/snapshot") == report
     assert query("source_silver_reconcile").count() == query("capture_blind_spots").count() == 0
-    assert column(query("pipeline_freshness").where("family = 'ipca'"), "days_behind") == [0] * 5
+    assert column(query("stage_freshness").where("family = 'ipca'"), "days_behind") == [0] * 5
     assert column(query("csv_source_fallback"), "outcome") == ["fallback"]

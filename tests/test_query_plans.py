@@ -61,6 +61,11 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "pubasemanha" not in scan and "landed_at" not in scan
 
 
+def test_names_are_normalised_only_after_they_are_counted(plan_of):
+    feeding_python = re.findall(r"ArrowEvalPython.*\n\W*(\w+)", plan_of("name_spelling_variants"))
+    assert set(feeding_python) == {"HashAggregate"}
+
+
 def test_a_filter_does_not_parse_a_line_again(spark, sample, plan_of):
     plan = plan_of(rejected(parse_lines(Snapshot(spark, sample).file_lines())))
     assert plan.count("regexp_extract_all") == 1
