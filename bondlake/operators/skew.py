@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bondlake.operators.frames import join_keys, shuffle_partitions
-from bondlake.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from bondlake.settings import BROADCAST_BYTES, HOT_KEY_PERCENT, HOT_KEY_ROWS
 from bondlake.sources.storage import checkpoint
 
 _SAMPLED_ROWS_OF_HOT_KEY = 100
@@ -20,13 +20,20 @@ _REPEATS_PER_CHUNK = 10_000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate that is true for the keys with too many rows for one task, or None."""
-    limit = HOT_KEY_ROWS.of(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / limit)
+    """A predicate that is true for the keys that would hold up a task, or None if there are none.
+
+    Such a key has many rows, both in itself and next to an average task of the shuffle.
+    """
+    least_rows = HOT_KEY_ROWS.of(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / least_rows)
     key_hash = F.xxhash64(*keys)
-    counts = rows.sample(fraction=fraction, seed=1).groupBy(key_hash.alias("hash")).count()
-    hottest = counts.where(F.col("count") >= limit * fraction).orderBy(F.desc("count"))
-    hashes = [row.hash for row in hottest.take(_MAX_HOT_KEYS)]
+    sampled = rows.sample(fraction=fraction, seed=1).select(key_hash.alias("hash"))
+    large = sampled.rollup("hash").count().where(F.col("count") >= least_rows * fraction)
+    counts = dict(large.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
+
+    sample_size = counts.pop(None, 0)
+    least = sample_size / shuffle_partitions(rows) * HOT_KEY_PERCENT.of(rows.sparkSession) / 100
+    hashes = [value for value, count in counts.items() if count >= least]
     return key_hash.isin(hashes) if hashes else None
 
 

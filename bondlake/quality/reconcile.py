@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from bondlake.capture.cursors import is_past
 from bondlake.capture.polling import to_records
-from bondlake.operators.frames import join_keys
 from bondlake.operators.skew import join_lookup, reduce_by_key, repeat_rows
 from bondlake.plans.silver import has_prices
 from bondlake.schema import DATES, FAMILY_KEY, FIELDS, NUMBERS, VERSION
@@ -45,7 +44,7 @@ def blind_spots(
         .when(F.col("stamp_landed"), "silent_update")
         .otherwise("not_landed")
     )
-    explained = join_keys(missing, landed_stamps, stamp, "left").withColumn("reason", reason)
+    explained = join_lookup(missing, landed_stamps, stamp, "left").withColumn("reason", reason)
     return repeat_rows(explained.select("family", "reason", *FIELDS, "copies"), "copies")
 
 

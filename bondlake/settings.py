@@ -20,6 +20,7 @@ class Limit(NamedTuple):
 
 
 HOT_KEY_ROWS = Limit("spark.bondlake.hotKeyRows", 20_000)
+HOT_KEY_PERCENT = Limit("spark.bondlake.hotKeyPercent", 50)
 BROADCAST_BYTES = Limit("spark.bondlake.broadcastBytes", 256 * 2**20)
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from bondlake.settings import BROADCAST_BYTES, HOT_KEY_ROWS, overridden
+from bondlake.settings import BROADCAST_BYTES, HOT_KEY_PERCENT, HOT_KEY_ROWS, overridden
 from tests.dirty_snapshot import write_dirty_snapshot
 from tests.planted_market import write_planted_market
 
@@ -47,6 +47,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 def at_scale(configure: Callable[[str, object], None]) -> None:
     """Make small data take the routes of large data: keys are hot, and lookups too large."""
     configure(HOT_KEY_ROWS.key, 6)
+    configure(HOT_KEY_PERCENT.key, 0)
     configure(BROADCAST_BYTES.key, 1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 

@@ -7,7 +7,7 @@ from bondlake.operators import skew
 from bondlake.operators.frames import fingerprint, join_keys, local_frame, run_each
 from bondlake.operators.ordered import LargeOrderedGroups, OrderedGroups
 from bondlake.schema import LONG, struct_of
-from bondlake.settings import BROADCAST_BYTES
+from bondlake.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 from tests.support import SimulatedCrash, column, crash, tuples
 
 
@@ -26,6 +26,13 @@ def test_only_a_dominant_key_is_hot(lopsided):
     assert skew.hot_keys(lopsided.dropna(), ["key"]) is None
 
 
+def test_a_large_key_is_hot_only_next_to_small_tasks(spark, configure):
+    rows = spark.range(2_000_000).selectExpr("greatest(id, 40000) AS key")
+    assert skew.hot_keys(rows, ["key"]) is None
+    configure(SHUFFLE_PARTITIONS, 100)
+    assert skew.hot_keys(rows, ["key"]) is not None
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_large_lookup_is_joined_without_gathering_the_hot_key(lopsided, configure, how):
     configure(BROADCAST_BYTES.key, 100)

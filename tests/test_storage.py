@@ -44,6 +44,14 @@ def test_an_upsert_can_empty_a_partition(spark, table):
     assert tuples(table.read()) == ROWS[1:]
 
 
+def test_a_dominant_partition_is_written_by_several_tasks(spark, table, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    rows = spark.range(0, 200_000, numPartitions=8)
+    table.replace(rows.selectExpr("IF(id < 10, 'small', 'large') part", "id key", "id value"))
+    assert len(table.read([("small",)]).inputFiles()) == 1
+    assert len(table.read([("large",)]).inputFiles()) == 8
+
+
 def test_a_crash_before_the_commit_changes_nothing(spark, table, monkeypatch):
     monkeypatch.setattr(CommitLog, "commit", crash)
     with pytest.raises(SimulatedCrash):
