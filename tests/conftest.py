@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from pathlib import Path
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from bondlake.settings import BROADCAST_BYTES, HOT_KEY_PERCENT, HOT_KEY_ROWS, overridden
+from bondlake.sources.source_tables import SourceStore, open_store
 from tests.dirty_snapshot import write_dirty_snapshot
 from tests.planted_market import write_planted_market
 
@@ -67,3 +69,18 @@ def snapshot(request: pytest.FixtureRequest, data_root: Path, dirty_snapshot: Pa
 def market(request: pytest.FixtureRequest, data_root: Path, tmp_path: Path) -> Path:
     """Runs a test on the sample data and on a market with a planted structure."""
     return data_root / "sf0.01" if request.param == "sample" else write_planted_market(tmp_path)
+
+
+@pytest.fixture
+def database(spark: SparkSession) -> SourceStore:
+    """A new database in the Derby that ships with Spark, which runs inside this process."""
+    url = f"jdbc:derby:memory:quotes{uuid.uuid4().hex};create=true"
+    return open_store(spark, url, {"numPartitions": "3"})
+
+
+@pytest.fixture(params=["folder", "database"])
+def store(request: pytest.FixtureRequest, spark: SparkSession, tmp_path: Path) -> SourceStore:
+    """Runs a test with the source tables in folders and in a database."""
+    if request.param == "database":
+        return request.getfixturevalue("database")
+    return open_store(spark, str(tmp_path / "tables"))

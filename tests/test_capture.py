@@ -1,5 +1,6 @@
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from itertools import islice
 
@@ -8,7 +9,6 @@ import pytest
 from bondlake.capture.continuous import TableWatcher, watch_tables
 from bondlake.capture.cursors import CursorLog
 from bondlake.capture.polling import poll, published_records
-from bondlake.sources.source_tables import open_store
 from bondlake.sources.table import LakeTable
 from bondlake.sources.topics import FolderTopics, KafkaTopics, from_kafka, open_topics
 from tests.support import (
@@ -30,9 +30,9 @@ MINUTE = timedelta(minutes=1)
 class Capture:
     """A source table with its topic and cursor folder, and a clock that the test moves."""
 
-    def __init__(self, spark, folder):
+    def __init__(self, spark, store, folder):
         self.spark, self.cursor_folder, self.seconds = spark, str(folder / "cursors"), 0.0
-        self.table = open_store(spark, str(folder / "tables")).table("source_ipca")
+        self.table = store.table("source_ipca")
         self.topics = open_topics(spark, str(folder / "topics"))
         self.table.create()
 
@@ -55,8 +55,8 @@ class Capture:
 
 
 @pytest.fixture
-def capture(spark, tmp_path):
-    return Capture(spark, tmp_path)
+def capture(spark, store, tmp_path):
+    return Capture(spark, store, tmp_path)
 
 
 def test_polls_are_cut_by_the_microsecond_and_skip_null_stamps(capture):
@@ -118,6 +118,21 @@ def test_a_watcher_misses_no_row_of_half_visible_and_overtaken_loads(capture):
     assert capture.sent() == "abbcdlater"
 
 
+def test_a_watcher_keeps_up_with_a_load_that_commits_while_it_polls(capture):
+    def load():
+        for name in "abcdefgh":
+            capture.commit(NOON, name, name, "z")
+
+    watcher = capture.watcher()
+    with ThreadPoolExecutor(1) as pool:
+        loading = pool.submit(load)
+        while not loading.done():
+            watcher.poll()
+        loading.result()
+    watcher.poll()
+    assert capture.sent() == "aabbccddeeffgghh" + "z" * 8
+
+
 def test_a_watcher_forgets_the_rows_of_settled_loads(spark, capture):
     watcher = capture.watcher()
     capture.commit(NOON, "a")

@@ -1,4 +1,4 @@
-"""Loads from real files. Database tables are tested on Spark's in-process Derby."""
+"""Loads from real files, into folders and into a database, and exports."""
 
 import gzip
 import json
@@ -44,19 +44,6 @@ from tests.support import (
 LATER = datetime(2025, 6, 3, 9, 0, 0, 123_456)
 
 
-@pytest.fixture
-def database(spark):
-    url = f"jdbc:derby:memory:quotes{uuid.uuid4().hex};create=true"
-    return open_store(spark, url, {"numPartitions": "3"})
-
-
-@pytest.fixture(params=["folder", "database"])
-def store(request, spark, tmp_path):
-    if request.param == "database":
-        return request.getfixturevalue("database")
-    return open_store(spark, str(tmp_path / "tables"))
-
-
 @pytest.fixture
 def load(spark, store, tmp_path):
     def load_lines(*lines, **options):
