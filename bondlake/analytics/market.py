@@ -17,7 +17,7 @@ from bondlake.operators.ordered import OrderedGroups, scan_groups
 from bondlake.operators.ranking import newest, top_per_group
 from bondlake.operators.skew import hot_keys, join_lookup
 from bondlake.schema import DATES, FAMILY_KEY, VERSION
-from bondlake.sources.storage import materialize
+from bondlake.scratch import materialize
 
 _DAY = ("data_base", "family")
 _LEAST_SPAN = 1e-6

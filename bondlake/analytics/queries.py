@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bondlake.analytics import curves, market, series, sketches, trading_days, yields
 from bondlake.analytics.daily import bond_series, daily_quotes
+from bondlake.scratch import scratch_folder
 from bondlake.sources.snapshot import Snapshot
-from bondlake.sources.storage import materialize
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +110,9 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the keys landed each month, and estimate Silver's growth from them."""
-    monthly = sketches.key_sketches(Snapshot(spark, data_dir).bronze())
-    return sketches.key_growth(materialize(monthly, "key-sketches"))
+    monthly = sketches.KeySketches(spark, scratch_folder(spark, "key-sketches"))
+    monthly.add(Snapshot(spark, data_dir).bronze())
+    return monthly.growth()
 
 
 def approx_heavy_names(spark: SparkSession, data_dir: str) -> DataFrame:

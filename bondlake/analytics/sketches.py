@@ -4,17 +4,21 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from bondlake.analytics.daily import priced
 from bondlake.functions.times import month_start
 from bondlake.operators.frames import row_hash
 from bondlake.plans.silver import has_prices
-from bondlake.schema import KEY
+from bondlake.schema import DATE, KEY, LONG, STRING, struct_of
+from bondlake.sources.table import LakeTable
 
 PERCENTILES = (1, 25, 50, 75, 99)
 
+_KEY_SKETCHES = struct_of(family=STRING, landing_month=DATE, record_count=LONG, sketch=BinaryType())
+
 
 def price_quantiles(
     quotes: DataFrame, percentiles: Sequence[int] = PERCENTILES, rank_error: float = 0.001
@@ -36,40 +40,46 @@ def price_quantiles(
     )
 
 
-def key_sketches(records: DataFrame, precision_bits: int = 14) -> DataFrame:
-    """A HyperLogLog `sketch` of the valid records' keys, per family and landing month.
+class KeySketches:
+    """A stored HyperLogLog sketch of the valid records' keys, per family and landing month.
 
-    At 14 bits a sketch takes about 8 kB and has a standard error of 0.8%.
+    At 14 bits a sketch takes a few kilobytes and has a standard error of 0.8%.
     """
-    return (
-        records.where(has_prices())
-        .groupBy("family", month_start(F.col("landed_at")).alias("landing_month"))
-        .agg(
-            F.count("*").alias("record_count"),
-            F.hll_sketch_agg(row_hash(KEY), precision_bits).alias("sketch"),
-        )
-    )
-
 
-def key_growth(sketches: DataFrame) -> DataFrame:
-    """The estimated distinct keys of each month, and of all months up to it."""
-    so_far = F.hll_union_agg("sketch").over(Window.partitionBy("family").orderBy("landing_month"))
-    return sketches.select(
-        "family",
-        "landing_month",
-        "record_count",
-        F.hll_sketch_estimate("sketch").alias("month_keys"),
-        F.hll_sketch_estimate(so_far).alias("keys_to_date"),
-    )
+    def __init__(self, spark: SparkSession, path: str, precision_bits: int = 14):
+        self.table = LakeTable(spark, path, _KEY_SKETCHES)
+        self._precision_bits = precision_bits
 
+    def add(self, records: DataFrame) -> None:
+        """Merge newly landed Bronze records into the sketches of their months."""
+        sketched = (
+            records.where(has_prices())
+            .groupBy("family", month_start(F.col("landed_at")).alias("landing_month"))
+            .agg(F.count("*"), F.hll_sketch_agg(row_hash(KEY), self._precision_bits))
+        )
+        months = self.table.read().union(sketched).groupBy("family", "landing_month")
+        merged = months.agg(F.sum("record_count"), F.hll_union_agg("sketch"))
+        self.table.replace(merged.toDF(*_KEY_SKETCHES.names))
+
+    def growth(self) -> DataFrame:
+        """The estimated distinct keys of each month, and of all months up to it."""
+        so_far = Window.partitionBy("family").orderBy("landing_month")
+        return self.table.read().select(
+            "family",
+            "landing_month",
+            "record_count",
+            F.hll_sketch_estimate("sketch").alias("month_keys"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("keys_to_date"),
+        )
 
-def keys_between(sketches: DataFrame, first_month: date, last_month: date) -> DataFrame:
-    """Each family's estimated distinct keys over any range of landing months."""
-    return (
-        sketches.where(F.col("landing_month").between(first_month, last_month))
-        .groupBy("family")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_keys"))
-    )
+    def between(self, first_month: date, last_month: date) -> DataFrame:
+        """Each family's estimated distinct keys over any range of landing months."""
+        return (
+            self.table.read()
+            .where(F.col("landing_month").between(first_month, last_month))
+            .groupBy("family")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_keys"))
+        )
 
 
 def heavy_names(records: DataFrame, share: float = 0.01) -> DataFrame:

@@ -19,8 +19,8 @@ from bondlake.capture.polling import publish_rows
 from bondlake.operators.frames import fingerprint, run_each
 from bondlake.operators.skew import repeat_rows
 from bondlake.schema import FIELDS, SOURCE_SCHEMA
+from bondlake.scratch import unique_name
 from bondlake.sources.source_tables import SourceTable
-from bondlake.sources.storage import unique_name
 from bondlake.sources.table import LakeTable
 from bondlake.sources.topics import Topics
 

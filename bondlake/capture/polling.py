@@ -16,9 +16,9 @@ from bondlake.functions.json_text import decode_own_record, encode_record
 from bondlake.functions.times import epoch_millis, timestamp
 from bondlake.operators.frames import run_each
 from bondlake.schema import TIMES
+from bondlake.scratch import unique_name
 from bondlake.sources.lake import topic_of_table
 from bondlake.sources.source_tables import SourceTable
-from bondlake.sources.storage import unique_name
 from bondlake.sources.topics import Topics
 
 log = logging.getLogger(__name__)

@@ -9,10 +9,10 @@ from bondlake.capture.cursors import adopt_cursors
 from bondlake.capture.polling import poll_tables, published_records
 from bondlake.capture.transport import carry_to_bronze
 from bondlake.functions.json_text import decode_own_record
+from bondlake.scratch import scratch_folder
 from bondlake.sources.lake import Lake, read_landed_lines
 from bondlake.sources.snapshot import YEAR_START, Snapshot
 from bondlake.sources.source_tables import open_store
-from bondlake.sources.storage import scratch_folder
 from bondlake.sources.topics import open_topics
 
 

@@ -11,6 +11,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def has_definition(name: str) -> bool:
+    """False for a query whose result is approximate, iterative or partly open."""
     return name in _FILES
 
 

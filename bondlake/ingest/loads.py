@@ -14,10 +14,11 @@ from bondlake.functions.times import utc_now
 from bondlake.operators.frames import run_each
 from bondlake.operators.ranking import newest
 from bondlake.schema import FAMILIES, FIELDS, KEY, NUMBERS, TABLE_PREFIX
+from bondlake.scratch import materialize
 from bondlake.sources.deliveries import open_deliveries
 from bondlake.sources.quote_files import accepted, parsed_once, rejected
 from bondlake.sources.source_tables import SourceStore, SourceTable, conform
-from bondlake.sources.storage import materialize, quarantine
+from bondlake.sources.storage import quarantine
 
 log = logging.getLogger(__name__)
 
@@ -89,6 +90,7 @@ def screened_quotes(
 
 
 def family_quotes(quotes: DataFrame, family: str) -> DataFrame:
+    """The quotes that belong in one family's table."""
     return quotes.where(loads_into(family, F.col("tipo")))
 
 

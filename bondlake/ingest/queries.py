@@ -18,11 +18,12 @@ from bondlake.schema import (
     struct_of,
     types_of,
 )
+from bondlake.scratch import scratch_folder
 from bondlake.sources.lake import Lake, per_family, read_bronze
 from bondlake.sources.quote_files import accepted, parse_lines, rejected
 from bondlake.sources.snapshot import Snapshot
 from bondlake.sources.source_tables import open_store
-from bondlake.sources.storage import quarantine, scratch_folder
+from bondlake.sources.storage import quarantine
 
 LOAD_TIME = datetime(2026, 2, 2, 9)
 

@@ -9,8 +9,8 @@ from bondlake.analytics.daily import bond_series, daily_quotes
 from bondlake.functions.times import epoch_millis, timestamp
 from bondlake.models import correction_risk, rate_forecast
 from bondlake.models.peer_groups import PeerGroups, bond_profiles
+from bondlake.scratch import materialize, scratch_folder
 from bondlake.sources.snapshot import YEAR_START, Snapshot
-from bondlake.sources.storage import materialize, scratch_folder
 
 
 def next_rate_forecast(

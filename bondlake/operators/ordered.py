@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bondlake.operators.frames import shuffle_partitions
 from bondlake.operators.skew import join_lookup, route_by_heat
-from bondlake.sources.storage import materialize
+from bondlake.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bondlake.operators.frames import join_keys, shuffle_partitions
+from bondlake.scratch import checkpoint
 from bondlake.settings import BROADCAST_BYTES, HOT_KEY_PERCENT, HOT_KEY_ROWS
-from bondlake.sources.storage import checkpoint
 
 _SAMPLED_ROWS_OF_HOT_KEY = 100
 # A key that misses this list holds less than one row in ten thousand.

@@ -16,5 +16,6 @@ def row_counts(*frames: DataFrame) -> list[int]:
 
 
 def expect_count(what: str, found: int, expected: int) -> None:
+    """Raise `VerificationError` unless the two counts of `what` agree."""
     if found != expected:
         raise VerificationError(f"Expected {expected} {what}, but found {found}")

@@ -100,6 +100,7 @@ class BronzeArchive:
 
 
 def landed_before(cutoff: datetime) -> Column:
+    """True for the records that are old enough to be purged."""
     return F.col("landed_at") < timestamp(cutoff)
 
 

@@ -13,10 +13,10 @@ from bondlake.plans.chain import Pipeline
 from bondlake.plans.incremental import GoldStore, SilverStore
 from bondlake.plans.maintenance import BronzeArchive, landed_before
 from bondlake.schema import FIELDS, GOLD_SCHEMA, KEY, SILVER_SCHEMA
+from bondlake.scratch import scratch_folder
 from bondlake.sources.lake import Lake, per_family, read_silver
 from bondlake.sources.snapshot import YEAR_START, Snapshot, instalments
 from bondlake.sources.source_tables import open_store
-from bondlake.sources.storage import scratch_folder
 from bondlake.sources.table import LakeTable
 from bondlake.sources.topics import open_topics
 

@@ -10,7 +10,7 @@ from bondlake.operators.ordered import OrderedGroups, scan_groups
 from bondlake.operators.ranking import newest
 from bondlake.operators.skew import hot_keys
 from bondlake.schema import KEY, NUMBERS
-from bondlake.sources.storage import materialize
+from bondlake.scratch import materialize
 
 
 def stage_freshness(stages: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,7 +9,8 @@ from bondlake.functions.binding import computed_once
 from bondlake.functions.json_text import is_plain_record, member_types, skeleton
 from bondlake.operators.verification import expect_count, row_counts
 from bondlake.schema import FIELDS, MESSAGE_ID, RECORD_SCHEMA, json_spelling
-from bondlake.sources.storage import materialize, quarantine
+from bondlake.scratch import materialize
+from bondlake.sources.storage import quarantine
 from bondlake.sources.topics import with_records
 
 log = logging.getLogger(__name__)

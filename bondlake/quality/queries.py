@@ -10,10 +10,11 @@ from bondlake.functions.routing import load_families
 from bondlake.plans.silver import current_versions, decode_times, has_prices
 from bondlake.quality import cleaning, delivery, freshness, payloads, profile, reconcile, repair
 from bondlake.schema import FAMILIES, MESSAGE_ID, TABLE_PREFIX, TIMES
+from bondlake.scratch import materialize, scratch_folder
 from bondlake.sources.lake import family_of_topic
 from bondlake.sources.quote_files import accepted, parse_lines
 from bondlake.sources.snapshot import Snapshot
-from bondlake.sources.storage import materialize, quarantine, scratch_folder
+from bondlake.sources.storage import quarantine
 from bondlake.sources.topics import with_records
 
 NAME_PREFIXES = {"ipca": "Papel IPCA", "pre": "Papel Prefixado"}

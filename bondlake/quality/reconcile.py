@@ -11,7 +11,7 @@ from bondlake.capture.polling import to_records
 from bondlake.operators.skew import join_lookup, reduce_by_key, repeat_rows
 from bondlake.plans.silver import has_prices
 from bondlake.schema import DATES, FAMILY_KEY, FIELDS, NUMBERS, VERSION
-from bondlake.sources.storage import materialize
+from bondlake.scratch import materialize
 
 
 def blind_spots(

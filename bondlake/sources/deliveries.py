@@ -19,8 +19,9 @@ from bondlake.functions.times import to_utc
 from bondlake.operators.frames import cached, union_all
 from bondlake.operators.ranking import first_per_group
 from bondlake.operators.skew import join_lookup
+from bondlake.scratch import checkpoint
 from bondlake.settings import defaults, listing_settings
-from bondlake.sources.storage import Folder, checkpoint
+from bondlake.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 

@@ -168,10 +168,12 @@ def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """One family's stored Silver. Raises `LayerError` if the folder is missing."""
     return _load(spark.read.schema(SILVER_SCHEMA).format("parquet"), folder)
 
 
 def read_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """One family's stored Gold. Raises `LayerError` if the folder is missing."""
     return _load(spark.read.schema(GOLD_SCHEMA).format("parquet"), folder)
 
 

@@ -27,10 +27,11 @@ from bondlake.schema import (
     TIMESTAMP,
     struct_of,
 )
+from bondlake.scratch import scratch_folder
 from bondlake.sources.deliveries import chosen_files
 from bondlake.sources.lake import Lake, per_family, write_records
 from bondlake.sources.source_tables import FolderStore, SourceTable
-from bondlake.sources.storage import Folder, scratch_folder
+from bondlake.sources.storage import Folder
 
 # Where a replay of the snapshot pauses, unless the caller names another moment.
 YEAR_START = datetime(2026, 1, 1)

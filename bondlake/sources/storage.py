@@ -1,7 +1,6 @@
 """Folders and small control files on any Hadoop file system. Nothing here deletes anything."""
 
 import json
-import tempfile
 import uuid
 from collections.abc import Callable
 from typing import Any
@@ -9,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from bondlake.functions.times import utc_now
+from bondlake.scratch import unique_name
 
 
 class Folder:
@@ -127,31 +126,6 @@ class CommitLog:
         return f"{version:010d}.json"
 
 
-def unique_name(label: str) -> str:
-    """A folder name that no other run uses, and that sorts by time."""
-    return f"{label}-{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path in the folder that all executors share."""
-    return f"{_shared_folder(spark)}/bondlake/{unique_name(label)}"
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and keep them in the shared folder, cutting their lineage."""
-    context = rows.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(_shared_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, which suits large rows that are read selectively."""
-    path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def quarantine(rows: DataFrame, folder: str, run: str | None = None) -> DataFrame:
     """Keep `rows` as Parquet under `folder/run=<run>`, and return them as stored.
 
@@ -165,14 +139,3 @@ def quarantine(rows: DataFrame, folder: str, run: str | None = None) -> DataFram
 
 def _hidden_name() -> str:
     return f"_pending-{uuid.uuid4().hex}"
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    """`spark.checkpoint.dir`. Only a local session may lack it, and then gets a temporary one."""
-    context = spark.sparkContext
-    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="bondlake-"))
-    return context.getCheckpointDir()

@@ -12,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bondlake.plans.incremental import GoldStore, SilverStore
 from bondlake.schema import MESSAGE_ID, SILVER_SCHEMA
+from bondlake.scratch import scratch_folder
 from bondlake.settings import SHUFFLE_PARTITIONS, defaults, listing_settings, overridden
 from bondlake.sources.deliveries import chosen_files
 from bondlake.sources.lake import read_landed_lines
 from bondlake.sources.snapshot import YEAR_START, Snapshot, instalments
-from bondlake.sources.storage import Folder, scratch_folder
+from bondlake.sources.storage import Folder
 from bondlake.sources.topics import folder_stream
 from bondlake.streaming import landing, layers, monitors
 from bondlake.streaming.inbox import InboxLoader

@@ -222,9 +222,14 @@ def test_distinct_key_estimates_are_within_five_percent(spark, snapshot):
         assert month_keys == pytest.approx(landed.key_no.nunique(), rel=0.05, abs=2)
         assert keys_to_date == pytest.approx(so_far.key_no.nunique(), rel=0.05, abs=2)
 
-    monthly = sketches.key_sketches(Snapshot(spark, str(snapshot)).bronze())
-    estimates = dict(sketches.keys_between(monthly, date(2025, 12, 1), date(2026, 1, 1)).collect())
-    in_range = records[records.month.between("2025-12-01", "2026-01-01")]
+
+def test_sketches_built_in_instalments_estimate_any_range_of_months(spark, snapshot, tmp_path):
+    monthly = sketches.KeySketches(spark, str(tmp_path))
+    for instalment in Snapshot(spark, str(snapshot)).bronze().randomSplit([1.0, 1.0], seed=3):
+        monthly.add(instalment)
+    estimates = dict(monthly.between(date(2025, 12, 1), date(2026, 1, 1)).collect())
+    records = defined_rows(snapshot, "valid_records")
+    in_range = records[records.landed_at.between("2025-12-01", "2026-02-01", inclusive="left")]
     exact = in_range.groupby("family").key_no.nunique().to_dict()
     assert estimates == pytest.approx(exact, rel=0.05)
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from bondlake.operators.frames import local_frame
 from bondlake.schema import LONG, STRING, struct_of
+from bondlake.scratch import scratch_folder
 from bondlake.sources.lake import Lake, bronze_folder
-from bondlake.sources.storage import CommitLog, ConcurrentWriteError, Folder, scratch_folder
+from bondlake.sources.storage import CommitLog, ConcurrentWriteError, Folder
 from bondlake.sources.table import LakeTable
 from tests.support import SimulatedCrash, column, crash, tuples
 
