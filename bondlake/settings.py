@@ -2,12 +2,16 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# A stream copies the session's settings as it starts, so threads take turns at starting one.
+STARTING_A_STREAM = RLock()
+
 
 class Limit(NamedTuple):
     """A number that a session setting may change."""
@@ -26,7 +30,7 @@ BROADCAST_BYTES = Limit("spark.bondlake.broadcastBytes", 256 * 2**20)
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for a block. A stream keeps those it was started with."""
+    """Change session settings for a block."""
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, str(value))
@@ -43,9 +47,14 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Like `overridden`, but a setting that the session has made itself is left alone."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    with overridden(spark, unset):
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, str(settings[key]))
+    try:
         yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
 
 
 def listing_settings(spark: SparkSession) -> dict[str, object]:

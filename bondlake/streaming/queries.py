@@ -13,7 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from bondlake.plans.incremental import GoldStore, SilverStore
 from bondlake.schema import MESSAGE_ID, SILVER_SCHEMA
 from bondlake.scratch import scratch_folder
-from bondlake.settings import SHUFFLE_PARTITIONS, defaults, listing_settings, overridden
+from bondlake.settings import (
+    SHUFFLE_PARTITIONS,
+    STARTING_A_STREAM,
+    defaults,
+    listing_settings,
+    overridden,
+)
 from bondlake.sources.deliveries import chosen_files
 from bondlake.sources.lake import read_landed_lines
 from bondlake.sources.snapshot import YEAR_START, Snapshot, instalments
@@ -123,7 +129,7 @@ def _replay(tables: list[DataFrame], start: Callable[..., StreamingQuery]) -> No
         for source, rows in enumerate(parts):
             rows.write.parquet(f"{work}/source-{source}/instalment-{number}")
             streams.append(folder_stream(spark, f"{work}/source-{source}", rows.schema))
-        with overridden(spark, {SHUFFLE_PARTITIONS: state_partitions}):
+        with STARTING_A_STREAM, overridden(spark, {SHUFFLE_PARTITIONS: state_partitions}):
             query = start(*streams, f"{work}/checkpoint")
         query.awaitTermination()
 

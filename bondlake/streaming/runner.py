@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from bondlake.settings import defaults, overridden
+from bondlake.settings import STARTING_A_STREAM, defaults, overridden
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_ON_DISK = {
@@ -60,7 +60,7 @@ def start_stream(
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    with defaults(spark, _STATE_ON_DISK):
+    with STARTING_A_STREAM, defaults(spark, _STATE_ON_DISK):
         return writer.start()
 
 

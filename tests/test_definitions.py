@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its SQL definition returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,7 +10,14 @@ from bondlake.definitions import has_definition, sql_definition
 from tests.support import assert_matches_sql
 
 QUERIES = snapshot_queries()
-DEFINED = [name for name in QUERIES if has_definition(name)]
+
+# On empty tables a query needs no definition: it returns nothing.
+CASES = [
+    (name, data)
+    for data in ("sample", "dirty", "empty")
+    for name in QUERIES
+    if has_definition(name) or data == "empty"
+]
 
 # These take another route for hot keys, or for a lookup that is too large to broadcast.
 ROUTED_BY_SIZE = [
@@ -43,17 +52,26 @@ def empty_snapshot(dirty_snapshot, tmp_path_factory):
 
 
 def check(spark, name, snapshot):
-    assert_matches_sql(QUERIES[name](spark, str(snapshot)), snapshot, sql_definition(name))
+    result = QUERIES[name](spark, str(snapshot))
+    if has_definition(name):
+        assert_matches_sql(result, snapshot, sql_definition(name))
+    else:
+        assert result.count() == 0
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_root, dirty_snapshot, empty_snapshot):
+    """Runs the selected cases side by side, since a small query mostly waits for Spark."""
+    snapshots = {"sample": data_root / "sf0.01", "dirty": dirty_snapshot, "empty": empty_snapshot}
+    selected = [test for test in request.session.items if "outcomes" in test.fixturenames]
+    cases = [(test.callspec.params["name"], test.callspec.params["data"]) for test in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(check, spark, case[0], snapshots[case[1]]) for case in cases}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_dirty_data(spark, dirty_snapshot, name):
-    check(spark, name, dirty_snapshot)
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_the_result_is_as_defined(outcomes, name, data):
+    outcomes[name, data].result()
 
 
 @pytest.mark.usefixtures("at_scale")
@@ -62,14 +80,6 @@ def test_on_the_routes_for_large_data(spark, dirty_snapshot, name):
     check(spark, name, dirty_snapshot)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_snapshot, name):
-    if has_definition(name):
-        check(spark, name, empty_snapshot)
-    else:
-        assert QUERIES[name](spark, str(empty_snapshot)).count() == 0
-
-
 @pytest.mark.parametrize(
     ("name", "open_column", "definition"),
     [
