@@ -29,17 +29,26 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of three or more quotes in which a bond's prices stay frozen."""
+    """Stretches of three or more quotes in which a bond's prices stay frozen.
+
+    Prices accrue interest every day, so frozen ones point to a stuck feed.
+    """
     return series.stale_runs(_series(spark, data_dir))
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buy prices more than 20% from the median of the bond's neighbouring quotes."""
+    """Buy prices more than 20% from the median of the bond's neighbouring quotes.
+
+    Bonds hardly move that much, so these are most likely typing errors.
+    """
     return series.price_spikes(_series(spark, data_dir))
 
 
 def clipped_mean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bond's mean buy price, before and after discarding outliers."""
+    """Each bond's mean buy price, before and after discarding outliers.
+
+    One mistyped price is enough to distort Gold's plain mean.
+    """
     return series.clipped_means(_series(spark, data_dir))
 
 
@@ -49,7 +58,10 @@ def quote_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A price for every bond on every trading day of its life."""
+    """A price for every bond on every trading day of its life.
+
+    Days without a quote carry the last one, so that holdings can be valued daily.
+    """
     return trading_days.forward_fill(Snapshot(spark, data_dir).bronze())
 
 
@@ -64,7 +76,10 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def family_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A chained daily price index per family."""
+    """A chained daily price index per family.
+
+    Only bonds quoted on both days move it, so bonds entering or leaving do not.
+    """
     return market.price_index(_series(spark, data_dir))
 
 
@@ -79,7 +94,10 @@ def buy_sell_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yield_curve_tenors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each family's daily rates at constant maturities of 1 to 20 years."""
+    """Each family's daily rates at constant maturities of 1 to 20 years.
+
+    A bond's own term shortens daily, so only constant maturities can be compared over time.
+    """
     return curves.constant_maturity_rates(_quotes(spark, data_dir))
 
 
@@ -109,14 +127,20 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of the keys landed each month, and estimate Silver's growth from them."""
+    """Store a sketch of the keys landed each month, and estimate Silver's growth from them.
+
+    This sizes Silver without the shuffle that building it takes.
+    """
     monthly = sketches.KeySketches(spark, scratch_folder(spark, "key-sketches"))
     monthly.add(Snapshot(spark, data_dir).bronze())
     return monthly.growth()
 
 
 def approx_heavy_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bond names with at least 1% of their family's Bronze records."""
+    """The bond names with at least 1% of their family's Bronze records.
+
+    These are the names that would skew any work that is grouped by name.
+    """
     return sketches.heavy_names(Snapshot(spark, data_dir).bronze())
 
 

@@ -19,7 +19,10 @@ from bondlake.sources.topics import open_topics
 def source_to_bronze(
     spark: SparkSession, data_dir: str, pause_at: datetime = YEAR_START
 ) -> DataFrame:
-    """Carry the source tables into an empty Bronze in two runs, and return what has landed."""
+    """Carry the source tables into an empty Bronze in two runs, and return what has landed.
+
+    The second run knows only the saved positions, yet every stamped row lands exactly once.
+    """
     work = scratch_folder(spark, "transport")
     store, topics = open_store(spark, data_dir), open_topics(spark, f"{work}/topics")
     for until in (pause_at, None):
@@ -31,7 +34,10 @@ def source_to_bronze(
 
 
 def change_capture_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resume capture from the saved cursors, and return the messages it publishes."""
+    """Resume capture from the saved cursors, and return the messages it publishes.
+
+    They are the source rows stamped after the cursor, each as JSON and as decoded fields.
+    """
     snapshot, work = Snapshot(spark, data_dir), scratch_folder(spark, "capture")
     tables, topics = snapshot.source_tables(), open_topics(spark, f"{work}/topics")
     adopt_cursors(snapshot.cursor_history(), [table.name for table in tables], f"{work}/cursors")

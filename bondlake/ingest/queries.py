@@ -31,7 +31,11 @@ _SOURCE_TABLES = {TABLE_PREFIX + family: TABLE_PREFIX + family for family in FAM
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
-    """Load the delivered files into one table per family, and return the tables' rows."""
+    """Load the delivered files into one table per family, and return the tables' rows.
+
+    This is the daily full load. Each delivery is read from its primary file, or else from its copy,
+    and lines that cannot be loaded are quarantined.
+    """
     work = scratch_folder(spark, "ingest")
     locations = Snapshot(spark, data_dir).restore_locations(f"{work}/files")
     tables = loads.family_tables(open_store(spark, f"{work}/tables"))
@@ -42,7 +46,10 @@ def csv_ingest(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TI
 def csv_append_load(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Append the deliveries to the source tables, and show how each bond name's rows grew."""
+    """Append the deliveries to the source tables, and show how each bond name's rows grew.
+
+    Stored rows keep their stamps, so capture afterwards sends only the appended ones.
+    """
     snapshot, work = Snapshot(spark, data_dir), scratch_folder(spark, "append")
     tables = snapshot.restore_source_tables(f"{work}/tables")
     before = _rows_of(spark, tables).selectExpr("family", "tipo", "false AS is_final")
@@ -67,7 +74,10 @@ def csv_append_load(
 def csv_upsert_load(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Merge the deliveries into the source tables, and return the rows inserted or updated."""
+    """Merge the deliveries into the source tables, and return the rows inserted or updated.
+
+    Only these rows are restamped, so capture does not send the unchanged ones again.
+    """
     snapshot, work = Snapshot(spark, data_dir), scratch_folder(spark, "upsert")
     tables = snapshot.restore_source_tables(f"{work}/tables")
     with loads.screened_quotes(snapshot.delivered_lines(), f"{work}/quarantine") as quotes:
@@ -77,7 +87,10 @@ def csv_upsert_load(
 
 
 def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert every fetched file into Bronze, and return the records written."""
+    """Convert every fetched file into Bronze, and return the records written.
+
+    This fills the lake with history without going through database and broker.
+    """
     snapshot, work = Snapshot(spark, data_dir), scratch_folder(spark, "backfill")
     snapshot.restore_files(snapshot.file_lines().select("file_id").distinct(), f"{work}/files")
     lake = Lake.under(f"{work}/lake")
@@ -88,26 +101,38 @@ def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each delivery, whether the primary file, a copy or nothing could be read."""
+    """For each delivery, whether the primary file, a copy or nothing could be read.
+
+    A copy may lack the last lines, and a failed delivery leaves a hole, so both need a look.
+    """
     snapshot = Snapshot(spark, data_dir)
     return archive.delivery_outcomes(snapshot.fetch_attempts(), snapshot.file_lines())
 
 
 def csv_charset_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite every file as UTF-8, and return each line's charset and text."""
+    """Rewrite every file as UTF-8, and return each line's charset and text.
+
+    Each line is tested by itself, since one charset for a whole file would garble its accents.
+    """
     decoded = archive.decode_lines(Snapshot(spark, data_dir).file_lines())
     archive.write_utf8_files(decoded, scratch_folder(spark, "utf8"))
     return decoded
 
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine every line that cannot be loaded, and list them with the reason."""
+    """Quarantine every line that cannot be loaded, and list them with the reason.
+
+    Run before a strict load, it shows all that the publisher would have to correct.
+    """
     lines = rejected(parse_lines(Snapshot(spark, data_dir).file_lines()))
     return quarantine(lines, scratch_folder(spark, "rejected")).drop("raw_line")
 
 
 def routing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the load and the backfill send each delivered bond name, and whether they agree."""
+    """Where the load and the backfill send each delivered bond name, and whether they agree.
+
+    Where they disagree, one bond's history ends up split between the families.
+    """
     return archive.compare_routes(accepted(parse_lines(Snapshot(spark, data_dir).file_lines())))
 
 
@@ -128,7 +153,10 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source table's size, distinct keys and range of stamps."""
+    """Each source table's size, distinct keys and range of stamps.
+
+    Fewer keys than rows means repeats, and rows with null stamps will never be captured.
+    """
     return source_checks.check_loads(open_store(spark, data_dir), _SOURCE_TABLES)
 
 

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondlake.functions.numbers import ExactMean, rounded
+from bondlake.sources.lake import Lake, read_silver
 
 GOLD_VIEW = "gold_quotes"
 
@@ -52,9 +53,10 @@ def to_gold(silver: DataFrame, keys: Sequence[str] = ("tipo",)) -> DataFrame:
     return silver.groupBy(*keys).agg(*subtotals()).select(*keys, *measures())
 
 
-def build_gold(silver: DataFrame, folder: str) -> None:
-    """Overwrite one family's Gold folder."""
-    to_gold(silver).write.mode("overwrite").parquet(folder)
+def build_gold(spark: SparkSession, lake: Lake, family: str) -> None:
+    """Overwrite one family's Gold folder from its written Silver."""
+    silver = read_silver(spark, lake.silver(family))
+    to_gold(silver).write.mode("overwrite").parquet(lake.gold(family))
 
 
 def ranking(gold: DataFrame, view: str = GOLD_VIEW) -> DataFrame:

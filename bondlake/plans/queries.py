@@ -27,13 +27,16 @@ _SMALL_FILE_RECORDS = 10_000
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each family's Silver, and return its rows."""
+    """Write each family's Silver, and return its rows.
+
+    Silver holds the newest version of every quote that has both prices, with readable times.
+    """
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.scratch_lake()
     run_each(
         spark,
         lake.families,
-        lambda family: silver.build_silver(snapshot.bronze(family), lake.silver(family)),
+        lambda family: silver.build_silver(snapshot.bronze(family), lake, family),
     )
     return per_family(
         spark, lake.families, SILVER_SCHEMA, lambda family: read_silver(spark, lake.silver(family))
@@ -41,7 +44,10 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each family's Silver and from that its Gold, and return Gold's rows."""
+    """Write each family's Silver and from that its Gold, and return Gold's rows.
+
+    Gold holds the mean prices, mean rate, price range and quote count of every bond name.
+    """
     return refresh.combined_gold(spark, _built_lake(spark, data_dir))
 
 
@@ -56,7 +62,10 @@ def gold_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_readback_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write Silver and Gold, and count what can be read back from each."""
+    """Write Silver and Gold, and count what can be read back from each.
+
+    Both layers of a family must cover the same number of quotes, or a write has lost some.
+    """
     return refresh.readback(spark, _built_lake(spark, data_dir))
 
 
@@ -80,7 +89,10 @@ def earliest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_as_of(spark: SparkSession, data_dir: str, moment: datetime = YEAR_START) -> DataFrame:
-    """Silver as the version stamps had it at a past moment."""
+    """Silver as the version stamps had it at a past moment.
+
+    This reproduces what a report of that time was based on, before later corrections.
+    """
     return silver.silver_as_of(Snapshot(spark, data_dir).bronze(), moment)
 
 
@@ -93,7 +105,10 @@ def gold_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_incremental_merge(
     spark: SparkSession, data_dir: str, pauses: Sequence[datetime] = (YEAR_START, MID_JANUARY)
 ) -> DataFrame:
-    """Build Silver up to the first pause, merge the rest in batches, and say what they changed."""
+    """Build Silver up to the first pause, merge the rest in batches, and say what they changed.
+
+    The outcome equals a rebuild, without reading earlier Bronze again.
+    """
     store = _merged_silver(spark, data_dir, pauses)
     change_kind = (
         F.when(F.col("updated_in") == 1, "kept")
@@ -108,7 +123,10 @@ def silver_incremental_merge(
 def silver_partition_restate(
     spark: SparkSession, data_dir: str, pause_at: datetime = YEAR_START
 ) -> DataFrame:
-    """Update a Silver stored at `pause_at`, and show per folder whether it had to be rewritten."""
+    """Update a Silver stored at `pause_at`, and show per folder whether it had to be rewritten.
+
+    Late records that are invalid or lose to a stored version cause no rewrite.
+    """
     table = _merged_silver(spark, data_dir, [pause_at]).table
     folders = table.read().groupBy("family", "quote_month")
     return folders.agg(
@@ -134,7 +152,10 @@ def gold_incremental_refresh(
 
 
 def silver_delete_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete from Silver the quotes that the source tables no longer hold, and return them."""
+    """Delete from Silver the quotes that the source tables no longer hold, and return them.
+
+    Capture follows stamps and so never sees a delete.
+    """
     store = _merged_silver(spark, data_dir, pauses=[])
     source_records = to_records(Snapshot(spark, data_dir).source_rows())
     deleted = store.delete_missing(source_records, scratch_folder(spark, "deleted"))
@@ -142,7 +163,10 @@ def silver_delete_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the history of every quote's values as a table, and return it."""
+    """Write the history of every quote's values as a table, and return it.
+
+    It tells which values were current at any time, and when each was replaced.
+    """
     versions = history.version_history(Snapshot(spark, data_dir).bronze())
     table = LakeTable(spark, scratch_folder(spark, "history"), versions.schema)
     table.replace(versions)
@@ -150,12 +174,18 @@ def quote_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold's count and mean buy price as they stood at the end of each month."""
+    """Gold's count and mean buy price as they stood at the end of each month.
+
+    Only the records landed by then count, which shows how late data has moved the figures.
+    """
     return history.monthly_gold(Snapshot(spark, data_dir).bronze())
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore Bronze as many small JSON files, compact them, and list the resulting folders."""
+    """Restore Bronze as many small JSON files, compact them, and list the resulting folders.
+
+    Listing and opening small files would otherwise cost more than reading them.
+    """
     records = Snapshot(spark, data_dir).bronze()
     archive = BronzeArchive(spark, scratch_folder(spark, "bronze"))
     archive.append(records, min(records.count() // _SMALL_FILES + 1, _SMALL_FILE_RECORDS))
@@ -166,7 +196,10 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_version_purge(
     spark: SparkSession, data_dir: str, cutoff: datetime = YEAR_START
 ) -> DataFrame:
-    """Purge what was invalid or superseded at `cutoff`, and return the rest with the reason."""
+    """Purge what was invalid or superseded at `cutoff`, and return the rest with the reason.
+
+    Reloads keep adding copies to Bronze. This reclaims the space and leaves Silver as it is.
+    """
     archive = BronzeArchive(spark, scratch_folder(spark, "bronze"), file_format="parquet")
     archive.append(Snapshot(spark, data_dir).bronze())
     archive.purge(cutoff)

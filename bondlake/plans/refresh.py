@@ -79,8 +79,8 @@ def build_layers(
     """Write each family's Silver, and its Gold from the written Silver."""
 
     def build(family: str) -> Funnel:
-        funnel = build_silver(bronze_of(family), lake.silver(family))
-        build_gold(read_silver(spark, lake.silver(family)), lake.gold(family))
+        funnel = build_silver(bronze_of(family), lake, family)
+        build_gold(spark, lake, family)
         return funnel
 
     return run_each(spark, lake.families, build)

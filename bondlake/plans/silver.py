@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bondlake.functions.times import epoch_millis, millis_to_date, millis_to_text, timestamp
 from bondlake.operators.ranking import newest, top_per_group
 from bondlake.schema import DATES, FAMILY_KEY, KEY, NUMBERS, PRICES, SILVER_SCHEMA, VERSION
+from bondlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
@@ -74,9 +75,11 @@ def to_silver(
     return decode_times(winners).select(*SILVER_SCHEMA.names)
 
 
-def build_silver(records: DataFrame, folder: str, required: Sequence[str] = PRICES) -> Funnel:
+def build_silver(
+    records: DataFrame, lake: Lake, family: str, required: Sequence[str] = PRICES
+) -> Funnel:
     """Overwrite one family's Silver folder, and report what cleaning removed."""
-    counts = Observation()
+    counts, folder = Observation(), lake.silver(family)
     to_silver(records, required, counts).write.mode("overwrite").parquet(folder)
     funnel = Funnel(**counts.get)
     log.info("Wrote %s: %s", folder, funnel)

@@ -33,7 +33,10 @@ def bronze_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where and since when messages depart from the declared schema."""
+    """Where and since when messages depart from the declared schema.
+
+    A renamed or mistyped field turns into nulls silently, so this dates the change that caused it.
+    """
     return payloads.schema_drift(Snapshot(spark, data_dir).messages())
 
 
@@ -55,7 +58,10 @@ def name_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw, invalid, removed and final records per bond name. Family totals are logged."""
+    """Raw, invalid, removed and final records per bond name. Family totals are logged.
+
+    A name that loses unusually many rows points to a fault in its feed.
+    """
     by_name = materialize(cleaning.funnel_by_name(Snapshot(spark, data_dir).bronze()), "funnel")
     cleaning.funnel_totals(by_name)
     return by_name
@@ -74,7 +80,10 @@ def quote_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_tie_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys whose Silver row was chosen only by the tie-breaker."""
+    """The keys whose Silver row was chosen only by the tie-breaker.
+
+    All rows of a load share a stamp, so a load with two values for one key is ambiguous.
+    """
     return cleaning.tie_conflicts(Snapshot(spark, data_dir).bronze())
 
 
@@ -84,23 +93,35 @@ def silver_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed, skipped and pending messages per topic partition."""
+    """Landed, skipped and pending messages per topic partition.
+
+    Pending messages will still land. Skipped ones will not, unless they are replayed.
+    """
     snapshot = Snapshot(spark, data_dir)
     return delivery.landing_audit(snapshot.messages(), snapshot.bronze())
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of offsets that are missing from each topic partition."""
+    """The ranges of offsets that are missing from each topic partition.
+
+    Unless the topic is compacted or transactional, they are messages that a consumer never got.
+    """
     return delivery.offset_gaps(Snapshot(spark, data_dir).messages())
 
 
 def landing_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late records reach Bronze each day, and how many come after a newer version."""
+    """How late records reach Bronze each day, and how many come after a newer version.
+
+    This tells how long to wait before treating a day's figures as final.
+    """
     return delivery.landing_lateness(Snapshot(spark, data_dir).bronze())
 
 
 def capture_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source rows that Bronze lacks and that capture will never send."""
+    """The source rows that Bronze lacks and that capture will never send.
+
+    Restamping them in the source makes the next poll pick them up.
+    """
     snapshot = Snapshot(spark, data_dir)
     tables = {family: TABLE_PREFIX + family for family in FAMILIES}
     saved = current_cursors(snapshot.cursor_history(), list(tables.values()))

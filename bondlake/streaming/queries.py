@@ -30,7 +30,10 @@ from bondlake.streaming.inbox import InboxLoader
 
 
 def topic_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the topics in Bronze, and return every line of its folders."""
+    """Land the topics in Bronze, and return every line of its folders.
+
+    Each message lands once and unparsed, so that Bronze keeps even what cannot be read yet.
+    """
     root = scratch_folder(spark, "lake")
     _replay(
         [Snapshot(spark, data_dir).messages()],
@@ -63,7 +66,10 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_gold_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep Gold current while Bronze arrives, and return its rows."""
+    """Keep Gold current while Bronze arrives, and return its rows.
+
+    A corrected version leaves no trace, not even in the lowest and highest price.
+    """
     work = scratch_folder(spark, "gold")
     silver = SilverStore(spark, f"{work}/silver")
     gold = GoldStore(spark, f"{work}/gold", silver)
@@ -82,7 +88,10 @@ def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_load_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's bursts of messages, parted by pauses of more than five minutes."""
+    """Each topic's bursts of messages, parted by pauses of more than five minutes.
+
+    A burst is a load. A very large one is a reload that has restamped old rows.
+    """
     monitor = monitors.LoadBursts(spark, scratch_folder(spark, "bursts"))
     _replay([Snapshot(spark, data_dir).messages()], monitor.start)
     return monitor.read()

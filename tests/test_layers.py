@@ -78,8 +78,9 @@ def lake(edge_cases, tmp_path):
 
 
 def test_silver_and_gold_of_the_edge_cases(spark, edge_cases, tmp_path):
-    assert build_silver(edge_cases, str(tmp_path)) == Funnel(raw=12, invalid=2, removed=4, final=6)
-    assert tuples(gold.to_gold(read_silver(spark, str(tmp_path)))) == [
+    lake = Lake.under(str(tmp_path))
+    assert build_silver(edge_cases, lake, "pre") == Funnel(raw=12, invalid=2, removed=4, final=6)
+    assert tuples(gold.to_gold(read_silver(spark, lake.silver("pre")))) == [
         (None, 10.0, 9.0, 3.0, 10.0, 10.0, 1),
         ("A", 110.0, 109.0, 5.5, 100.0, 120.0, 3),
         ("B", 1.01, 0.5, 4.375, 1.0, 1.01, 2),
@@ -110,7 +111,7 @@ def test_a_bronze_line_that_does_not_fit_is_invalid_as_a_whole(spark, tmp_path):
     lines = [payload(), payload(data_base="2025-06-02"), payload()[:-30]]
     (tmp_path / "landed.json").write_text("\n".join(lines))
     records = read_bronze(spark, str(tmp_path / "landed.json"))
-    assert build_silver(records, str(tmp_path / "silver")) == Funnel(3, 2, 0, 1)
+    assert build_silver(records, Lake.under(str(tmp_path)), "pre") == Funnel(3, 2, 0, 1)
 
 
 def test_a_refresh_after_a_failure_gives_the_whole_lake(spark, lake, monkeypatch, caplog):
