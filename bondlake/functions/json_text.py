@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType
 
 from bondlake.functions.binding import bind
+from bondlake.functions.numbers import is_finite
 from bondlake.schema import (
     DOUBLE,
     FIELDS,
     JSON_NAMES,
     LONG,
+    NUMBERS,
     RECORD_SCHEMA,
     STRING,
     json_spelling,
@@ -42,7 +44,8 @@ def encode_record(*extra_columns: str) -> Column:
     """The nine fields of a record as one flat JSON object, with explicit nulls and bare NaN."""
     record = F.struct(*(F.col(name).alias(JSON_NAMES[name]) for name in FIELDS), *extra_columns)
     text = F.to_json(record, {"ignoreNullFields": "false"})
-    return F.regexp_replace(text, r'Manha":"(NaN|-?Infinity)"', 'Manha":$1')
+    unquoted = F.regexp_replace(text, r'Manha":"(NaN|-?Infinity)"', 'Manha":$1')
+    return F.when(is_finite(F.greatest(*map(F.abs, NUMBERS))), text).otherwise(unquoted)
 
 
 def decode_own_record(payload: Column) -> Column:
