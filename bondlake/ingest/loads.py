@@ -61,6 +61,8 @@ def ingest_files(
     `mode` is `replace`, `append` or `upsert`. All written rows share one stamp, `load_time`,
     which defaults to now. If the locations are empty, the tables keep their rows.
     """
+    if mode not in LOAD_MODES:
+        raise ValueError(f"The mode must be one of {', '.join(LOAD_MODES)}, not {mode!r}")
     with (
         open_deliveries(spark, locations) as lines,
         screened_quotes(lines, quarantine_folder, strict) as quotes,

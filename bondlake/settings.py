@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# A backlog is cut into batches. Spark would by default skip a file a week older than the newest.
+FILE_STREAM_OPTIONS = {"maxFilesPerTrigger": "10000", "maxFileAge": "36500d"}
+
 # A stream copies the session's settings as it starts, so threads take turns at starting one.
 STARTING_A_STREAM = RLock()
 

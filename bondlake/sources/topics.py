@@ -11,6 +11,7 @@ from bondlake.functions.binding import computed_once
 from bondlake.functions.json_text import decode_record
 from bondlake.functions.times import timestamp, to_utc, utc_now
 from bondlake.schema import MESSAGE_SCHEMA, TOPIC_PREFIX
+from bondlake.settings import FILE_STREAM_OPTIONS
 from bondlake.sources.storage import Folder
 
 # `monotonically_increasing_id` counts the rows of a task in this many low bits.
@@ -45,8 +46,8 @@ def open_topics(
 def folder_stream(
     spark: SparkSession, folder: str, schema: StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The Parquet files that appear under a folder. A backlog is cut into bounded batches."""
-    options = {"maxFilesPerTrigger": "10000", **(options or {}), "recursiveFileLookup": "true"}
+    """The Parquet files that appear under a folder."""
+    options = {**FILE_STREAM_OPTIONS, **(options or {}), "recursiveFileLookup": "true"}
     return spark.readStream.schema(schema).options(**options).parquet(f"{folder}/[^_.]*")
 
 

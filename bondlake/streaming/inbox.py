@@ -11,6 +11,7 @@ from bondlake.functions.routing import loads_into
 from bondlake.ingest.loads import family_quotes
 from bondlake.operators.frames import run_each
 from bondlake.schema import FAMILIES, LONG, STRING, TABLE_PREFIX, struct_of
+from bondlake.settings import FILE_STREAM_OPTIONS
 from bondlake.sources.deliveries import numbered_lines, scan_files
 from bondlake.sources.quote_files import accepted, parsed_once, rejected
 from bondlake.sources.source_tables import FolderTable, conform
@@ -54,7 +55,8 @@ class InboxLoader:
         """Watch `inbox`. A file must be complete when it appears, so write it elsewhere first."""
         for table in self.tables.values():
             table.create()
-        reader = self._spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+        options = {**FILE_STREAM_OPTIONS, "maxFilesPerTrigger": max_files_per_batch}
+        reader = self._spark.readStream.options(**options)
         arriving = scan_files(Folder(self._spark, inbox), reader)
         return start_stream(arriving, partial(self._load, fetch_log), checkpoint, interval)
 

@@ -1,6 +1,7 @@
 """Streams under what a replay in time order does not show: disorder, small batches and crashes."""
 
-from datetime import timedelta
+import os
+from datetime import timedelta, timezone
 from pathlib import Path
 
 import pytest
@@ -194,3 +195,13 @@ def test_the_inbox_loads_each_file_once_across_a_crash(spark, crash_after_next_w
     ]
     assert [table.read().count() for table in loader.tables.values()] == [1, 1]
     assert spark.read.parquet(loader.quarantine_folder).count() == 1
+
+
+def test_a_file_that_arrives_with_an_old_date_is_loaded_and_stamped_with_it(spark, tmp_path):
+    loader = InboxLoader(spark, f"{tmp_path}/tables", f"{tmp_path}/log")
+    stamps = [NOON, NOON - timedelta(days=400)]
+    for number, stamp in enumerate(stamps):
+        seconds = stamp.replace(tzinfo=timezone.utc).timestamp()
+        os.utime(write_csv(tmp_path / "inbox" / f"{number}.csv", csv_line()), (seconds, seconds))
+        loader.start(f"{tmp_path}/inbox", f"{tmp_path}/state").awaitTermination()
+    assert column(loader.tables["ipca"].read(), "dt_update") == sorted(stamps)
