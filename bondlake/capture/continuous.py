@@ -58,7 +58,8 @@ class TableWatcher:
         """Publish what has become visible since the last poll. False if nothing has changed."""
         self._finish_publication()
         started = self._clock()
-        visible = self._table.read().where(is_past(self._settled_until()))
+        cursor = self._settled_until()
+        visible = self._table.read_since(cursor).where(is_past(cursor))
         digest, newest_stamp = _census(visible)
         changed = digest != self._unsettled.marks().get("digest")
         if changed:

@@ -49,7 +49,7 @@ def poll(
     The range is saved before its rows are sent and the cursor moves only afterwards, so a poll
     that was cut short is finished by the next one. An idle poll writes nothing.
     """
-    rows = table.read()
+    rows = table.read_since(cursors.position.cursor)
     if cursors.position.publication:
         _send_range(rows, table, topics, cursors)
 

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from bondlake.functions.times import month_start, timestamp, utc_now
+from bondlake.functions.times import epoch_micros, month_start, timestamp, utc_now
 from bondlake.operators.skew import join_skewed
 from bondlake.schema import (
     DATE,
@@ -18,6 +18,7 @@ from bondlake.schema import (
     FIELDS,
     JSON_NAMES,
     KEY,
+    LONG,
     NUMBERS,
     SOURCE_SCHEMA,
     struct_of,
@@ -71,6 +72,10 @@ class SourceTable(ABC):
         """At least the rows that share a quote date with `quotes`."""
         return self.read()
 
+    def read_since(self, moment: datetime | None) -> DataFrame:
+        """At least the rows stamped after `moment`; for None, all."""
+        return self.read()
+
 
 class SourceStore(ABC):
     """The place where the source tables are."""
@@ -118,12 +123,16 @@ class FolderStore(SourceStore):
 
 
 class FolderTable(SourceTable):
-    """Partitioned by quote month, so that an upsert rewrites only the months it concerns."""
+    """Partitioned by quote month, so that an upsert rewrites only the months it concerns.
+
+    Spark cannot skip Parquet row groups by a zone-free timestamp. So that a poll need not scan
+    the whole table, the stamp is also stored as a number.
+    """
 
     def __init__(self, store: Folder, name: str):
         self.name = name
         self._path = store.child(name)
-        schema = struct_of(**types_of(SOURCE_SCHEMA), quote_month=DATE)
+        schema = struct_of(**types_of(SOURCE_SCHEMA), stamp_micros=LONG, quote_month=DATE)
         self._table = LakeTable(store.spark, self._path, schema, ["quote_month"])
 
     def create(self) -> None:
@@ -131,31 +140,40 @@ class FolderTable(SourceTable):
             self._table.commit(after=0, marks={"definition": SOURCE_SCHEMA.simpleString()})
 
     def read(self) -> DataFrame:
+        return self.read_since(None)
+
+    def read_since(self, moment: datetime | None) -> DataFrame:
         if not self._table.version():
             raise FileNotFoundError(f"There is no source table in {self._path}")
-        return self._table.read().select(*FIELDS)
+        rows = self._table.read()
+        if moment is not None:
+            rows = rows.where(F.col("stamp_micros") > epoch_micros(timestamp(moment)))
+        return rows.select(*FIELDS)
 
     def read_around(self, quotes: DataFrame) -> DataFrame:
         months = self._table.partitions_of(self._with_month(quotes))
         return self._table.read(months).select(*FIELDS)
 
     def append(self, rows: DataFrame) -> None:
-        self._table.append(self._with_month(rows))
+        self._table.append(self._as_stored(rows))
 
     def append_batch(self, rows: DataFrame, feed: str, batch: int) -> None:
         """Append a numbered batch of a feed, unless it was appended before a restart."""
-        self._table.append_batch(self._with_month(rows), feed, batch)
+        self._table.append_batch(self._as_stored(rows), feed, batch)
 
     def replace(self, rows: DataFrame) -> None:
-        self._table.replace(self._with_month(rows))
+        self._table.replace(self._as_stored(rows))
 
     def upsert(self, rows: DataFrame) -> None:
-        delivered = self._with_month(rows)
+        delivered = self._as_stored(rows)
         months = self._table.partitions_of(delivered)
         # Unlike the other tables of the lake, this one may hold any number of rows per key.
         others = join_skewed(self._table.read(months), delivered.select(*KEY), KEY, "left_anti")
         self._table.replace(others.unionByName(delivered), months)
 
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return self._with_month(rows).withColumn("stamp_micros", epoch_micros(F.col("dt_update")))
+
     @staticmethod
     def _with_month(rows: DataFrame) -> DataFrame:
         return rows.withColumn("quote_month", month_start(F.col("data_base")))

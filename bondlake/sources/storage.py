@@ -47,15 +47,16 @@ class Folder:
         """
         claim = f"_claims/{name}"
         if not self.has(claim):
-            attempt = _hidden_name()
-            write(self.child(attempt))
-            self.publish_json(claim, attempt)
+            self.publish_json(claim, self._write_hidden(write))
         claimed = self.read_json(claim)
         if self.has(name):
             for left_behind in self.names(f"{claimed}/*"):
                 self._rename(left_behind, left_behind.replace(claimed, name))
         elif self.has(claimed):
             self._rename(claimed, name)
+        else:
+            # It was published once, and someone has removed it since.
+            self._rename(self._write_hidden(write), name)
 
     def read_published(self, schema: StructType) -> DataFrame:
         """The rows of all entries, which are Parquet folders; none if nothing is published yet."""
@@ -78,6 +79,11 @@ class Folder:
         finally:
             stream.close()
 
+    def _write_hidden(self, write: Callable[[str], None]) -> str:
+        attempt = _hidden_name()
+        write(self.child(attempt))
+        return attempt
+
     def _rename(self, old: str, new: str) -> bool:
         if self.has(new):
             return False

@@ -9,6 +9,7 @@ import pytest
 from bondlake.capture.continuous import TableWatcher, watch_tables
 from bondlake.capture.cursors import CursorLog
 from bondlake.capture.polling import poll, published_records
+from bondlake.sources.source_tables import open_store
 from bondlake.sources.table import LakeTable
 from bondlake.sources.topics import FolderTopics, KafkaTopics, from_kafka, open_topics
 from tests.support import (
@@ -84,6 +85,16 @@ def test_an_idle_poll_writes_nothing(capture, tmp_path):
     assert set(tmp_path.rglob("*")) == before
 
 
+def test_a_folder_table_skips_the_rows_before_the_cursor(spark, tmp_path):
+    capture = Capture(spark, open_store(spark, f"{tmp_path}/tables"), tmp_path)
+    capture.commit(NOON, *"old rows")
+    capture.commit(NOON + MICROSECOND, "new")
+    recent = capture.table.read_since(NOON)
+    assert [row.tipo for row in recent.collect()] == ["new"]
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1
+
+
 def test_a_cursor_is_adopted_only_once(capture):
     capture.cursors().adopt(NOON)
     capture.cursors().adopt(None)

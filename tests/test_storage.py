@@ -83,6 +83,13 @@ def test_a_half_written_folder_stays_hidden(spark, tmp_path):
     assert tuples(folder.read_published(SCHEMA)) == ROWS
 
 
+def test_a_claim_without_its_folder_does_not_block_a_rerun(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.publish_json("_claims/batch", "_pending-long-gone")
+    folder.publish("batch", local_frame(spark, ROWS, SCHEMA).write.parquet)
+    assert tuples(folder.read_published(SCHEMA)) == ROWS
+
+
 def test_a_rename_that_broke_off_after_one_file_is_finished(spark, tmp_path, monkeypatch):
     def like_an_object_store(folder, old, new):
         if (tmp_path / old).is_file():
