@@ -29,6 +29,8 @@ _DECLARED = json_spelling(RECORD_SCHEMA)
 _MARK = "s"
 _LAST_MEMBER = "end"
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+# Spark also takes +Infinity and -INF for numbers. Marking them like strings breaks the parse.
+_FALSE_INFINITY = r"\+I|INF"
 
 _PLAIN_VALUES = {
     DOUBLE: r"-?(?:0|[1-9]\d{0,17}+)(?:\.\d{1,30}+)?(?:[eE][+-]?\d{1,2}+)?",
@@ -101,7 +103,7 @@ def member_types(payload: Column) -> Column:
 
 def _parse_marked(payload: Column, shape: DataType) -> Column:
     """The members of a JSON object as text, strings marked; null for any other payload."""
-    marked = F.regexp_replace(payload, _STRING_LITERAL, f'"{_MARK}$1')
+    marked = F.regexp_replace(payload, f"{_STRING_LITERAL}|{_FALSE_INFINITY}", f'"{_MARK}$1')
     framed = F.concat(F.lit("["), marked, F.lit(f',{{"{_LAST_MEMBER}":0}}]'))
     return bind(
         F.from_json(framed, ArrayType(shape), {"allowSingleQuotes": "false"}),

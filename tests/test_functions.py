@@ -145,6 +145,8 @@ def odd_payloads():
         '{"Tipo": "a"},{"end":0}]',
         "{'Tipo': 'a'}",
         '{"Tipo": "a",}',
+        *(f'{{"CompraManha": {word}}}' for word in ("+Infinity", "-INF", "+INF", "1e+2")),
+        '{"Tipo": "+INF", "INF": 1}',
         ' \n{"Tipo": "a"}\r\n',
         *["", " ", "{}", "[]", "[{}]", "null", '"text"', "{} {}", "{},{}", None],
     ]
