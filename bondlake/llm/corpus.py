@@ -26,14 +26,6 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
-def with_derived(
-    rows: DataFrame, value: Column, outputs: Callable[[Column], Mapping[str, Column]]
-) -> DataFrame:
-    """`rows` with several columns that all derive from one costly `value`."""
-    name = unused_name(rows, "derived")
-    return rows.withColumn(name, value).withColumns(dict(outputs(F.col(name)))).drop(name)
-
-
 class KeyedRows:
     """Rows with a unique integer key, so that work can be done on narrow tables and joined back.
 

@@ -5,11 +5,22 @@ from pyspark.sql import functions as F
 
 from bondlake.llm.corpus import utf8
 from bondlake.llm.decontamination import flag_contamination
+from bondlake.llm.near_dedup import group_near_duplicates
 from bondlake.llm.packing import cut_pieces, pack_pieces
 from bondlake.llm.quality_rules import judge_quality
 from bondlake.llm.sharding import Ring, assign_shards
 from bondlake.llm.substring_dedup import remove_repeated_words
 from bondlake.llm.suffix_dedup import remove_repeated_bytes
+from bondlake.llm.toxicity import train_toxicity_model
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic. The labels of a fifth are held out."""
+    docs = _documents(spark, data_dir)
+    held_out = F.crc32(utf8(F.col("doc_id"))) % 5 == 0
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    scored = train_toxicity_model(docs, labels).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +76,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and whether it is the one to keep."""
+    return group_near_duplicates(_documents(spark, data_dir)).select("doc_id", "class_id", "keep")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is kept, and its probability of being good prose."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
