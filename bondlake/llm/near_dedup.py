@@ -24,6 +24,8 @@ from bondlake.llm.words import combine_hashes
 from bondlake.scratch import checkpoint
 
 _ROUNDING = 1e-9
+# Each probe costs a pass over its tile, so even the shortest text takes up this much of one.
+_ROW_BYTES = 2500
 
 
 def group_near_duplicates(
@@ -52,7 +54,7 @@ def group_near_duplicates(
     digests = corpus.texts.select("key", F.unhex(F.sha2("text", 256)).alias("digest"))
     digests = store(digests.where("text IS NOT NULL"), "text-digests")
     originals = store(digests.groupBy("digest").agg(F.min("key").alias("key")), "originals")
-    texts = store(corpus.texts.join(originals, "key", "left_semi"), "distinct-texts")
+    texts = store(_texts_of(originals, corpus.texts), "distinct-texts")
 
     matcher = _Matcher(TfIdf.fit(texts, shingle_words), threshold, bands, band_size)
     labels = _classes(texts, matcher, tile_bytes)
@@ -119,7 +121,7 @@ class _Matcher:
 def _classes(texts: DataFrame, matcher: _Matcher, tile_bytes: int) -> DataFrame:
     """`key` and `label` of each distinct text that is not the least of its class."""
     members = _shared_buckets(texts.mapInArrow(matcher.buckets, "key long, buckets array<long>"))
-    candidates = store(texts.join(members, "key", "left_semi"), "candidate-texts")
+    candidates = store(_texts_of(members, texts), "candidate-texts")
 
     def verified(probes: DataFrame, targets: DataFrame) -> DataFrame:
         rows = probes.withColumn("is_probe", F.lit(True))
@@ -156,7 +158,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
 
 def _tiles(rows: DataFrame, tile_bytes: int) -> DataFrame:
     """Cut each group's probes and targets into parts, and make a tile of each two that differ."""
-    is_probe, size = F.col("is_probe"), F.octet_length("text")
+    is_probe, size = F.col("is_probe"), F.octet_length("text") + _ROW_BYTES
 
     def parts(side: Column) -> Column:
         return F.ceil(F.sum(F.when(side, size)) / tile_bytes)
@@ -176,5 +178,10 @@ def _tiles(rows: DataFrame, tile_bytes: int) -> DataFrame:
     return tiled.repartition("tile").sortWithinPartitions("tile", "key")
 
 
+def _texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts stream past a hash table of the wanted keys, and so are never sorted."""
+    return texts.join(rows.select("key").distinct().hint("shuffle_hash"), "key", "left_semi")
+
+
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
