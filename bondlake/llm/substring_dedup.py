@@ -58,6 +58,9 @@ def remove_repeated_words(
     matcher = _Matcher(window, cover)
     anchors = corpus.texts.mapInArrow(matcher.anchors, _ANCHOR_SCHEMA)
     seeded = corpus.texts.join(store(_shared_anchors(anchors), "shared-anchors"), "key")
+    # Texts that share passages mostly share their least anchor. Side by side, their windows are
+    # combined before the shuffle.
+    seeded = store(seeded.orderBy("least_anchor", "key"), "seeded-texts")
     matches = repeats.repeated_windows(seeded.mapInArrow(matcher.extend, repeats.WINDOW_SCHEMA))
 
     def outputs(found: Column) -> dict[str, Column]:
@@ -125,17 +128,17 @@ class _Matcher:
 
 
 def _shared_anchors(anchors: DataFrame) -> DataFrame:
-    """Per document, the `positions` of anchors that occur twice or more.
+    """Per document, the `positions` of anchors that occur twice or more, and the least of them.
 
     A chunk's first anchor stands in for the later equal ones, which are salted.
     """
     standing = F.col("standing")
-    salted = F.when(standing == _LATER, F.xxhash64("key", "position")).otherwise(F.col("anchor"))
-    counted = anchors.withColumn("anchor", salted).withColumn(
-        "copies", F.count("*").over(Window.partitionBy("anchor"))
-    )
+    salt = F.when(standing == _LATER, F.xxhash64("key", "position"))
+    counted = anchors.withColumn("copies", F.count("*").over(Window.partitionBy("anchor", salt)))
     shared = counted.where((standing != _ALONE) | (F.col("copies") > 1))
-    return shared.groupBy("key").agg(F.collect_list("position").alias("positions"))
+    return shared.groupBy("key").agg(
+        F.collect_list("position").alias("positions"), F.min("anchor").alias("least_anchor")
+    )
 
 
 def _remove_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
