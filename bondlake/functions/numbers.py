@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 _DECIMALS = 6
 _MILLION = 10**_DECIMALS
-# From here on a double no longer resolves six decimals.
-_EXACT_BELOW = 1e9
+_BILLION = 10**9
+# Ten trillion values below this still add up within the 38 digits of Spark's widest decimal.
+_DECIMAL_RANGE = 1e25
 
 
 def is_finite(value: Column) -> Column:
@@ -32,8 +33,11 @@ class ExactMean:
     """The mean of a column taken to six decimals, rounded to `places`, halves away from zero.
 
     A sum of doubles changes with the partitioning, which is enough to flip a rounded mean from
-    one run to the next. So values are added as integers: whole units and millionths. NaN,
-    infinite and enormous values are added apart, as doubles, and spread to the mean.
+    one run to the next. So a value's digits are added as integers, in groups of up to nine, and the
+    total is divided as a decimal.
+
+    NaN, the infinities and values from 1e25 on, where neighbouring doubles are billions apart, fit
+    no decimal sum. They are added in a term of their own, `beyond`, and spread to the mean.
 
     Every term is a plain sum, so subtotals can be stored and added up later.
     """
@@ -43,26 +47,36 @@ class ExactMean:
 
     @property
     def names(self) -> tuple[str, ...]:
-        """The columns that hold the sums: count, whole units, millionths and inexact values."""
-        return tuple(f"{self.column}_{term}" for term in ("count", "units", "micros", "inexact"))
+        """The columns that hold the sums. All but the last are integers."""
+        terms = ("count", "micros", "units", "billions", "quintillions", "beyond")
+        return tuple(f"{self.column}_{term}" for term in terms)
 
     @property
     def count(self) -> str:
         return self.names[0]
 
+    @property
+    def beyond(self) -> str:
+        return self.names[-1]
+
     def terms(self) -> dict[str, Column]:
         """What one row adds to each of the sums."""
         value = F.col(self.column)
-        is_exact = F.abs(value) < _EXACT_BELOW
-        # Decimal rounding is slow, and nearly all values have few decimals already.
-        is_short = F.rint(value * _MILLION) / _MILLION == value
-        exact = F.when(is_exact, F.when(is_short, value).otherwise(F.round(value, _DECIMALS)))
-        units = F.rint(exact)
+        fits = F.abs(value) < _DECIMAL_RANGE
+        digits = F.when(fits, value.cast(f"decimal(31, {_DECIMALS})"))
+        # Decimals are slow. A usual value gives the same sum by arithmetic on doubles.
+        is_usual = (F.abs(value) < _BILLION) & (F.rint(value * _MILLION) / _MILLION == value)
+
+        def group(usual: Column | int, otherwise: Column) -> Column:
+            return F.when(is_usual, F.lit(usual).cast("long")).otherwise(otherwise.cast("long"))
+
         terms = (
             value.isNotNull().cast("long"),
-            units.cast("long"),
-            F.rint((exact - units) * _MILLION).cast("long"),
-            F.when(~is_exact, value),
+            group(F.rint((value - F.rint(value)) * _MILLION), digits % 1 * _MILLION),
+            group(F.rint(value), digits % _BILLION),
+            group(0, F.call_function("div", digits, F.lit(_BILLION)) % _BILLION),
+            group(0, F.call_function("div", digits, F.lit(_BILLION**2))),
+            F.when(~fits, value),
         )
         return dict(zip(self.names, terms))
 
@@ -72,44 +86,21 @@ class ExactMean:
 
     def value(self) -> Column:
         """The mean, from the columns of sums; null if every value was null."""
-        return self._mean(inexact=self.names[-1])
-
-    def signed_terms(self, sign: Column) -> dict[str, Column]:
-        """Like `terms`, for sums from which a row with a `sign` of -1 is taken out again.
-
-        NaN and the infinities cannot be subtracted, so they are counted instead.
-        """
-        *exact, (_, inexact) = self.terms().items()
-        return {
-            **{name: sign * term for name, term in exact},
-            f"{self.column}_nans": F.when(F.isnan(inexact), sign),
-            f"{self.column}_highs": F.when(inexact == math.inf, sign),
-            f"{self.column}_lows": F.when(inexact == -math.inf, sign),
-            f"{self.column}_enormous": F.when(is_finite(inexact), sign),
-            f"{self.column}_inexact": F.when(is_finite(inexact), sign * inexact),
-        }
-
-    def signed_value(self) -> Column:
-        """The mean, from the sums of `signed_terms`."""
-        name = self.column
-        return self._mean(f"""
-            CASE
-              WHEN {name}_nans > 0 OR {name}_highs > 0 AND {name}_lows > 0 THEN double('NaN')
-              WHEN {name}_highs > 0 THEN double('Infinity')
-              WHEN {name}_lows > 0 THEN double('-Infinity')
-              WHEN {name}_enormous > 0 THEN {name}_inexact
-            END""")
-
-    def _mean(self, inexact: str) -> Column:
-        count, units, micros, _ = self.names
-        total = f"(CAST({units} AS DECIMAL(19)) * {_MILLION} + {micros})"
-        step = f"(CAST({count} AS DECIMAL(19)) * {10 ** (_DECIMALS - self.places)})"
+        count, micros, units, billions, quintillions, beyond = self.names
+        scale = 10**self.places
+        whole = f"""CAST({quintillions} AS DECIMAL(19)) * {_BILLION**2}
+                    + CAST({billions} AS DECIMAL(19)) * {_BILLION} + {units}"""
+        roughly = f"({quintillions} * 1e18 + {billions} * 1e9 + {units} + {micros} / 1e6)"
+        sign = f"IF({roughly} < 0, -1, 1)"
+        # The whole units are divided first. What is left is less than two units a row, so adding
+        # two makes it positive, and DIV then rounds down.
+        quotient = f"CAST((whole - whole % {count}) / {count} AS DECIMAL(26))"
+        left = f"(whole % {count} * {_MILLION} + {micros})"
+        step = f"(CAST({count} AS DECIMAL(19)) * {_MILLION // scale})"
+        steps = f"((2 * {sign} * {left} + {4 * scale + 1} * {step}) DIV (2 * {step}) - {2 * scale})"
+        mean = f"double({quotient} + {sign} * {steps} * 1e-{self.places}BD)"
         return F.expr(f"""
             CASE
-              WHEN {inexact} IS NOT NULL
-                THEN round(({inexact} + coalesce({total} / {_MILLION}D, 0)) / {count},
-                           {self.places})
-              WHEN {count} > 0
-                THEN ((2 * {total} + IF({total} < 0, -{step}, {step})) DIV (2 * {step}))
-                     / {10**self.places}D
+              WHEN {beyond} <> 0 THEN ({beyond} + coalesce({roughly}, 0)) / {count}
+              WHEN {count} > 0 THEN coalesce(transform(array({whole}), whole -> {mean})[0], 0)
             END""")

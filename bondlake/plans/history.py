@@ -1,6 +1,6 @@
 """What the quotes, and Gold, were at earlier times."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bondlake.functions.times import month_start
@@ -42,19 +42,36 @@ def monthly_gold(records: DataFrame) -> DataFrame:
 
     Silver is not rebuilt for each month. A record adds to its name's sums in the month in which
     it becomes current and is taken out in the month in which it is replaced, so running sums of
-    these changes give every month in one pass.
+    these changes give every month in one pass. Only integers are taken out: a price such as NaN is
+    instead added to each month in which it is current.
     """
     dated = records.withColumn("month", month_start(F.col("landed_at")))
     months = sorted(row.month for row in dated.select("month").distinct().collect())
+    mean = MEAN_BUY_PRICE
+    terms = mean.terms()
+    beyond = terms.pop(mean.beyond)
 
-    changes = reduce_by_key(dated.where(has_prices()), FAMILY_KEY, _reigns).selectExpr(
-        "family", "tipo", "pucompramanha", "stack(2, month, 1, replaced_in, -1) AS (month, sign)"
-    )
-    terms = MEAN_BUY_PRICE.signed_terms(F.col("sign"))
+    def months_until(end: str) -> Column:
+        return F.filter(
+            F.lit(months).cast("array<date>"),
+            lambda month: (month >= F.col("month")) & F.ifnull(month < F.col(end), F.lit(True)),
+        )
+
+    def change(month: Column, sign: int) -> Column:
+        return F.struct(month.alias("month"), F.lit(sign).alias("sign"))
+
+    reigns = reduce_by_key(dated.where(has_prices()), FAMILY_KEY, _reigns)
+    ends = F.array(change(F.col("month"), 1), change(F.col("replaced_in"), -1))
+    lasting = F.transform(months_until("replaced_in"), lambda month: change(month, 0))
+    steps = F.when(beyond.isNull(), ends).otherwise(F.concat(ends, lasting))
     net_changes = (
-        changes.where("month IS NOT NULL")
+        reigns.select("family", "tipo", "pucompramanha", F.inline(steps))
+        .where("month IS NOT NULL")
         .groupBy("family", "tipo", "month")
-        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+        .agg(
+            *(F.sum(F.col("sign") * term).alias(name) for name, term in terms.items()),
+            F.sum(F.when(F.col("sign") == 0, beyond)).alias(mean.beyond),
+        )
     )
 
     by_month = Window.partitionBy("family", "tipo").orderBy("month")
@@ -64,16 +81,12 @@ def monthly_gold(records: DataFrame) -> DataFrame:
             "next_change": F.lead("month").over(by_month),
         }
     )
-    unchanged_months = F.filter(
-        F.lit(months).cast("array<date>"),
-        lambda month: (month >= sums.month) & F.ifnull(month < sums.next_change, F.lit(True)),
-    )
     return sums.select(
-        F.explode(unchanged_months).alias("snapshot_month"),
+        F.explode(months_until("next_change")).alias("snapshot_month"),
         "family",
         "tipo",
-        F.col(MEAN_BUY_PRICE.count).alias("total_registros"),
-        MEAN_BUY_PRICE.signed_value().alias("media_pucompramanha"),
+        F.col(mean.count).alias("total_registros"),
+        mean.value().alias("media_pucompramanha"),
     )
 
 

@@ -5,7 +5,7 @@ import json
 import math
 import random
 from datetime import date, datetime, timedelta, timezone
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 from functools import partial
 
 import pytest
@@ -66,14 +66,19 @@ def exact_means(spark, groups):
 
 def test_exact_mean_equals_decimal_arithmetic(spark):
     def expected(values):
-        total = sum(Decimal(repr(v)).quantize(Decimal("1e-6"), ROUND_HALF_UP) for v in values)
-        return float((total / len(values)).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        with localcontext(prec=60):
+            total = sum(Decimal(repr(v)).quantize(Decimal("1e-6"), ROUND_HALF_UP) for v in values)
+            return float((total / len(values)).quantize(Decimal("0.01"), ROUND_HALF_UP))
 
     dice = random.Random(1)
     groups = [[1.0, 1.01], [-1.0, -1.01], [2.0049995], [0.005] * 999 + [0.004999], [-0.001]]
     for _ in range(300):
         size, places = 10 ** dice.randrange(9), dice.choice([2, 3, 7])
         groups.append([round(dice.uniform(-size, size), places) for _ in range(dice.randint(1, 2))])
+    for size in (1e9, 2e9, -2e9, 1e12):
+        cents = (round(size * 100) + dice.randrange(-9999, 9999) for _ in range(200))
+        groups += [[cent / 100, (cent + 1) / 100] for cent in cents]
+    groups += [[3e20, -3e20, 0.015], [1.5e24, 2.5e24], [1e30, -1e30, 2e9 + 0.015], [-5e18, 1e18, 1.0]]
     assert dict(exact_means(spark, groups)) == dict(enumerate(map(expected, groups)))
 
 
