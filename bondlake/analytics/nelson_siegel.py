@@ -14,8 +14,8 @@ FIT_SCHEMA = ", ".join(f"{name} double" for name in FIT_COLUMNS)
 
 _GRID_SIZE = 48
 _ZOOM_STEPS = np.linspace(-1, 1, 9)
-_MAX_ZOOMS = 10
-_RELATIVE_TOLERANCE = 1e-4
+_ERROR_TOLERANCE = 1e-4
+_DECAY_TOLERANCE = 1e-7
 
 
 def fit_each(curves: pd.Series) -> pd.DataFrame:
@@ -29,6 +29,7 @@ def fit(
     """The betas, decay and error over all quotes.
 
     The error can have several minima in the decay, so the search zooms in on each dip of a grid.
+    It ends only on convergence: when the error is flat, or the decay known to seven digits.
     """
     weights = quotes / quotes.sum()
 
@@ -47,10 +48,11 @@ def fit(
     dips = grid[~((errors > padded[:-2]) | (errors > padded[2:]))]
 
     reach = grid[1] / grid[0]
-    for _ in range(_MAX_ZOOMS):
+    while True:
         decays = np.clip(dips[:, None] * reach**_ZOOM_STEPS, *DECAY_RANGE)
         betas, errors = solve(decays)
-        if np.all(np.ptp(errors, axis=1) <= _RELATIVE_TOLERANCE * errors.min(axis=1)):
+        is_flat = np.all(np.ptp(errors, axis=1) <= _ERROR_TOLERANCE * errors.min(axis=1))
+        if is_flat or reach - 1 < _DECAY_TOLERANCE:
             break
         dips = decays[np.arange(len(dips)), errors.argmin(axis=1)]
         reach **= _ZOOM_STEPS[1] - _ZOOM_STEPS[0]

@@ -16,6 +16,7 @@ YIELD_RANGE = (0.1, 200.0)
 _PERIOD_YEARS = COUPON_DAYS / DAYS_PER_YEAR
 _MAX_STEPS = 30
 _SMALLEST_STEP = 1e-14
+_TOLERANCE = 1e-10
 
 
 def implied_yields(quotes: DataFrame) -> DataFrame:
@@ -65,12 +66,19 @@ def _solve(lowest: float, highest: float) -> Column:
 
         return bind(_valuation(rate), move)
 
+    def is_climbing(estimate: Column, least_step: float) -> Column:
+        return (estimate["step"] > least_step) & (estimate["rate"] <= highest)
+
     def improve(estimate: Column, _: Column) -> Column:
-        is_climbing = (estimate["step"] > _SMALLEST_STEP) & (estimate["rate"] <= highest)
-        return F.when(is_climbing, step_from(estimate["rate"])).otherwise(estimate)
+        moved = step_from(estimate["rate"])
+        return F.when(is_climbing(estimate, _SMALLEST_STEP), moved).otherwise(estimate)
+
+    def converged(estimate: Column) -> Column:
+        failure = F.raise_error(f"A yield has not converged in {_MAX_STEPS} steps")
+        return F.when(is_climbing(estimate, _TOLERANCE), failure).otherwise(estimate)
 
     start = _estimate(F.lit(lowest), F.col("years"), step=F.lit(math.inf))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_STEPS)), start, improve)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_STEPS)), start, improve, converged)
 
 
 def _estimate(rate: Column, duration: Column, step: Column) -> Column:

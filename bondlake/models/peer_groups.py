@@ -1,5 +1,6 @@
 """Peer groups of bonds with a like rate level, rate variability and term."""
 
+import warnings
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -15,6 +16,7 @@ FEATURES = ("mean_rate", "rate_stddev", "mean_years")
 
 # A deviation below this is what rounding leaves of a constant feature.
 _LEAST_DEVIATION = 1e-12
+_MAX_ITERATIONS = 100
 
 
 def bond_profiles(quotes: DataFrame, min_quotes: int = 20) -> DataFrame:
@@ -57,9 +59,11 @@ class PeerGroups:
         runs = run_each(
             profiles.sparkSession,
             range(restarts),
-            lambda seed: KMeans(k=groups, seed=seed, maxIter=100, tol=1e-3).fit(points),
+            lambda seed: KMeans(k=groups, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-3).fit(points),
         )
         best = min(runs.values(), key=lambda model: model.summary.trainingCost)
+        if best.summary.numIter >= _MAX_ITERATIONS:
+            warnings.warn(f"k-means has not converged in {_MAX_ITERATIONS} steps", stacklevel=2)
         return cls(means, scales, sorted(centre.tolist() for centre in best.clusterCenters()))
 
     @classmethod
