@@ -1,53 +1,70 @@
 """How far each stage of the pipeline has come, and what each delivery brought that was new."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bondlake.operators.frames import union_all
+from bondlake.functions.routing import load_families
+from bondlake.operators.frames import local_frame, union_all
 from bondlake.operators.ordered import OrderedGroups, scan_groups
 from bondlake.operators.ranking import newest
 from bondlake.operators.skew import hot_keys
-from bondlake.schema import KEY, NUMBERS
+from bondlake.schema import FAMILIES, FAMILY_KEY, NUMBERS, STRING, struct_of
 from bondlake.scratch import materialize
 
 
-def stage_freshness(stages: Mapping[str, DataFrame]) -> DataFrame:
+def stage_freshness(
+    stages: Mapping[str, DataFrame], families: Sequence[str] = FAMILIES
+) -> DataFrame:
     """Per family and stage: its quotes, its latest quote date, and its days behind the leader.
 
-    Each stage gives one row per quote, with its `family` and its `data_base` as a date.
+    Each stage gives one row per quote, with its `family` and its `data_base` as a date. Every
+    stage has a row for each of `families` and any other that is seen. Where it has no quotes, its
+    `row_count` is 0 and the rest null.
     """
     quotes = union_all(
         rows.select("family", F.lit(stage).alias("stage"), F.col("data_base").cast("date"))
         for stage, rows in stages.items()
     )
-    newest_anywhere = F.max("last_quote").over(Window.partitionBy("family"))
-    return (
-        quotes.groupBy("family", "stage")
-        .agg(F.count("*").alias("row_count"), F.max("data_base").alias("last_quote"))
-        .withColumn("days_behind", F.datediff(newest_anywhere, "last_quote"))
+    seen = quotes.groupBy("family", "stage").agg(
+        F.count("*").alias("row_count"), F.max("data_base").alias("last_quote")
+    )
+    expected = local_frame(quotes.sparkSession, zip(families), struct_of(family=STRING))
+    measures = F.struct("stage", F.struct("row_count", "last_quote"))
+    per_family = seen.unionByName(expected, allowMissingColumns=True).groupBy("family").agg(
+        F.map_from_entries(F.collect_list(F.when(F.isnotnull("stage"), measures))).alias("stages"),
+        F.max("last_quote").alias("newest"),
+    )
+    return per_family.withColumn("stage", F.explode(F.lit(list(stages)))).selectExpr(
+        "family",
+        "stage",
+        "zeroifnull(stages[stage].row_count) AS row_count",
+        "stages[stage].last_quote AS last_quote",
+        "datediff(newest, stages[stage].last_quote) AS days_behind",
     )
 
 
 def delivery_changes(quotes: DataFrame) -> DataFrame:
-    """Per file, how many of its keys are new, and how many repeat or revise an earlier file's.
+    """Per family and file, how many keys are new, and how many repeat or revise earlier ones.
 
-    This shows how much of a full reload an upsert would save. Within a file the last line counts.
+    This shows how much of a full reload an upsert would save. Quotes are routed as a load routes
+    them, to both families or to none, and within a file the last line counts.
     """
     arrival = ["fetched_at", "file_id"]
     numbers = F.struct(*NUMBERS)
+    routed = quotes.withColumn("family", F.explode(load_families(F.col("tipo"))))
     # Parsing is costly, and the lines are read again after the search for hot keys.
-    lines = materialize(quotes.select(*KEY, *arrival, "line_no", *NUMBERS), "delivered")
+    lines = materialize(routed.select(*FAMILY_KEY, *arrival, "line_no", *NUMBERS), "delivered")
     compared = scan_groups(
         lines,
-        OrderedGroups(KEY, arrival),
-        hot_keys(lines, KEY),
+        OrderedGroups(FAMILY_KEY, arrival),
+        hot_keys(lines, FAMILY_KEY),
         lambda rows, files: files.previous(
-            newest(rows, [*KEY, *arrival], ["line_no"]), "earlier", numbers
+            newest(rows, [*FAMILY_KEY, *arrival], ["line_no"]), "earlier", numbers
         ),
     )
-    return compared.groupBy("file_id", "fetched_at").agg(
+    return compared.groupBy("family", "file_id", "fetched_at").agg(
         F.count_if(F.isnull("earlier")).alias("new_keys"),
         F.count_if(F.col("earlier") == numbers).alias("repeated_keys"),
         F.count_if(F.col("earlier") != numbers).alias("revised_keys"),

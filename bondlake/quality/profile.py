@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondlake.schema import NUMBERS, TIMES
+from bondlake.scratch import checkpoint
 
 
 def column_profile(records: DataFrame) -> DataFrame:
@@ -57,12 +58,9 @@ def prefix_counts(records: DataFrame, prefixes: Mapping[str, str]) -> DataFrame:
 
 def spelling_variants(records: DataFrame) -> DataFrame:
     """Spellings that differ only in case, spacing or Unicode form, each with the usual one."""
-    spellings = (
-        records.where("tipo IS NOT NULL")
-        .groupBy("family", "tipo")
-        .agg(F.count("*").alias("record_count"))
-        .withColumn("normal_name", _normal_form(F.col("tipo")))
-    )
+    counted = records.where("tipo IS NOT NULL").groupBy("family", "tipo")
+    counted = counted.agg(F.count("*").alias("record_count"))
+    spellings = checkpoint(counted.withColumn("normal_name", _normal_form(F.col("tipo"))))
     most_records = F.min(F.struct(-F.col("record_count"), "tipo"))["tipo"]
     shared = (
         spellings.groupBy("family", "normal_name")
@@ -81,5 +79,4 @@ def _normal_form(name: Column) -> Column:
     def normalise(names: pd.Series) -> pd.Series:
         return names.str.normalize("NFKC").str.lower().str.split().str.join(" ")
 
-    # Otherwise Catalyst moves the join's null check to the scan, and runs this for every record.
-    return normalise.asNondeterministic()(name)
+    return normalise(name)

@@ -164,6 +164,6 @@ def stage_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many keys each delivered file adds, repeats and revises."""
+    """How many keys each delivered file adds to, repeats in and revises in each family's table."""
     lines = Snapshot(spark, data_dir).delivered_lines()
     return freshness.delivery_changes(accepted(parse_lines(lines)))

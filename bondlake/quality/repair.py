@@ -4,42 +4,62 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bondlake.functions import csv_text
 from bondlake.functions.binding import computed_once
 from bondlake.functions.json_text import decode_record, is_plain_record, member_types
 from bondlake.functions.times import midnight_millis
-from bondlake.schema import FIELDS, JSON_NAMES, MESSAGE_ID, NUMBERS, STRING, TIMES, struct_of
+from bondlake.schema import FIELDS, JSON_NAMES, LONG, MESSAGE_ID, NUMBERS, STRING, TIMES, struct_of
+
+_DECIMAL_TEXT = r"\A-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
+# Spark hands a bare NaN or Infinity back in quotes, and a quoted one without.
+_BARE_SPECIAL = r'\A"(?:NaN|-?Infinity)"\z'
+_MILLIS_TEXT = r"\A\d{12,13}\z"
 
 
 def repaired_messages(messages: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """The messages that yield more when they are read leniently, with the record recovered.
 
     Three things are forgiven: a record inside a `payload` envelope, a field under one of its
-    `aliases` (which map other spellings to fields), and numbers or dates given as text. Nothing is
-    guessed: a cut-off payload, or a value that still cannot be read, gives no row.
+    `aliases` (which map other spellings to fields), and numbers or dates given as text. Text must be:
+
+    - for a number: digits with a decimal point or comma, or `nan` or nothing, which mean null;
+    - for a time: `yyyy-MM-dd`, `d/M/yyyy`, or epoch milliseconds of 12 or 13 digits.
+
+    Nothing is guessed: a cut-off payload, or any other text, gives no row.
     """
     payload = F.col("payload")
     is_enveloped = F.exists(
         "members", lambda member: (member["name"] == "payload") & (member["type"] == "struct")
     )
-    body = F.when(is_enveloped, F.from_json(payload, "payload STRING").payload).otherwise(payload)
+
+    def record_as(shape: StructType) -> Column:
+        inner = F.from_json(payload, struct_of(payload=shape))["payload"]
+        return computed_once(F.when(is_enveloped, inner).otherwise(F.from_json(payload, shape)))
+
     as_text = struct_of(**dict.fromkeys([*JSON_NAMES.values(), *aliases], STRING))
+    as_integer = struct_of(**dict.fromkeys(as_text.names, LONG))
 
     values, is_whole = [], F.lit(True)
     for field in FIELDS:
         spellings = [JSON_NAMES[field], *(name for name in aliases if aliases[name] == field)]
         text = F.coalesce(*(F.col("texts")[name] for name in spellings))
-        value = _lenient_value(field, text)
+        value, is_null = _lenient_value(field, text), text.isNull()
+        if field in TIMES:
+            value = F.coalesce(*(F.col("integers")[name] for name in spellings), value)
+        if field in NUMBERS:
+            is_null |= csv_text.is_null_marker(text)
         values.append(value.alias(field))
-        is_whole &= text.isNull() | value.isNotNull()
+        is_whole &= is_null | value.isNotNull()
 
     return (
         messages.where(~is_plain_record(payload))
         .distinct()
         .withColumn("members", computed_once(member_types(payload)))
         .where("members IS NOT NULL")
-        .withColumn("texts", computed_once(F.from_json(body, as_text)))
+        .withColumn("texts", record_as(as_text))
+        .withColumn("integers", record_as(as_integer))
         .withColumn("lenient", computed_once(F.when(is_whole, F.struct(*values))))
         .withColumn("strict", computed_once(decode_record(payload)))
         .where("lenient IS NOT NULL AND NOT lenient <=> strict")
@@ -74,11 +94,12 @@ def garbled_names(records: DataFrame) -> DataFrame:
 
 def _lenient_value(field: str, text: Column) -> Column:
     if field in NUMBERS:
-        # Spark hands a bare NaN or Infinity back in quotes.
-        return F.coalesce(F.btrim(text, F.lit('"')).try_cast("double"), csv_text.parse_number(text))
+        is_literal = text.rlike(_DECIMAL_TEXT) | text.rlike(_BARE_SPECIAL)
+        literal = F.when(is_literal, F.btrim(text, F.lit('"')).try_cast("double"))
+        return F.coalesce(literal, csv_text.parse_number(text))
     if field in TIMES:
         iso_date = F.when(text.rlike(r"\A\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
         day = F.coalesce(iso_date, csv_text.parse_date(text))
-        return F.coalesce(text.try_cast("long"), midnight_millis(day))
+        return F.when(text.rlike(_MILLIS_TEXT), text.cast("long")).otherwise(midnight_millis(day))
     # A number, flag or nested value is no bond name.
     return F.when(F.try_parse_json(text).isNull(), text)

@@ -6,7 +6,9 @@ WITH quotes AS (
   UNION ALL SELECT family, 'bronze', data_base FROM $decoded_records
   UNION ALL SELECT family, 'silver', data_base FROM $silver_rows
 )
-SELECT family, stage, count(*) AS row_count, max(data_base) AS last_quote,
+SELECT family, stage, count(quotes.stage) AS row_count, max(data_base) AS last_quote,
        (max(last_quote) OVER (PARTITION BY family) - last_quote)::INT AS days_behind
-FROM quotes
+FROM (SELECT family FROM quotes UNION VALUES ('ipca'), ('pre'))
+CROSS JOIN (SELECT unnest(['files', 'source', 'topic', 'bronze', 'silver']) AS stage)
+LEFT JOIN quotes USING (family, stage)
 GROUP BY family, stage

@@ -25,6 +25,7 @@ def repaired(spark, *texts):
 
 def test_damaged_messages_give_back_their_record(spark):
     original = record(compramanha=None, vendamanha=math.nan, tipo='série "B"')
+    original["dt_update"] = 1_748_865_600_000
 
     def damaged(**changes):
         return payload(**{**original, **changes})
@@ -36,7 +37,8 @@ def test_damaged_messages_give_back_their_record(spark):
         enveloped(damaged()): False,
         damaged().replace("PUVendaManha", "PU_Venda"): False,
         damaged(pucompramanha="100,00", puvendamanha="99.0"): True,
-        damaged(data_base="2025-06-02", data_vencimento="1/1/2030", dt_update="1000"): True,
+        damaged(compramanha="nan"): True,
+        damaged(data_base="2025-06-02", data_vencimento="1/1/2030", dt_update="1748865600000"): True,
         enveloped(damaged(pubasemanha="98").replace("PUBaseManha", "PU_Base")): False,
     }
     values = [original[name] for name in FIELDS]
@@ -51,6 +53,14 @@ def test_sound_and_hopeless_messages_give_no_row(spark):
     assert repaired(spark, *sound, *hopeless, *mistyped) == []
 
 
+def test_text_outside_the_grammar_is_not_guessed_at(spark):
+    prices = [payload(pucompramanha=text) for text in ("12d", "0x1p3", "NaN", "inf", "1 000", "1f")]
+    dates = [payload(data_base=text) for text in ("20250602", "1748822400", "20250602120000", "")]
+    assert repaired(spark, *prices, *dates) == []
+    ((_, _, *values),) = repaired(spark, payload(pucompramanha="nan"))
+    assert values == [record(pucompramanha=None)[name] for name in FIELDS]
+
+
 def test_only_garbled_names_are_repaired(spark):
     def garble(name):
         return name.encode().decode("latin-1")
