@@ -1,40 +1,48 @@
 """Capture that keeps polling while loads are committing.
 
-All rows of a load share one stamp but become visible a partition at a time, and a slow load can
-commit after a later one. A cursor that jumped to the greatest stamp seen would skip those rows.
-So the cursor passes a stamp only when every load that could carry it has had time to finish.
-Until then its rows are read again, and only those that have not been sent yet are published.
+All rows of a load share one stamp but become visible a piece at a time, perhaps over hours, and a
+slow load can commit after a later one. A cursor that passed a stamp would skip the rest of its
+load. So no stamp is ever closed here. A poll finds what is new from a folder table's commits, or
+else from the number of rows that each stamp has.
 """
 
 import logging
 import time
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondlake.capture.cursors import CursorLog, Position, is_past
 from bondlake.capture.polling import publish_rows
+from bondlake.functions.times import epoch_micros, timestamp
 from bondlake.operators.frames import fingerprint, run_each
-from bondlake.operators.skew import repeat_rows
-from bondlake.schema import FIELDS, SOURCE_SCHEMA
-from bondlake.scratch import unique_name
-from bondlake.sources.source_tables import SourceTable
+from bondlake.operators.skew import Lookup, repeat_rows
+from bondlake.schema import FIELDS, LONG, SOURCE_SCHEMA, STRING, struct_of, types_of
+from bondlake.scratch import checkpoint, unique_name
+from bondlake.sources.source_tables import FolderTable, SourceTable
 from bondlake.sources.table import LakeTable
 from bondlake.sources.topics import Topics
 
 log = logging.getLogger(__name__)
 
 POLL_INTERVAL = timedelta(milliseconds=500)
-LONGEST_LOAD = timedelta(minutes=15)
+SWEEP_INTERVAL = timedelta(minutes=1)
+
+_MICROSECOND = timedelta(microseconds=1)
+_STATE_SCHEMA = struct_of(**types_of(SOURCE_SCHEMA), stamp_micros=LONG, copies=LONG, kind=STRING)
+_SENT, _COUNTED = "sent", "counted"
 
 
 class TableWatcher:
-    """Publishes each row of one table once, provided that no load outlasts `longest_load`.
+    """Publishes each stamped row that becomes visible in one table, once.
 
-    The unsettled rows, those past the cursor, are kept as a table beside the cursor. What one
-    version of it has over the version before is what a poll publishes.
+    It starts from the saved cursor. One that plain polling saved may have cut a load, so its own
+    stamp is sent again. `sweep_interval` only decides how soon a database row with an old stamp is
+    noticed, never whether.
     """
 
     def __init__(
@@ -43,64 +51,46 @@ class TableWatcher:
         table: SourceTable,
         topics: Topics,
         cursor_folder: str,
-        longest_load: timedelta = LONGEST_LOAD,
+        sweep_interval: timedelta = SWEEP_INTERVAL,
         clock: Callable[[], float] = time.monotonic,
     ):
         self._table = table
         self._topics = topics
         self._cursors = CursorLog(spark, cursor_folder, table.name)
-        self._unsettled = LakeTable(spark, f"{self._cursors.path}/unsettled", SOURCE_SCHEMA)
-        self._longest_load = longest_load.total_seconds()
-        self._clock = clock
-        self._settling: tuple[datetime, float] | None = None
+        self._state = LakeTable(spark, f"{self._cursors.path}/watch", _STATE_SCHEMA, ["kind"])
+        if isinstance(table, FolderTable):
+            self._feed: _Feed = _CommitFeed(table, self._state)
+        else:
+            self._feed = _CountFeed(table, self._state, sweep_interval, clock)
 
     def poll(self) -> bool:
         """Publish what has become visible since the last poll. False if nothing has changed."""
         self._finish_publication()
-        started = self._clock()
-        cursor = self._settled_until()
-        visible = self._table.read_since(cursor).where(is_past(cursor))
-        digest, newest_stamp = _census(visible)
-        changed = digest != self._unsettled.marks().get("digest")
-        if changed:
-            newest_stamp = self._store(visible)
-            self._finish_publication()
-        self._settle(newest_stamp, started)
+        if not self._cursors.position.watched:
+            self._take_over()
+        start = self._state.marks().get("start")
+        changed = self._feed.look(start and datetime.fromisoformat(start))
+        self._finish_publication()
         return changed
 
-    def _settled_until(self) -> datetime | None:
-        """A cursor taken over from plain polling may have cut a load, so its stamp is re-sent."""
-        position = self._cursors.position
-        if position.cursor is None or position.settled:
-            return position.cursor
-        return position.cursor - timedelta(microseconds=1)
-
-    def _store(self, visible: DataFrame) -> datetime | None:
-        """Copy the visible rows, which keep changing, so that the rest works on fixed ones."""
-        version = self._unsettled.version()
-        staged = self._unsettled.stage(visible)
-        digest, newest_stamp = _census(self._unsettled.load(staged))
-        marks = {"digest": digest, "publication": unique_name("poll")}
-        self._unsettled.commit(version, staged, replacing=None, marks=marks)
-        return newest_stamp
+    def _take_over(self) -> None:
+        cursor = self._cursors.position.cursor
+        forgotten = dict.fromkeys(self._state.marks())
+        marks = {**forgotten, "start": cursor and (cursor - _MICROSECOND).isoformat()}
+        self._state.commit(self._state.version(), replacing=None, marks=marks)
+        self._cursors.save(Position(cursor, watched=True))
 
     def _finish_publication(self) -> None:
-        publication = self._unsettled.marks().get("publication")
-        if not publication:
+        marks = self._state.marks()
+        if not (publication := marks.get("publication")):
             return
-        version = self._unsettled.version()
-        added = _surplus(self._unsettled.read(), self._unsettled.read(version=version - 1))
-        publish_rows(added, self._table, self._topics, publication)
-        self._unsettled.commit(version, marks={"publication": None})
-        log.info("Published the changes of %s as %s", self._table.name, publication)
-
-    def _settle(self, newest_stamp: datetime | None, poll_started: float) -> None:
-        """A load with an older stamp began before a newer one was seen, so it ends in time too."""
-        if self._settling and poll_started >= self._settling[1]:
-            self._cursors.save(Position(cursor=self._settling[0], settled=True))
-            self._settling = None
-        elif not self._settling and newest_stamp is not None:
-            self._settling = (newest_stamp, self._clock() + self._longest_load)
+        added = self._feed.pending(marks)
+        if newest := added.agg(F.max("dt_update")).first()[0]:
+            publish_rows(added, self._table, self._topics, publication)
+            cursor = max(newest, self._cursors.position.cursor or newest)
+            self._cursors.save(Position(cursor, watched=True))
+            log.info("Published the changes of %s as %s", self._table.name, publication)
+        self._state.commit(self._state.version(), marks={"publication": None, "start": None})
 
 
 def watch_tables(
@@ -110,28 +100,137 @@ def watch_tables(
     cursor_folder: str,
     *,
     interval: timedelta = POLL_INTERVAL,
-    longest_load: timedelta = LONGEST_LOAD,
+    sweep_interval: timedelta = SWEEP_INTERVAL,
 ) -> Iterator[bool]:
     """Poll the tables every `interval` for as long as the caller iterates.
 
     Yields, after each poll, whether any table had changed.
     """
-    watchers = [TableWatcher(spark, table, topics, cursor_folder, longest_load) for table in tables]
+    target = (topics, cursor_folder, sweep_interval)
+    watchers = [TableWatcher(spark, table, *target) for table in tables]
     while True:
         next_poll = time.monotonic() + interval.total_seconds()
         yield any(run_each(spark, watchers, TableWatcher.poll).values())
         time.sleep(max(0.0, next_poll - time.monotonic()))
 
 
-def _census(rows: DataFrame) -> tuple[str | None, datetime | None]:
-    """A digest of the rows' stamps, and the newest. Only that one column is read."""
-    digest, newest_stamp = rows.agg(
-        fingerprint(["dt_update"]).cast("string"), F.max("dt_update")
-    ).first()
-    return digest, newest_stamp
+class _Feed(ABC):
+    """A way to find a table's new rows."""
+
+    @abstractmethod
+    def look(self, start: datetime | None) -> bool:
+        """Whether the table has changed. If so, commit a `publication` to the state.
 
+        On the first look, rows stamped at or before `start` count as sent.
+        """
 
-def _surplus(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """`exceptAll`, but without rebuilding all copies of a row in a single task."""
-    signed = rows.withColumn("sign", F.lit(1)).union(others.withColumn("sign", F.lit(-1)))
-    return repeat_rows(signed.groupBy(*FIELDS).agg(F.sum("sign").alias("copies")), "copies")
+    @abstractmethod
+    def pending(self, marks: dict[str, Any]) -> DataFrame:
+        """The rows of that publication, which are the same after a restart."""
+
+
+class _CommitFeed(_Feed):
+    """Reads just the folders committed since the last poll. Its state is a version number."""
+
+    def __init__(self, table: FolderTable, state: LakeTable):
+        self._table = table
+        self._state = state
+
+    def look(self, start: datetime | None) -> bool:
+        seen, version = self._state.marks().get("version") or 0, self._table.version()
+        if version == seen:
+            return False
+        marks = {"after": seen, "version": version, "publication": unique_name("poll")}
+        self._state.commit(self._state.version(), marks=marks)
+        return self._table.has_changed(seen, version)
+
+    def pending(self, marks: dict[str, Any]) -> DataFrame:
+        start = marks["start"] and datetime.fromisoformat(marks["start"])
+        added, replaced = self._table.changes(marks["after"], marks["version"], start)
+        if replaced is None:
+            return added
+        return repeat_rows(_surplus(_counted(added), _counted(replaced), FIELDS), "copies")
+
+
+class _CountFeed(_Feed):
+    """Has the source count the rows of each stamp, and reads the stamps whose count has changed.
+
+    The state only grows, by the rows that are sent and by the changes in the counts. Between
+    sweeps of all stamps, only those from the last active one on are counted. A stamp from before
+    the start is sent whole if it grows, since its earlier rows are not on record.
+    """
+
+    def __init__(
+        self,
+        table: SourceTable,
+        state: LakeTable,
+        sweep_interval: timedelta,
+        clock: Callable[[], float],
+    ):
+        self._table = table
+        self._state = state
+        self._sweep_interval = sweep_interval.total_seconds()
+        self._clock = clock
+        self._next_sweep = clock()
+        self._quiet_until: datetime | None = None
+        self._digest = None
+
+    def look(self, start: datetime | None) -> bool:
+        sweeping = self._clock() >= self._next_sweep
+        since = None if sweeping else self._quiet_until
+        counts = self._table.stamp_counts(since)
+        if not sweeping and _digest(counts) == self._digest:
+            return False
+
+        counts = checkpoint(counts)
+        known = self._state.read([(_COUNTED,)]).where(is_past(since))
+        growth = Lookup(_surplus(counts, known, ["dt_update"]))
+        active = F.when(is_past(start), F.col("dt_update"))
+        stamps, oldest = growth.table.agg(F.count("*"), F.min(active)).first()
+        if stamps:
+            self._record(growth, oldest)
+        elif self._state.marks().get("start"):
+            self._state.commit(self._state.version(), marks={"start": None})
+        if sweeping:
+            oldest = oldest or counts.agg(F.max("dt_update")).first()[0]
+            self._quiet_until = oldest and oldest - _MICROSECOND
+            self._next_sweep = self._clock() + self._sweep_interval
+        self._digest = _digest(counts.where(is_past(self._quiet_until)))
+        return stamps > 0
+
+    def pending(self, marks: dict[str, Any]) -> DataFrame:
+        sent = self._state.load(marks["folders"]).where(F.col("kind") == _SENT)
+        return repeat_rows(sent.select(*FIELDS, "copies"), "copies")
+
+    def _record(self, growth: Lookup, oldest: datetime | None) -> None:
+        rows = growth.table.withColumn("kind", F.lit(_COUNTED))
+        if oldest:
+            since = oldest - _MICROSECOND
+            is_recent = F.col("stamp_micros") > epoch_micros(timestamp(since))
+            sides = (
+                _counted(self._table.read_since(since).where(is_past(since))),
+                self._state.read([(_SENT,)]).where(is_recent),
+            )
+            visible, sent = (growth.join(side, ["dt_update"], "left_semi") for side in sides)
+            unsent = _surplus(visible, sent, FIELDS).where("copies > 0")
+            unsent = unsent.withColumn("kind", F.lit(_SENT))
+            rows = rows.unionByName(unsent, allowMissingColumns=True)
+        rows = self._state.load([]).unionByName(rows, allowMissingColumns=True)
+        version = self._state.version()
+        staged = self._state.stage(rows.withColumn("stamp_micros", epoch_micros(rows.dt_update)))
+        marks = {"folders": staged, "publication": unique_name("poll")}
+        self._state.commit(version, staged, marks=marks)
+
+
+def _digest(counts: DataFrame) -> object:
+    return counts.agg(fingerprint(counts.columns)).first()[0]
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("copies", F.lit(1))
+
+
+def _surplus(rows: DataFrame, others: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Where they differ, how many more `copies` of a key `rows` has than `others`."""
+    signed = rows.select(*keys, "copies").union(others.selectExpr(*keys, "-copies"))
+    return signed.groupBy(*keys).agg(F.sum("copies").alias("copies")).where("copies <> 0")

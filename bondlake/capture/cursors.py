@@ -32,13 +32,13 @@ class Position:
     """Everything up to `cursor` is published. Rows up to `target` are on their way.
 
     `publication` names the messages of those rows, so that a restart does not send them twice.
-    `settled` is true if no load can still add rows with the cursor's own stamp.
+    `watched` is true if continuous capture saved the position, and so knows what it has sent.
     """
 
     cursor: datetime | None = None
     target: datetime | None = None
     publication: str | None = None
-    settled: bool = False
+    watched: bool = False
 
 
 class CursorLog:

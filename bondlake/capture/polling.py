@@ -15,10 +15,10 @@ from bondlake.capture.cursors import CursorLog, Position, is_past
 from bondlake.functions.json_text import decode_own_record, encode_record
 from bondlake.functions.times import epoch_millis, timestamp
 from bondlake.operators.frames import run_each
-from bondlake.schema import TIMES
+from bondlake.schema import SOURCE_SCHEMA, TIMES
 from bondlake.scratch import unique_name
-from bondlake.sources.lake import topic_of_table
-from bondlake.sources.source_tables import SourceTable
+from bondlake.sources.lake import Lake, per_family, topic_of_table
+from bondlake.sources.source_tables import SourceStore, SourceTable
 from bondlake.sources.topics import Topics
 
 log = logging.getLogger(__name__)
@@ -29,6 +29,12 @@ def to_records(source_rows: DataFrame) -> DataFrame:
     return source_rows.withColumns({name: epoch_millis(F.col(name)) for name in TIMES})
 
 
+def source_records(spark: SparkSession, store: SourceStore, lake: Lake) -> DataFrame:
+    """The rows of the lake's source tables as records, with their `family`."""
+    tables = {family: store.read(lake.table(family)) for family in lake.families}
+    return to_records(per_family(spark, tables, SOURCE_SCHEMA, tables.get))
+
+
 def publish_rows(rows: DataFrame, table: SourceTable, topics: Topics, publication: str) -> None:
     """Send source rows to their table's topic, one flat JSON message each."""
     messages = to_records(rows).select(encode_record().alias("payload"))

@@ -1,20 +1,28 @@
 """The capture jobs, run against the snapshot in `data_dir`."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bondlake.capture.continuous import watch_tables
 from bondlake.capture.cursors import adopt_cursors
 from bondlake.capture.polling import poll_tables, published_records
+from bondlake.capture.resend import resend_missed_quotes
 from bondlake.capture.transport import carry_to_bronze
 from bondlake.functions.json_text import decode_own_record
+from bondlake.operators.frames import run_each
+from bondlake.schema import FIELDS
 from bondlake.scratch import scratch_folder
 from bondlake.sources.lake import Lake, read_landed_lines
-from bondlake.sources.snapshot import YEAR_START, Snapshot
+from bondlake.sources.snapshot import YEAR_START, Snapshot, instalments, land_records
 from bondlake.sources.source_tables import open_store
 from bondlake.sources.topics import open_topics
 
+POLL_TIMES = (datetime(2026, 1, 30, 12), datetime(2026, 1, 30, 20))
+REPAIR_TIME = datetime(2026, 2, 2, 9)
+
 
 def source_to_bronze(
     spark: SparkSession, data_dir: str, pause_at: datetime = YEAR_START
@@ -43,3 +51,47 @@ def change_capture_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     adopt_cursors(snapshot.cursor_history(), [table.name for table in tables], f"{work}/cursors")
     poll_tables(spark, tables, topics, f"{work}/cursors")
     return published_records(topics)
+
+
+def continuous_capture(
+    spark: SparkSession, data_dir: str, poll_times: Sequence[datetime] = POLL_TIMES
+) -> DataFrame:
+    """Watch the source tables while the pending inserts commit, and return what is published.
+
+    The inserts become visible in their own order, so each poll sees some loads only in part, and
+    the watcher is restarted in between. Every stored row from the saved cursor on and every
+    stamped insert is published once.
+    """
+    snapshot, work = Snapshot(spark, data_dir), scratch_folder(spark, "watch")
+    tables = snapshot.restore_source_tables(f"{work}/tables").values()
+    topics, cursors = open_topics(spark, f"{work}/topics"), f"{work}/cursors"
+    adopt_cursors(snapshot.cursor_history(), [table.name for table in tables], cursors)
+
+    def commit(inserts: DataFrame) -> None:
+        own = {table: inserts.where(F.col("source_table") == table.name) for table in tables}
+        run_each(spark, tables, lambda table: table.append(own[table].select(*FIELDS)))
+
+    def watch_until_idle() -> None:
+        polls = watch_tables(spark, tables, topics, cursors)
+        while next(polls):
+            pass
+
+    watch_until_idle()
+    for inserts in instalments(snapshot.pending_inserts(), "visible_at", poll_times):
+        commit(inserts)
+        watch_until_idle()
+    return published_records(topics).drop("payload")
+
+
+def missed_quote_resend(
+    spark: SparkSession, data_dir: str, repair_time: datetime = REPAIR_TIME
+) -> DataFrame:
+    """Send again the source quotes that Silver lacks or has with other values, and return them.
+
+    This heals what timestamp capture cannot see, without a reload of everything.
+    """
+    work = scratch_folder(spark, "resend")
+    lake, topics = Lake.under(f"{work}/lake"), open_topics(spark, f"{work}/topics")
+    land_records(Snapshot(spark, data_dir).bronze(), lake, "restored")
+    store = open_store(spark, data_dir)
+    return resend_missed_quotes(spark, store, topics, lake, f"{work}/state", repair_time)

@@ -25,8 +25,13 @@ def carry_to_bronze(
     """
     tables = [store.table(lake.table(family)) for family in lake.families]
     captured = poll_tables(spark, tables, topics, f"{state_folder}/cursors", until)
+    land_pending(topics, lake, state_folder)
+    return captured
+
+
+def land_pending(topics: Topics, lake: Lake, state_folder: str) -> None:
+    """Land the messages that were published since the saved position."""
     # Read straight from its topic, a message comes once, so no identifiers need remembering.
     land_topics(
         topics.read_stream(), lake.topic_roots(), f"{state_folder}/landing", redeliveries=False
     ).awaitTermination()
-    return captured

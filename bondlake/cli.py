@@ -10,7 +10,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from bondlake.capture.continuous import watch_tables
-from bondlake.capture.polling import poll_tables
+from bondlake.capture.polling import poll_tables, source_records
+from bondlake.capture.resend import resend_missed_quotes
 from bondlake.catalog import snapshot_queries
 from bondlake.ingest.backfill import backfill
 from bondlake.ingest.export import export_quotes
@@ -19,14 +20,17 @@ from bondlake.ingest.source_checks import check_loads, preview
 from bondlake.plans.chain import Pipeline
 from bondlake.plans.extract import take_snapshot
 from bondlake.plans.gold import GOLD_VIEW, ranking
+from bondlake.plans.publishing import IncrementalLake
 from bondlake.plans.refresh import combined_gold, readback, refresh_lake
+from bondlake.plans.upkeep import tidy_bronze
 from bondlake.schema import FAMILIES
 from bondlake.sources.lake import Lake, read_silver
 from bondlake.sources.source_tables import SourceStore, open_store
-from bondlake.sources.topics import Topics, open_topics
+from bondlake.sources.topics import BATCH_MESSAGES, Topics, open_topics
 from bondlake.streaming.inbox import InboxLoader
 from bondlake.streaming.landing import land_topics
 from bondlake.streaming.layers import maintain_silver, topic_silver
+from bondlake.streaming.live import run_lake
 from bondlake.streaming.monitors import HourlyQuality, LoadBursts
 
 
@@ -57,6 +61,10 @@ _OPTIONS = {
     "mode": {"choices": list(LOAD_MODES), "default": "replace"},
     "load-time": {"type": datetime.fromisoformat, "help": "UTC stamp of the load; default: now"},
     "strict": {"action": "store_true", "help": "fail, before any write, on a rejected line"},
+    "allow-empty": {"action": "store_true", "help": "let files without quotes empty the tables"},
+    "purge": {"action": "store_true", "help": "also drop invalid and superseded records"},
+    "batch-messages": {"type": int, "default": BATCH_MESSAGES, "help": "most messages in a batch"},
+    "repair-time": {"type": datetime.fromisoformat, "help": "UTC stamp to send; default: now"},
     "records-per-file": {"type": int, "default": 1_000_000},
     "unique-offsets": {"action": "store_true", "help": "no message comes twice: keep no state"},
     "every-ms": {"type": int, "help": "keep running, at this interval"},
@@ -73,13 +81,15 @@ _OPTIONS = {
 _STORE = ("store", "store-options")
 _TOPICS = ("topics", "topic-options")
 _LAKE = ("lake", "family-root", "table")
+_LOAD = ("mode", "load-time", "strict", "allow-empty")
+_LANDING = (*_TOPICS, *_LAKE, "state", "unique-offsets", "every-ms")
 _STREAM = ("target", "state", "every-ms", "rows")
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load quote files into the source tables."""
     tables = family_tables(_store(spark, args), dict(args.table))
-    options = {"mode": args.mode, "load_time": args.load_time, "strict": args.strict}
+    options = {name: getattr(args, name) for name in ("mode", "load_time", "strict", "allow_empty")}
     ingest_files(spark, args.files, tables, args.quarantine, **options)
 
 
@@ -146,12 +156,50 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild Silver and Gold from Bronze."""
+    """Rebuild Silver, Gold and the stored report from Bronze."""
     outcome = refresh_lake(spark, _lake(args))
     _show(outcome.report, args)
     _show(outcome.summary, args)
 
 
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Bring Silver, Gold and the stored report up to date from new Bronze files alone."""
+    _show(_layers(spark, args).update(), args)
+
+
+def _sync_deletes(spark: SparkSession, args: Namespace) -> None:
+    """Take the quotes that the source tables no longer hold out of the published layers."""
+    layers = _layers(spark, args)
+    layers.update()
+    _show(layers.sync_deletes(source_records(spark, _store(spark, args), layers.lake)), args)
+
+
+def _live(spark: SparkSession, args: Namespace) -> None:
+    """Carry the topics' messages through Bronze into Silver, Gold and the stored report."""
+    layers = _layers(spark, args)
+    run_lake(
+        _topics(spark, args),
+        layers,
+        args.state,
+        batch_messages=args.batch_messages,
+        redeliveries=not args.unique_offsets,
+        interval=_interval(args),
+    ).awaitTermination()
+    _show(layers.update(), args)
+
+
+def _resend(spark: SparkSession, args: Namespace) -> None:
+    """Send again the source quotes that Silver lacks or holds with other values."""
+    stages = (_store(spark, args), _topics(spark, args), _lake(args))
+    _show(resend_missed_quotes(spark, *stages, args.state, args.repair_time), args)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Replace Bronze's small files by large ones, between landings."""
+    for root in sorted(set(_lake(args).roots.values())):
+        tidy_bronze(spark, root, purge=args.purge, max_records_per_file=args.records_per_file)
+
+
 def _readback(spark: SparkSession, args: Namespace) -> None:
     """Count the stored Silver and Gold."""
     _show(readback(spark, _lake(args)), args)
@@ -160,7 +208,7 @@ def _readback(spark: SparkSession, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Rank the bonds in Gold, or query its view."""
     report = ranking(combined_gold(spark, _lake(args)))
-    _show(spark.sql(args.sql) if args.sql else report, args)
+    _save_or_show(spark.sql(args.sql) if args.sql else report, args)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -173,7 +221,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Take quote files through every stage, up to the ranking."""
     pipeline = Pipeline(spark, _store(spark, args), _topics(spark, args), _lake(args), args.state)
-    _show(pipeline.run(args.files), args)
+    _show(pipeline.run(args.files, allow_empty=args.allow_empty), args)
 
 
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
@@ -184,27 +232,28 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run an audit, analysis or job against a snapshot."""
-    result = snapshot_queries()[args.name](spark, args.snapshot)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        _show(result, args)
+    _save_or_show(snapshot_queries()[args.name](spark, args.snapshot), args)
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[str]]] = {
-    "ingest": (_ingest, ["files", *_STORE, "table", "quarantine", "mode", "load-time", "strict"]),
+    "ingest": (_ingest, ["files", *_STORE, "table", "quarantine", *_LOAD]),
     "check": (_check, [*_STORE, "table", "sql", "rows"]),
     "backfill": (_backfill, ["files", *_LAKE, "quarantine", "records-per-file", "strict"]),
     "capture": (_capture, [*_STORE, "table", *_TOPICS, "state", "every-ms"]),
-    "land": (_land, [*_TOPICS, *_LAKE, "state", "records-per-file", "unique-offsets", "every-ms"]),
+    "land": (_land, [*_LANDING, "records-per-file"]),
+    "compact": (_compact, [*_LAKE, "purge", "records-per-file"]),
     "inbox": (_inbox, ["folder", *_STREAM]),
     "live-silver": (_live_silver, [*_TOPICS, "quarantine", *_STREAM]),
     "monitor": (_monitor, ["kind", *_TOPICS, *_STREAM]),
     "refresh": (_refresh, [*_LAKE, "rows"]),
+    "update": (_update, [*_LAKE, "state", "rows"]),
+    "sync-deletes": (_sync_deletes, [*_STORE, *_LAKE, "state", "rows"]),
+    "live": (_live, [*_LANDING, "batch-messages", "rows"]),
+    "resend": (_resend, [*_STORE, *_TOPICS, *_LAKE, "state", "repair-time", "rows"]),
     "readback": (_readback, [*_LAKE, "rows"]),
-    "report": (_report, [*_LAKE, "sql", "rows"]),
+    "report": (_report, [*_LAKE, "sql", "save", "rows"]),
     "export": (_export, [*_LAKE, "output"]),
-    "run": (_run, ["files", *_STORE, *_TOPICS, *_LAKE, "state", "rows"]),
+    "run": (_run, ["files", *_STORE, *_TOPICS, *_LAKE, "state", "allow-empty", "rows"]),
     "snapshot": (_snapshot, ["files", *_STORE, *_TOPICS, *_LAKE, "state", "output"]),
     "query": (_query, ["name", "snapshot", "save", "rows"]),
 }
@@ -238,9 +287,20 @@ def _lake(args: Namespace) -> Lake:
     return Lake(dict.fromkeys(FAMILIES, args.lake) | dict(args.family_root), dict(args.table))
 
 
+def _layers(spark: SparkSession, args: Namespace) -> IncrementalLake:
+    return IncrementalLake(spark, _lake(args), args.state)
+
+
 def _interval(args: Namespace) -> str | None:
     return None if args.every_ms is None else f"{args.every_ms} milliseconds"
 
 
 def _show(rows: DataFrame, args: Namespace) -> None:
     rows.show(args.rows, truncate=False)
+
+
+def _save_or_show(rows: DataFrame, args: Namespace) -> None:
+    if args.save:
+        rows.write.parquet(args.save)
+    else:
+        _show(rows, args)

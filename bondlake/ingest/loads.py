@@ -1,7 +1,7 @@
 """Loading quote files into the source tables: by replacing, appending or upserting."""
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -29,6 +29,10 @@ class RejectedLineError(ValueError):
     """Strict mode met a line that cannot be loaded."""
 
 
+class EmptyLoadError(ValueError):
+    """A replacing load has no quote for any table, as when an error page was delivered."""
+
+
 @dataclass(frozen=True)
 class Upsert:
     """What an upsert did: the rows it wrote, with their `change_kind`, and counts of keys."""
@@ -55,11 +59,12 @@ def ingest_files(
     mode: str = "replace",
     load_time: datetime | None = None,
     strict: bool = False,
+    allow_empty: bool = False,
 ) -> dict[str, int]:
     """Load the deliveries at `locations`, in order of preference, and count each table's rows.
 
     `mode` is `replace`, `append` or `upsert`. All written rows share one stamp, `load_time`,
-    which defaults to now. If the locations are empty, the tables keep their rows.
+    which defaults to now. Replacing all rows by none takes `allow_empty`.
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"The mode must be one of {', '.join(LOAD_MODES)}, not {mode!r}")
@@ -67,8 +72,9 @@ def ingest_files(
         open_deliveries(spark, locations) as lines,
         screened_quotes(lines, quarantine_folder, strict) as quotes,
     ):
-        load = append_to_tables if lines.isEmpty() else LOAD_MODES[mode]
-        load(quotes, tables, load_time or utc_now())
+        if mode == "replace" and not allow_empty:
+            require_quotes(quotes, tables)
+        LOAD_MODES[mode](quotes, tables, load_time or utc_now())
     row_counts = run_each(spark, tables, lambda family: tables[family].read().count())
     log.info("Rows in the source tables: %s", row_counts)
     return row_counts
@@ -96,6 +102,12 @@ def family_quotes(quotes: DataFrame, family: str) -> DataFrame:
     return quotes.where(loads_into(family, F.col("tipo")))
 
 
+def require_quotes(quotes: DataFrame, families: Iterable[str]) -> None:
+    """Raise `EmptyLoadError` unless some quote belongs to one of the families."""
+    if all(family_quotes(quotes, family).isEmpty() for family in families):
+        raise EmptyLoadError("The files hold no quote to load, so the tables would be emptied")
+
+
 def replace_tables(quotes: DataFrame, tables: FamilyTables, load_time: datetime | None) -> None:
     """Put each family's quotes in place of its table's rows. A rerun leaves the same rows."""
 

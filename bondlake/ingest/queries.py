@@ -39,7 +39,8 @@ def csv_ingest(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TI
     work = scratch_folder(spark, "ingest")
     locations = Snapshot(spark, data_dir).restore_locations(f"{work}/files")
     tables = loads.family_tables(open_store(spark, f"{work}/tables"))
-    loads.ingest_files(spark, locations, tables, f"{work}/quarantine", load_time=load_time)
+    rejects = f"{work}/quarantine"
+    loads.ingest_files(spark, locations, tables, rejects, load_time=load_time, allow_empty=True)
     return _rows_of(spark, tables)
 
 

@@ -74,3 +74,8 @@ def run_each(
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
         return {item: future.result() for item, future in running.items()}
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """`run_each` for different jobs."""
+    return list(run_each(spark, jobs, lambda job: job()).values())

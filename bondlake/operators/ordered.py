@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bondlake.operators.frames import shuffle_partitions
 from bondlake.operators.skew import join_lookup, route_by_heat
-from bondlake.scratch import materialize
+from bondlake.scratch import checkpoint, materialize
 
 
 @dataclass(frozen=True)
@@ -107,5 +107,17 @@ def scan_groups(
     )
 
 
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """All rows in order, counted from 1 in the column `name`, without meeting in one task."""
+    ranged = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+    ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
+    extents = sorted(ranged.groupBy("_range").agg(F.min(name), F.count("*")).collect())
+    shifts, before = {-1: 0}, 0
+    for number, first_id, count in extents:
+        shifts[number], before = before + 1 - first_id, before + count
+    shift = F.expr(f"map({', '.join(f'{number}, {by}L' for number, by in shifts.items())})[_range]")
+    return ranged.withColumn(name, F.col(name) + shift).drop("_range")
+
+
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondlake.capture.cursors import CursorLog, Position
-from bondlake.capture.transport import carry_to_bronze
+from bondlake.capture.transport import carry_to_bronze, land_pending
 from bondlake.functions.routing import loads_into
-from bondlake.ingest.loads import family_tables, replace_tables, screened_quotes
-from bondlake.operators.frames import run_each
+from bondlake.functions.times import epoch_millis
+from bondlake.ingest.loads import family_tables, replace_tables, require_quotes, screened_quotes
+from bondlake.operators.frames import run_each, side_by_side
 from bondlake.operators.verification import expect_count
-from bondlake.plans.gold import ranking
-from bondlake.plans.refresh import build_layers, combined_gold, verify_layers
+from bondlake.plans.refresh import build_layers, combined_gold, publish_report, verify_layers
 from bondlake.sources.deliveries import open_deliveries
 from bondlake.sources.lake import Lake, read_records
 from bondlake.sources.source_tables import SourceStore
-from bondlake.sources.storage import CommitLog
+from bondlake.sources.storage import CommitLog, Folder
 from bondlake.sources.topics import Topics
 
 
@@ -38,50 +38,75 @@ class Pipeline:
         self._state_folder = state_folder
         self._progress = CommitLog(spark, f"{state_folder}/progress")
 
-    def run(self, locations: Sequence[str], fetch_log: DataFrame | None = None) -> DataFrame:
-        """Take the deliveries at `locations` through every stage, and return the ranking.
+    def run(
+        self, locations: Sequence[str], fetch_log: DataFrame | None = None, allow_empty: bool = False
+    ) -> DataFrame:
+        """Take the deliveries at `locations` through every stage, and return the stored report.
 
-        Each quote is stamped with the time its file was fetched, so later deliveries win.
+        Each quote is stamped with the time its file was fetched, so later deliveries win. Files
+        without any quote may empty the source tables only with `allow_empty`.
         """
         if not self._progress.read():
-            self._progress.commit(self._load(locations, fetch_log), self._progress.version())
+            loaded = self._load(locations, fetch_log, allow_empty)
+            self._progress.commit(loaded, self._progress.version())
         carry_to_bronze(self._spark, self._store, self._topics, self._lake, self._state_folder)
-        self._refine(expected_records=self._progress.read())
+        report = self._refine(self._progress.read())
         self._progress.commit({}, self._progress.version())
-        return ranking(combined_gold(self._spark, self._lake))
+        return report
 
-    def _load(self, locations: Sequence[str], fetch_log: DataFrame | None) -> dict[str, int]:
-        """Replace the source tables; return how many records each family's Bronze must reach."""
+    def _load(
+        self, locations: Sequence[str], fetch_log: DataFrame | None, allow_empty: bool
+    ) -> dict[str, tuple[int, int | None]]:
+        """Replace the source tables. Per family, return its rows and when Bronze last grew."""
         tables = family_tables(self._store, self._lake.tables)
         with (
             open_deliveries(self._spark, locations, fetch_log) as lines,
             screened_quotes(lines, f"{self._state_folder}/quarantine") as quotes,
         ):
-            replace_tables(quotes.withColumnRenamed("fetched_at", "dt_update"), tables, None)
-            routed = quotes.agg(
-                *(F.count_if(loads_into(family, F.col("tipo"))).alias(family) for family in tables)
-            ).first()
-
-        def hand_over(family: str) -> int:
+            if not allow_empty:
+                require_quotes(quotes, tables)
+            counts = (F.count_if(loads_into(name, F.col("tipo"))).alias(name) for name in tables)
+            stamped = quotes.withColumnRenamed("fetched_at", "dt_update")
+            routed, _ = side_by_side(
+                self._spark, quotes.agg(*counts).first, lambda: replace_tables(stamped, tables, None)
+            )
+        if Folder(self._spark, self._state_folder).has("cursors"):
+            # What an earlier capture has published must not be counted as part of this load.
+            land_pending(self._topics, self._lake, self._state_folder)
+
+        def hand_over(family: str) -> tuple[int, int | None]:
             table = tables[family]
             expect_count(f"rows in {table.name}", table.read().count(), routed[family])
             # Fetch times may lie behind the cursor, so capture starts over.
             CursorLog(self._spark, f"{self._state_folder}/cursors", table.name).save(Position())
-            return self._bronze(family).count() + routed[family]
+            return routed[family], self._last_landing(family)
 
         return run_each(self._spark, self._lake.families, hand_over)
 
-    def _refine(self, expected_records: dict[str, int]) -> None:
+    def _refine(self, loaded: dict[str, tuple[int, int | None]]) -> DataFrame:
         lake = self._lake
         funnels = build_layers(self._spark, lake, self._bronze)
 
         def check(family: str) -> None:
-            funnel, expected = funnels[family], expected_records[family]
-            # A broker may deliver a message twice, which does no harm.
-            expect_count(f"records in {lake.bronze(family)}", min(funnel.raw, expected), expected)
-            verify_layers(self._spark, lake, family, funnel)
+            (expected, last_landing), landed = loaded[family], funnels[family].raw
+            if last_landing is not None:
+                is_new = epoch_millis(F.col("landed_at")) > last_landing
+                landed = self._bronze(family).where(is_new).count()
+            if not self._topics.exactly_once:
+                landed = min(landed, expected)
+            expect_count(f"records of this load in {lake.bronze(family)}", landed, expected)
+            verify_layers(self._spark, lake, family, funnels[family])
 
         run_each(self._spark, lake.families, check)
+        return publish_report(combined_gold(self._spark, lake), lake)
+
+    def _last_landing(self, family: str) -> int | None:
+        """The time of the newest Bronze file, in epoch milliseconds. No file is opened."""
+        folder = self._lake.bronze(family)
+        if not Folder(self._spark, folder).has():
+            return None
+        files = self._spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        return files.agg(F.unix_millis(F.max("modificationTime"))).first()[0]
 
     def _bronze(self, family: str) -> DataFrame:
         return read_records(self._spark, self._lake.only(family))

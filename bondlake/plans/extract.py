@@ -50,7 +50,7 @@ def take_snapshot(
         save(table, store.read(lake.table(family)))
     save("capture_cursors", local_frame(spark, cursors, EXTRACT_SCHEMAS["capture_cursors"]))
 
-    for name in ("csv_files", "csv_lines"):
+    for name in ("source_inserts", "csv_files", "csv_lines"):
         save(name, local_frame(spark, [], EXTRACT_SCHEMAS[name]))
     for preference, location in enumerate(locations, 1):
         try:

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondlake.functions.times import millis_to_date, month_start
-from bondlake.operators.frames import cached
+from bondlake.operators.frames import cached, join_keys
+from bondlake.operators.ranking import newest
 from bondlake.operators.skew import Lookup
 from bondlake.operators.verification import expect_count, row_counts
 from bondlake.plans import gold
@@ -58,6 +59,9 @@ class SilverStore:
             **{owner: STRING, "quote_month": DATE},
         )
         self.table = LakeTable(spark, path, schema, [owner, "quote_month"])
+        # Which names and months each delete has touched, since their rows can no longer tell.
+        touched = types_of(schema, ["tipo", owner, "quote_month", "updated_in"])
+        self.deletions = LakeTable(spark, f"{path}/deletions", struct_of(**touched))
 
     def read(self) -> DataFrame:
         return decode_times(self.table.read())
@@ -109,6 +113,8 @@ class SilverStore:
             staged = table.stage(remaining if orphans.is_small else table.clustered(remaining))
             stored_rows, kept_rows, deleted_rows = row_counts(before, table.load(staged), deleted)
             expect_count("remaining and deleted rows", kept_rows + deleted_rows, stored_rows)
+            touched = deleted.withColumn("updated_in", F.lit(version + 1))
+            self.deletions.append(touched.select(*self.deletions.schema.names).distinct())
             table.commit(version, staged, affected)
             log.info("Deleted %d rows from %d Silver folders", deleted_rows, len(affected))
         return decode_times(deleted)
@@ -125,64 +131,73 @@ class SilverStore:
 
 
 class GoldStore:
-    """Gold that follows a `SilverStore`.
+    """Gold that follows a `SilverStore`, in folders by family and by a hash bucket of the name.
 
-    A minimum or maximum cannot be undone when a correction replaces a quote. So subtotals are
-    kept per name and quote month: a refresh reads only the Silver folders that changed, adds up
-    the months, and upserts the names that changed. `updated_in` is the Silver version behind a row.
+    A minimum or maximum cannot be undone when a correction replaces a quote. So each name keeps
+    its subtotals per quote month. A refresh reads only the Silver folders that changed, adds up
+    only the names that changed, and rewrites only their buckets.
+
+    `buckets` is fixed by the first refresh; choose it so that one holds some millions of names.
     """
 
-    def __init__(self, spark: SparkSession, path: str, silver: SilverStore):
-        self._silver = silver.table
-        schema = struct_of(family=STRING, **types_of(GOLD_SCHEMA), updated_in=LONG)
-        self.table = LakeTable(spark, f"{path}/names", schema)
-        subtotals = _monthly_subtotals(self._silver.load([])).schema.toNullable()
-        self._months = LakeTable(spark, f"{path}/months", subtotals, self._silver.partition_by)
+    def __init__(self, spark: SparkSession, path: str, silver: SilverStore, buckets: int = 16):
+        self._silver = silver
+        self._buckets = buckets
+        schema = self._totals(_monthly_subtotals(silver.table.load([]))).schema.toNullable()
+        self.table = LakeTable(spark, path, schema, ["family", "bucket"])
+        self._buckets = self.table.marks().get("buckets", buckets)
+
+    def read(self) -> DataFrame:
+        """Gold's rows with their `family`, and as `updated_in` the Silver version behind each."""
+        return self.table.read().select("family", *GOLD_SCHEMA.names, "updated_in")
 
     def refresh(self) -> None:
-        """Upsert the names whose Silver rows changed. Repeating or resuming it is harmless."""
-        version = self._silver.version()
-        if (since := _silver_version(self._months)) < version:
-            self._refresh_months(since, version)
-        if (since := _silver_version(self.table)) < version:
-            self._refresh_names(since, version)
-
-    def _refresh_months(self, since: int, version: int) -> None:
-        """Deletes show as a change of size. An emptied month stays, with null subtotals."""
-        folders = self._silver.changed_since(since)
-        subtotals = _monthly_subtotals(self._silver.read(folders))
-        if since:
-            stored = self._months.read(folders).selectExpr(
-                *_NAME_MONTH, "updated_in", "total_registros AS size_before"
-            )
-            updated_in = F.expr(f"IF(total_registros <=> size_before, updated_in, {version})")
+        """Upsert the names whose Silver rows changed, in one commit. Repeating it is harmless."""
+        table, version = self.table, self._silver.table.version()
+        since = table.marks().get(_SILVER_VERSION, 0)
+        if since == version:
+            return
+        marks = {_SILVER_VERSION: version, "buckets": self._buckets}
+        if not table.folders():
+            table.replace(self._totals(self._changed_months(since)), marks=marks)
+            return
+
+        with cached(self._changed_months(since)) as changed:
+            names = changed.select(*_NAME, self._bucket())
+            buckets = table.partitions_of(names)
+            stored = table.read(buckets)
+            earlier = join_keys(stored, names, _NAME, "left_semi").select(*_NAME, F.inline("months"))
+            months = newest(earlier.unionByName(changed), _NAME_MONTH, ["updated_in"])
+            others = join_keys(stored, names, _NAME, "left_anti")
+            table.replace(others.unionByName(self._totals(months)), buckets, marks)
+
+    def _changed_months(self, since: int) -> DataFrame:
+        """The subtotals that changed after a version of Silver; null for an emptied month."""
+        silver, is_new = self._silver, F.col("updated_in") > since
+        subtotals = _monthly_subtotals(silver.table.read(silver.table.changed_since(since)))
+        if silver.deletions.folders():
             subtotals = (
-                subtotals.unionByName(stored, allowMissingColumns=True)
+                subtotals.unionByName(silver.deletions.read().where(is_new), allowMissingColumns=True)
                 .groupBy(*_NAME_MONTH)
-                .agg(*gold.combined_subtotals(), *_greatest("updated_in", "size_before"))
-                .withColumn("updated_in", updated_in)
+                .agg(*gold.combined_subtotals(), _last_update())
             )
-        self._months.replace(subtotals, folders, marks={_SILVER_VERSION: version})
-
-    def _refresh_names(self, since: int, version: int) -> None:
-        totals = (
-            self._months.read()
-            .groupBy(*_NAME)
-            .agg(*gold.combined_subtotals(), *_greatest("updated_in"))
-            .where(F.col("updated_in") > since)
-        )
-        with cached(totals.select(*_NAME, *gold.measures(), "updated_in")) as changed:
-            has_quotes = F.isnotnull("total_registros")
-            self.table.upsert(changed, _NAME, keep=has_quotes, marks={_SILVER_VERSION: version})
+        return subtotals.where(is_new)
 
+    def _totals(self, months: DataFrame) -> DataFrame:
+        month = F.struct(*(name for name in months.columns if name not in _NAME))
+        names = months.where("total_registros IS NOT NULL").groupBy(*_NAME)
+        totals = names.agg(
+            *gold.combined_subtotals(), _last_update(), F.collect_list(month).alias("months")
+        )
+        return totals.select(*_NAME, *gold.measures(), "updated_in", "months", self._bucket())
 
-def _silver_version(table: LakeTable) -> int:
-    return table.marks().get(_SILVER_VERSION, 0)
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash("tipo"), F.lit(self._buckets)).alias("bucket")
 
 
 def _monthly_subtotals(silver: DataFrame) -> DataFrame:
-    return silver.groupBy(*_NAME_MONTH).agg(*gold.subtotals(), *_greatest("updated_in"))
+    return silver.groupBy(*_NAME_MONTH).agg(*gold.subtotals(), _last_update())
 
 
-def _greatest(*columns: str) -> list[Column]:
-    return [F.max(name).alias(name) for name in columns]
+def _last_update() -> Column:
+    return F.max("updated_in").alias("updated_in")

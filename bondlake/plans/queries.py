@@ -7,21 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondlake.capture.polling import to_records
-from bondlake.operators.frames import run_each
+from bondlake.operators.frames import run_each, union_all
 from bondlake.plans import gold, history, refresh, silver
 from bondlake.plans.chain import Pipeline
 from bondlake.plans.incremental import GoldStore, SilverStore
 from bondlake.plans.maintenance import BronzeArchive, landed_before
-from bondlake.schema import FIELDS, GOLD_SCHEMA, KEY, SILVER_SCHEMA
-from bondlake.scratch import scratch_folder
+from bondlake.plans.publishing import IncrementalLake
+from bondlake.schema import FAMILIES, FIELDS, SILVER_SCHEMA
+from bondlake.scratch import checkpoint, scratch_folder
 from bondlake.sources.lake import Lake, per_family, read_silver
-from bondlake.sources.snapshot import YEAR_START, Snapshot, instalments
+from bondlake.sources.snapshot import MID_JANUARY, YEAR_START, Snapshot, instalments, land_records
 from bondlake.sources.source_tables import open_store
 from bondlake.sources.table import LakeTable
 from bondlake.sources.topics import open_topics
 
-MID_JANUARY = datetime(2026, 1, 15)
-
 _SMALL_FILES = 128
 _SMALL_FILE_RECORDS = 10_000
 
@@ -53,12 +52,8 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bonds of all families by mean buy price, highest first."""
-    snapshot = Snapshot(spark, data_dir)
-
-    def gold_of(family: str) -> DataFrame:
-        return gold.to_gold(silver.current_versions(snapshot.bronze(family), KEY))
-
-    return gold.ranking(per_family(spark, snapshot.families(), GOLD_SCHEMA, gold_of))
+    quotes = silver.current_versions(Snapshot(spark, data_dir).bronze())
+    return gold.ranking(gold.to_gold(quotes, ["tipo", "family"]))
 
 
 def lake_readback_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +69,36 @@ def lake_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_lake(spark, Snapshot(spark, data_dir).restore_bronze()).summary
 
 
+def lake_incremental_refresh(
+    spark: SparkSession, data_dir: str, pauses: Sequence[datetime] = (YEAR_START, MID_JANUARY)
+) -> DataFrame:
+    """Update one lake as Bronze lands and then for the source's deletes; return each run's report.
+
+    A run costs what has changed, where a full refresh reads all of Bronze again.
+    """
+    snapshot, work = Snapshot(spark, data_dir), scratch_folder(spark, "incremental")
+    lake = Lake.under(f"{work}/lake", snapshot.families() or FAMILIES)
+    layers, reports = IncrementalLake(spark, lake, f"{work}/state"), []
+
+    def keep(report: DataFrame) -> None:
+        """The next run overwrites the stored report."""
+        reports.append(checkpoint(report.select(F.lit(len(reports) + 1).alias("run_no"), "*")))
+
+    for number, records in enumerate(instalments(snapshot.bronze(), "landed_at", pauses)):
+        land_records(records, lake, f"instalment-{number}")
+        keep(layers.update())
+    keep(layers.sync_deletes(to_records(snapshot.source_rows())))
+    return union_all(reports)
+
+
 def csv_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivered files through every stage of an empty lake, and return the ranking."""
     snapshot, work = Snapshot(spark, data_dir), scratch_folder(spark, "chain")
     locations = snapshot.restore_locations(f"{work}/files")
     store, topics = open_store(spark, f"{work}/tables"), open_topics(spark, f"{work}/topics")
     pipeline = Pipeline(spark, store, topics, Lake.under(f"{work}/lake"), f"{work}/state")
-    return pipeline.run(locations, snapshot.fetch_log(named_by="delivery_id"))
+    report = pipeline.run(locations, snapshot.fetch_log(named_by="delivery_id"), allow_empty=True)
+    return report.drop("report_rank", "family")
 
 
 def earliest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +165,7 @@ def gold_incremental_refresh(
     for number, batch in enumerate(batches):
         silver_store.merge(batch, "bronze", number)
         gold_store.refresh()
-    rows = gold_store.table.read()
+    rows = gold_store.read()
     return rows.withColumn("refreshed", F.col("updated_in") > 1).drop("updated_in")
 
 

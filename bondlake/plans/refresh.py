@@ -8,12 +8,21 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondlake.operators.frames import local_frame, run_each
+from bondlake.operators.frames import local_frame, run_each, side_by_side
+from bondlake.operators.ordered import numbered
 from bondlake.operators.verification import expect_count
-from bondlake.plans.gold import build_gold, ranking
+from bondlake.plans.gold import GOLD_VIEW, build_gold
 from bondlake.plans.silver import Funnel, build_silver
-from bondlake.schema import DOUBLE, GOLD_SCHEMA, LONG, STRING, struct_of
-from bondlake.sources.lake import Lake, LayerError, per_family, read_bronze, read_gold, read_silver
+from bondlake.schema import DOUBLE, GOLD_SCHEMA, LONG, REPORT_SCHEMA, STRING, struct_of
+from bondlake.sources.lake import (
+    Lake,
+    LayerError,
+    per_family,
+    read_bronze,
+    read_gold,
+    read_report,
+    read_silver,
+)
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +50,7 @@ class StoredCounts:
 
 @dataclass(frozen=True)
 class Refresh:
-    """The outcome of a refresh: a summary row and a funnel per family, and the ranking."""
+    """The outcome of a refresh: a summary row and a funnel per family, and the stored report."""
 
     summary: DataFrame
     funnels: dict[str, Funnel]
@@ -49,7 +58,7 @@ class Refresh:
 
 
 def refresh_lake(spark: SparkSession, lake: Lake) -> Refresh:
-    """Rebuild Silver and Gold from the Bronze folders, read them back and rank the bonds.
+    """Rebuild Silver and Gold from the Bronze folders, read them back and store the ranking.
 
     Bronze is only read, so after a failure at any point a rerun gives the same lake.
     """
@@ -67,10 +76,24 @@ def refresh_lake(spark: SparkSession, lake: Lake) -> Refresh:
         losses = (funnel.raw, funnel.invalid, funnel.removed)
         return (family, *losses, stored.silver_rows, stored.gold_rows, *top)
 
-    summary = local_frame(spark, run_each(spark, lake.families, summarize).values(), _SUMMARY)
-    report = ranking(combined_gold(spark, lake))
-    _show("Ranking", report)
-    return Refresh(summary, funnels, report)
+    summaries, report = side_by_side(
+        spark,
+        lambda: run_each(spark, lake.families, summarize),
+        lambda: publish_report(combined_gold(spark, lake), lake),
+    )
+    return Refresh(local_frame(spark, summaries.values(), _SUMMARY), funnels, report)
+
+
+def publish_report(gold: DataFrame, lake: Lake) -> DataFrame:
+    """Store the whole ranking of a combined Gold, which stays a view, and return it read back."""
+    gold.createOrReplaceTempView(GOLD_VIEW)
+    order = [F.desc("media_pucompramanha"), "tipo", "family"]
+    report = numbered(gold, order, "report_rank").select(*REPORT_SCHEMA.names)
+    if not lake.families:
+        return report
+    report.write.mode("overwrite").parquet(lake.report())
+    log.info("Wrote the ranking to %s", lake.report())
+    return read_report(gold.sparkSession, lake)
 
 
 def build_layers(

@@ -120,6 +120,12 @@ GOLD_SCHEMA = struct_of(
     total_registros=LONG,
 )
 
+REPORT_SCHEMA = struct_of(
+    report_rank=LONG,
+    family=STRING,
+    **types_of(GOLD_SCHEMA, ["tipo", "total_registros", "media_pucompramanha", "media_taxacompra"]),
+)
+
 
 def json_spelling(schema: StructType) -> StructType:
     """`schema` with its quote fields renamed as JSON and databases spell them."""

@@ -1,17 +1,19 @@
 """Opening deliveries of quote files as numbered lines, with fallback from one location to the next.
 
 A location is a single file or a folder. Each entry of a folder is one delivery: a file, or a
-subfolder of files that have a header each.
+subfolder of files that have a header each. Copies of a delivery have the same name. If every
+location is a single file, they are all copies of one delivery, whatever their names.
 """
 
+import codecs
 import logging
-import re
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -26,6 +28,10 @@ from bondlake.sources.storage import Folder
 log = logging.getLogger(__name__)
 
 _SPLIT = ["file_id", "split_start"]
+_TOLERANT = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
+# Spark decompresses files with these endings. Arrow knows the first three by these names.
+_CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd", "deflate": "", "lz4": "", "snappy": ""}
+_NAME_HASHES = 4096
 
 
 class NoReadableSourceError(RuntimeError):
@@ -43,19 +49,21 @@ def chosen_files(fetch_attempts: DataFrame) -> DataFrame:
 def open_deliveries(
     spark: SparkSession, locations: Sequence[str], fetch_log: DataFrame | None = None
 ) -> Iterator[DataFrame]:
-    """The lines of every delivery, each from the first location where it can be read.
+    """The lines of every delivery, each from the first location where it can be read whole.
 
-    `locations` are in order of preference, such as the publisher's folder and a local mirror.
-    A copy is read only if it is needed, and copies of a delivery are never combined.
+    `locations` are in order of preference, such as the publisher's folder and a local mirror. Each
+    is scanned at most once, however many of its files are bad, and copies are never combined.
 
     Lines come with their `delivery` and its `fetched_at`. That is the file's modification time,
     unless a `fetch_log` with these two columns gives another.
     """
+    is_file = dict(_reachable(spark, locations))
     with ExitStack() as caches:
         opened = []
-        for location in locations:
+        for folder in is_file:
+            delivery = F.lit("") if all(is_file.values()) else _delivery_name(folder)
             found = [splits for _, splits in opened]
-            if lines_and_splits := _read_location(spark, location, found, caches):
+            if lines_and_splits := _read_location(folder, delivery, found, caches):
                 opened.append(lines_and_splits)
         if not opened:
             raise NoReadableSourceError(f"No quote file can be read in {', '.join(locations)}")
@@ -65,12 +73,11 @@ def open_deliveries(
 
 def scan_files(location: Folder, reader: DataFrameReader | DataStreamReader) -> DataFrame:
     """The bytes of every line at a location, with its file, delivery and split."""
-    path = F.col("_metadata.file_path")
     with defaults(location.spark, listing_settings(location.spark)):
         text = reader.text(location.path, lineSep="\n", recursiveFileLookup=True)
     return text.select(
-        path.alias("file_id"),
-        F.regexp_extract(path, _delivery_pattern(location), 1).alias("delivery"),
+        F.col("_metadata.file_path").alias("file_id"),
+        _delivery_name(location).alias("delivery"),
         to_utc(F.col("_metadata.file_modification_time")).alias("fetched_at"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").cast("binary").alias("raw_line"),
@@ -84,44 +91,91 @@ def numbered_lines(scanned: DataFrame, fetch_log: DataFrame | None = None) -> It
         yield _number(lines, _splits(lines), fetch_log)
 
 
+def _reachable(spark: SparkSession, locations: Sequence[str]) -> Iterator[tuple[Folder, bool]]:
+    for location in locations:
+        try:
+            folder = Folder(spark, location)
+            yield folder, folder.is_file()
+        except (AnalysisException, Py4JJavaError) as error:
+            log.warning("Cannot open %s: %s", location, error)
+
+
 def _read_location(
-    spark: SparkSession, location: str, found: list[DataFrame], caches: ExitStack
+    location: Folder, delivery: Column, found: list[DataFrame], caches: ExitStack
 ) -> tuple[DataFrame, DataFrame] | None:
-    """The cached lines and the splits of the readable deliveries that are not `found` yet."""
-    try:
-        folder = Folder(spark, location)
-        scanned = scan_files(folder, spark.read)
-    except (AnalysisException, Py4JJavaError) as error:
-        log.warning("Cannot open %s: %s", location, error)
-        return None
-    delivery_in = re.compile(_delivery_pattern(folder)).match
+    """The cached lines, and the splits of the whole deliveries that are not `found` yet.
 
+    The scan passes over what it cannot read. Comparing it with the listing shows where it did.
+    """
+    spark = location.spark
+    with defaults(spark, listing_settings(spark)):
+        reader = spark.read.options(recursiveFileLookup=True, **_TOLERANT)
+        files = reader.load(location.path, "binaryFile").withColumn("delivery", delivery)
+    needed, taken = F.lit(True), None
     if found:
-        # Spark keeps its file listing in this process anyway, and skips files by this filter.
-        offered = {delivery_in(path)[1] for path in scanned.inputFiles()}
-        taken = {row.delivery for row in union_all(found).select("delivery").distinct().collect()}
-        scanned = scanned.where(F.col("delivery").isin(offered - taken))
-
-    unreadable = set()
-    while True:
-        lines = caches.enter_context(cached(_with_positions(scanned)))
-        try:
-            splits = checkpoint(_splits(lines))
-        except Py4JJavaError as error:
-            failure = re.search(r"\[FAILED_READ_FILE.*? reading file (\S+)\. ", str(error))
-            if not failure or failure[1] in unreadable:
-                raise
-            unreadable.add(failure[1])
-            log.warning("Cannot read %s; its delivery is left to the next location", failure[1])
-            scanned = scanned.where(F.col("delivery") != delivery_in(failure[1])[1])
-        else:
-            return None if unreadable and splits.isEmpty() else (lines, splits)
-
-
-def _delivery_pattern(location: Folder) -> str:
-    """Captures the segment of a file's URI that follows the location, if there is one."""
+        # Spark skips files by this filter, so a copy is all but never read unless it is needed.
+        name_hash = F.pmod(F.hash("delivery"), F.lit(_NAME_HASHES))
+        taken = union_all(found).select("delivery")
+        missing = files.join(taken, "delivery", "left_anti").agg(F.collect_set(name_hash)).first()[0]
+        if not missing:
+            return None
+        needed = name_hash.isin(missing)
+
+    scanned = scan_files(location, spark.read.options(**_TOLERANT)).withColumn("delivery", delivery)
+    lines = caches.enter_context(cached(_with_positions(scanned.where(needed))))
+    splits = _whole_deliveries(_splits(lines), _expectations(files.where(needed)), taken)
+
+    tally = Observation()
+    counts = (F.expr("count_if(is_whole) AS whole"), F.expr("min_by(file_id, is_read) AS example"))
+    splits = checkpoint(splits.observe(tally, F.expr("count_if(!is_read) AS faults"), *counts))
+    if tally.get["faults"]:
+        log.warning("Cannot read all of %s, such as %s", location.path, tally.get["example"])
+    if tally.get["faults"] and not tally.get["whole"]:
+        return None
+    return lines, splits.where("is_whole AND line_count IS NOT NULL")
+
+
+def _expectations(files: DataFrame) -> DataFrame:
+    """Per listed file, the fewest bytes that a scan must find; null for a broken archive."""
+    ending = F.substring_index("_metadata.file_name", ".", -1)
+    codec = F.try_element_at(F.map_from_arrays(F.lit([*_CODECS]), F.lit([*_CODECS.values()])), ending)
+    named = [F.col("_metadata.file_path").alias("file_id"), "delivery"]
+
+    @F.arrow_udf("long")
+    def inflated_size(archives: pa.Array, names: pa.Array) -> pa.Array:
+        def size(archive: pa.Scalar, name: str) -> int | None:
+            if not name:
+                raise ValueError("Only gzip, bzip2 and zstd files can be checked for completeness")
+            try:
+                stream = pa.CompressedInputStream(pa.BufferReader(archive.as_buffer()), name)
+                return sum(map(len, iter(lambda: stream.read(2**20), b"")))
+            except OSError:
+                return None
+
+        return pa.array(map(size, archives, names.to_pylist()), pa.int64())
+
+    listed = files.select(*named, F.when(codec.isNull(), F.col("length")).alias("size"))
+    return listed.union(files.where(codec.isNotNull()).select(*named, inflated_size("content", codec)))
+
+
+def _whole_deliveries(splits: DataFrame, files: DataFrame, taken: DataFrame | None) -> DataFrame:
+    """Splits and files, with whether the file `is_read` to its end and its delivery `is_whole`."""
+    rows = splits.unionByName(files, allowMissingColumns=True).repartition("delivery")
+    if taken is not None:
+        rows = rows.join(taken, "delivery", "left_anti")
+    of_file = Window.partitionBy("delivery", "file_id")
+    # Spark's reader drops a byte-order mark.
+    is_read = F.sum("bytes").over(of_file) >= F.max("size").over(of_file) - len(codecs.BOM_UTF8)
+    return rows.withColumn("is_read", F.ifnull(is_read, F.lit(False))).withColumn(
+        "is_whole", F.min("is_read").over(Window.partitionBy("delivery"))
+    )
+
+
+def _delivery_name(location: Folder) -> Column:
+    """The segment of a file's URI that follows the location, or else the last one."""
     scheme_and_host = r"\A[^/]*+(?://[^/]*+)?+"
-    return f"{scheme_and_host}(?:/[^/]++){{{location.depth()}}}/?([^/]*)"
+    pattern = f"{scheme_and_host}(?:/[^/]++){{0,{location.depth()}}}/([^/]*)"
+    return F.regexp_extract("_metadata.file_path", pattern, 1)
 
 
 def _with_positions(scanned: DataFrame) -> DataFrame:
@@ -131,7 +185,9 @@ def _with_positions(scanned: DataFrame) -> DataFrame:
 
 def _splits(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*_SPLIT, "delivery", "fetched_at").agg(
-        F.min("position").alias("first_position"), F.count("*").alias("line_count")
+        F.min("position").alias("first_position"),
+        F.count("*").alias("line_count"),
+        F.sum(F.octet_length("raw_line") + 1).alias("bytes"),
     )
 
 

@@ -9,24 +9,25 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bondlake.functions.json_text import encode_record
+from bondlake.functions.binding import computed_once
+from bondlake.functions.json_text import decode_record, encode_record, record_seq
 from bondlake.functions.times import to_utc
 from bondlake.operators.frames import local_frame, union_all
 from bondlake.schema import (
     FAMILIES,
-    FIELDS,
     GOLD_SCHEMA,
     LONG,
     RECORD_SCHEMA,
+    REPORT_SCHEMA,
     SILVER_SCHEMA,
     STRING,
     TABLE_PREFIX,
     TIMESTAMP,
     TOPIC_PREFIX,
-    json_spelling,
     struct_of,
     types_of,
 )
+from bondlake.settings import FILE_STREAM_OPTIONS
 from bondlake.sources.storage import Folder
 
 BRONZE_FOLDER = "raw-data/kafka"
@@ -105,6 +106,10 @@ class Lake:
     def gold(self, family: str) -> str:
         return f"{self.roots[family]}/analytics/{family}/gold"
 
+    def report(self) -> str:
+        """The ranking of all families lies under the root of the first."""
+        return f"{self.roots[self.families[0]]}/reports/ranking"
+
 
 def per_family(
     spark: SparkSession,
@@ -131,19 +136,23 @@ def write_records(records: DataFrame, folder: str, max_records_per_file: int = 0
 def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON Lines records in a folder and its subfolders, with their `file` and `landed_at`.
 
-    `seq` is null where the records have none. A line that does not fit the declared schema gives
-    nine nulls, so it is counted as invalid and no half-read quote reaches Silver.
+    `seq` is null where the records have none. A line is read by the same rule as a live message.
+    One that does not fit gives nine nulls, so it is invalid and no half-read quote reaches Silver.
     """
-    schema = json_spelling(RECORD_SCHEMA).add("seq", LONG).add("_unfit", STRING)
-    reader = spark.read.schema(schema).format("json")
-    records = _load(
-        reader.options(recursiveFileLookup=True, columnNameOfCorruptRecord="_unfit"), folder
-    )
-    return records.select(
-        "seq",
-        F.col("_metadata.file_path").alias("file"),
-        to_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
-        *(F.expr(f"IF(_unfit IS NULL, {name}, NULL) AS {name}") for name in FIELDS),
+    return _records_of(_load(spark.read.format("text").option("lineSep", "\n"), folder))
+
+
+def stream_records(spark: SparkSession, lake: Lake) -> DataFrame:
+    """`read_records` as a stream of the files that appear.
+
+    A file that upkeep has replaced meanwhile is passed over, since its lines come in a new one.
+    """
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS, ignoreMissingFiles=True)
+    return union_all(
+        _records_of(
+            reader.text(f"{lake.bronze(family)}/[^_.]*", lineSep="\n", recursiveFileLookup=True)
+        ).withColumn("family", F.lit(family))
+        for family in lake.families
     )
 
 
@@ -177,6 +186,24 @@ def read_gold(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark.read.schema(GOLD_SCHEMA).format("parquet"), folder)
 
 
+def read_report(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The stored ranking, in order. Raises `LayerError` if the folder is missing."""
+    reader = spark.read.schema(REPORT_SCHEMA).format("parquet")
+    return _load(reader, lake.report()).orderBy("report_rank")
+
+
+def _records_of(lines: DataFrame) -> DataFrame:
+    line = F.col("value")
+    parsed = lines.where(line.rlike(r"\S")).select(
+        record_seq(line).alias("seq"),
+        F.col("_metadata.file_path").alias("file"),
+        to_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
+        line,
+    )
+    decoded = parsed.withColumn("record", computed_once(decode_record(line)))
+    return decoded.select("seq", "file", "landed_at", "record.*")
+
+
 def _check_folder_name(name: str) -> None:
     """Topics and families can come from the data, and must not lead out of their folder."""
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
@@ -185,6 +212,6 @@ def _check_folder_name(name: str) -> None:
 
 def _load(reader: DataFrameReader, folder: str) -> DataFrame:
     try:
-        return reader.load(folder)
+        return reader.load(folder, recursiveFileLookup=True)
     except AnalysisException as error:
         raise LayerError(folder) from error

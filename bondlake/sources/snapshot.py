@@ -26,6 +26,7 @@ from bondlake.schema import (
     TABLE_PREFIX,
     TIMESTAMP,
     struct_of,
+    types_of,
 )
 from bondlake.scratch import scratch_folder
 from bondlake.sources.deliveries import chosen_files
@@ -35,6 +36,7 @@ from bondlake.sources.storage import Folder
 
 # Where a replay of the snapshot pauses, unless the caller names another moment.
 YEAR_START = datetime(2026, 1, 1)
+MID_JANUARY = datetime(2026, 1, 15)
 
 EXTRACT_SCHEMAS = {
     "csv_files": struct_of(
@@ -47,6 +49,9 @@ EXTRACT_SCHEMAS = {
     ),
     "csv_lines": struct_of(file_id=LONG, line_no=LONG, raw_line=BinaryType()),
     **{TABLE_PREFIX + family: SOURCE_SCHEMA for family in FAMILIES},
+    "source_inserts": struct_of(
+        insert_id=LONG, source_table=STRING, visible_at=TIMESTAMP, **types_of(SOURCE_SCHEMA)
+    ),
     "capture_cursors": struct_of(
         commit_id=LONG, source_table=STRING, committed_at=TIMESTAMP, cursor_at=TIMESTAMP
     ),
@@ -85,6 +90,10 @@ class Snapshot:
         """The rows of all source tables, with their `family`."""
         return per_family(self.spark, FAMILIES, SOURCE_SCHEMA, self._source)
 
+    def pending_inserts(self) -> DataFrame:
+        """The rows that writers add to the source tables next, and when each becomes visible."""
+        return self._read("source_inserts")
+
     def cursor_history(self) -> DataFrame:
         """Every position that change capture has saved."""
         return self._read("capture_cursors")
@@ -109,11 +118,7 @@ class Snapshot:
     def restore_bronze(self) -> Lake:
         """A scratch lake whose Bronze folders hold the records as JSON Lines."""
         lake = self.scratch_lake()
-        run_each(
-            self.spark,
-            lake.families,
-            lambda family: write_records(self.bronze(family), f"{lake.bronze(family)}/restored"),
-        )
+        land_records(self.bronze(), lake, "restored")
         return lake
 
     def restore_source_tables(self, folder: str) -> dict[str, SourceTable]:
@@ -177,6 +182,15 @@ class Snapshot:
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
 
+def land_records(records: DataFrame, lake: Lake, name: str) -> None:
+    """Write records as JSON Lines to a new subfolder of their family's Bronze folder."""
+
+    def land(family: str) -> None:
+        write_records(records.where(F.col("family") == family), f"{lake.bronze(family)}/{name}")
+
+    run_each(records.sparkSession, lake.families, land)
+
+
 def instalments(rows: DataFrame, time_column: str, pauses: Sequence[datetime]) -> list[DataFrame]:
     """`rows` in the order of their arrival: those before each pause in turn, then the rest."""
     parts = []

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from bondlake.schema import (
 from bondlake.sources.storage import Folder
 from bondlake.sources.table import LakeTable
 
+_DERBY_VARCHAR = 32_672
+
 
 def conform(rows: DataFrame, default_stamp: datetime | None = None) -> DataFrame:
     """`rows` in the nine declared columns and types.
@@ -76,6 +79,14 @@ class SourceTable(ABC):
         """At least the rows stamped after `moment`; for None, all."""
         return self.read()
 
+    def stamp_counts(self, moment: datetime | None) -> DataFrame:
+        """Each `dt_update` after `moment`, or for None each at all, with its rows as `copies`."""
+        stamp = F.col("dt_update")
+        stamped = self.read_since(moment).where(
+            stamp.isNotNull() if moment is None else stamp > timestamp(moment)
+        )
+        return stamped.groupBy(stamp).agg(F.count("*").alias("copies"))
+
 
 class SourceStore(ABC):
     """The place where the source tables are."""
@@ -146,9 +157,25 @@ class FolderTable(SourceTable):
         if not self._table.version():
             raise FileNotFoundError(f"There is no source table in {self._path}")
         rows = self._table.read()
-        if moment is not None:
-            rows = rows.where(F.col("stamp_micros") > epoch_micros(timestamp(moment)))
-        return rows.select(*FIELDS)
+        return rows.select(*FIELDS) if moment is None else self._stamped_after(rows, moment)
+
+    def version(self) -> int:
+        return self._table.version()
+
+    def has_changed(self, earlier: int, later: int) -> bool:
+        return self._table.folders(earlier) != self._table.folders(later)
+
+    def changes(
+        self, earlier: int, later: int, moment: datetime | None
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The rows written between two versions, and any that they took the place of.
+
+        Both are limited to rows with a stamp, and if there is a `moment` to those after it.
+        """
+        table = self._table
+        added = self._stamped_after(table.load(table.added_between(earlier, later)), moment)
+        replaced = table.replaced_between(earlier, later)
+        return added, self._stamped_after(table.load(replaced), moment) if replaced else None
 
     def read_around(self, quotes: DataFrame) -> DataFrame:
         months = self._table.partitions_of(self._with_month(quotes))
@@ -174,6 +201,12 @@ class FolderTable(SourceTable):
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return self._with_month(rows).withColumn("stamp_micros", epoch_micros(F.col("dt_update")))
 
+    @staticmethod
+    def _stamped_after(rows: DataFrame, moment: datetime | None) -> DataFrame:
+        stamp = F.col("stamp_micros")
+        wanted = stamp.isNotNull() if moment is None else stamp > epoch_micros(timestamp(moment))
+        return rows.where(wanted).select(*FIELDS)
+
     @staticmethod
     def _with_month(rows: DataFrame) -> DataFrame:
         return rows.withColumn("quote_month", month_start(F.col("data_base")))
@@ -258,16 +291,15 @@ class DatabaseTable(SourceTable):
             raise ValueError(f"{name!r} is not a plain table name")
         self.name = name
         self._store = store
-        self._ranges: list[str] = []
+        self._is_derby = store.url.startswith("jdbc:derby:")
 
     def create(self) -> None:
         if self._exists():
             return
-        text_type = "CLOB" if self._store.url.startswith("jdbc:derby:") else "TEXT"
         types = {
             **dict.fromkeys(NUMBERS, "DOUBLE PRECISION"),
             **dict.fromkeys(DATES, "TIMESTAMP"),
-            "tipo": text_type,
+            "tipo": "CLOB" if self._is_derby else "TEXT",
             "dt_update": "TIMESTAMP DEFAULT CURRENT_TIMESTAMP",
         }
         columns = ", ".join(f"{_quoted(name)} {kind}" for name, kind in types.items())
@@ -278,13 +310,19 @@ class DatabaseTable(SourceTable):
         )
 
     def read(self) -> DataFrame:
-        store = self._store
-        # Finding the ranges scans the table, which a poll must not do. They stay complete.
-        self._ranges = self._ranges or self._date_ranges()
-        rows = store.spark.read.jdbc(
-            store.url, self.name, predicates=self._ranges or None, properties=store.options
+        return self._read_where("1 = 1")
+
+    def read_since(self, moment: datetime | None) -> DataFrame:
+        return self.read() if moment is None else self._read_where(_stamp_test(moment))
+
+    def stamp_counts(self, moment: datetime | None) -> DataFrame:
+        """The database counts, which it can do from its index."""
+        stamp = _quoted("dt_update")
+        counts = self._store.query(
+            f"SELECT {stamp}, COUNT(*) AS copies FROM {self.name}"
+            f" WHERE {_stamp_test(moment)} GROUP BY {stamp}"
         )
-        return conform(rows)
+        return counts.selectExpr("dt_update", "bigint(copies) AS copies")
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, self.name, "append")
@@ -295,15 +333,17 @@ class DatabaseTable(SourceTable):
 
     def upsert(self, rows: DataFrame) -> None:
         """Executors fill a staging table in parallel; one transaction then merges it."""
+        if self._is_derby and not rows.where(F.octet_length("tipo") > _DERBY_VARCHAR).isEmpty():
+            raise ValueError(f"Derby cannot compare bond names of over {_DERBY_VARCHAR} bytes")
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
         columns = ", ".join(map(_quoted, FIELDS))
         same_key = " AND ".join(
-            f"{_comparable(f'delivered.{_quoted(name)}', name)}"
-            f" = {_comparable(f'existing.{_quoted(name)}', name)}"
+            f"{self._comparable(f'delivered.{_quoted(name)}', name)}"
+            f" = {self._comparable(f'existing.{_quoted(name)}', name)}"
             for name in KEY
         )
         # A retried task may have staged its rows twice.
-        distinct_rows = ", ".join(_comparable(_quoted(name), name) for name in FIELDS)
+        distinct_rows = ", ".join(self._comparable(_quoted(name), name) for name in FIELDS)
         self._write(rows, staging, "errorifexists")
         try:
             self._store.execute(
@@ -322,22 +362,49 @@ class DatabaseTable(SourceTable):
             schema, _, table = name.rpartition(".")
             return catalog.getTables(None, schema or connection.getSchema(), table, None).next()
 
-    def _date_ranges(self) -> list[str]:
-        """Predicates on the quote date that cover every row once, one for each connection."""
-        column = _quoted("data_base")
-        bounds = f"SELECT MIN({column}) AS earliest, MAX({column}) AS latest FROM {self.name}"
-        first, last = self._store.query(bounds).first()
-        if first == last:
-            return []
-        parts = max(2, int(self._store.options["numPartitions"]))
-        cuts = [first + (last - first) * i / parts for i in range(1, parts)]
-        cuts = [f"'{cut.isoformat(' ', 'seconds')}'" for cut in cuts]
-        return [
+    def _read_where(self, test: str) -> DataFrame:
+        """The rows that pass a test, shared evenly among the connections.
+
+        They are split by quote date or, as for one day's load, by maturity if that is more even.
+        """
+        store = self._store
+        connections = int(store.options["numPartitions"])
+        share, ranges = self._date_ranges("data_base", test, connections)
+        if share > 2 / connections:
+            other = self._date_ranges("data_vencimento", test, connections)
+            share, ranges = min((share, ranges), other)
+        predicates = [f"{test} AND ({part})" for part in ranges] or [test]
+        reader = store.spark.read
+        rows = reader.jdbc(store.url, self.name, predicates=predicates, properties=store.options)
+        return conform(rows)
+
+    def _date_ranges(self, field: str, test: str, parts: int) -> tuple[float, list[str]]:
+        """Predicates on a date that cover every row once, after the largest day's share of rows."""
+        column = _quoted(field)
+        day = f"CAST({column} AS DATE)"
+        per_day = self._store.query(
+            f"SELECT {day} AS calendar_day, COUNT(*) AS quotes FROM {self.name}"
+            f" WHERE {test} AND {column} IS NOT NULL GROUP BY {day}"
+        )
+        counts = dict(sorted(per_day.collect()))
+        total = sum(counts.values())
+        first_days = {}
+        for date, before in zip(counts, accumulate(counts.values(), initial=0)):
+            first_days.setdefault((2 * before + counts[date]) * parts // (2 * total), date)
+        cuts = [f"'{date.isoformat()} 00:00:00'" for date in first_days.values()][1:]
+        if not cuts:
+            return float(total > 1), []
+        return max(counts.values()) / total, [
             f"{column} IS NULL OR {column} < {cuts[0]}",
             *(f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])),
             f"{column} >= {cuts[-1]}",
         ]
 
+    def _comparable(self, column: str, field: str) -> str:
+        """Derby cannot compare its unbounded text type."""
+        is_clob = self._is_derby and field == "tipo"
+        return f"CAST({column} AS VARCHAR({_DERBY_VARCHAR}))" if is_clob else column
+
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         spelt = rows.select(*FIELDS).toDF(*(JSON_NAMES[name] for name in FIELDS))
         spelt.write.jdbc(self._store.url, table, mode, self._store.options)
@@ -347,6 +414,9 @@ def _quoted(field: str) -> str:
     return f'"{JSON_NAMES[field]}"'
 
 
-def _comparable(column: str, field: str) -> str:
-    """Some databases cannot compare their unbounded text type."""
-    return f"CAST({column} AS VARCHAR(32000))" if field == "tipo" else column
+def _stamp_test(moment: datetime | None) -> str:
+    """SQL that is true for the rows stamped after `moment`, or for None at any time."""
+    stamp = _quoted("dt_update")
+    if moment is None:
+        return f"{stamp} IS NOT NULL"
+    return f"{stamp} > '{moment.isoformat(' ', 'microseconds')}'"

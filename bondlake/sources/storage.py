@@ -32,6 +32,9 @@ class Folder:
         """Whether the named entry exists, or without a name the folder itself."""
         return self._fs.exists(self._entry(name))
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._entry("")).isFile()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted relative paths that match a glob pattern, without hidden entries."""
         depth = pattern.count("/") + 1
@@ -46,17 +49,37 @@ class Folder:
         writes nothing, and only finishes the rename, which an object store does file by file.
         """
         claim = f"_claims/{name}"
+        if self.has(f"{claim}.absorbed"):
+            return
         if not self.has(claim):
-            self.publish_json(claim, self._write_hidden(write))
-        claimed = self.read_json(claim)
-        if self.has(name):
-            for left_behind in self.names(f"{claimed}/*"):
-                self._rename(left_behind, left_behind.replace(claimed, name))
-        elif self.has(claimed):
-            self._rename(claimed, name)
-        else:
+            self.publish_json(claim, self.stage(write))
+        if not self.reveal(self.read_json(claim), name):
             # It was published once, and someone has removed it since.
-            self._rename(self._write_hidden(write), name)
+            self.reveal(self.stage(write), name)
+
+    def stage(self, write: Callable[[str], None]) -> str:
+        """Have `write` fill a new hidden subfolder, and return its name."""
+        attempt = _hidden_name()
+        write(self.child(attempt))
+        return attempt
+
+    def reveal(self, staged: str, name: str) -> bool:
+        """Rename a staged folder, or finish renaming it. False if neither name exists."""
+        if not self.has(name):
+            return self.has(staged) and self._rename(staged, name)
+        for left_behind in self.names(f"{staged}/*"):
+            self._rename(left_behind, left_behind.replace(staged, name))
+        return True
+
+    def set_aside(self, name: str, shelf: str) -> None:
+        """Keep an entry whose content another has absorbed under `_superseded/<shelf>`.
+
+        Readers skip that folder, and `publish` will not make the entry again. This can be repeated.
+        """
+        if self.has(f"_claims/{name}") and not self.has(f"_claims/{name}.absorbed"):
+            self.publish_json(f"_claims/{name}.absorbed", shelf)
+        if self.has(name):
+            self._rename(name, f"_superseded/{shelf}/{name}")
 
     def read_published(self, schema: StructType) -> DataFrame:
         """The rows of all entries, which are Parquet folders; none if nothing is published yet."""
@@ -79,11 +102,6 @@ class Folder:
         finally:
             stream.close()
 
-    def _write_hidden(self, write: Callable[[str], None]) -> str:
-        attempt = _hidden_name()
-        write(self.child(attempt))
-        return attempt
-
     def _rename(self, old: str, new: str) -> bool:
         if self.has(new):
             return False

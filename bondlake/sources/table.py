@@ -57,11 +57,22 @@ class LakeTable:
         """The data folders that make up the table, now or at an earlier version."""
         return self._log.read(version).get("folders", [])
 
+    def partitions(self) -> set[Partition]:
+        return set(map(_partition_of, self.folders()))
+
     def retired_folders(self) -> list[str]:
         """Paths that the current version does not use. They can go while no job is running."""
         unused = set(self._folders_of("write=*")) - set(self.folders())
         return [self._data.child(folder) for folder in sorted(unused)]
 
+    def replaced_between(self, earlier: int, later: int) -> list[str]:
+        """The folders that went out of use between two versions, as far as they still exist."""
+        replaced = set(self.folders(earlier)) - set(self.folders(later))
+        return sorted(filter(self._data.has, replaced))
+
+    def added_between(self, earlier: int, later: int) -> list[str]:
+        return sorted(set(self.folders(later)) - set(self.folders(earlier)))
+
     def changed_since(self, version: int) -> set[Partition]:
         """The partitions that were written or emptied after `version`."""
         return set(map(_partition_of, set(self.folders()) ^ set(self.folders(version))))

@@ -1,7 +1,8 @@
 """Topics of JSON messages, on a Kafka broker or, without one, in folders."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +13,20 @@ from bondlake.functions.json_text import decode_record
 from bondlake.functions.times import timestamp, to_utc, utc_now
 from bondlake.schema import MESSAGE_SCHEMA, TOPIC_PREFIX
 from bondlake.settings import FILE_STREAM_OPTIONS
-from bondlake.sources.storage import Folder
+from bondlake.sources.storage import CommitLog, ConcurrentWriteError, Folder
+
+BATCH_MESSAGES = 100_000_000
 
 # `monotonically_increasing_id` counts the rows of a task in this many low bits.
 _ROW_BITS = 33
+_FILE_MESSAGES = 100_000
 
 
 class Topics(ABC):
     """A set of topics to publish to and to consume."""
 
+    exactly_once: bool
+
     @abstractmethod
     def publish(self, topic: str, messages: DataFrame, publication: str) -> None:
         """Send the column `payload`. A repeated attempt names the same `publication`."""
@@ -30,8 +36,8 @@ class Topics(ABC):
         """All messages so far, in `MESSAGE_SCHEMA`."""
 
     @abstractmethod
-    def read_stream(self) -> DataFrame:
-        """All messages, from the earliest on, as a stream in `MESSAGE_SCHEMA`."""
+    def read_stream(self, batch_messages: int = BATCH_MESSAGES) -> DataFrame:
+        """All messages, from the earliest on, as a stream whose batches are at most that large."""
 
 
 def open_topics(
@@ -54,35 +60,63 @@ def folder_stream(
 class FolderTopics(Topics):
     """Each publication is a Parquet folder that appears atomically and exactly once.
 
-    Every writing task is a topic partition. Offsets ascend, with a gap between publications.
+    Every writing task is a topic partition. One commit names a publication and each partition's
+    next offset, so offsets have no gaps and never repeat, even when old publications expire.
     """
 
+    exactly_once = True
+
     def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._options = options
+        self._options = dict(options or {})
+        self._file_messages = int(self._options.pop("maxRecordsPerFile", _FILE_MESSAGES))
 
     def publish(self, topic: str, messages: DataFrame, publication: str) -> None:
-        first_offset = len(self._folder.names()) << _ROW_BITS
-        numbered = messages.select(
-            F.lit(topic).alias("topic"),
-            F.spark_partition_id().cast("long").alias("topic_partition"),
-            (F.monotonically_increasing_id() % 2**_ROW_BITS + first_offset).alias("msg_offset"),
-            timestamp(utc_now()).alias("produced_at"),
-            "payload",
-        )
-        self._folder.publish(f"{topic}+{publication}", numbered.write.parquet)
+        name = f"{topic}+{publication}"
+        commits = CommitLog(self._spark, self._folder.child(f"_offsets/{topic}"))
+        while True:
+            version = commits.version()
+            if last := commits.read(version):
+                self._folder.reveal(last["staged"], last["name"])
+            if last.get("name") == name or self._folder.has(name):
+                return
+            offsets = last.get("next_offsets", {})
+            staged = self._folder.stage(self._writer(_numbered(messages, topic, offsets)))
+            offsets |= self._next_offsets(staged)
+            # Another publisher may have taken these offsets meanwhile. Then number them again.
+            with suppress(ConcurrentWriteError):
+                commits.commit({"name": name, "staged": staged, "next_offsets": offsets}, version)
+
+    def restore(self, messages: DataFrame, name: str) -> None:
+        """Add messages that have their topic and position already, to replay them."""
+        self._folder.publish(name, self._writer(messages.select(*MESSAGE_SCHEMA.names)))
 
     def read(self) -> DataFrame:
         return self._folder.read_published(MESSAGE_SCHEMA)
 
-    def read_stream(self) -> DataFrame:
-        return folder_stream(self._spark, self._folder.path, MESSAGE_SCHEMA, self._options)
+    def read_stream(self, batch_messages: int = BATCH_MESSAGES) -> DataFrame:
+        """Batches are whole files, whose size the option `maxRecordsPerFile` limits."""
+        if batch_messages < self._file_messages:
+            raise ValueError(f"A batch must hold a file's {self._file_messages} messages")
+        files = batch_messages // self._file_messages
+        options = {"maxFilesPerTrigger": str(files), **self._options}
+        return folder_stream(self._spark, self._folder.path, MESSAGE_SCHEMA, options)
+
+    def _writer(self, messages: DataFrame) -> Callable[[str], None]:
+        return messages.write.option("maxRecordsPerFile", self._file_messages).parquet
+
+    def _next_offsets(self, staged: str) -> dict[str, int]:
+        written = self._spark.read.schema(MESSAGE_SCHEMA).parquet(self._folder.child(f"{staged}/*"))
+        partitions = written.groupBy(F.col("topic_partition").cast("string"))
+        return dict(partitions.agg(F.max("msg_offset") + 1).collect())
 
 
 class KafkaTopics(Topics):
     """Needs the `spark-sql-kafka` package. Spark's Kafka sink delivers at least once."""
 
+    exactly_once = False
+
     def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
         self._spark = spark
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
@@ -94,8 +128,9 @@ class KafkaTopics(Topics):
     def read(self) -> DataFrame:
         return from_kafka(self._spark.read.load(format="kafka", **self._subscription()))
 
-    def read_stream(self) -> DataFrame:
-        return from_kafka(self._spark.readStream.load(format="kafka", **self._subscription()))
+    def read_stream(self, batch_messages: int = BATCH_MESSAGES) -> DataFrame:
+        options = {"maxOffsetsPerTrigger": str(batch_messages), **self._subscription()}
+        return from_kafka(self._spark.readStream.load(format="kafka", **options))
 
     def _subscription(self) -> dict[str, str]:
         defaults = {"startingOffsets": "earliest"}
@@ -119,3 +154,17 @@ def from_kafka(records: DataFrame) -> DataFrame:
         to_utc(F.col("timestamp")).alias("produced_at"),
         F.col("value").cast("string").alias("payload"),
     )
+
+
+def _numbered(messages: DataFrame, topic: str, next_offsets: Mapping[str, int]) -> DataFrame:
+    partition = F.spark_partition_id()
+    partitions = range(max(map(int, next_offsets), default=0) + 1)
+    first_offsets = ", ".join(f"{next_offsets.get(str(number), 0)}L" for number in partitions)
+    first_offset = F.zeroifnull(F.get(F.expr(f"array({first_offsets})"), partition))
+    return messages.select(
+        F.lit(topic).alias("topic"),
+        partition.cast("long").alias("topic_partition"),
+        (F.monotonically_increasing_id() % 2**_ROW_BITS + first_offset).alias("msg_offset"),
+        timestamp(utc_now()).alias("produced_at"),
+        "payload",
+    )

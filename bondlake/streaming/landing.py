@@ -1,6 +1,6 @@
 """Streams that append: raw messages into Bronze, and typed changes without their copies."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +25,13 @@ def land_topics(
     max_records_per_file: int = 1_000_000,
     redeliveries: bool = True,
     interval: str | None = None,
+    after_batch: Callable[[], object] | None = None,
 ) -> StreamingQuery:
     """Append each message, unparsed, as one line to its topic's Bronze folder, exactly once.
 
     `roots` is the lake's root, or a root for each topic that is to land. Empty payloads are
-    skipped. A source without `redeliveries` needs no state.
+    skipped. A source without `redeliveries` needs no state. A batch counts as done only when
+    `after_batch` has returned.
 
     Each micro-batch becomes a subfolder that appears whole or not at all. Unlike Spark's file
     sink this needs no log for readers to consult, so backfills can share the topic's folder.
@@ -50,6 +52,8 @@ def land_topics(
         with cached(rows):
             topics = [row.topic for row in rows.select("topic").distinct().collect()]
             run_each(rows.sparkSession, topics, land)
+        if after_batch:
+            after_batch()
 
     return start_stream(landing.select("topic", "payload"), write, checkpoint, interval)
 

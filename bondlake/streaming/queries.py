@@ -5,28 +5,28 @@ its checkpoint for the second, as it would be after an outage.
 """
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bondlake.plans.incremental import GoldStore, SilverStore
-from bondlake.schema import MESSAGE_ID, SILVER_SCHEMA
+from bondlake.plans.publishing import IncrementalLake
+from bondlake.plans.upkeep import tidy_bronze
+from bondlake.schema import FAMILIES, MESSAGE_ID, SILVER_SCHEMA
 from bondlake.scratch import scratch_folder
-from bondlake.settings import (
-    SHUFFLE_PARTITIONS,
-    STARTING_A_STREAM,
-    defaults,
-    listing_settings,
-    overridden,
-)
+from bondlake.settings import defaults, listing_settings
 from bondlake.sources.deliveries import chosen_files
-from bondlake.sources.lake import read_landed_lines
-from bondlake.sources.snapshot import YEAR_START, Snapshot, instalments
+from bondlake.sources.lake import Lake, family_of_topic, read_landed_lines
+from bondlake.sources.snapshot import MID_JANUARY, YEAR_START, Snapshot, instalments
 from bondlake.sources.storage import Folder
-from bondlake.sources.topics import folder_stream
+from bondlake.sources.topics import FolderTopics, folder_stream
 from bondlake.streaming import landing, layers, monitors
 from bondlake.streaming.inbox import InboxLoader
+from bondlake.streaming.live import run_lake
+
+_SMALL_FILE_RECORDS = 1000
 
 
 def topic_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +42,42 @@ def topic_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed_lines(spark, root)
 
 
+def bronze_folder_upkeep(
+    spark: SparkSession, data_dir: str, pause_at: datetime = MID_JANUARY
+) -> DataFrame:
+    """Land the topics in small files, purge and compact them at a pause, and land the rest.
+
+    Returns every line of the final folders. Their Silver is the same as without the upkeep.
+    """
+    root = scratch_folder(spark, "upkeep")
+    topics = FolderTopics(spark, f"{root}/topics")
+
+    def land(messages: DataFrame, name: str) -> None:
+        topics.restore(messages, name)
+        landing.land_topics(
+            topics.read_stream(), root, f"{root}/state", max_records_per_file=_SMALL_FILE_RECORDS
+        ).awaitTermination()
+
+    early, late = instalments(Snapshot(spark, data_dir).messages(), "produced_at", [pause_at])
+    land(early, "early")
+    tidy_bronze(spark, root, purge=True)
+    land(late, "late")
+    return read_landed_lines(spark, root)
+
+
+def stream_topics_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole lake live from the topics, and return the report that it keeps stored."""
+    messages, work = Snapshot(spark, data_dir).messages(), scratch_folder(spark, "live")
+    families = messages.select(family_of_topic(F.col("topic"))).distinct().collect()
+    lake = Lake.under(f"{work}/lake", sorted({*FAMILIES, *(name for (name,) in families if name)}))
+    topics, state = FolderTopics(spark, f"{work}/topics"), f"{work}/state"
+    layers = IncrementalLake(spark, lake, state)
+    for number, arrived in enumerate(_instalments(messages)):
+        topics.restore(arrived, f"instalment-{number}")
+        run_lake(topics, layers, state).awaitTermination()
+    return layers.update()
+
+
 def stream_drop_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward the topics' records without copies, and return all that were forwarded."""
     folder = scratch_folder(spark, "changes")
@@ -77,7 +113,7 @@ def stream_gold_live(spark: SparkSession, data_dir: str) -> DataFrame:
         [Snapshot(spark, data_dir).bronze()],
         lambda records, checkpoint: layers.maintain_gold(records, silver, gold, checkpoint),
     )
-    return gold.table.read().drop("updated_in")
+    return gold.read().drop("updated_in")
 
 
 def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,17 +166,12 @@ def _replay(tables: list[DataFrame], start: Callable[..., StreamingQuery]) -> No
     """Call `start(*streams, checkpoint)` once for each instalment of messages or Bronze records."""
     spark = tables[0].sparkSession
     work = scratch_folder(spark, "replay")
-    # State is never repartitioned, so it is sized now, while the whole volume is known.
-    splits = sum(rows.rdd.getNumPartitions() for rows in tables)
-    state_partitions = max(splits, spark.sparkContext.defaultParallelism)
     for number, parts in enumerate(zip(*map(_instalments, tables))):
         streams = []
         for source, rows in enumerate(parts):
             rows.write.parquet(f"{work}/source-{source}/instalment-{number}")
             streams.append(folder_stream(spark, f"{work}/source-{source}", rows.schema))
-        with STARTING_A_STREAM, overridden(spark, {SHUFFLE_PARTITIONS: state_partitions}):
-            query = start(*streams, f"{work}/checkpoint")
-        query.awaitTermination()
+        start(*streams, f"{work}/checkpoint").awaitTermination()
 
 
 def _instalments(rows: DataFrame) -> list[DataFrame]:

@@ -23,6 +23,7 @@ from bondlake.schema import (
     SOURCE_SCHEMA,
     TIMES,
 )
+from bondlake.sources.snapshot import EXTRACT_SCHEMAS
 from tests.support import HEADER, millis
 
 NAMES = [
@@ -53,6 +54,8 @@ def write_dirty_snapshot(folder: Path, seed: int = 7) -> Path:
     }
     for family in FAMILIES:
         tables[f"source_{family}"] = _source(dice, records, family), to_arrow_schema(SOURCE_SCHEMA)
+    inserts = _inserts(random.Random(seed), records)
+    tables["source_inserts"] = inserts, to_arrow_schema(EXTRACT_SCHEMAS["source_inserts"])
     for name, (rows, schema) in tables.items():
         dice.shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
@@ -110,6 +113,20 @@ def _source(dice: random.Random, records: list[dict], family: str) -> list[dict]
     return rows
 
 
+def _inserts(dice: random.Random, records: list[dict]) -> list[dict]:
+    """Rows with stamps old, new and null, which become visible in no order of their stamps."""
+    rows = [(family, row) for family in FAMILIES for row in _source(dice, records, family)[:300]]
+    return [
+        {
+            **row,
+            "insert_id": number,
+            "source_table": f"source_{family}",
+            "visible_at": datetime(2026, 1, 30) + timedelta(hours=dice.randrange(30)),
+        }
+        for number, (family, row) in enumerate(rows)
+    ]
+
+
 def _cursors(dice: random.Random) -> list[dict]:
     saved = [
         ("source_ipca", datetime(2026, 1, 9)),

@@ -4,20 +4,27 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from itertools import islice
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from bondlake.capture.continuous import TableWatcher, watch_tables
 from bondlake.capture.cursors import CursorLog
 from bondlake.capture.polling import poll, published_records
-from bondlake.sources.source_tables import open_store
-from bondlake.sources.table import LakeTable
+from bondlake.quality.delivery import offset_gaps
+from bondlake.sources.lake import read_landed_lines
+from bondlake.sources.source_tables import DatabaseStore, open_store
+from bondlake.sources.storage import Folder
 from bondlake.sources.topics import FolderTopics, KafkaTopics, from_kafka, open_topics
+from bondlake.streaming.landing import land_topics
 from tests.support import (
     IPCA_TOPIC,
     NOON,
     SimulatedCrash,
     column,
     crash,
+    data_files,
     payload,
     source_row,
     source_rows,
@@ -95,6 +102,57 @@ def test_a_folder_table_skips_the_rows_before_the_cursor(spark, tmp_path):
     assert scan.metrics().apply("numOutputRows").value() == 1
 
 
+def test_every_query_of_a_database_poll_carries_the_cursor(spark, database, tmp_path, monkeypatch):
+    capture = Capture(spark, database, tmp_path)
+    capture.commit(NOON, "old")
+    capture.poll()
+    maturities = (datetime(2030 + i % 3, 1, 1) for i in range(9))
+    rows = (source_row(data_vencimento=day, dt_update=NOON + MINUTE) for day in maturities)
+    capture.table.append(source_rows(spark, *rows))
+
+    def query(store, sql):
+        queries.append(sql)
+        return plain_query(store, sql)
+
+    def jdbc(reader, *arguments, predicates, **options):
+        scans.extend(predicates)
+        return plain_jdbc(reader, *arguments, predicates=predicates, **options)
+
+    queries, scans, plain_query, plain_jdbc = [], [], DatabaseStore.query, DataFrameReader.jdbc
+    monkeypatch.setattr(DatabaseStore, "query", query)
+    monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
+    assert Capture(spark, database, tmp_path).poll() == 9
+    assert all(f"\"dt_update\" > '{NOON}.000000'" in sql for sql in queries + scans)
+    assert len(scans) == 3
+
+
+def test_offsets_have_no_gaps_and_outlive_old_publications(spark, tmp_path):
+    capture = Capture(spark, open_store(spark, f"{tmp_path}/tables"), tmp_path)
+
+    def publish(*minutes):
+        for minute in minutes:
+            capture.commit(NOON + minute * MINUTE, *"abc")
+            capture.poll()
+        land_topics(capture.topics.read_stream(), str(tmp_path), f"{tmp_path}/state").awaitTermination()
+
+    publish(0, 1, 2)
+    assert offset_gaps(capture.topics.read()).count() == 0
+    oldest = min((tmp_path / "topics").glob(f"{IPCA_TOPIC}*"))
+    oldest.rename(tmp_path / "expired")
+    publish(3)
+    assert read_landed_lines(spark, str(tmp_path)).count() == 12
+
+
+def test_a_publication_that_stopped_after_its_commit_keeps_its_offsets(spark, tmp_path, monkeypatch):
+    topics, rows = open_topics(spark, str(tmp_path)), spark.sql("SELECT '{}' AS payload")
+    with monkeypatch.context() as patch, pytest.raises(SimulatedCrash):
+        patch.setattr(Folder, "reveal", crash)
+        topics.publish("t", rows, "first")
+    for name in ("second", "first"):
+        topics.publish("t", rows, name)
+    assert column(topics.read(), "msg_offset") == [0, 1]
+
+
 def test_a_cursor_is_adopted_only_once(capture):
     capture.cursors().adopt(NOON)
     capture.cursors().adopt(None)
@@ -144,30 +202,53 @@ def test_a_watcher_keeps_up_with_a_load_that_commits_while_it_polls(capture):
     assert capture.sent() == "aabbccddeeffgghh" + "z" * 8
 
 
-def test_a_watcher_forgets_the_rows_of_settled_loads(spark, capture):
+def test_a_load_of_many_hours_is_published_once_across_a_pause_and_a_restart(capture):
     watcher = capture.watcher()
-    capture.commit(NOON, "a")
+    for minutes, name in [(0, "a"), (8, "b"), (16, "c"), (17, "c"), (600, "d"), (601, "e")]:
+        capture.seconds = 60 * minutes
+        if name == "d":
+            capture.commit(NOON + 60 * MINUTE, "later")
+            watcher.poll()
+            watcher = capture.watcher()
+            watcher.poll()
+        capture.commit(NOON, name)
+        watcher.poll()
+    capture.seconds += 600
+    watcher.poll()
+    assert capture.sent() == "abccdelater"
+
+
+def test_one_new_row_writes_about_one_row_of_state(capture):
+    watcher = capture.watcher()
+    capture.commit(NOON, *map(str, range(200)))
     watcher.poll()
-    capture.seconds = 599
+    before = data_files(capture.cursor_folder)
+    capture.commit(NOON, "new")
     watcher.poll()
-    assert capture.cursors().position.cursor is None
+    written = data_files(capture.cursor_folder) - before
+    assert sum(pq.read_metadata(path).num_rows for path in written) <= 2
+    assert capture.topics.read().count() == 201
+
 
-    capture.commit(NOON, "b")
-    capture.commit(NOON + MINUTE, "c")
-    capture.seconds = 600
+def test_a_watcher_sends_of_a_rewritten_table_only_what_is_new(spark, capture):
+    watcher = capture.watcher()
+    capture.commit(NOON, "a", "b")
     watcher.poll()
-    assert capture.cursors().position.cursor == NOON
-    capture.watcher().poll()
-    unsettled = LakeTable(spark, f"{capture.cursors().path}/unsettled", capture.table.read().schema)
-    assert (capture.sent(), column(unsettled.read(), "tipo")) == ("abc", ["c"])
+    capture.table.upsert(source_rows(spark, source_row(tipo="b", dt_update=NOON + MINUTE)))
+    watcher.poll()
+    assert capture.sent() == "abb"
 
 
 def test_a_watcher_resends_the_stamp_of_an_adopted_cursor(capture):
     capture.commit(NOON - MICROSECOND, "old")
     capture.commit(NOON, "a")
     capture.cursors().adopt(NOON)
+    for _ in range(2):
+        capture.watcher().poll()
+        assert capture.sent() == "a"
+    capture.commit(NOON - MINUTE, "backdated")
     capture.watcher().poll()
-    assert capture.sent() == "a"
+    assert capture.sent() == "abackdated"
 
 
 def test_watching_keeps_to_its_interval(spark, capture):
@@ -183,3 +264,26 @@ def test_kafka_records_become_messages(spark):
         SELECT 't' AS topic, 2 AS partition, 7L AS offset, timestamp_seconds(60) AS timestamp,
                binary('{"é":1}') AS value""")
     assert tuples(from_kafka(records)) == [("t", 2, 7, datetime(1970, 1, 1, 0, 1), '{"é":1}')]
+
+
+def test_the_options_for_a_broker(spark, monkeypatch):
+    def record_options(_, **options):
+        seen.append(options)
+        crash()
+
+    seen, broker = [], {"kafka.bootstrap.servers": "broker.invalid:9092"}
+    for kind, method in [(DataFrameReader, "load"), (DataStreamReader, "load")]:
+        monkeypatch.setattr(kind, method, record_options)
+    monkeypatch.setattr(DataFrameWriter, "options", record_options)
+    usual = open_topics(spark, "kafka://broker.invalid:9092")
+    own = open_topics(spark, "kafka://broker.invalid:9092", {"subscribe": "t"})
+    rows = spark.sql("SELECT '{}' AS payload")
+    for use in (usual.read, lambda: own.read_stream(500), lambda: usual.publish("t", rows, "first")):
+        with pytest.raises(SimulatedCrash):
+            use()
+    reading = {**broker, "format": "kafka", "startingOffsets": "earliest"}
+    assert seen == [
+        {**reading, "subscribePattern": "postgres-.*"},
+        {**reading, "subscribe": "t", "maxOffsetsPerTrigger": "500"},
+        {**broker, "topic": "t"},
+    ]

@@ -33,6 +33,23 @@ def test_the_stages_one_by_one(run, tmp_path):
     assert (tmp_path / "other" / "raw-data" / "kafka" / "postgres-fixed").is_dir()
 
 
+def test_landing_compacting_and_updating_equal_a_full_refresh(run, tmp_path):
+    topics, lake = "--topics ~/topics", "--lake ~/lake --state ~/state"
+    write_csv(tmp_path / "later.csv", csv_line(price="777,70"))
+    for file in ("quotes.csv", "later.csv"):
+        run(f"ingest --files ~/{file} --store ~/db --quarantine ~/bad")
+        run(f"capture --store ~/db {topics} --state ~/state")
+        run(f"land {topics} {lake} --unique-offsets")
+        run("compact --lake ~/lake --purge")
+        stored_report = run(f"update {lake}")
+    report, counts = run("report --lake ~/lake"), run("readback --lake ~/lake")
+    assert report.index("777.7") < report.index("250.5")
+
+    assert run("refresh --lake ~/lake").startswith(stored_report)
+    assert (run("report --lake ~/lake"), run("readback --lake ~/lake")) == (report, counts)
+    assert "250.5" not in run(f"sync-deletes --store ~/db {lake}")
+
+
 def test_the_streams(run, tmp_path):
     write_csv(tmp_path / "inbox" / "monday.csv", csv_line(price="250,50"), csv_line(price=""))
     assert "|monday.csv|2 " in run("inbox --folder ~/inbox --target ~/db --state ~/state")

@@ -16,12 +16,13 @@ from bondlake.ingest import archive, export, loads, source_checks
 from bondlake.ingest.backfill import backfill
 from bondlake.ingest.queries import source_preview
 from bondlake.plans.silver import to_silver
+from bondlake.quality.freshness import delivery_changes
 from bondlake.schema import CSV_NAMES, FIELDS, JSON_NAMES
 from bondlake.sources.deliveries import NoReadableSourceError, open_deliveries
 from bondlake.sources.lake import Lake, read_bronze
 from bondlake.sources.quote_files import parse_lines
 from bondlake.sources.snapshot import Snapshot
-from bondlake.sources.source_tables import DatabaseStore, conform, open_store
+from bondlake.sources.source_tables import DatabaseStore, DatabaseTable, conform, open_store
 from bondlake.sources.storage import CommitLog
 from tests.support import (
     HEADER,
@@ -110,6 +111,15 @@ def test_an_upsert_restamps_only_what_changed(load, store):
         ]
 
 
+def test_the_new_keys_of_all_deliveries_are_what_an_upsert_inserts(spark, dirty_snapshot, tmp_path):
+    tables = loads.family_tables(open_store(spark, f"{tmp_path}/tables"))
+    lines = Snapshot(spark, str(dirty_snapshot)).delivered_lines()
+    with loads.screened_quotes(lines, f"{tmp_path}/bad") as quotes:
+        upserts = loads.upsert_into_tables(quotes, tables, NOON)
+        new_keys = delivery_changes(quotes).groupBy("family").sum("new_keys").collect()
+    assert dict(new_keys) == {family: upsert.inserted for family, upsert in upserts.items()}
+
+
 def test_a_stop_in_mid_upsert_loses_no_key(load, store, monkeypatch):
     def fail_after_the_first(database, first, *others):
         with database.transaction() as connection:
@@ -143,7 +153,7 @@ def test_a_replaced_database_table_keeps_its_default(spark, database):
 
 
 def test_a_database_is_read_in_parallel_with_the_cursor_pushed_down(spark, database):
-    days = [None, *(datetime(2025, 6, day) for day in range(1, 11))]
+    days = [None, *(datetime(2025, 6, day) for day in range(1, 10)), datetime(2925, 6, 10)]
     rows = source_rows(spark, *(source_row(data_base=day, dt_update=day) for day in days))
     table = database.table("quotes")
     table.create()
@@ -191,12 +201,60 @@ def test_each_delivery_falls_back_by_itself(spark, tmp_path):
     assert delivered_names(spark, portal, mirror) == ["mirror 2", "mirror 3", "portal 1"]
 
 
-def test_an_empty_location_leaves_the_tables_as_they_are(spark, load, store, tmp_path):
+def test_a_folder_and_a_single_file_never_load_one_delivery_twice(spark, tmp_path):
+    write_csv(tmp_path / "portal" / "q 1.csv", csv_line("portal"))
+    copy = write_csv(tmp_path / "mirror" / "q 1.csv", csv_line("copy"))
+    assert delivered_names(spark, tmp_path / "portal", copy) == ["portal"]
+    assert delivered_names(spark, copy, tmp_path / "portal") == ["copy"]
+
+
+def test_one_unreadable_file_makes_its_whole_delivery_fall_back(spark, tmp_path):
+    for place in ("portal", "mirror"):
+        for name in "ab":
+            write_csv(tmp_path / place / "monday" / f"{name}.csv", csv_line(f"{place} {name}"))
+    # A checksum that does not match, made up for the test, fails the read of a plain file.
+    (tmp_path / "portal" / "monday" / ".b.csv.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(4))
+    assert delivered_names(spark, tmp_path / "portal", tmp_path / "mirror") == ["mirror a", "mirror b"]
+
+
+def test_bad_files_cost_no_further_passes(spark, tmp_path):
+    def jobs(bad_files):
+        folder = tmp_path / str(bad_files)
+        write_csv(folder / "good.csv", csv_line("good"))
+        for number in range(bad_files):
+            (folder / f"{number}.csv.gz").write_bytes(b"made up for the test")
+        spark.sparkContext.setJobGroup(str(folder), "opening")
+        with open_deliveries(spark, [str(folder)]) as lines:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+            assert lines.count() == 2
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(folder)))
+
+    assert jobs(1) == jobs(6)
+
+
+def test_a_load_without_quotes_empties_the_tables_only_on_request(spark, load, store, tmp_path):
     load(csv_line())
     (tmp_path / "inbox").mkdir()
-    tables = loads.family_tables(store)
-    counts = loads.ingest_files(spark, [str(tmp_path / "inbox")], tables, str(tmp_path / "bad"))
-    assert counts == {"ipca": 1, "pre": 0}
+    (tmp_path / "page.csv").write_text("<html>An error page, made up for the test</html>")
+    target = (loads.family_tables(store), str(tmp_path / "bad"))
+    for location, strict in [("inbox", False), ("page.csv", True)]:
+        with pytest.raises(loads.EmptyLoadError):
+            loads.ingest_files(spark, [str(tmp_path / location)], *target, strict=strict)
+    assert store.read("source_ipca").count() == 1
+    counts = loads.ingest_files(spark, [str(tmp_path / "inbox")], *target, allow_empty=True)
+    assert counts == {"ipca": 0, "pre": 0}
+
+
+def test_an_upsert_never_cuts_a_name(spark, database, monkeypatch):
+    rows = source_rows(spark, source_row(tipo="x" * 40_000))
+    with pytest.raises(ValueError, match="Derby cannot compare"):
+        database.table("quotes").upsert(rows)
+
+    statements = []
+    monkeypatch.setattr(DatabaseTable, "_write", lambda *_: None)
+    monkeypatch.setattr(DatabaseStore, "execute", lambda _, *sql: statements.extend(sql))
+    open_store(spark, "jdbc:postgresql://db.invalid/quotes").table("quotes").upsert(rows)
+    assert len(statements) == 3 and "CAST" not in " ".join(statements)
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path, configure):

@@ -3,15 +3,17 @@ import math
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from bondlake.ingest.loads import EmptyLoadError
 from bondlake.operators.verification import VerificationError
 from bondlake.plans import chain, gold, history, refresh
 from bondlake.plans.incremental import GoldStore, SilverStore
 from bondlake.plans.maintenance import BronzeArchive
 from bondlake.plans.silver import Funnel, build_silver, to_silver
-from bondlake.schema import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
+from bondlake.schema import BRONZE_SCHEMA, FIELDS, GOLD_SCHEMA, SILVER_SCHEMA
 from bondlake.sources.lake import (
     Lake,
     LayerError,
@@ -24,7 +26,7 @@ from bondlake.sources.snapshot import Snapshot
 from bondlake.sources.source_tables import open_store
 from bondlake.sources.storage import CommitLog
 from bondlake.sources.table import LakeTable
-from bondlake.sources.topics import open_topics
+from bondlake.sources.topics import open_topics, with_records
 from tests.support import (
     SimulatedCrash,
     assert_same_rows,
@@ -33,6 +35,8 @@ from tests.support import (
     crash,
     csv_line,
     data_files,
+    message,
+    messages,
     millis,
     payload,
     record,
@@ -114,6 +118,30 @@ def test_a_bronze_line_that_does_not_fit_is_invalid_as_a_whole(spark, tmp_path):
     assert build_silver(records, Lake.under(str(tmp_path)), "pre") == Funnel(3, 2, 0, 1)
 
 
+def test_batch_and_live_silver_read_a_line_by_one_rule(spark, tmp_path):
+    # The doubtful lines are made up for the test.
+    whole = payload()
+    unfit = [f"[{whole}]", f"{whole} junk", whole * 2, whole.replace('"', "'")]
+    unfit += [payload(tipo=7), payload(pucompramanha="NaN")]
+    lines = [*unfit, f" {whole}\r", whole.replace("{", '{"extra": [1], ')]
+    (tmp_path / "landed.json").write_text("\n".join(lines))
+    live = with_records(messages(spark, *map(message, range(len(lines)), lines)))
+    batch = read_bronze(spark, str(tmp_path))
+    assert tuples(batch, *FIELDS) == tuples(live, *FIELDS)
+    assert column(batch, "pucompramanha") == [None] * 6 + [100.0] * 2
+
+
+def test_the_whole_report_is_stored_in_order(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    lake = Lake.under(str(tmp_path), ["ipca"])
+    quotes = (record(tipo=f"bond {price}", pucompramanha=float(price)) for price in range(50))
+    write_records(bronze(spark, *quotes), lake.bronze("ipca"))
+    refresh.refresh_lake(spark, lake)
+    stored = pq.read_table(lake.report())
+    assert stored["report_rank"].to_pylist() == list(range(1, 51))
+    assert stored["media_pucompramanha"].to_pylist() == list(range(49, -1, -1))
+
+
 def test_a_refresh_after_a_failure_gives_the_whole_lake(spark, lake, monkeypatch, caplog):
     with monkeypatch.context() as patch, pytest.raises(SimulatedCrash):
         patch.setattr(refresh, "build_gold", crash)
@@ -148,7 +176,7 @@ def run_pipeline(spark, tmp_path):
         store, lake = open_store(spark, f"{tmp_path}/db"), Lake.under(str(tmp_path))
         topics = open_topics(spark, f"{tmp_path}/topics")
         pipeline = chain.Pipeline(spark, store, topics, lake, f"{tmp_path}/state")
-        return tuples(pipeline.run([f"{tmp_path}/files"]))
+        return tuples(pipeline.run([f"{tmp_path}/files"]).drop("report_rank", "family"))
 
     write_csv(tmp_path / "files" / "1.csv", csv_line(), csv_line(day="03/06/2025", price="101,01"))
     return run
@@ -169,6 +197,24 @@ def test_the_pipeline_notices_records_that_did_not_land(run_pipeline, monkeypatc
         run_pipeline()
 
 
+def test_the_pipeline_notices_records_that_landed_twice(run_pipeline, monkeypatch):
+    def carry_twice(spark, store, topics, lake, state_folder):
+        carry(spark, store, topics, lake, state_folder)
+        chain.land_pending(topics, lake, f"{state_folder}/again")
+
+    carry = chain.carry_to_bronze
+    monkeypatch.setattr(chain, "carry_to_bronze", carry_twice)
+    with pytest.raises(VerificationError, match="but found 4"):
+        run_pipeline()
+
+
+def test_the_pipeline_does_not_load_an_error_page(run_pipeline, tmp_path):
+    (tmp_path / "files" / "1.csv").write_text("<html>\nmade up for the test\n</html>")
+    with pytest.raises(EmptyLoadError):
+        run_pipeline()
+    assert not (tmp_path / "db").exists()
+
+
 def test_a_later_delivery_wins_in_the_next_run(run_pipeline, tmp_path):
     run_pipeline()
     write_csv(tmp_path / "files" / "2.csv", csv_line(price="1,01"))
@@ -186,7 +232,7 @@ def test_merging_in_any_order_equals_a_rebuild(spark, dirty_records, tmp_path):
     rebuilt = to_silver(records)
     assert_same_rows(tuples(silver.read(), *SILVER_SCHEMA.names), rebuilt.collect())
     assert_same_rows(
-        tuples(stored_gold.table.read(), *GOLD_SCHEMA.names), gold.to_gold(rebuilt).collect()
+        tuples(stored_gold.read(), *GOLD_SCHEMA.names), gold.to_gold(rebuilt).collect()
     )
 
 
@@ -218,7 +264,7 @@ def test_only_changed_folders_and_names_are_rewritten(spark, silver, correction,
     assert silver.merge(correction, "bronze", 1) == {("ipca", "2025-06-01")}
     stored_gold.refresh()
     assert set(may_files) < set(silver.read().inputFiles())
-    assert tuples(stored_gold.table.read(), "tipo", "max_pucompra", "updated_in") == [
+    assert tuples(stored_gold.read(), "tipo", "max_pucompra", "updated_in") == [
         ("A", 100.0, 1),
         ("B", 50.0, 2),
     ]
@@ -229,7 +275,22 @@ def test_only_changed_folders_and_names_are_rewritten(spark, silver, correction,
     assert data_files(tmp_path) == files
 
 
-@pytest.mark.parametrize("commits_before_the_crash", [0, 1, 2])
+def test_the_other_buckets_of_gold_are_neither_read_nor_rewritten(spark, silver, correction, tmp_path):
+    stored_gold = GoldStore(spark, f"{tmp_path}/gold", silver)
+    stored_gold.refresh()
+    before = data_files(tmp_path / "gold")
+    (other,) = (path for path in before if pq.ParquetFile(path).read()["tipo"].to_pylist() == ["A"])
+    content = other.read_bytes()
+    other.write_text("unreadable, made up for the test")
+
+    silver.merge(correction, "bronze", 1)
+    GoldStore(spark, f"{tmp_path}/gold", silver, buckets=3).refresh()
+    other.write_bytes(content)
+    assert len(data_files(tmp_path / "gold") - before) == 1
+    assert tuples(stored_gold.read(), "tipo", "max_pucompra") == [("A", 100.0), ("B", 50.0)]
+
+
+@pytest.mark.parametrize("commits_before_the_crash", [0, 1])
 def test_a_restart_in_mid_update_ends_in_the_same_gold(
     spark, silver, correction, tmp_path, monkeypatch, commits_before_the_crash
 ):
@@ -244,7 +305,7 @@ def test_a_restart_in_mid_update_ends_in_the_same_gold(
         patch.setattr(CommitLog, "commit", lambda *arguments: next(outcomes)(*arguments))
         update()
     update()
-    assert column(stored_gold.table.read(), "max_pucompra") == [50.0, 100.0]
+    assert column(stored_gold.read(), "max_pucompra") == [50.0, 100.0]
 
 
 def test_deleted_rows_leave_silver_and_gold_and_are_logged(spark, silver, tmp_path):
@@ -258,7 +319,7 @@ def test_deleted_rows_leave_silver_and_gold_and_are_logged(spark, silver, tmp_pa
     assert column(silver.read(), "tipo") == ["A"]
     assert spark.read.parquet(f"{tmp_path}/log").count() == 2
     stored_gold.refresh()
-    assert tuples(stored_gold.table.read(), "tipo", "min_pucompra") == [("A", 100.0)]
+    assert tuples(stored_gold.read(), "tipo", "min_pucompra") == [("A", 100.0)]
 
 
 def test_odd_prices_leave_no_trace_in_later_months_of_the_history(spark):
@@ -275,6 +336,15 @@ def test_odd_prices_leave_no_trace_in_later_months_of_the_history(spark):
     )
 
 
+def test_the_history_ends_at_gold_after_an_enormous_typo_is_corrected(spark):
+    large = record(data_base=MAY, pucompramanha=2e9, landed_at=datetime(2025, 1, 1))
+    typo = record(pucompramanha=1e30, landed_at=datetime(2025, 1, 1))
+    corrected = record(dt_update=2000, landed_at=datetime(2025, 3, 1))
+    other = record(tipo="other", pucompramanha=None, landed_at=datetime(2025, 2, 1))
+    months = history.monthly_gold(bronze(spark, large, typo, corrected, other))
+    assert [row[-1] for row in tuples(months)] == [5e29, 5e29, 1000000050.0]
+
+
 @pytest.fixture
 def archive(spark, dirty_records, tmp_path):
     fragmented = BronzeArchive(spark, str(tmp_path))

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from bondlake.catalog import snapshot_queries
+from bondlake.quality import profile
+from bondlake.scratch import checkpoint
 from bondlake.sources.quote_files import parse_lines, rejected
 from bondlake.sources.snapshot import Snapshot
 
@@ -38,6 +40,7 @@ def plan_of(spark, sample, capsys, configure):
         ("implied_yield", 1),
         ("latest_quote_board", 1),
         ("earliest_quotes", 2),
+        ("gold_ranking", 2),
         ("clipped_mean_prices", 1),
         ("max_drawdown", 1),
         ("quote_forward_fill", 1),
@@ -56,13 +59,16 @@ def test_copies_are_dropped_before_the_shuffle(plan_of):
 
 
 def test_filters_and_columns_reach_the_scan(plan_of):
-    scan = re.search("FileScan.*", plan_of("gold_ranking"))[0]
-    assert "EqualTo(family,ipca), IsNotNull(pucompramanha), IsNotNull(puvendamanha)]" in scan
+    (scan,) = re.findall("FileScan.*", plan_of("gold_ranking"))
+    assert "[IsNotNull(pucompramanha), IsNotNull(puvendamanha)]" in scan
     assert "pubasemanha" not in scan and "landed_at" not in scan
 
 
-def test_names_are_normalised_only_after_they_are_counted(plan_of):
-    feeding_python = re.findall(r"ArrowEvalPython.*\n\W*(\w+)", plan_of("name_spelling_variants"))
+def test_names_are_normalised_once_and_only_after_they_are_counted(plan_of, monkeypatch):
+    stored = []
+    monkeypatch.setattr(profile, "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    assert not re.search("Python|FileScan", plan_of("name_spelling_variants"))
+    feeding_python = re.findall(r"ArrowEvalPython.*\n[\W\d]*(\w+)", plan_of(*stored))
     assert set(feeding_python) == {"HashAggregate"}
 
 
