@@ -68,8 +68,8 @@ def test_a_snapshot_of_the_whole_pipeline_passes_its_audits(spark, run, tmp_path
     write_csv(tmp_path / "files" / "quotes.csv", *tied_versions)
     places = "--files ~/missing ~/files --store ~/db --table ipca=linked --topics ~/topics"
     places += " --lake ~/lake --state ~/state"
-    report = run(f"run {places}")
-    assert "250.5" in report
+    assert "250.5" in run(f"run {places}")
+    report = run("report --lake ~/lake")
 
     run(f"snapshot {places} --output ~/snapshot")
     assert run("query --name gold_ranking --snapshot ~/snapshot") == report
