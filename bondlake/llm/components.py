@@ -39,4 +39,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a lesser neighbour has no other edge."""
     ends = edges.select(F.posexplode(F.array("label", "key")).alias("is_key", "node"))
-    return ends.groupBy("node").agg(F.expr("max(is_key) * count(*) AS n")).where("n > 1").count() == 0
+    nodes = ends.groupBy("node").agg(F.expr("max(is_key) = 1 AND count(*) > 1 AS is_inner"))
+    return nodes.where("is_inner").count() == 0

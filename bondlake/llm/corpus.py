@@ -38,9 +38,9 @@ class KeyedRows:
         if _holds_unique_integers(rows.select(F.col(id_column).alias("id"))):
             self._rows = rows.withColumn(self._key, F.col(id_column).cast("long"))
         else:
-            ordered = rows.orderBy(F.asc_nulls_last(id_column), *map(F.xxhash64, tie_breakers))
-            numbered = ordered.withColumn(self._key, F.monotonically_increasing_id())
-            self._rows = store(numbered, "numbered-rows")
+            # Numbering them first as they lie lets the sort split a large group of equal rows.
+            order = [F.asc_nulls_last(id_column), *map(F.xxhash64, tie_breakers), self._key]
+            self._rows = self._numbered(self._numbered(rows).orderBy(*order))
 
     def select(self, *columns: Column | str) -> DataFrame:
         """`key` and the given columns."""
@@ -62,6 +62,9 @@ class KeyedRows:
         joined = self._rows.join(packed, self._key, "left")
         return joined.withColumns(dict(columns)).drop(self._key, result)
 
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        return store(rows.withColumn(self._key, F.monotonically_increasing_id()), "numbered-rows")
+
 
 class Corpus(KeyedRows):
     """Documents, with `doc_id` and `text`. `texts` has `key` and the UTF-8 bytes as `text`."""

@@ -36,7 +36,7 @@ def group_near_duplicates(
     band_size: int = 6,
     tile_bytes: int = 250_000,
 ) -> DataFrame:
-    """Put documents in one class if a chain of pairs with `threshold` similarity or more joins them.
+    """Put documents in one class if a chain of pairs, each similar by `threshold`, joins them.
 
     Every link is verified on the whole texts. A pair of similarity `s` is missed with probability
     `(1 - s ** band_size) ** bands`, by default 0.07% at 0.8. A task compares about `tile_bytes` of
@@ -60,8 +60,7 @@ def group_near_duplicates(
     labels = _classes(texts, matcher, tile_bytes)
     classes = digests.join(_labelled(originals, labels).drop("key"), "digest")
     results = _labelled(corpus.select(), classes.select("key", "label"))
-    keep = F.col("key") == F.col("label")
-    return corpus.attach(results.select("key", F.col("label").alias("class_id"), keep.alias("keep")))
+    return corpus.attach(results.selectExpr("key", "label AS class_id", "key = label AS keep"))
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -100,8 +100,8 @@ def pack_pieces(
         before = arrays.offsets_of(lengths[order])[:-1]
         offsets = before - before[np.searchsorted(bins, bins)]
         placed = rows.drop_columns(pool).take(order)
-        sequence_ids = bins * pools + rows[pool][0].as_py()
-        return placed.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        placed = placed.append_column("sequence_id", [bins * pools + rows[pool][0].as_py()])
+        return placed.append_column("offset", [offsets])
 
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
     dealt = pieces.withColumn(pool, F.pmod(F.xxhash64(*_identity(pieces)), F.lit(pools)))
@@ -150,9 +150,9 @@ def dot_product_bins(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndar
     if (demands > capacity[:, None]).any():
         raise ValueError(f"An item does not fit in an empty bin of {capacity}")
     weights = demands.mean(axis=1) / capacity.astype(float) ** 3
-    waiting, left = np.ones(demands.shape[1], bool), demands.shape[1]
+    waiting = np.ones(demands.shape[1], bool)
     order, bins, number = [], [], 0
-    while len(order) < left:
+    while len(order) < len(waiting):
         room, fitting = capacity, np.flatnonzero(waiting)
         while len(fitting):
             candidates = demands.take(fitting, axis=1)
@@ -165,7 +165,7 @@ def dot_product_bins(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndar
     return np.array(order), np.array(bins)
 
 
-def _identity(pieces: DataFrame) -> list:
+def _identity(pieces: DataFrame) -> list[Column | str]:
     """What tells pieces apart. Repeated rows differ only in their place in the stored files."""
     named = ["doc_id", "start"]
     if pieces.groupBy(*named).count().where("count > 1").isEmpty():

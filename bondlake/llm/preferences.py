@@ -41,10 +41,11 @@ class ChatTemplate:
         return F.array_join(F.transform(turns, spelt), "")
 
     def encode(self, encoder: WordwiseEncoder, conversations: pa.Array) -> pa.Array:
-        """The `ids` of lists of turns, and a `mask` on the assistant's texts and closing markers."""
+        """The `ids` of lists of turns, and a `mask` on each assistant's text and its closing."""
         turns = conversations.flatten()
         roles, count = turns.field("role"), len(turns)
-        ids, offsets = encoder.encode(pa.concat_arrays([roles, turns.field("text"), pa.array(["\n"])]))
+        texts = pa.concat_arrays([roles, turns.field("text"), pa.array(["\n"], roles.type)])
+        ids, offsets = encoder.encode(texts)
         ids = np.append(ids, encoder.vocabulary_size + np.arange(2)).astype(np.int32)
         offsets = np.append(offsets, offsets[-1] + np.arange(1, 3))
 
@@ -95,7 +96,8 @@ def format_preferences(
         compared = groups.running_sum(abreast, "differences", differs.cast("int"))
         step = F.struct("place", (F.col("differences") == 0).alias("shared"), *_SIDES)
         part = F.floor((F.col("place") - 1) / turns_per_row).alias("part")
-        return compared.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(step)).alias("steps"))
+        steps = F.sort_array(F.collect_list(step)).alias("steps")
+        return compared.groupBy("conv_id", part).agg(steps)
 
     by_place = OrderedGroups(["conv_id"], ["place"])
     rows = scan_groups(both, by_place, hot_keys(both, ["conv_id"]), parts)

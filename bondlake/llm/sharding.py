@@ -88,7 +88,7 @@ def assign_shards(docs: DataFrame, ring: Ring, ring_key: str = "doc_id") -> Data
     Rows with equal keys, null included, stand side by side in one shard unless it fills up among
     them. They are ordered by `doc_id`, and a repeated row gets a slot of its own.
 
-    Returns `docs` with `shard`, `slot` (gapless from 0) and `home_shard`, which differs from `shard`
+    Returns `docs` with `shard`, `slot` (gapless from 0) and `home_shard`, which is another shard
     for a row that overflowed. These replace columns of the same name. No rows give no rows.
     """
     keyed = KeyedRows(docs, "doc_id", ring_key)

@@ -133,4 +133,5 @@ def _exact_counts(texts: DataFrame, length: int, heavy: Broadcast) -> DataFrame:
             screened = hashes[heavy.value[_counter_of(hashes)]]
             yield pa.record_batch(list(np.unique(screened, return_counts=True)), ["hash", "df"])
 
-    return texts.mapInArrow(count, "hash long, df long").groupBy("hash").agg(F.sum("df").alias("df"))
+    partial = texts.mapInArrow(count, "hash long, df long")
+    return partial.groupBy("hash").agg(F.sum("df").alias("df"))

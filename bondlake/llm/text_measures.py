@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondlake.functions.binding import bind, computed_once
-from bondlake.llm.words import WORD
+
+# Anything between ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = """

@@ -6,14 +6,11 @@ import xxhash
 
 from bondlake.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
 
-# A word, for Spark's regular expressions: anything between ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
-
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words:
-    """The matches of `WORD` in some texts, numbered through all of them.
+    """What stands between ASCII white space in some texts, numbered through all of them.
 
     Word `i` is `data[starts[i]:ends[i]]`, and text `t` has the words from `offsets[t]` up to
     `offsets[t + 1]`.

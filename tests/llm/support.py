@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their working columns, and one that needs quoting.
-CLASHING_NAMES = ("key", "ROW_KEY", "row_result", "spans", "start", "count", "pool", "_range", "a.b")
+CLASHING_NAMES = ("key", "ROW_KEY", "row_result", "spans", "count", "pool", "_range", "a.b")
 
 
 def prose(seed: int, words: int) -> str:

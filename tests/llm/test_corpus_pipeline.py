@@ -42,7 +42,8 @@ def test_each_stage_acts_on_its_planted_case_and_leaves_the_rest(spark, tmp_path
         ids = [Counter(row["doc_id"] for row in rows) for rows in (before, after)]
         dropped[name], docs, before = sorted(ids[0] - ids[1]), result, after
     assert list(dropped.values()) == [[20, 21], [2, 22, 23], [26], [27]]
-    assert [row["text"] for row in after] == [*clean, f"{sentences(24, 20)}\n", f"\t{sentences(25, 20)}"]
+    shortened = [f"{sentences(24, 20)}\n", f"\t{sentences(25, 20)}"]
+    assert [row["text"] for row in after] == clean + shortened
     assert all(row["n_chars"] == len(row["text"]) and row["kept"] == "mine" for row in after)
     support.assert_clashing_columns_survive(after)
 

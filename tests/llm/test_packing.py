@@ -22,7 +22,7 @@ from bondlake.llm.queries import packed_pieces
 from bondlake.llm.tokens import DEFAULT_TOKENIZER, WordwiseEncoder
 from tests.llm import support
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", " ", "\x1c", "a", "Zed", "é", "'", "'s", "'ll"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "\x1c", "a", "Zed", "é", "'", "'s", "'ll"]
 FRAGMENTS += ["s", ".", "!?", "7", "42", "_", "@", "[", "`", "{", "\0", "語", "🙂", "<|endoftext|>"]
 
 

@@ -49,7 +49,8 @@ def test_prompt_and_completions_decode_to_both_conversations(
         [(i, turn, *said) for i, pair in enumerate(pairs) for turn, said in enumerate(pair[side])]
         for side in range(2)
     ]
-    result = format_preferences(*(turns(spark, *rows) for rows in sides), turns_per_row=turns_per_row)
+    chosen, rejected = (turns(spark, *rows) for rows in sides)
+    result = format_preferences(chosen, rejected, turns_per_row=turns_per_row)
     rows = support.in_order(result, "conv_id", "part")
     assert max(row["prompt_turns"] for row in rows) <= turns_per_row
 

@@ -81,10 +81,11 @@ def test_no_rows(spark):
     assert verdicts.docs.collect() == [] and 0.5 < verdicts.model.good_share < 1
 
 
-def test_the_query_counts_as_defined_and_agrees_with_unseen_labels(spark, data_root, quality_labels):
+def test_the_query_is_as_defined_and_agrees_with_unseen_labels(spark, data_root, quality_labels):
     sample = data_root / "sf0.01"
     result = quality_verdicts(spark, str(sample))
-    assert_matches_sql(result.drop("kept", "quality"), sample, sql_definition("base_quality_counts"))
-    judged = [row for row in result.collect() if row.doc_id in quality_labels and not row.base_failed]
+    counts = result.drop("kept", "quality")
+    assert_matches_sql(counts, sample, sql_definition("base_quality_counts"))
+    judged = [row for row in result.where("!base_failed").collect() if row.doc_id in quality_labels]
     outcomes = Counter((quality_labels[row.doc_id], row.kept) for row in judged)
     assert outcomes[0, False] > 10 and outcomes[0, True] == outcomes[1, False] == 0

@@ -36,7 +36,8 @@ def assert_balanced_and_gapless(rows: list[dict], shards: int) -> None:
 @pytest.mark.parametrize("ring", [Ring(7, virtual_nodes=5), Ring(5, virtual_nodes=1, slack=0.25)])
 def test_rows_overflow_clockwise_also_from_a_hot_key(spark, ring):
     docs = support.documents(spark, ["hot" if i % 3 == 0 else f"text {i}" for i in range(500)])
-    rows = support.in_order(assign_shards(docs.withColumn("point", F.xxhash64("text")), ring, "text"))
+    docs = docs.withColumn("point", F.xxhash64("text"))
+    rows = support.in_order(assign_shards(docs, ring, "text"))
     assert {row["doc_id"]: (row["shard"], row["slot"]) for row in rows} == brute_force(rows, ring)
     assert max(Counter(row["shard"] for row in rows).values()) == max(ring.capacities(500))
 
@@ -52,7 +53,8 @@ def test_one_more_shard_moves_few_rows(spark):
 def test_odd_rows(spark):
     texts = [None, None, "", "twice", "twice", "long " * 200_000]
     docs = support.documents(spark, texts, [None, 1, 2, 3, 3, None])
-    rows = support.in_order(assign_shards(support.with_clashing_columns(docs, "slot"), Ring(4), "text"))
+    docs = support.with_clashing_columns(docs, "slot")
+    rows = support.in_order(assign_shards(docs, Ring(4), "text"))
     assert Counter(row["text"] for row in rows) == Counter(texts)
     assert_balanced_and_gapless(rows, 4)
     support.assert_clashing_columns_survive(rows)

@@ -62,7 +62,8 @@ def test_runs_are_merged_stably(runs):
 
 
 @pytest.mark.parametrize(
-    ("length", "shard_bytes", "tie_bytes"), [(13, 90, 5000), (13, 90, 1), (5, 7, 60), (70, 300, 400)]
+    ("length", "shard_bytes", "tie_bytes"),
+    [(13, 90, 5000), (13, 90, 1), (5, 7, 60), (70, 300, 400)],
 )
 def test_repeats_across_shards_are_found_on_every_route(spark, length, shard_bytes, tie_bytes):
     rng = random.Random(length)

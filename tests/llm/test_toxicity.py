@@ -55,8 +55,8 @@ def test_odd_rows(spark):
     model = train_toxicity_model(support.with_clashing_columns(docs, "toxic"), marks)
 
     texts = [None, "", "IDIOT!", "IDIOT!", f"{support.prose(1, 200_000)}{' idiot' * 20_000}"]
-    docs = support.with_clashing_columns(support.documents(spark, texts, [0, 1, 2, 2, None]), "score")
-    rows = support.in_order(model.score(docs))
+    docs = support.documents(spark, texts, [0, 1, 2, 2, None])
+    rows = support.in_order(model.score(support.with_clashing_columns(docs, "score")))
     assert [row["predicted"] for row in rows] == [0, 0, 1, 1, 1]
     assert 0 < rows[0]["score"] == rows[1]["score"]
     support.assert_clashing_columns_survive(rows)
@@ -68,7 +68,8 @@ def test_no_rows(spark):
 
 
 def test_the_query_is_accurate_on_held_out_labels_and_blind_to_them(spark, data_root, tmp_path):
-    truth = {row["doc_id"]: row["toxic"] for row in support.sample_rows(data_root, "labels", "sf0.1")}
+    labelled = support.sample_rows(data_root, "labels", "sf0.1")
+    truth = {row["doc_id"]: row["toxic"] for row in labelled}
     held_out = {doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 5 == 0}
     # The held-out labels are given the wrong way round, which would spoil a model that read them.
     given = {"doc_id": list(truth), "toxic": [truth[i] ^ (i in held_out) for i in truth]}

@@ -76,7 +76,8 @@ def test_against_replaying_the_history_for_each_capture(spark, request, large):
         return bool(past) and max(past)[1]
 
     result = judge_captures(captures(spark, *pages), intervals(spark, *changes))
-    found = [[e["list_name"] for e in row["entries"]] for row in support.in_order(result, "page_id")]
+    rows = support.in_order(result, "page_id")
+    found = [[entry["list_name"] for entry in row["entries"]] for row in rows]
     assert found == [[name for name in "ab" if is_listed(name, *page[1:])] for page in pages]
 
 
