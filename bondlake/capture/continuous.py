@@ -216,6 +216,7 @@ class _CountFeed(_Feed):
             unsent = unsent.withColumn("kind", F.lit(_SENT))
             rows = rows.unionByName(unsent, allowMissingColumns=True)
         rows = self._state.load([]).unionByName(rows, allowMissingColumns=True)
+        self._state.merge_appends()
         version = self._state.version()
         staged = self._state.stage(rows.withColumn("stamp_micros", epoch_micros(rows.dt_update)))
         marks = {"folders": staged, "publication": unique_name("poll")}

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from bondlake.functions.routing import backfill_family
 from bondlake.functions.times import midnight_millis
-from bondlake.ingest.loads import screened_quotes
+from bondlake.ingest.loads import delivered_quotes
 from bondlake.operators.frames import fingerprint, run_each
 from bondlake.schema import DATES, FIELDS
-from bondlake.sources.deliveries import open_deliveries
 from bondlake.sources.lake import Lake, write_records
 from bondlake.sources.storage import Folder
 
@@ -50,10 +49,7 @@ def backfill(
     They go to a subfolder of each topic that is named after their content. So a rerun adds
     nothing, and neither landed records nor earlier backfills are overwritten.
     """
-    with (
-        open_deliveries(spark, locations) as lines,
-        screened_quotes(lines, quarantine_folder, strict) as quotes,
-    ):
+    with delivered_quotes(spark, locations, quarantine_folder, strict) as quotes:
         records = backfill_records(quotes, stamp_delay_days)
         summary = records.groupBy("family").agg(F.count("*"), fingerprint(FIELDS))
         contents = {family: (count, digest) for family, count, digest in summary.collect()}

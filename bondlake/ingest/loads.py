@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -68,10 +68,7 @@ def ingest_files(
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"The mode must be one of {', '.join(LOAD_MODES)}, not {mode!r}")
-    with (
-        open_deliveries(spark, locations) as lines,
-        screened_quotes(lines, quarantine_folder, strict) as quotes,
-    ):
+    with delivered_quotes(spark, locations, quarantine_folder, strict) as quotes:
         if mode == "replace" and not allow_empty:
             require_quotes(quotes, tables)
         LOAD_MODES[mode](quotes, tables, load_time or utc_now())
@@ -80,6 +77,21 @@ def ingest_files(
     return row_counts
 
 
+@contextmanager
+def delivered_quotes(
+    spark: SparkSession,
+    locations: Sequence[str],
+    quarantine_folder: str,
+    strict: bool = False,
+    fetch_log: DataFrame | None = None,
+) -> Iterator[DataFrame]:
+    """The `screened_quotes` of some deliveries. Their raw lines are let go once they are parsed."""
+    with ExitStack() as parsed:
+        with open_deliveries(spark, locations, fetch_log) as lines:
+            quotes = parsed.enter_context(screened_quotes(lines, quarantine_folder, strict))
+        yield quotes
+
+
 @contextmanager
 def screened_quotes(
     lines: DataFrame, quarantine_folder: str, strict: bool = False

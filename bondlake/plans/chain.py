@@ -1,6 +1,7 @@
 """The whole pipeline in one run: files, source tables, topics, Bronze, Silver, Gold, ranking."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,10 @@ from bondlake.capture.cursors import CursorLog, Position
 from bondlake.capture.transport import carry_to_bronze, land_pending
 from bondlake.functions.routing import loads_into
 from bondlake.functions.times import epoch_millis
-from bondlake.ingest.loads import family_tables, replace_tables, require_quotes, screened_quotes
+from bondlake.ingest.loads import delivered_quotes, family_tables, replace_tables, require_quotes
 from bondlake.operators.frames import run_each, side_by_side
 from bondlake.operators.verification import expect_count
 from bondlake.plans.refresh import build_layers, combined_gold, publish_report, verify_layers
-from bondlake.sources.deliveries import open_deliveries
 from bondlake.sources.lake import Lake, read_records
 from bondlake.sources.source_tables import SourceStore
 from bondlake.sources.storage import CommitLog, Folder
@@ -39,7 +39,10 @@ class Pipeline:
         self._progress = CommitLog(spark, f"{state_folder}/progress")
 
     def run(
-        self, locations: Sequence[str], fetch_log: DataFrame | None = None, allow_empty: bool = False
+        self,
+        locations: Sequence[str],
+        fetch_log: DataFrame | None = None,
+        allow_empty: bool = False,
     ) -> DataFrame:
         """Take the deliveries at `locations` through every stage, and return the stored report.
 
@@ -59,17 +62,14 @@ class Pipeline:
     ) -> dict[str, tuple[int, int | None]]:
         """Replace the source tables. Per family, return its rows and when Bronze last grew."""
         tables = family_tables(self._store, self._lake.tables)
-        with (
-            open_deliveries(self._spark, locations, fetch_log) as lines,
-            screened_quotes(lines, f"{self._state_folder}/quarantine") as quotes,
-        ):
+        rejects = f"{self._state_folder}/quarantine"
+        with delivered_quotes(self._spark, locations, rejects, fetch_log=fetch_log) as quotes:
             if not allow_empty:
                 require_quotes(quotes, tables)
             counts = (F.count_if(loads_into(name, F.col("tipo"))).alias(name) for name in tables)
             stamped = quotes.withColumnRenamed("fetched_at", "dt_update")
-            routed, _ = side_by_side(
-                self._spark, quotes.agg(*counts).first, lambda: replace_tables(stamped, tables, None)
-            )
+            replace = partial(replace_tables, stamped, tables, None)
+            routed, _ = side_by_side(self._spark, quotes.agg(*counts).first, replace)
         if Folder(self._spark, self._state_folder).has("cursors"):
             # What an earlier capture has published must not be counted as part of this load.
             land_pending(self._topics, self._lake, self._state_folder)

@@ -166,8 +166,9 @@ class GoldStore:
             names = changed.select(*_NAME, self._bucket())
             buckets = table.partitions_of(names)
             stored = table.read(buckets)
-            earlier = join_keys(stored, names, _NAME, "left_semi").select(*_NAME, F.inline("months"))
-            months = newest(earlier.unionByName(changed), _NAME_MONTH, ["updated_in"])
+            earlier = join_keys(stored, names, _NAME, "left_semi")
+            months = earlier.select(*_NAME, F.inline("months")).unionByName(changed)
+            months = newest(months, _NAME_MONTH, ["updated_in"])
             others = join_keys(stored, names, _NAME, "left_anti")
             table.replace(others.unionByName(self._totals(months)), buckets, marks)
 
@@ -176,8 +177,9 @@ class GoldStore:
         silver, is_new = self._silver, F.col("updated_in") > since
         subtotals = _monthly_subtotals(silver.table.read(silver.table.changed_since(since)))
         if silver.deletions.folders():
+            deleted = silver.deletions.read().where(is_new)
             subtotals = (
-                subtotals.unionByName(silver.deletions.read().where(is_new), allowMissingColumns=True)
+                subtotals.unionByName(deleted, allowMissingColumns=True)
                 .groupBy(*_NAME_MONTH)
                 .agg(*gold.combined_subtotals(), _last_update())
             )

@@ -47,7 +47,10 @@ class IncrementalLake:
         return self._publish()
 
     def sync_deletes(self, source_records: DataFrame) -> DataFrame:
-        """Remove the keys that the source tables no longer hold, and return the stored report."""
+        """Remove the keys that the source tables no longer hold, and return the stored report.
+
+        Bronze keeps their records, so run this again after a full refresh or a compaction.
+        """
         self.silver.delete_missing(source_records, f"{self._state_folder}/deleted")
         return self._publish()
 
@@ -66,7 +69,7 @@ class IncrementalLake:
             table, path_of, columns = layers[layer]
             folder = Folder(self._spark, path_of(family))
             since = before.get(layer, 0) if folder.has(_PARTITIONED) else 0
-            changed = {partition for partition in table.changed_since(since) if partition[0] == family}
+            changed = {part for part in table.changed_since(since) if part[0] == family}
             if changed or not since:
                 _overwrite(folder, table, changed, columns, whole=not since)
             return bool(changed) or not since

@@ -1,10 +1,12 @@
-"""Compacting and purging the Bronze folders themselves, line by line and without changing Silver."""
+"""Compacting and purging the Bronze folders themselves, without changing Silver."""
 
 import logging
 import math
 from dataclasses import dataclass
+from decimal import Decimal
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondlake.functions.binding import computed_once
@@ -25,10 +27,10 @@ log = logging.getLogger(__name__)
 class Upkeep:
     """What one topic's folder held before and after."""
 
-    files_before: int = 0
-    lines_before: int = 0
-    files_after: int = 0
-    lines_after: int = 0
+    files_before: int
+    lines_before: int
+    files_after: int
+    lines_after: int
 
 
 def tidy_bronze(
@@ -38,6 +40,7 @@ def tidy_bronze(
 
     Lines stay exactly as they landed, whoever wrote them. A `purge` drops the records that lack a
     price and those whose key has a valid record with a later stamp. Unreadable lines always stay.
+    Without it, the large files of earlier runs are neither read nor rewritten.
 
     The new files are verified, then shown, and only then are the old ones set aside in the topic's
     `_superseded` folder. A stop in between leaves lines twice, until the next run finishes the job.
@@ -55,8 +58,15 @@ def _tidy(folder: Folder, purge: bool, max_records_per_file: int) -> Upkeep:
     swaps = CommitLog(folder.spark, folder.child("_upkeep"))
     _finish_swap(folder, swaps)
     version, entries = swaps.version(), folder.names()
+    done = {
+        name: (files, count)
+        for name, (files, count) in swaps.read(version).get("compacted", {}).items()
+        if name in entries and not purge and count <= files * max_records_per_file < 2 * count
+    }
+    files, count = (sum(sizes[i] for sizes in done.values()) for i in range(2))
+    entries = [name for name in entries if name not in done]
     if not entries:
-        return Upkeep()
+        return Upkeep(files, count, files, count)
 
     with cached(_parsed_lines(folder, entries)) as lines:
         before = _census(lines)
@@ -69,20 +79,25 @@ def _tidy(folder: Folder, purge: bool, max_records_per_file: int) -> Upkeep:
     expect_count(f"lines in the new files of {folder.path}", after.lines, expected)
     if after.silver != before.silver:
         raise VerificationError(f"The new files of {folder.path} would change Silver")
-    swaps.commit({"staged": staged, "name": unique_name("compacted"), "replaces": entries}, version)
+    name = unique_name("compacted")
+    swap = {"staged": staged, "name": name, "replaces": entries}
+    swaps.commit({"swap": swap, "compacted": {**done, name: (after.files, after.lines)}}, version)
     _finish_swap(folder, swaps)
-    return Upkeep(before.files, before.lines, after.files, after.lines)
+    return Upkeep(
+        files + before.files, count + before.lines, files + after.files, count + after.lines
+    )
 
 
 def _finish_swap(folder: Folder, swaps: CommitLog) -> None:
     version = swaps.version()
-    if not (swap := swaps.read(version)):
+    state = swaps.read(version)
+    if not (swap := state.pop("swap", None)):
         return
     if not folder.reveal(swap["staged"], swap["name"]):
         raise VerificationError(f"The new files of {folder.path} have gone")
     for entry in swap["replaces"]:
         folder.set_aside(entry, shelf=swap["name"])
-    swaps.commit({}, version)
+    swaps.commit(state, version)
 
 
 def _parsed_lines(folder: Folder, entries: list[str]) -> DataFrame:
@@ -109,8 +124,16 @@ def _worth_keeping(lines: DataFrame) -> DataFrame:
     return current.unionByName(lines.where("unreadable"))
 
 
-def _census(lines: DataFrame) -> Row:
-    """The numbers of `files`, `lines` and lines `worth_keeping`, and a digest of their `silver`."""
+class _Census(NamedTuple):
+    """Some counts of a folder, and a digest of its Silver."""
+
+    files: int
+    lines: int
+    worth_keeping: int
+    silver: Decimal | None
+
+
+def _census(lines: DataFrame) -> _Census:
     per_stamp = lines.groupBy(*KEY, _stamp().alias("stamp")).agg(
         F.count("*").alias("copies"),
         F.max(F.when(has_prices(), F.struct(*VERSION, *NUMBERS))).alias("winner"),
@@ -120,4 +143,4 @@ def _census(lines: DataFrame) -> Row:
     copies, silver = current.agg(F.sum("copies"), fingerprint([*KEY, "winner"])).first()
     totals = lines.selectExpr("count(DISTINCT file)", "count(*)", "count_if(unreadable)").first()
     files, count, unreadable = totals
-    return Row(files=files, lines=count, worth_keeping=unreadable + (copies or 0), silver=silver)
+    return _Census(files, count, unreadable + (copies or 0), silver)

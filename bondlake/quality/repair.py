@@ -22,7 +22,7 @@ def repaired_messages(messages: DataFrame, aliases: Mapping[str, str]) -> DataFr
     """The messages that yield more when they are read leniently, with the record recovered.
 
     Three things are forgiven: a record inside a `payload` envelope, a field under one of its
-    `aliases` (which map other spellings to fields), and numbers or dates given as text. Text must be:
+    `aliases` (which map other spellings to fields), and numbers or dates given as this text:
 
     - for a number: digits with a decimal point or comma, or `nan` or nothing, which mean null;
     - for a time: `yyyy-MM-dd`, `d/M/yyyy`, or epoch milliseconds of 12 or 13 digits.

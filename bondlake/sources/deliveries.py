@@ -57,13 +57,14 @@ def open_deliveries(
     Lines come with their `delivery` and its `fetched_at`. That is the file's modification time,
     unless a `fetch_log` with these two columns gives another.
     """
-    is_file = dict(_reachable(spark, locations))
+    listings = list(_listings(spark, locations))
+    one_delivery = all(folder.is_file() for folder, _ in listings)
     with ExitStack() as caches:
         opened = []
-        for folder in is_file:
-            delivery = F.lit("") if all(is_file.values()) else _delivery_name(folder)
+        for folder, files in listings:
+            delivery = F.lit("") if one_delivery else _delivery_name(folder)
             found = [splits for _, splits in opened]
-            if lines_and_splits := _read_location(folder, delivery, found, caches):
+            if lines_and_splits := _read_location(folder, files, delivery, found, caches):
                 opened.append(lines_and_splits)
         if not opened:
             raise NoReadableSourceError(f"No quote file can be read in {', '.join(locations)}")
@@ -91,35 +92,36 @@ def numbered_lines(scanned: DataFrame, fetch_log: DataFrame | None = None) -> It
         yield _number(lines, _splits(lines), fetch_log)
 
 
-def _reachable(spark: SparkSession, locations: Sequence[str]) -> Iterator[tuple[Folder, bool]]:
+def _listings(spark: SparkSession, locations: Sequence[str]) -> Iterator[tuple[Folder, DataFrame]]:
+    """Each location that can be listed, with a row for each of its files."""
     for location in locations:
         try:
-            folder = Folder(spark, location)
-            yield folder, folder.is_file()
+            with defaults(spark, listing_settings(spark)):
+                reader = spark.read.options(recursiveFileLookup=True, **_TOLERANT)
+                files = reader.load(location, "binaryFile")
         except (AnalysisException, Py4JJavaError) as error:
             log.warning("Cannot open %s: %s", location, error)
+        else:
+            yield Folder(spark, location), files
 
 
 def _read_location(
-    location: Folder, delivery: Column, found: list[DataFrame], caches: ExitStack
+    location: Folder, files: DataFrame, delivery: Column, found: list[DataFrame], caches: ExitStack
 ) -> tuple[DataFrame, DataFrame] | None:
     """The cached lines, and the splits of the whole deliveries that are not `found` yet.
 
     The scan passes over what it cannot read. Comparing it with the listing shows where it did.
     """
-    spark = location.spark
-    with defaults(spark, listing_settings(spark)):
-        reader = spark.read.options(recursiveFileLookup=True, **_TOLERANT)
-        files = reader.load(location.path, "binaryFile").withColumn("delivery", delivery)
+    spark, files = location.spark, files.withColumn("delivery", delivery)
     needed, taken = F.lit(True), None
     if found:
         # Spark skips files by this filter, so a copy is all but never read unless it is needed.
         name_hash = F.pmod(F.hash("delivery"), F.lit(_NAME_HASHES))
         taken = union_all(found).select("delivery")
-        missing = files.join(taken, "delivery", "left_anti").agg(F.collect_set(name_hash)).first()[0]
-        if not missing:
+        missing = files.join(taken, "delivery", "left_anti")
+        if not (hashes := missing.agg(F.collect_set(name_hash)).first()[0]):
             return None
-        needed = name_hash.isin(missing)
+        needed = name_hash.isin(hashes)
 
     scanned = scan_files(location, spark.read.options(**_TOLERANT)).withColumn("delivery", delivery)
     lines = caches.enter_context(cached(_with_positions(scanned.where(needed))))
@@ -138,7 +140,7 @@ def _read_location(
 def _expectations(files: DataFrame) -> DataFrame:
     """Per listed file, the fewest bytes that a scan must find; null for a broken archive."""
     ending = F.substring_index("_metadata.file_name", ".", -1)
-    codec = F.try_element_at(F.map_from_arrays(F.lit([*_CODECS]), F.lit([*_CODECS.values()])), ending)
+    codec = F.map_from_arrays(F.lit([*_CODECS]), F.lit([*_CODECS.values()]))[ending]
     named = [F.col("_metadata.file_path").alias("file_id"), "delivery"]
 
     @F.arrow_udf("long")
@@ -155,7 +157,8 @@ def _expectations(files: DataFrame) -> DataFrame:
         return pa.array(map(size, archives, names.to_pylist()), pa.int64())
 
     listed = files.select(*named, F.when(codec.isNull(), F.col("length")).alias("size"))
-    return listed.union(files.where(codec.isNotNull()).select(*named, inflated_size("content", codec)))
+    inflated = files.where(codec.isNotNull()).select(*named, inflated_size("content", codec))
+    return listed.union(inflated)
 
 
 def _whole_deliveries(splits: DataFrame, files: DataFrame, taken: DataFrame | None) -> DataFrame:

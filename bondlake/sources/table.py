@@ -5,6 +5,7 @@ Here every write goes to new folders, and takes effect when a small commit file
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import Any
 from urllib.parse import unquote
@@ -19,6 +20,9 @@ from bondlake.sources.storage import CommitLog, Folder
 # The values of the partition columns, as text.
 Partition = tuple[str, ...]
 
+MERGE_FOLDERS = 32
+
+_MERGED = "-merged"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LOSSLESS_JSON = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -111,13 +115,35 @@ class LakeTable:
         return F.array_join(self.partition_values(), "\0").isin(wanted)
 
     def append(self, rows: DataFrame) -> None:
+        self.merge_appends()
         self.replace(rows, partitions=())
 
     def append_batch(self, rows: DataFrame, feed: str, batch: int) -> None:
         """Append a numbered batch of a feed, unless it was appended before a restart."""
         if batch > self.marks().get(feed, -1):
+            self.merge_appends()
             self.replace(rows, partitions=(), marks={feed: batch})
 
+    def merge_appends(self) -> None:
+        """Keep the list of folders short. This changes no row.
+
+        Where a partition has many folders that were merged equally often, they become one. So a
+        row is rewritten only a logarithmic number of times.
+        """
+        version, alike = self.version(), defaultdict(list)
+        for folder in self.folders(version):
+            alike[folder.split("/")[0].count(_MERGED), _partition_of(folder)].append(folder)
+        crowded = {key: folders for key, folders in alike.items() if len(folders) >= MERGE_FOLDERS}
+        if not crowded:
+            return
+        times, _ = min(crowded)
+        merged = [folder for key in crowded if key[0] == times for folder in crowded[key]]
+        rows = self.load(merged).hint("rebalance", *self.partition_by)
+        staged = self.stage(rows, suffix=_MERGED * (times + 1))
+        state = self._log.read(version)
+        kept = sorted(set(state["folders"]) - set(merged))
+        self._log.commit({**state, "folders": [*kept, *staged]}, version)
+
     def replace(
         self,
         rows: DataFrame,
@@ -154,9 +180,9 @@ class LakeTable:
         """`rows` gathered by partition, for few files. A large partition is split among tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def stage(self, rows: DataFrame, max_records_per_file: int = 0) -> list[str]:
+    def stage(self, rows: DataFrame, max_records_per_file: int = 0, suffix: str = "") -> list[str]:
         """Write `rows`, as they are partitioned, to folders that are not part of the table yet."""
-        name = f"write={uuid.uuid4().hex}"
+        name = f"write={uuid.uuid4().hex}{suffix}"
         rows.to(self.schema).write.save(
             self._data.child(name),
             format=self.file_format,

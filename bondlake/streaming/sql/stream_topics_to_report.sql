@@ -7,6 +7,6 @@ WITH grouped AS (
     ORDER BY dt_update DESC NULLS LAST, compramanha DESC NULLS LAST, vendamanha DESC NULLS LAST,
              pucompramanha DESC, puvendamanha DESC, pubasemanha DESC NULLS LAST)
 )
-SELECT row_number() OVER (ORDER BY media_pucompramanha DESC, tipo NULLS FIRST, family) AS report_rank,
-       family, tipo, total_registros, media_pucompramanha, media_taxacompra
+SELECT row_number() OVER (ORDER BY media_pucompramanha DESC, tipo NULLS FIRST, family)
+       AS report_rank, family, tipo, total_registros, media_pucompramanha, media_taxacompra
 FROM $gold_measures

@@ -133,7 +133,8 @@ def test_offsets_have_no_gaps_and_outlive_old_publications(spark, tmp_path):
         for minute in minutes:
             capture.commit(NOON + minute * MINUTE, *"abc")
             capture.poll()
-        land_topics(capture.topics.read_stream(), str(tmp_path), f"{tmp_path}/state").awaitTermination()
+        arriving = capture.topics.read_stream()
+        land_topics(arriving, str(tmp_path), f"{tmp_path}/state").awaitTermination()
 
     publish(0, 1, 2)
     assert offset_gaps(capture.topics.read()).count() == 0
@@ -143,7 +144,7 @@ def test_offsets_have_no_gaps_and_outlive_old_publications(spark, tmp_path):
     assert read_landed_lines(spark, str(tmp_path)).count() == 12
 
 
-def test_a_publication_that_stopped_after_its_commit_keeps_its_offsets(spark, tmp_path, monkeypatch):
+def test_a_publication_stopped_after_its_commit_keeps_its_offsets(spark, tmp_path, monkeypatch):
     topics, rows = open_topics(spark, str(tmp_path)), spark.sql("SELECT '{}' AS payload")
     with monkeypatch.context() as patch, pytest.raises(SimulatedCrash):
         patch.setattr(Folder, "reveal", crash)
@@ -278,7 +279,7 @@ def test_the_options_for_a_broker(spark, monkeypatch):
     usual = open_topics(spark, "kafka://broker.invalid:9092")
     own = open_topics(spark, "kafka://broker.invalid:9092", {"subscribe": "t"})
     rows = spark.sql("SELECT '{}' AS payload")
-    for use in (usual.read, lambda: own.read_stream(500), lambda: usual.publish("t", rows, "first")):
+    for use in (usual.read, lambda: own.read_stream(500), lambda: usual.publish("t", rows, "one")):
         with pytest.raises(SimulatedCrash):
             use()
     reading = {**broker, "format": "kafka", "startingOffsets": "earliest"}

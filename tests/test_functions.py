@@ -78,7 +78,8 @@ def test_exact_mean_equals_decimal_arithmetic(spark):
     for size in (1e9, 2e9, -2e9, 1e12):
         cents = (round(size * 100) + dice.randrange(-9999, 9999) for _ in range(200))
         groups += [[cent / 100, (cent + 1) / 100] for cent in cents]
-    groups += [[3e20, -3e20, 0.015], [1.5e24, 2.5e24], [1e30, -1e30, 2e9 + 0.015], [-5e18, 1e18, 1.0]]
+    groups += [[3e20, -3e20, 0.015], [1.5e24, 2.5e24]]
+    groups += [[1e30, -1e30, 2e9 + 0.015], [-5e18, 1e18, 1.0]]
     assert dict(exact_means(spark, groups)) == dict(enumerate(map(expected, groups)))
 
 

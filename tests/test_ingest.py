@@ -214,7 +214,8 @@ def test_one_unreadable_file_makes_its_whole_delivery_fall_back(spark, tmp_path)
             write_csv(tmp_path / place / "monday" / f"{name}.csv", csv_line(f"{place} {name}"))
     # A checksum that does not match, made up for the test, fails the read of a plain file.
     (tmp_path / "portal" / "monday" / ".b.csv.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(4))
-    assert delivered_names(spark, tmp_path / "portal", tmp_path / "mirror") == ["mirror a", "mirror b"]
+    names = delivered_names(spark, tmp_path / "portal", tmp_path / "mirror")
+    assert names == ["mirror a", "mirror b"]
 
 
 def test_bad_files_cost_no_further_passes(spark, tmp_path):

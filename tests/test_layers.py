@@ -275,7 +275,7 @@ def test_only_changed_folders_and_names_are_rewritten(spark, silver, correction,
     assert data_files(tmp_path) == files
 
 
-def test_the_other_buckets_of_gold_are_neither_read_nor_rewritten(spark, silver, correction, tmp_path):
+def test_other_gold_buckets_are_neither_read_nor_rewritten(spark, silver, correction, tmp_path):
     stored_gold = GoldStore(spark, f"{tmp_path}/gold", silver)
     stored_gold.refresh()
     before = data_files(tmp_path / "gold")

@@ -91,6 +91,15 @@ def test_compaction_keeps_every_line_and_a_purge_what_silver_needs(spark, root):
     assert column(read_landed_lines(spark, root), "line_text") == sorted(STAYING)
 
 
+def test_files_that_are_large_already_are_left_alone(spark, root, lake):
+    tidy_bronze(spark, root, max_records_per_file=5)
+    (compacted,) = Path(lake.bronze("ipca")).glob("compacted-*")
+    for name in ("a.json", "b.json"):
+        land(lake, name, payload())
+    assert tidy_bronze(spark, root, max_records_per_file=5) == {IPCA_TOPIC: Upkeep(4, 12, 3, 12)}
+    assert compacted.exists()
+
+
 @pytest.mark.parametrize("entries_set_aside", [0, 1])
 def test_a_stop_in_mid_upkeep_loses_no_line_and_a_rerun_doubles_none(
     spark, root, monkeypatch, entries_set_aside
@@ -148,7 +157,7 @@ def test_updates_survive_a_crash_a_full_refresh_and_emptied_folders(
     assert [len(rows) for rows in published(spark, lake)] == [1, 1, 1]
 
 
-def test_the_live_lake_takes_bounded_batches_and_equals_a_full_refresh(spark, lake, layers, tmp_path):
+def test_the_live_lake_takes_bounded_batches_and_equals_a_refresh(spark, lake, layers, tmp_path):
     topics = FolderTopics(spark, f"{tmp_path}/topics", {"maxRecordsPerFile": "4"})
     sent = [message(offset, line) for offset, line in enumerate(PURGED + STAYING)]
 

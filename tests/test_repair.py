@@ -38,7 +38,8 @@ def test_damaged_messages_give_back_their_record(spark):
         damaged().replace("PUVendaManha", "PU_Venda"): False,
         damaged(pucompramanha="100,00", puvendamanha="99.0"): True,
         damaged(compramanha="nan"): True,
-        damaged(data_base="2025-06-02", data_vencimento="1/1/2030", dt_update="1748865600000"): True,
+        damaged(data_base="2025-06-02", data_vencimento="1/1/2030"): True,
+        damaged(dt_update="1748865600000"): True,
         enveloped(damaged(pubasemanha="98").replace("PUBaseManha", "PU_Base")): False,
     }
     values = [original[name] for name in FIELDS]

@@ -83,6 +83,15 @@ def test_a_half_written_folder_stays_hidden(spark, tmp_path):
     assert tuples(folder.read_published(SCHEMA)) == ROWS
 
 
+def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("bondlake.sources.table.MERGE_FOLDERS", 2)
+    appended = LakeTable(spark, str(tmp_path), SCHEMA)
+    for batch in range(7):
+        appended.append_batch(local_frame(spark, ROWS, SCHEMA), "feed", batch)
+    assert len(appended.folders()) == 3 and appended.marks() == {"feed": 6}
+    assert tuples(appended.read()) == [row for row in ROWS for _ in range(7)]
+
+
 def test_a_claim_without_its_folder_does_not_block_a_rerun(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_json("_claims/batch", "_pending-long-gone")

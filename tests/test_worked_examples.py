@@ -43,7 +43,7 @@ def june(day: int) -> date:
 
 
 def quote(name: str | None, day: int, price: float | None = 100.0, **changes) -> dict:
-    return record(**{"tipo": name, "data_base": millis(june(day)), "pucompramanha": price, **changes})
+    return record(tipo=name, data_base=millis(june(day)), pucompramanha=price) | changes
 
 
 def series(name: str, *prices: float | None, **changes) -> list[dict]:
@@ -93,13 +93,16 @@ EXAMPLES = {
         records(
             series("A", 100.0, 0.0, NAN),
             [quote("A", 5, 90.0), quote("A", 5, 110.0, compramanha=5.25)],
-            [quote("A", 6, 55.0, compramanha=INF), quote("alone", 1), quote(None, 1), quote(None, 2)],
+            [quote("A", 6, 55.0, compramanha=INF)],
+            [quote("alone", 1), quote(None, 1), quote(None, 2)],
         ),
         "data_base previous_date price_return rate_change_bp",
         [(june(5), june(1), 0.1, 25.0), (june(6), june(5), -0.5, None)],
     ),
     "monthly_price_bars": Example(
-        records(series("A", -1.0, 20.0, 50.0, NAN, 10.0), [quote("A", 30, 40.0), quote("A", 31, 7.0)]),
+        records(
+            series("A", -1.0, 20.0, 50.0, NAN, 10.0), [quote("A", 30, 40.0), quote("A", 31, 7.0)]
+        ),
         "quote_month open_price high_price low_price close_price mean_price quote_count",
         [(june(1), 20.0, 50.0, 10.0, 40.0, 30.0, 4), (june(31), 7.0, 7.0, 7.0, 7.0, 7.0, 1)],
     ),
@@ -136,7 +139,9 @@ EXAMPLES = {
         [("A", june(2), june(4), 2)],
     ),
     "quote_forward_fill": Example(
-        records(series("A", NAN, None, None, 7.0, compramanha=None), [quote("B", 2), quote("B", 5)]),
+        records(
+            series("A", NAN, None, None, 7.0, compramanha=None), [quote("B", 2), quote("B", 5)]
+        ),
         "tipo trading_day data_base pucompramanha compramanha carried",
         [
             ("A", june(1), june(1), NAN, None, False),
@@ -232,7 +237,7 @@ EXAMPLES = {
         ),
         "row_rank tipo data_base dt_update",
         [(1, "undated", None, None), (2, "first", june(1), "1969-12-31 23:59:59")]
-        + [(rank, name, june(2), "1970-01-01 00:00:01") for rank, name in enumerate([None, *"Za"], 3)],
+        + [(i, name, june(2), "1970-01-01 00:00:01") for i, name in enumerate([None, *"Za"], 3)],
     ),
     "silver_as_of": Example(
         records(
@@ -328,7 +333,8 @@ EXAMPLES = {
     "bronze_column_profile": Example(
         records(
             [
-                record(tipo=name, compramanha=rate, vendamanha=None, data_vencimento=-5, data_base=7)
+                record(tipo=name, compramanha=rate, vendamanha=None)
+                | {"data_vencimento": -5, "data_base": 7}
                 for name, rate in [("é🙂", 0.0), ("ab", -0.0), ("ABC", NAN), (None, INF)]
             ]
         ),
@@ -355,11 +361,11 @@ EXAMPLES = {
     ),
     "name_spelling_variants": Example(
         records(
-            [quote(name, 1) for name in ("é x", "é x", " É\xa0 X", "e x", "b", "B", None, None)],
+            [quote(name, 1) for name in ("é x", "é x", " E\u0301\xa0 X", "e x", "b", "B", None)],
             [quote("B ", 1, family="pre")],
         ),
         "tipo normal_name record_count usual_tipo",
-        [("é x", "é x", 2, "é x"), (" É\xa0 X", "é x", 1, "é x")]
+        [("é x", "é x", 2, "é x"), (" E\u0301\xa0 X", "é x", 1, "é x")]
         + [("b", "b", 1, "B"), ("B", "b", 1, "B")],
     ),
     "bronze_json_scan": Example(
@@ -380,7 +386,8 @@ EXAMPLES = {
         ),
         "field_name inferred_type present_count null_count",
         [("a", "bigint", 2, 1), ("b", "double", 2, 0), ("c", "string", 2, 0), ("d", "string", 1, 1)]
-        + [("e", "struct", 1, 0), ("f", "array", 1, 0), ("g", "boolean", 1, 0), ("A", "double", 1, 0)],
+        + [("e", "struct", 1, 0), ("f", "array", 1, 0), ("g", "boolean", 1, 0)]
+        + [("A", "double", 1, 0)],
     ),
     "schema_drift_report": Example(
         topic(
@@ -400,13 +407,16 @@ EXAMPLES = {
     "delivery_revisions": Example(
         files(
             [csv_line("IPCA", price="1"), csv_line("IPCA", price=""), csv_line("IPCA Prefixado")],
-            [csv_line("IPCA", price="nan"), csv_line("IPCA Prefixado", price="2"), csv_line("Selic")],
+            [csv_line("IPCA", price="nan"), csv_line("IPCA Prefixado", price="2")],
+            [csv_line("Selic")],
         ),
         "family file_id new_keys repeated_keys revised_keys",
         [("ipca", 0, 2, 0, 0), ("pre", 0, 1, 0, 0), ("ipca", 1, 0, 1, 1), ("pre", 1, 0, 0, 1)],
     ),
     "stage_freshness": Example(
-        files([csv_line(day="09/06/2025")]) | topic(payload(), "?") | records(series("A", 1.0, None)),
+        files([csv_line(day="09/06/2025")])
+        | topic(payload(), "?")
+        | records(series("A", 1.0, None)),
         "family stage row_count days_behind",
         [("ipca", "files", 1, 0), ("ipca", "source", 0, None), ("ipca", "topic", 1, 7)]
         + [("ipca", "bronze", 2, 7), ("ipca", "silver", 1, 8)]
@@ -423,7 +433,8 @@ def results(request, spark, tmp_path_factory):
     def run(name: str) -> list:
         (root / name).mkdir()
         for table, schema in EXTRACT_SCHEMAS.items():
-            rows = pa.Table.from_pylist(EXAMPLES[name].tables.get(table, []), to_arrow_schema(schema))
+            given = EXAMPLES[name].tables.get(table, [])
+            rows = pa.Table.from_pylist(given, to_arrow_schema(schema))
             pq.write_table(rows, root / name / f"{table}.parquet")
         result = snapshot_queries()[name](spark, str(root / name))
         return result.select(*EXAMPLES[name].columns.split()).collect()
