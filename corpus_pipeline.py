@@ -5,6 +5,8 @@ documents, so the result of any stage is a corpus in its own right. A null text
 repeated row as a copy, and extra columns pass through unchanged, whatever their names.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,3 +78,12 @@ def _unwrapped(rows: DataFrame, like: DataFrame) -> DataFrame:
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("snapshot", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    session = SparkSession.builder.appName("corpus_pipeline").getOrCreate()
+    run(session, args.snapshot).write.parquet(args.output)
