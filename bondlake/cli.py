@@ -24,6 +24,7 @@ from bondlake.plans.publishing import IncrementalLake
 from bondlake.plans.refresh import combined_gold, readback, refresh_lake
 from bondlake.plans.upkeep import tidy_bronze
 from bondlake.schema import FAMILIES
+from bondlake.settings import SESSION_DEFAULTS
 from bondlake.sources.lake import Lake, read_silver
 from bondlake.sources.source_tables import SourceStore, open_store
 from bondlake.sources.topics import BATCH_MESSAGES, Topics, open_topics
@@ -272,7 +273,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("bondlake").setLevel(logging.INFO)
-    args.handler(SparkSession.builder.appName("bondlake").getOrCreate(), args)
+    builder = SparkSession.builder.appName("bondlake").config(map=SESSION_DEFAULTS)
+    args.handler(builder.getOrCreate(), args)
 
 
 def _store(spark: SparkSession, args: Namespace) -> SourceStore:

@@ -84,13 +84,15 @@ class Lookup:
 
     It is computed once and measured. Within the limit it is broadcast, and beyond it joined by
     `join_skewed`. Its size as JSON serves as a generous estimate of its size in memory.
+    Any further `measures`, which are named aggregates, are taken in the same pass.
     """
 
-    def __init__(self, table: DataFrame):
-        measured = Observation()
+    def __init__(self, table: DataFrame, *measures: Column):
+        observation = Observation()
         size = F.expr("zeroifnull(sum(octet_length(to_json(struct(*))))) AS bytes")
-        self.table = checkpoint(table.hint("rebalance").observe(measured, size))
-        self.is_small = measured.get["bytes"] <= BROADCAST_BYTES.of(table.sparkSession)
+        self.table = checkpoint(table.hint("rebalance").observe(observation, size, *measures))
+        self.measured = observation.get
+        self.is_small = self.measured["bytes"] <= BROADCAST_BYTES.of(table.sparkSession)
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         if self.is_small:

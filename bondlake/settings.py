@@ -9,6 +9,13 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Settings for a new session. A job is many short queries, which polls and batches repeat: this
+# keeps their compiled code, and spares every column expression a look at the Python stack.
+SESSION_DEFAULTS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # A backlog is cut into batches. Spark would by default skip a file a week older than the newest.
 FILE_STREAM_OPTIONS = {"maxFilesPerTrigger": "10000", "maxFileAge": "36500d"}
 

@@ -13,15 +13,14 @@ from contextlib import ExitStack, contextmanager
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from bondlake.functions.times import to_utc
 from bondlake.operators.frames import cached, union_all
 from bondlake.operators.ranking import first_per_group
-from bondlake.operators.skew import join_lookup
-from bondlake.scratch import checkpoint
+from bondlake.operators.skew import Lookup
 from bondlake.settings import defaults, listing_settings
 from bondlake.sources.storage import Folder
 
@@ -60,16 +59,21 @@ def open_deliveries(
     listings = list(_listings(spark, locations))
     one_delivery = all(folder.is_file() for folder, _ in listings)
     with ExitStack() as caches:
-        opened = []
+        opened, found = [], []
         for folder, files in listings:
             delivery = F.lit("") if one_delivery else _delivery_name(folder)
-            found = [splits for _, splits in opened]
-            if lines_and_splits := _read_location(folder, files, delivery, found, caches):
-                opened.append(lines_and_splits)
+            files = files.withColumn("delivery", delivery)
+            if (needed := _still_needed(files, found)) is None:
+                continue
+            scanned = scan_files(folder, spark.read.options(**_TOLERANT))
+            scanned = scanned.withColumn("delivery", delivery).where(needed)
+            lines = caches.enter_context(cached(_with_positions(scanned)))
+            if manifest := _checked_manifest(lines, files.where(needed), found, fetch_log):
+                opened.append(_number(lines, manifest))
+                found.append(manifest.table.where("is_whole").select("delivery"))
         if not opened:
             raise NoReadableSourceError(f"No quote file can be read in {', '.join(locations)}")
-        lines, splits = map(union_all, zip(*opened))
-        yield _number(lines, splits, fetch_log)
+        yield union_all(opened)
 
 
 def scan_files(location: Folder, reader: DataFrameReader | DataStreamReader) -> DataFrame:
@@ -89,7 +93,8 @@ def scan_files(location: Folder, reader: DataFrameReader | DataStreamReader) ->
 def numbered_lines(scanned: DataFrame, fetch_log: DataFrame | None = None) -> Iterator[DataFrame]:
     """The rows of `scan_files` in the form that `open_deliveries` gives."""
     with cached(_with_positions(scanned)) as lines:
-        yield _number(lines, _splits(lines), fetch_log)
+        splits = _splits(lines).withColumn("is_whole", F.lit(True))
+        yield _number(lines, Lookup(_placed(splits, fetch_log)))
 
 
 def _listings(spark: SparkSession, locations: Sequence[str]) -> Iterator[tuple[Folder, DataFrame]]:
@@ -105,36 +110,42 @@ def _listings(spark: SparkSession, locations: Sequence[str]) -> Iterator[tuple[F
             yield Folder(spark, location), files
 
 
-def _read_location(
-    location: Folder, files: DataFrame, delivery: Column, found: list[DataFrame], caches: ExitStack
-) -> tuple[DataFrame, DataFrame] | None:
-    """The cached lines, and the splits of the whole deliveries that are not `found` yet.
+def _still_needed(files: DataFrame, found: list[DataFrame]) -> Column | None:
+    """True for the deliveries that are not `found` yet, and for few others; None if there are none.
+
+    Spark skips files by this filter, so a copy is all but never read unless it is needed.
+    """
+    if not found:
+        return F.lit(True)
+    name_hash = F.pmod(F.hash("delivery"), F.lit(_NAME_HASHES))
+    missing = files.join(union_all(found), "delivery", "left_anti")
+    hashes = missing.agg(F.collect_set(name_hash)).first()[0]
+    return name_hash.isin(hashes) if hashes else None
+
+
+def _checked_manifest(
+    lines: DataFrame, files: DataFrame, found: list[DataFrame], fetch_log: DataFrame | None
+) -> Lookup | None:
+    """The splits of new deliveries, with whether each `is_whole`; None if there are only bad ones.
 
     The scan passes over what it cannot read. Comparing it with the listing shows where it did.
     """
-    spark, files = location.spark, files.withColumn("delivery", delivery)
-    needed, taken = F.lit(True), None
+    rows = _splits(lines).unionByName(_expectations(files), allowMissingColumns=True)
+    rows = rows.repartition("delivery")
     if found:
-        # Spark skips files by this filter, so a copy is all but never read unless it is needed.
-        name_hash = F.pmod(F.hash("delivery"), F.lit(_NAME_HASHES))
-        taken = union_all(found).select("delivery")
-        missing = files.join(taken, "delivery", "left_anti")
-        if not (hashes := missing.agg(F.collect_set(name_hash)).first()[0]):
-            return None
-        needed = name_hash.isin(hashes)
-
-    scanned = scan_files(location, spark.read.options(**_TOLERANT)).withColumn("delivery", delivery)
-    lines = caches.enter_context(cached(_with_positions(scanned.where(needed))))
-    splits = _whole_deliveries(_splits(lines), _expectations(files.where(needed)), taken)
-
-    tally = Observation()
-    counts = (F.expr("count_if(is_whole) AS whole"), F.expr("min_by(file_id, is_read) AS example"))
-    splits = checkpoint(splits.observe(tally, F.expr("count_if(!is_read) AS faults"), *counts))
-    if tally.get["faults"]:
-        log.warning("Cannot read all of %s, such as %s", location.path, tally.get["example"])
-    if tally.get["faults"] and not tally.get["whole"]:
-        return None
-    return lines, splits.where("is_whole AND line_count IS NOT NULL")
+        rows = rows.join(union_all(found), "delivery", "left_anti")
+    of_file = Window.partitionBy("delivery", "file_id")
+    # Spark's reader drops a byte-order mark.
+    is_read = F.sum("bytes").over(of_file) >= F.max("size").over(of_file) - len(codecs.BOM_UTF8)
+    rows = rows.withColumn("is_read", F.ifnull(is_read, F.lit(False)))
+    rows = rows.withColumn("is_whole", F.min("is_read").over(Window.partitionBy("delivery")))
+
+    bad_file = F.expr("min(IF(is_read, NULL, file_id)) AS bad_file")
+    manifest = Lookup(_placed(rows, fetch_log), bad_file, F.expr("count_if(is_whole) AS whole"))
+    if not manifest.measured["bad_file"]:
+        return manifest
+    log.warning("Some files cannot be read whole, such as %s", manifest.measured["bad_file"])
+    return manifest if manifest.measured["whole"] else None
 
 
 def _expectations(files: DataFrame) -> DataFrame:
@@ -161,19 +172,6 @@ def _expectations(files: DataFrame) -> DataFrame:
     return listed.union(inflated)
 
 
-def _whole_deliveries(splits: DataFrame, files: DataFrame, taken: DataFrame | None) -> DataFrame:
-    """Splits and files, with whether the file `is_read` to its end and its delivery `is_whole`."""
-    rows = splits.unionByName(files, allowMissingColumns=True).repartition("delivery")
-    if taken is not None:
-        rows = rows.join(taken, "delivery", "left_anti")
-    of_file = Window.partitionBy("delivery", "file_id")
-    # Spark's reader drops a byte-order mark.
-    is_read = F.sum("bytes").over(of_file) >= F.max("size").over(of_file) - len(codecs.BOM_UTF8)
-    return rows.withColumn("is_read", F.ifnull(is_read, F.lit(False))).withColumn(
-        "is_whole", F.min("is_read").over(Window.partitionBy("delivery"))
-    )
-
-
 def _delivery_name(location: Folder) -> Column:
     """The segment of a file's URI that follows the location, or else the last one."""
     scheme_and_host = r"\A[^/]*+(?://[^/]*+)?+"
@@ -194,15 +192,20 @@ def _splits(lines: DataFrame) -> DataFrame:
     )
 
 
-def _number(lines: DataFrame, splits: DataFrame, fetch_log: DataFrame | None) -> DataFrame:
+def _placed(splits: DataFrame, fetch_log: DataFrame | None) -> DataFrame:
     """Line numbers follow from the sizes of a file's splits, so no file is gathered in one task."""
-    if fetch_log is not None:
-        logged = fetch_log.groupBy("delivery").agg(F.max("fetched_at").alias("logged_at"))
-        splits = splits.join(logged, "delivery", "left")
-        splits = splits.withColumn("fetched_at", F.coalesce("logged_at", "fetched_at"))
-    lines_so_far = F.sum("line_count").over(Window.partitionBy("file_id").orderBy("split_start"))
-    shift = lines_so_far - F.col("line_count") - F.col("first_position") + 1
-    shifts = splits.select(*_SPLIT, "fetched_at", shift.alias("shift"))
-    return join_lookup(lines.drop("fetched_at"), shifts, _SPLIT).selectExpr(
+    so_far = Window.partitionBy("delivery", "file_id").orderBy("split_start")
+    before = F.sum("line_count").over(so_far) - F.col("line_count")
+    placed = splits.withColumn("shift", before + 1 - F.col("first_position"))
+    if fetch_log is None:
+        return placed
+    logged = fetch_log.groupBy("delivery").agg(F.max("fetched_at").alias("logged_at"))
+    dated = placed.join(logged, "delivery", "left")
+    return dated.withColumn("fetched_at", F.coalesce("logged_at", "fetched_at"))
+
+
+def _number(lines: DataFrame, manifest: Lookup) -> DataFrame:
+    whole = manifest.join(lines.drop("delivery", "fetched_at"), _SPLIT).where("is_whole")
+    return whole.selectExpr(
         "file_id", "position + shift AS line_no", "raw_line", "delivery", "fetched_at"
     )

@@ -7,7 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from bondlake.settings import BROADCAST_BYTES, HOT_KEY_PERCENT, HOT_KEY_ROWS, overridden
+from bondlake.settings import (
+    BROADCAST_BYTES,
+    HOT_KEY_PERCENT,
+    HOT_KEY_ROWS,
+    SESSION_DEFAULTS,
+    overridden,
+)
 from bondlake.sources.source_tables import SourceStore, open_store
 from tests.dirty_snapshot import write_dirty_snapshot
 from tests.planted_market import write_planted_market
@@ -18,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """The time zone is west of Greenwich, so that any dependence on it shifts a date."""
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
+        **SESSION_DEFAULTS,
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
