@@ -142,8 +142,8 @@ class GoldStore:
 
     def __init__(self, spark: SparkSession, path: str, silver: SilverStore, buckets: int = 16):
         self._silver = silver
-        self._buckets = buckets
-        schema = self._totals(_monthly_subtotals(silver.table.load([]))).schema.toNullable()
+        no_months = _monthly_subtotals(silver.table.load([]))
+        schema = _name_totals(no_months, buckets).schema.toNullable()
         self.table = LakeTable(spark, path, schema, ["family", "bucket"])
         self._buckets = self.table.marks().get("buckets", buckets)
 
@@ -159,18 +159,18 @@ class GoldStore:
             return
         marks = {_SILVER_VERSION: version, "buckets": self._buckets}
         if not table.folders():
-            table.replace(self._totals(self._changed_months(since)), marks=marks)
+            table.replace(_name_totals(self._changed_months(since), self._buckets), marks=marks)
             return
 
         with cached(self._changed_months(since)) as changed:
-            names = changed.select(*_NAME, self._bucket())
+            names = changed.select(*_NAME, _bucket(self._buckets))
             buckets = table.partitions_of(names)
             stored = table.read(buckets)
             earlier = join_keys(stored, names, _NAME, "left_semi")
             months = earlier.select(*_NAME, F.inline("months")).unionByName(changed)
             months = newest(months, _NAME_MONTH, ["updated_in"])
             others = join_keys(stored, names, _NAME, "left_anti")
-            table.replace(others.unionByName(self._totals(months)), buckets, marks)
+            table.replace(others.unionByName(_name_totals(months, self._buckets)), buckets, marks)
 
     def _changed_months(self, since: int) -> DataFrame:
         """The subtotals that changed after a version of Silver; null for an emptied month."""
@@ -185,16 +185,19 @@ class GoldStore:
             )
         return subtotals.where(is_new)
 
-    def _totals(self, months: DataFrame) -> DataFrame:
-        month = F.struct(*(name for name in months.columns if name not in _NAME))
-        names = months.where("total_registros IS NOT NULL").groupBy(*_NAME)
-        totals = names.agg(
-            *gold.combined_subtotals(), _last_update(), F.collect_list(month).alias("months")
-        )
-        return totals.select(*_NAME, *gold.measures(), "updated_in", "months", self._bucket())
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash("tipo"), F.lit(self._buckets)).alias("bucket")
+def _name_totals(months: DataFrame, buckets: int) -> DataFrame:
+    month = F.struct(*(name for name in months.columns if name not in _NAME))
+    totals = (
+        months.where("total_registros IS NOT NULL")
+        .groupBy(*_NAME)
+        .agg(*gold.combined_subtotals(), _last_update(), F.collect_list(month).alias("months"))
+    )
+    return totals.select(*_NAME, *gold.measures(), "updated_in", "months", _bucket(buckets))
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.hash("tipo"), F.lit(buckets)).alias("bucket")
 
 
 def _monthly_subtotals(silver: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from bondlake.plans.incremental import GoldStore, SilverStore
 from bondlake.plans.maintenance import BronzeArchive, landed_before
 from bondlake.plans.publishing import IncrementalLake
 from bondlake.schema import FAMILIES, FIELDS, SILVER_SCHEMA
-from bondlake.scratch import checkpoint, scratch_folder
+from bondlake.scratch import scratch_folder
 from bondlake.sources.lake import Lake, per_family, read_silver
 from bondlake.sources.snapshot import MID_JANUARY, YEAR_START, Snapshot, instalments, land_records
 from bondlake.sources.source_tables import open_store
@@ -79,16 +79,12 @@ def lake_incremental_refresh(
     snapshot, work = Snapshot(spark, data_dir), scratch_folder(spark, "incremental")
     lake = Lake.under(f"{work}/lake", snapshot.families() or FAMILIES)
     layers, reports = IncrementalLake(spark, lake, f"{work}/state"), []
-
-    def keep(report: DataFrame) -> None:
-        """The next run overwrites the stored report."""
-        reports.append(checkpoint(report.select(F.lit(len(reports) + 1).alias("run_no"), "*")))
-
     for number, records in enumerate(instalments(snapshot.bronze(), "landed_at", pauses)):
         land_records(records, lake, f"instalment-{number}")
-        keep(layers.update())
-    keep(layers.sync_deletes(to_records(snapshot.source_rows())))
-    return union_all(reports)
+        reports.append(layers.update())
+    reports.append(layers.sync_deletes(to_records(snapshot.source_rows())))
+    runs = enumerate(reports, 1)
+    return union_all(report.select(F.lit(number).alias("run_no"), "*") for number, report in runs)
 
 
 def csv_to_report(spark: SparkSession, data_dir: str) -> DataFrame:

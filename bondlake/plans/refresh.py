@@ -22,6 +22,7 @@ from bondlake.sources.lake import (
     read_gold,
     read_report,
     read_silver,
+    report_table,
 )
 
 log = logging.getLogger(__name__)
@@ -91,7 +92,8 @@ def publish_report(gold: DataFrame, lake: Lake) -> DataFrame:
     report = numbered(gold, order, "report_rank").select(*REPORT_SCHEMA.names)
     if not lake.families:
         return report
-    report.write.mode("overwrite").parquet(lake.report())
+    table = report_table(gold.sparkSession, lake)
+    table.commit(table.version(), table.stage(report), replacing=None)
     log.info("Wrote the ranking to %s", lake.report())
     return read_report(gold.sparkSession, lake)
 

@@ -29,6 +29,7 @@ from bondlake.schema import (
 )
 from bondlake.settings import FILE_STREAM_OPTIONS
 from bondlake.sources.storage import Folder
+from bondlake.sources.table import LakeTable
 
 BRONZE_FOLDER = "raw-data/kafka"
 
@@ -186,10 +187,17 @@ def read_gold(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark.read.schema(GOLD_SCHEMA).format("parquet"), folder)
 
 
+def report_table(spark: SparkSession, lake: Lake) -> LakeTable:
+    """Where the ranking is stored. A new one takes over at once, and earlier ones stay readable."""
+    return LakeTable(spark, lake.report(), REPORT_SCHEMA)
+
+
 def read_report(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The stored ranking, in order. Raises `LayerError` if the folder is missing."""
-    reader = spark.read.schema(REPORT_SCHEMA).format("parquet")
-    return _load(reader, lake.report()).orderBy("report_rank")
+    """The stored ranking, in order. Raises `LayerError` if there is none."""
+    table = report_table(spark, lake)
+    if not table.version():
+        raise LayerError(lake.report())
+    return table.read().orderBy("report_rank")
 
 
 def _records_of(lines: DataFrame) -> DataFrame:

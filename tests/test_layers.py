@@ -137,7 +137,7 @@ def test_the_whole_report_is_stored_in_order(spark, tmp_path, configure):
     quotes = (record(tipo=f"bond {price}", pucompramanha=float(price)) for price in range(50))
     write_records(bronze(spark, *quotes), lake.bronze("ipca"))
     refresh.refresh_lake(spark, lake)
-    stored = pq.read_table(lake.report())
+    stored = pq.read_table(sorted(data_files(lake.report())))
     assert stored["report_rank"].to_pylist() == list(range(1, 51))
     assert stored["media_pucompramanha"].to_pylist() == list(range(49, -1, -1))
 
