@@ -9,6 +9,7 @@ import codecs
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -51,24 +52,19 @@ def open_deliveries(
     """The lines of every delivery, each from the first location where it can be read whole.
 
     `locations` are in order of preference, such as the publisher's folder and a local mirror. Each
-    is scanned at most once, however many of its files are bad, and copies are never combined.
+    is scanned once, or twice if any number of its files are bad. Copies are never combined.
 
     Lines come with their `delivery` and its `fetched_at`. That is the file's modification time,
     unless a `fetch_log` with these two columns gives another.
     """
-    listings = list(_listings(spark, locations))
-    one_delivery = all(folder.is_file() for folder, _ in listings)
+    scans = dict(_reachable(spark, locations))
+    one_delivery = all(folder.is_file() for folder in scans)
     with ExitStack() as caches:
         opened, found = [], []
-        for folder, files in listings:
-            delivery = F.lit("") if one_delivery else _delivery_name(folder)
-            files = files.withColumn("delivery", delivery)
-            if (needed := _still_needed(files, found)) is None:
-                continue
-            scanned = scan_files(folder, spark.read.options(**_TOLERANT))
-            scanned = scanned.withColumn("delivery", delivery).where(needed)
-            lines = caches.enter_context(cached(_with_positions(scanned)))
-            if manifest := _checked_manifest(lines, files.where(needed), found, fetch_log):
+        for folder, scanned in scans.items():
+            location = _Location(folder, one_delivery, found, fetch_log, caches)
+            if result := location.read(scanned):
+                lines, manifest = result
                 opened.append(_number(lines, manifest))
                 found.append(manifest.table.where("is_whole").select("delivery"))
         if not opened:
@@ -97,55 +93,87 @@ def numbered_lines(scanned: DataFrame, fetch_log: DataFrame | None = None) -> It
         yield _number(lines, Lookup(_placed(splits, fetch_log)))
 
 
-def _listings(spark: SparkSession, locations: Sequence[str]) -> Iterator[tuple[Folder, DataFrame]]:
-    """Each location that can be listed, with a row for each of its files."""
+def _reachable(spark: SparkSession, locations: Sequence[str]) -> Iterator[tuple[Folder, DataFrame]]:
     for location in locations:
         try:
-            with defaults(spark, listing_settings(spark)):
-                reader = spark.read.options(recursiveFileLookup=True, **_TOLERANT)
-                files = reader.load(location, "binaryFile")
+            folder = Folder(spark, location)
+            scanned = scan_files(folder, spark.read)
         except (AnalysisException, Py4JJavaError) as error:
             log.warning("Cannot open %s: %s", location, error)
         else:
-            yield Folder(spark, location), files
+            yield folder, scanned
 
 
-def _still_needed(files: DataFrame, found: list[DataFrame]) -> Column | None:
-    """True for the deliveries that are not `found` yet, and for few others; None if there are none.
+@dataclass(frozen=True)
+class _Location:
+    """One location, read for the deliveries that earlier ones have not `found`."""
 
-    Spark skips files by this filter, so a copy is all but never read unless it is needed.
-    """
-    if not found:
-        return F.lit(True)
-    name_hash = F.pmod(F.hash("delivery"), F.lit(_NAME_HASHES))
-    missing = files.join(union_all(found), "delivery", "left_anti")
-    hashes = missing.agg(F.collect_set(name_hash)).first()[0]
-    return name_hash.isin(hashes) if hashes else None
-
-
-def _checked_manifest(
-    lines: DataFrame, files: DataFrame, found: list[DataFrame], fetch_log: DataFrame | None
-) -> Lookup | None:
-    """The splits of new deliveries, with whether each `is_whole`; None if there are only bad ones.
+    folder: Folder
+    one_delivery: bool
+    found: list[DataFrame]
+    fetch_log: DataFrame | None
+    caches: ExitStack
 
-    The scan passes over what it cannot read. Comparing it with the listing shows where it did.
-    """
-    rows = _splits(lines).unionByName(_expectations(files), allowMissingColumns=True)
-    rows = rows.repartition("delivery")
-    if found:
-        rows = rows.join(union_all(found), "delivery", "left_anti")
-    of_file = Window.partitionBy("delivery", "file_id")
-    # Spark's reader drops a byte-order mark.
-    is_read = F.sum("bytes").over(of_file) >= F.max("size").over(of_file) - len(codecs.BOM_UTF8)
-    rows = rows.withColumn("is_read", F.ifnull(is_read, F.lit(False)))
-    rows = rows.withColumn("is_whole", F.min("is_read").over(Window.partitionBy("delivery")))
-
-    bad_file = F.expr("min(IF(is_read, NULL, file_id)) AS bad_file")
-    manifest = Lookup(_placed(rows, fetch_log), bad_file, F.expr("count_if(is_whole) AS whole"))
-    if not manifest.measured["bad_file"]:
-        return manifest
-    log.warning("Some files cannot be read whole, such as %s", manifest.measured["bad_file"])
-    return manifest if manifest.measured["whole"] else None
+    def read(self, scanned: DataFrame) -> tuple[DataFrame, Lookup] | None:
+        """The cached lines and a manifest of their splits; None if there is nothing of use."""
+        if (needed := self._needed()) is None:
+            return None
+        try:
+            lines = self._kept(scanned, needed)
+            return lines, self._manifest(_splits(lines).withColumn("is_whole", F.lit(True)))
+        except Py4JJavaError as error:
+            if "FAILED_READ_FILE" not in str(error):
+                raise
+        return self._read_around_bad_files(needed)
+
+    def _read_around_bad_files(self, needed: Column) -> tuple[DataFrame, Lookup] | None:
+        """Pass over what cannot be read. Comparing the scan with the listing shows where it did."""
+        reader = self.folder.spark.read.options(**_TOLERANT)
+        lines = self._kept(scan_files(self.folder, reader), needed)
+        files = _expectations(self._listing().where(needed))
+        rows = _splits(lines).unionByName(files, allowMissingColumns=True).repartition("delivery")
+
+        of_file = Window.partitionBy("delivery", "file_id")
+        # Spark's reader drops a byte-order mark.
+        is_read = F.sum("bytes").over(of_file) >= F.max("size").over(of_file) - len(codecs.BOM_UTF8)
+        rows = rows.withColumn("is_read", F.ifnull(is_read, F.lit(False)))
+        rows = rows.withColumn("is_whole", F.min("is_read").over(Window.partitionBy("delivery")))
+        manifest = self._manifest(
+            rows, F.expr("min_by(file_id, is_read) AS bad"), F.expr("count_if(is_whole) AS whole")
+        )
+        log.warning("Left to the next location: files such as %s", manifest.measured["bad"])
+        return (lines, manifest) if manifest.measured["whole"] else None
+
+    def _needed(self) -> Column | None:
+        """True for the missing deliveries, and for few others; None if none is missing.
+
+        Spark skips files by this filter, so a copy is all but never read unless it is needed.
+        """
+        if not self.found:
+            return F.lit(True)
+        name_hash = F.pmod(F.hash("delivery"), F.lit(_NAME_HASHES))
+        hashes = self._not_found(self._listing()).agg(F.collect_set(name_hash)).first()[0]
+        return name_hash.isin(hashes) if hashes else None
+
+    def _listing(self) -> DataFrame:
+        spark = self.folder.spark
+        with defaults(spark, listing_settings(spark)):
+            reader = spark.read.options(recursiveFileLookup=True, **_TOLERANT)
+            return self._named(reader.load(self.folder.path, "binaryFile"))
+
+    def _kept(self, scanned: DataFrame, needed: Column) -> DataFrame:
+        lines = _with_positions(self._named(scanned).where(needed))
+        return self.caches.enter_context(cached(lines))
+
+    def _manifest(self, splits: DataFrame, *measures: Column) -> Lookup:
+        return Lookup(self._not_found(_placed(splits, self.fetch_log)), *measures)
+
+    def _named(self, rows: DataFrame) -> DataFrame:
+        name = F.lit("") if self.one_delivery else _delivery_name(self.folder)
+        return rows.withColumn("delivery", name)
+
+    def _not_found(self, rows: DataFrame) -> DataFrame:
+        return rows.join(union_all(self.found), "delivery", "left_anti") if self.found else rows
 
 
 def _expectations(files: DataFrame) -> DataFrame:

@@ -181,7 +181,9 @@ def test_the_preview_shows_five_real_rows_of_each_table(spark, snapshot):
 def test_a_missing_empty_or_unreachable_file_falls_back_to_its_copy(spark, tmp_path):
     copy = write_csv(tmp_path / "my copy.csv", csv_line("copy"))
     (tmp_path / "empty.csv").touch()
-    for primary in (tmp_path / "missing.csv", tmp_path / "empty.csv", "unknown://host/quotes.csv"):
+    (tmp_path / "broken.csv.gz").write_text("made up for the test")
+    primaries = [tmp_path / name for name in ("missing.csv", "empty.csv", "broken.csv.gz")]
+    for primary in (*primaries, "unknown://host/quotes.csv"):
         assert delivered_names(spark, primary, copy) == ["copy"]
     assert delivered_names(spark, write_csv(tmp_path / "a.csv", csv_line("own")), copy) == ["own"]
     with pytest.raises(NoReadableSourceError):
