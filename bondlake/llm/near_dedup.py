@@ -160,7 +160,7 @@ def _tiles(rows: DataFrame, tile_bytes: int) -> DataFrame:
     is_probe, size = F.col("is_probe"), F.octet_length("text") + _ROW_BYTES
 
     def parts(side: Column) -> Column:
-        return F.ceil(F.sum(F.when(side, size)) / tile_bytes)
+        return F.least(F.ceil(F.sum(F.when(side, size)) / tile_bytes), F.count_if(side))
 
     grids = rows.groupBy("group").agg(parts(is_probe).alias("rows"), parts(~is_probe).alias("cols"))
     own_parts = F.when(is_probe, F.col("rows")).otherwise(F.col("cols"))

@@ -163,18 +163,15 @@ class SuffixShards:
 
 def cut_passages(batches: Batches) -> Iterator[pa.RecordBatch]:
     """From documents with their tied `stretches` to one row per stretch, with its bytes."""
-    for chunk in arrays.text_chunks(batches, arrays.CHUNK_BYTES // 4):
+    for chunk in arrays.text_chunks(batches):
         data, offsets = arrays.flat_bytes(chunk["text"])
         owners, ties, starts, ends = arrays.flat_fields(chunk["stretches"], "tie", "start", "end")
-        passages = data[arrays.ranges(offsets[owners] + starts, ends - starts)]
-        yield pa.record_batch(
-            {
-                "tie": ties,
-                "key": chunk["key"].to_numpy()[owners],
-                "start": starts,
-                "text": arrays.binary_array(passages, arrays.offsets_of(ends - starts)),
-            }
-        )
+        keys, origins, sizes = chunk["key"].take(owners), offsets[owners] + starts, ends - starts
+        places = pa.record_batch({"tie": ties, "key": keys, "start": starts})
+        for some in arrays.slices_by_size(sizes, arrays.CHUNK_BYTES):
+            passages = data[arrays.ranges(origins[some], sizes[some])]
+            texts = arrays.binary_array(passages, arrays.offsets_of(sizes[some]))
+            yield places[some].append_column("text", texts)
 
 
 def _split_copies(passages: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
