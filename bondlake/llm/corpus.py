@@ -18,14 +18,6 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that no column of `rows` has, in any case."""
-    taken = {name.lower() for name in rows.columns}
-    while stem in taken:
-        stem = f"_{stem}"
-    return stem
-
-
 class KeyedRows:
     """Rows with a unique integer key, so that work can be done on narrow tables and joined back.
 
@@ -34,7 +26,7 @@ class KeyedRows:
     """
 
     def __init__(self, rows: DataFrame, id_column: str, *tie_breakers: str):
-        self._key = unused_name(rows, "row_key")
+        self._key = _unused_name(rows, "row_key")
         if _holds_unique_integers(rows.select(F.col(id_column).alias("id"))):
             self._rows = rows.withColumn(self._key, F.col(id_column).cast("long"))
         else:
@@ -55,7 +47,7 @@ class KeyedRows:
         for a key without a result, and by default returns them as they are.
         """
         names = [name for name in results.columns if name != "key"]
-        result = unused_name(self._rows, "row_result")
+        result = _unused_name(self._rows, "row_result")
         packed = results.select(F.col("key").alias(self._key), F.struct(*names).alias(result))
         found = F.col(result)
         columns = outputs(found) if outputs else {name: found[name] for name in names}
@@ -79,6 +71,14 @@ def utf8(text: Column) -> Column:
     return text.cast("string").cast("binary")
 
 
+def _unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of `rows` has, in any case."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem = f"_{stem}"
+    return stem
+
+
 def _holds_unique_integers(ids: DataFrame) -> bool:
     if not isinstance(ids.schema["id"].dataType, IntegralType):
         return False

@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from bondlake.llm import arrays
-from bondlake.llm.corpus import store, unused_name, utf8
+from bondlake.llm.corpus import store, utf8
 from bondlake.llm.tokens import SharedEncoder
+from bondlake.schema import LONG, struct_of
 
 _ENCODED_AT_ONCE = 8 * 2**20
 
@@ -46,7 +46,8 @@ def cut_pieces(
     prompt bear loss. A null counts as empty, so every row, also a repeated one, has a piece.
 
     Returns per piece `doc_id`, `start`, `length`, `loss_tokens` (its last ones), `doc_tokens` and
-    `ids`, as little-endian unsigned 32-bit integers. Other columns of `docs` are not read.
+    `ids`, as little-endian unsigned 32-bit integers. Other columns of `docs` are not read, and no
+    rows give no rows, here and in the steps that follow.
     """
     shared = SharedEncoder(docs.sparkSession, tokenizer)
 
@@ -89,7 +90,6 @@ def pack_pieces(
     """
     pieces = store(pieces.drop("sequence_id", "offset"), "pieces")
     pools = max(math.ceil(pieces.count() / pool_size), 1)
-    pool = unused_name(pieces, "pool")
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "start", "length")])
@@ -99,13 +99,15 @@ def pack_pieces(
         order, bins = dot_product_bins(demands, capacity)
         before = arrays.offsets_of(lengths[order])[:-1]
         offsets = before - before[np.searchsorted(bins, bins)]
-        placed = rows.drop_columns(pool).take(order)
-        placed = placed.append_column("sequence_id", [bins * pools + rows[pool][0].as_py()])
+        placed = rows.select(["piece"]).take(order)
+        placed = placed.append_column("sequence_id", [bins * pools + rows["pool"][0].as_py()])
         return placed.append_column("offset", [offsets])
 
-    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    dealt = pieces.withColumn(pool, F.pmod(F.xxhash64(*_identity(pieces)), F.lit(pools)))
-    return dealt.groupBy(pool).applyInArrow(pack, schema)
+    pool = F.pmod(F.xxhash64(*_identity(pieces)), F.lit(pools)).alias("pool")
+    sizes = ["doc_id", "start", "length", "loss_tokens"]
+    dealt = pieces.select(pool, *sizes, F.struct("*").alias("piece")).groupBy("pool")
+    placed = dealt.applyInArrow(pack, struct_of(piece=pieces.schema, sequence_id=LONG, offset=LONG))
+    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(

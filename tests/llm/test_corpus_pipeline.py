@@ -30,7 +30,9 @@ def test_each_stage_acts_on_its_planted_case_and_leaves_the_rest(spark, tmp_path
         26: passage,
         27: f"{sentences(27, 20)} {item.lower()}",
     }
-    docs = support.documents(spark, [*clean, *planted.values(), clean[2]], [*range(28), 2])
+    long = sentences(28, 5000)
+    texts = [*clean, *planted.values(), clean[2], long, ""]
+    docs = support.documents(spark, texts, [*range(28), 2, None, 20])
     docs = support.with_clashing_columns(docs, "kept", "keep", "others", "contaminated")
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -43,7 +45,7 @@ def test_each_stage_acts_on_its_planted_case_and_leaves_the_rest(spark, tmp_path
         dropped[name], docs, before = sorted(ids[0] - ids[1]), result, after
     assert list(dropped.values()) == [[20, 21], [2, 22, 23], [26], [27]]
     shortened = [f"{sentences(24, 20)}\n", f"\t{sentences(25, 20)}"]
-    assert [row["text"] for row in after] == clean + shortened
+    assert [row["text"] for row in after] == [*clean, *shortened, long]
     assert all(row["n_chars"] == len(row["text"]) and row["kept"] == "mine" for row in after)
     support.assert_clashing_columns_survive(after)
 

@@ -108,12 +108,12 @@ def test_odd_rows(spark, ids_of):
     texts = [None, "", "twice", "twice", support.prose(1, 30_000)]
     docs = support.with_clashing_columns(support.documents(spark, texts, [0, 1, 2, 2, None]), "ids")
     pieces = cut_pieces(docs)
-    placed = pack_pieces(pieces.selectExpr("*", "'mine' AS pool", "'mine' AS offset"))
+    placed = pack_pieces(support.with_clashing_columns(pieces, "offset"))
     rows = support.in_order(placed, "doc_id", "start")
     sequences_within(SequenceLimits(), rows)
     expected = [token for text in texts for token in [*ids_of(text), 0]]
     assert np.frombuffer(b"".join(row["ids"] for row in rows), "<u4").tolist() == expected
-    assert {row["pool"] for row in rows} == {"mine"}
+    support.assert_clashing_columns_survive(rows)
 
 
 def test_rows_of_one_id_are_spread_over_the_pools(spark):
