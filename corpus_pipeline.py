@@ -2,7 +2,8 @@
 
 Each stage takes all that the one before it kept. All but the last return the columns of the
 documents, so the result of any stage is a corpus in its own right. A null text counts as empty, a
-repeated row as a copy, and extra columns pass through unchanged, whatever their names.
+repeated row as a copy, and a row without an id as a document like any other. Texts are read whole,
+extra columns pass through unchanged, whatever their names, and no rows give no rows.
 """
 
 from argparse import ArgumentParser
