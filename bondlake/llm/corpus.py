@@ -6,16 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from bondlake.scratch import materialize
-from bondlake.settings import overridden
-
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
-
-
-def store(rows: DataFrame, label: str) -> DataFrame:
-    """End a phase: keep `rows` in the shared folder, and let Spark free the shuffles behind it."""
-    with overridden(rows.sparkSession, _RELEASE_SHUFFLES):
-        return materialize(rows, label)
+from bondlake.llm.workspace import store
 
 
 class KeyedRows:
@@ -51,7 +42,8 @@ class KeyedRows:
         packed = results.select(F.col("key").alias(self._key), F.struct(*names).alias(result))
         found = F.col(result)
         columns = outputs(found) if outputs else {name: found[name] for name in names}
-        joined = self._rows.join(packed, self._key, "left")
+        # Results grow with the rows, so they are never broadcast, however small they look.
+        joined = self._rows.join(packed.hint("merge"), self._key, "left")
         return joined.withColumns(dict(columns)).drop(self._key, result)
 
     def _numbered(self, rows: DataFrame) -> DataFrame:

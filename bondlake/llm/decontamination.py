@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondlake.functions.binding import bind
-from bondlake.llm.corpus import Corpus, store
+from bondlake.llm.corpus import Corpus
 from bondlake.llm.inverted_index import PositionalIndex, term_of, words_of
+from bondlake.llm.workspace import Workspace, store
 from bondlake.operators.skew import Lookup
 
 
@@ -50,14 +51,10 @@ def flag_contamination(
     row gets a result, repeated or not. With no items nothing is hit.
     """
     corpus = Corpus(docs)
-    index = PositionalIndex.build(corpus.select("text"))
-    matches = benchmark_matches(index, benchmark, window, slop)
-    # Zipping only lets one pass gather both sets. The shorter list is padded with nulls.
-    members = matches.select("key", F.inline(F.arrays_zip("positions", "items")))
-    hits = members.groupBy("key").agg(
-        F.size(F.collect_set("positions")).cast("long").alias("n_hit"),
-        F.sort_array(F.collect_set("items")).alias("items"),
-    )
+    with Workspace(docs.sparkSession, "decontamination") as work:
+        index = PositionalIndex.build(corpus.select("text"), work.new_path("postings"))
+        hits = _hits(benchmark_matches(index, benchmark, window, slop))
+        counts = store(index.text_lengths().join(hits, "key", "left"), "contamination")
 
     def outputs(found: Column) -> dict[str, Column]:
         n_words, n_hit = F.zeroifnull(found["n_words"]), F.zeroifnull(found["n_hit"])
@@ -68,4 +65,13 @@ def flag_contamination(
             "contaminated": (n_hit > 0) & (100 * n_hit >= min_percent * n_words),
         }
 
-    return corpus.attach(index.text_lengths().join(hits, "key", "left"), outputs)
+    return corpus.attach(counts, outputs)
+
+
+def _hits(matches: DataFrame) -> DataFrame:
+    # Zipping only lets one pass gather both sets. The shorter list is padded with nulls.
+    members = matches.select("key", F.inline(F.arrays_zip("positions", "items")))
+    return members.groupBy("key").agg(
+        F.size(F.collect_set("positions")).cast("long").alias("n_hit"),
+        F.sort_array(F.collect_set("items")).alias("items"),
+    )

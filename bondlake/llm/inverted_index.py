@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondlake.llm.corpus import store
+from bondlake.llm.workspace import store
 from bondlake.operators.skew import Lookup
-from bondlake.scratch import scratch_folder
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -35,18 +34,16 @@ class PositionalIndex:
     postings: DataFrame
 
     @classmethod
-    def build(cls, texts: DataFrame, path: str | None = None) -> "PositionalIndex":
-        """Index the `text` of each unique `key` into a new folder, by default a scratch one.
+    def build(cls, texts: DataFrame, path: str) -> "PositionalIndex":
+        """Index the `text` of each unique `key` into a new folder.
 
         Each task writes a segment for its own texts, sorted by term. So nothing is shuffled, and
         the list of a frequent term is spread over all segments.
         """
-        spark = texts.sparkSession
-        path = path or scratch_folder(spark, "postings")
         words = texts.select("key", F.posexplode(words_of(F.col("text"))).alias("position", "word"))
         postings = words.select(term_of(F.col("word")).alias("term"), "key", "position")
         postings.sortWithinPartitions("term").write.parquet(path)
-        return cls.open(spark, path)
+        return cls.open(texts.sparkSession, path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "PositionalIndex":

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from bondlake.llm import arrays
 from bondlake.llm.components import connected_components
-from bondlake.llm.corpus import Corpus, store
+from bondlake.llm.corpus import Corpus
 from bondlake.llm.shingles import ShingleSets, TfIdf
 from bondlake.llm.weighted_sampling import sample_sets
 from bondlake.llm.words import combine_hashes
+from bondlake.llm.workspace import Workspace, store
 from bondlake.scratch import checkpoint
 
 _ROUNDING = 1e-9
@@ -52,15 +53,15 @@ def group_near_duplicates(
     """
     corpus = Corpus(docs)
     digests = corpus.texts.select("key", F.unhex(F.sha2("text", 256)).alias("digest"))
-    digests = store(digests.where("text IS NOT NULL"), "text-digests")
-    originals = store(digests.groupBy("digest").agg(F.min("key").alias("key")), "originals")
-    texts = store(_texts_of(originals, corpus.texts), "distinct-texts")
-
-    matcher = _Matcher(TfIdf.fit(texts, shingle_words), threshold, bands, band_size)
-    labels = _classes(texts, matcher, tile_bytes)
-    classes = digests.join(_labelled(originals, labels).drop("key"), "digest")
-    results = _labelled(corpus.select(), classes.select("key", "label"))
-    return corpus.attach(results.selectExpr("key", "label AS class_id", "key = label AS keep"))
+    with Workspace(docs.sparkSession, "near-dedup") as work:
+        digests = work.store(digests.where("text IS NOT NULL"), "digests")
+        originals = work.store(digests.groupBy("digest").agg(F.min("key").alias("key")), "firsts")
+        texts = work.store(_texts_of(originals, corpus.texts), "distinct-texts")
+        matcher = _Matcher(TfIdf.fit(texts, shingle_words), threshold, bands, band_size)
+        labelled = _labelled(originals, _classes(texts, matcher, tile_bytes, work))
+        classes = digests.join(labelled.drop("key"), "digest").select("key", "label")
+        classes = store(_labelled(corpus.select(), classes), "near-duplicates")
+    return corpus.attach(classes.selectExpr("key", "label AS class_id", "key = label AS keep"))
 
 
 @dataclass(frozen=True)
@@ -117,15 +118,16 @@ class _Matcher:
             labels[np.isin(labels, joined)] = labels[probe]
 
 
-def _classes(texts: DataFrame, matcher: _Matcher, tile_bytes: int) -> DataFrame:
+def _classes(texts: DataFrame, matcher: _Matcher, tile_bytes: int, work: Workspace) -> DataFrame:
     """`key` and `label` of each distinct text that is not the least of its class."""
-    members = _shared_buckets(texts.mapInArrow(matcher.buckets, "key long, buckets array<long>"))
-    candidates = store(_texts_of(members, texts), "candidate-texts")
+    sketches = texts.mapInArrow(matcher.buckets, "key long, buckets array<long>")
+    members = _shared_buckets(work.store(sketches, "sketches"), work)
+    candidates = work.store(_texts_of(members, texts), "candidate-texts")
 
     def verified(probes: DataFrame, targets: DataFrame) -> DataFrame:
         rows = probes.withColumn("is_probe", F.lit(True))
         rows = rows.unionByName(targets.withColumn("is_probe", F.lit(False)))
-        tiles = _tiles(store(rows.join(candidates, "key"), "comparisons"), tile_bytes)
+        tiles = _tiles(work.store(rows.join(candidates, "key"), "comparisons"), tile_bytes)
         return tiles.mapInArrow(matcher.links, "a long, b long")
 
     followers = members.where("key <> leader")
@@ -146,13 +148,13 @@ def _classes(texts: DataFrame, matcher: _Matcher, tile_bytes: int) -> DataFrame:
     return connected_components(more.union(labels))
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
+def _shared_buckets(sketches: DataFrame, work: Workspace) -> DataFrame:
     """`bucket`, `key` and the bucket's least key as `leader`, for buckets of two or more."""
-    entries = store(sketches, "sketches").select("key", F.explode("buckets").alias("bucket"))
+    entries = sketches.select("key", F.explode("buckets").alias("bucket"))
     sized = entries.groupBy("bucket").agg(F.min("key").alias("leader"), F.count("*").alias("size"))
     # Stored, so that the join below is a plain one, whose large buckets Spark can split.
-    leaders = store(sized.where("size > 1").drop("size"), "bucket-leaders")
-    return store(entries.join(leaders, "bucket"), "bucket-members")
+    leaders = work.store(sized.where("size > 1").drop("size"), "bucket-leaders")
+    return work.store(entries.join(leaders, "bucket"), "bucket-members")
 
 
 def _tiles(rows: DataFrame, tile_bytes: int) -> DataFrame:

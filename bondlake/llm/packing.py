@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondlake.llm import arrays
-from bondlake.llm.corpus import store, utf8
+from bondlake.llm.corpus import utf8
 from bondlake.llm.tokens import SharedEncoder
+from bondlake.llm.workspace import store
 from bondlake.schema import LONG, struct_of
 
 _ENCODED_AT_ONCE = 8 * 2**20

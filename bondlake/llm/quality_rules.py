@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bondlake.llm.corpus import Corpus, store
+from bondlake.llm.corpus import Corpus
 from bondlake.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 from bondlake.llm.text_measures import measure_texts
+from bondlake.llm.workspace import store
 
 # The counts of at most 3 to this power patterns of votes are collected.
 _MAX_RULES = 12

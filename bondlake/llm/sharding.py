@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bondlake.llm.corpus import KeyedRows, store
+from bondlake.llm.corpus import KeyedRows
+from bondlake.llm.workspace import store
 from bondlake.operators.frames import local_frame
 from bondlake.operators.ordered import LargeOrderedGroups
 

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bondlake.llm import arrays, repeats
-from bondlake.llm.corpus import Corpus, store, utf8
+from bondlake.llm.corpus import Corpus, utf8
 from bondlake.llm.words import Words, combine_hashes
+from bondlake.llm.workspace import Workspace, store
 
 
 @dataclass(frozen=True)
@@ -57,11 +58,13 @@ def remove_repeated_words(
     corpus = Corpus(docs)
     matcher = _Matcher(window, cover)
     anchors = corpus.texts.mapInArrow(matcher.anchors, _ANCHOR_SCHEMA)
-    seeded = corpus.texts.join(store(_shared_anchors(anchors), "shared-anchors"), "key")
-    # Texts that share passages mostly share their least anchor. Side by side, their windows are
-    # combined before the shuffle.
-    seeded = store(seeded.orderBy("least_anchor", "key"), "seeded-texts")
-    matches = repeats.repeated_windows(seeded.mapInArrow(matcher.extend, repeats.WINDOW_SCHEMA))
+    with Workspace(docs.sparkSession, "substring-dedup") as work:
+        seeded = corpus.texts.join(work.store(_shared_anchors(anchors), "shared-anchors"), "key")
+        # Texts that share passages mostly share their least anchor. Side by side, their windows
+        # are combined before the shuffle.
+        seeded = work.store(seeded.orderBy("least_anchor", "key"), "seeded-texts")
+        matches = repeats.repeated_windows(seeded.mapInArrow(matcher.extend, repeats.WINDOW_SCHEMA))
+        spans = store(repeats.spans_by_document(matches), "repeated-words")
 
     def outputs(found: Column) -> dict[str, Column]:
         result = f"n_words long, removed_spans {repeats.SPANS}, kept_text binary"
@@ -72,7 +75,7 @@ def remove_repeated_words(
             "kept_text": cut["kept_text"].cast("string"),
         }
 
-    return corpus.attach(store(repeats.spans_by_document(matches), "repeated-words"), outputs)
+    return corpus.attach(spans, outputs)
 
 
 # How an anchor stands among the equal ones of its chunk.

@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondlake.llm import arrays, repeats
-from bondlake.llm.corpus import Corpus, store, utf8
+from bondlake.llm.corpus import Corpus, utf8
 from bondlake.llm.suffix_arrays import MAX_SHARD_BYTES
 from bondlake.llm.suffix_shards import STRETCH_SCHEMA, SuffixShards, cut_passages
+from bondlake.llm.workspace import Workspace, store
 from bondlake.operators.frames import shuffle_partitions
 from bondlake.operators.skew import Lookup
 
@@ -49,10 +50,13 @@ def remove_repeated_bytes(
         raise ValueError(f"Sizes must be positive, and a shard at most {MAX_SHARD_BYTES} bytes")
     corpus = Corpus(docs)
     shards = SuffixShards(length, shard_bytes)
-    stretches = store(_merge_shards(corpus.texts, shards), "tied-stretches")
-    inside_shards = stretches.where("head IS NULL").select("key", "start", "end")
-    ties = stretches.where("head IS NOT NULL").withColumn("tie", F.xxhash64("head"))
-    spans = inside_shards.unionByName(_resolve_ties(corpus.texts, ties, shards, tie_bytes))
+    with Workspace(docs.sparkSession, "suffix-dedup") as work:
+        stretches = work.store(_merge_shards(corpus.texts, shards), "stretches")
+        inside_shards = stretches.where("head IS NULL").select("key", "start", "end")
+        ties = stretches.where("head IS NOT NULL").withColumn("tie", F.xxhash64("head"))
+        passages = work.store(_passages(corpus.texts, ties), "passages")
+        spans = inside_shards.unionByName(_resolve_ties(passages, ties, shards, tie_bytes))
+        spans = store(repeats.spans_by_document(spans), "repeated-bytes")
 
     def outputs(found: Column) -> dict[str, Column]:
         result = f"removed_spans {repeats.SPANS}, kept_bytes binary, kept_text binary"
@@ -63,7 +67,7 @@ def remove_repeated_bytes(
             "kept_text": cut["kept_text"].cast("string"),
         }
 
-    return corpus.attach(store(repeats.spans_by_document(spans), "repeated-bytes"), outputs)
+    return corpus.attach(spans, outputs)
 
 
 def _merge_shards(texts: DataFrame, shards: SuffixShards) -> DataFrame:
@@ -80,15 +84,15 @@ def _merge_shards(texts: DataFrame, shards: SuffixShards) -> DataFrame:
     return dealt.mapInArrow(partial(shards.merge, keep_untied=False), STRETCH_SCHEMA)
 
 
-def _resolve_ties(
-    texts: DataFrame, ties: DataFrame, shards: SuffixShards, tie_bytes: int
-) -> DataFrame:
+def _passages(texts: DataFrame, ties: DataFrame) -> DataFrame:
     stretches = F.collect_list(F.struct("tie", "start", "end")).alias("stretches")
     wanted = texts.join(ties.groupBy("key").agg(stretches), "key")
-    passages = store(
-        wanted.mapInArrow(cut_passages, "tie long, key long, start int, text binary"), "passages"
-    )
+    return wanted.mapInArrow(cut_passages, "tie long, key long, start int, text binary")
 
+
+def _resolve_ties(
+    passages: DataFrame, ties: DataFrame, shards: SuffixShards, tie_bytes: int
+) -> DataFrame:
     sizes = ties.groupBy("tie").agg(F.sum(F.col("end") - F.col("start")).alias("tie_size"))
     sized = Lookup(sizes.where(F.col("tie_size") > tie_bytes)).join(passages, ["tie"], "left")
     ordinary = sized.where("tie_size IS NULL").repartition("tie").sortWithinPartitions("tie")

@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondlake.llm import arrays
-from bondlake.llm.corpus import store
 from bondlake.llm.identity_terms import IDENTITY_TERMS, IdentitySwaps
 from bondlake.llm.logistic import SparseRows, fit_logistic, sigmoid
 from bondlake.llm.words import Words
+from bondlake.llm.workspace import store
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 # Density is counted per so many words, of a text with so many more words than it has.

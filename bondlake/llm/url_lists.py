@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondlake.functions.binding import computed_once
-from bondlake.llm.corpus import KeyedRows, store
+from bondlake.llm.corpus import KeyedRows
+from bondlake.llm.workspace import store
 from bondlake.operators.ordered import OrderedGroups, scan_groups
 from bondlake.operators.skew import Lookup, hot_keys
 

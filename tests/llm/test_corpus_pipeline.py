@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from bondlake.llm.corpus import store
+from bondlake.llm.workspace import store
 from tests.llm import support
 
 
