@@ -2,17 +2,16 @@
 
 1. The corpus is cut into shards where it lies. Each gets a suffix array and its common prefixes,
    which show what repeats inside the shard.
-2. The shards' arrays are merged by binary search, first within each task and then, a slice of the
-   keys per task, across the cluster. Merging every suffix would move the corpus 200 times. So each
-   window names one suffix by its content alone, its minimiser, and only those are merged, by their
-   first 32 bytes. Equal windows name suffixes with equal heads, so no repeat can be missed.
+2. The shards' arrays are merged by binary search, first with their neighbours and then, a slice of
+   the keys per task, across the cluster. Merging every suffix would move the corpus 200 times. So
+   each window names one suffix by its content alone, its minimiser, and only those are merged, by
+   their first 32 bytes. Equal windows name suffixes with equal heads, so no repeat can be missed.
 3. Where heads tie, the passages around them are fetched and put in one new suffix array, which
    decides byte by byte. A tie too large for a shard is split into its single windows, which are
    compared by 128-bit fingerprints.
 """
 
 import math
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -76,12 +75,10 @@ def _merge_shards(texts: DataFrame, shards: SuffixShards) -> DataFrame:
     samples = 2 * corpus_bytes / (shards.length - shards.head_bytes + 2)
     tasks = max(shuffle_partitions(texts), math.ceil(samples / _SUFFIXES_PER_MERGE))
 
-    runs = texts.mapInArrow(
-        lambda batches: shards.merge(shards.index(batches), keep_untied=True), STRETCH_SCHEMA
-    )
-    # A task's first stretch stands in for all with its head. The others only pass through.
+    runs = texts.mapInArrow(lambda batches: shards.combine(shards.index(batches)), STRETCH_SCHEMA)
+    # A run's first stretch stands in for all with its head. The others only pass through.
     dealt = runs.repartition(tasks, "head", F.when(~F.col("first"), F.xxhash64("key", "start")))
-    return dealt.mapInArrow(partial(shards.merge, keep_untied=False), STRETCH_SCHEMA)
+    return dealt.mapInArrow(shards.find_ties, STRETCH_SCHEMA)
 
 
 def _passages(texts: DataFrame, ties: DataFrame) -> DataFrame:

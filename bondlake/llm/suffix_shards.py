@@ -44,10 +44,16 @@ class SuffixShards:
                 shard = data[origin : origin + self.shard_bytes + self.length - 1]
                 yield from self._index_shard(shard, offsets - origin, keys)
 
-    def merge(self, batches: Batches, keep_untied: bool) -> Iterator[pa.RecordBatch]:
-        """Merge sorted runs of stretches, and mark those whose heads tie.
+    def combine(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """Merge the runs of neighbouring shards, and mark ties and the `first` of each head."""
+        for batch in arrays.gathered(batches, _MERGE_BUFFER_BYTES):
+            yield batch.filter(batch["head"].is_null())
+            yield self._merged(batch.filter(batch["head"].is_valid()))
+
+    def find_ties(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """Merge all runs of a slice of the heads, and drop the stretches that tie with none.
 
-        Only the `first` stretch of each head is held, so a frequent head takes no extra memory.
+        Only the first stretch of each head is held, so a frequent head takes no extra memory.
         """
         held = []
         for batch in arrays.gathered(batches, _MERGE_BUFFER_BYTES):
@@ -56,7 +62,7 @@ class SuffixShards:
             merged = self._merged(pa.concat_batches([*held, batch.filter(sampled)]))
             yield merged.filter(pc.invert(merged["first"]))
             held = [merged.filter(merged["first"])]
-        yield from (rows if keep_untied else rows.filter(rows["tied"]) for rows in held)
+        yield from (rows.filter(rows["tied"]) for rows in held)
 
     def resolve_ties(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """The repeated spans of passages that come sorted by `tie`."""
