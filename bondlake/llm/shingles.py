@@ -23,6 +23,8 @@ from bondlake.llm.words import Words, combine_hashes
 
 _SLICES, _SLICE_COUNTERS = 2**8, 2**14
 _COUNTERS = _SLICES * _SLICE_COUNTERS
+# The counters of so many tasks are added up first, so that no task hears from all.
+_FAN_IN = 256
 
 
 class ShingleSets(NamedTuple):
@@ -103,7 +105,9 @@ def _hashed_counts(texts: DataFrame, length: int) -> np.ndarray:
         yield _counter_slices(_summed(batches))
 
     schema = "slice long, counters array<int>, counts array<long>"
-    sums = texts.mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema)
+    sums = texts.mapInArrow(count, schema).withColumn("team", F.spark_partition_id() / _FAN_IN)
+    for keys in (["slice", F.floor("team")], ["slice"]):
+        sums = sums.repartition(*keys).mapInArrow(add, schema)
     return _summed(sums.toArrow().to_batches())
 
 
