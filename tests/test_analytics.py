@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from bondlake.analytics import curves, nelson_siegel, queries, series, sketches, yields
@@ -101,6 +102,13 @@ def test_implied_yields_converge_for_extreme_terms_and_prices(spark):
     )
 
 
+def test_a_yield_that_has_not_converged_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(yields, "_MAX_STEPS", 1)
+    bond = maturing_in(3650, tipo="cupom", pucompramanha=600.0, family="pre")
+    with pytest.raises(SparkRuntimeException, match="not converged"):
+        yields.implied_yields(daily_quotes(bronze(spark, bond))).collect()
+
+
 def curve_basis(years, decay):
     x = years / decay
     slope = (1 - np.exp(-x)) / x

@@ -57,6 +57,8 @@ def test_the_streams(run, tmp_path):
     run(f"capture --store ~/db {topics}")
     assert "250.5" in run(f"live-silver {topics} --target ~/silver --quarantine ~/bad")
     assert "|2            |0 " in run(f"monitor --kind quality {topics} --target ~/quality")
+    assert "250.5" in run(f"live {topics} --lake ~/lake --unique-offsets")
+    assert "|ipca" not in run(f"resend --store ~/db {topics} --lake ~/lake")
 
 
 def test_a_snapshot_of_the_whole_pipeline_passes_its_audits(spark, run, tmp_path):

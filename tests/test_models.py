@@ -111,3 +111,10 @@ def test_few_distinct_bonds_get_few_groups_which_can_be_saved(spark, tmp_path, r
     profiles = spark.range(3).selectExpr(rate, "0.1D", "7.0D").toDF(*FEATURES)
     PeerGroups.fit(profiles).save(spark, str(tmp_path))
     assert column(PeerGroups.load(spark, str(tmp_path)).assign(profiles), "peer_group") == groups
+
+
+def test_peer_groups_that_have_not_converged_are_reported(spark, monkeypatch):
+    monkeypatch.setattr("bondlake.models.peer_groups._MAX_ITERATIONS", 1)
+    profiles = spark.range(200).selectExpr("rand(1)", "rand(2)", "rand(3)").toDF(*FEATURES)
+    with pytest.warns(UserWarning, match="not converged"):
+        PeerGroups.fit(profiles, restarts=1)
