@@ -20,7 +20,7 @@ from bondlake.llm.tokens import SharedEncoder
 from bondlake.llm.workspace import store
 from bondlake.schema import LONG, struct_of
 
-_ENCODED_AT_ONCE = 8 * 2**20
+_ENCODED_AT_ONCE = 2 * 2**20
 
 
 @dataclass(frozen=True)

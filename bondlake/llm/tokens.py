@@ -11,10 +11,11 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from bondlake.llm import arrays
+from bondlake.llm.words import hash_halves
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_IDS = 5_000_000
 _WORDS_PER_CALL = 500
 
 
@@ -57,25 +58,40 @@ class WordwiseEncoder:
         """The ids of some texts, end to end, and their offsets. Null counts as empty."""
         data, offsets = arrays.flat_bytes(texts)
         cuts = _safe_cuts(data, offsets)
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, arrays.binary_array(data, cuts)]).dictionary_encode()
-        self._learn(coded.dictionary)
-
-        numbers = coded.indices.to_numpy()[known:]
-        starts, lengths = self._offsets[numbers], np.diff(self._offsets)[numbers]
+        coded = arrays.binary_array(data, cuts).dictionary_encode()
+        starts, lengths = (own[coded.indices.to_numpy()] for own in self._look_up(coded.dictionary))
         text_offsets = arrays.offsets_of(lengths)[np.searchsorted(cuts, offsets)]
         return self._ids[arrays.ranges(starts, lengths)], text_offsets
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids, self._offsets = np.zeros(0, "<u4"), np.zeros(1, np.int64)
-
-    def _learn(self, words: pa.Array) -> None:
-        """Encode those of `words` that follow the known ones. Invalid UTF-8 counts as U+FFFD."""
-        found, lengths = [self._ids], [np.diff(self._offsets)]
-        for start in range(len(self._words), len(words), _WORDS_PER_CALL):
+        """A known word is the halves of its hash, by which they are sorted, and a range of ids."""
+        self._high, self._low = np.zeros((2, 1), np.uint64)
+        self._starts, self._lengths = np.zeros((2, 1), np.int32)
+        self._ids = np.zeros(0, "<u4")
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of some distinct words start, and how many they are."""
+        if len(self._ids) > _REMEMBERED_IDS:
+            self._forget()
+        high, low = hash_halves(words)
+        places = np.searchsorted(self._high, high, side="right") - 1
+        starts, lengths = self._starts[places], self._lengths[places]
+        new = np.flatnonzero((self._high[places] != high) | (self._low[places] != low))
+        new = new[np.argsort(high[new])]
+
+        ids, lengths[new] = self._tokenise(words.take(new))
+        starts[new] = len(self._ids) + arrays.offsets_of(lengths[new])[:-1]
+        self._ids = np.concatenate([self._ids, ids])
+        self._high = np.insert(self._high, places[new] + 1, high[new])
+        self._low = np.insert(self._low, places[new] + 1, low[new])
+        self._starts = np.insert(self._starts, places[new] + 1, starts[new])
+        self._lengths = np.insert(self._lengths, places[new] + 1, lengths[new])
+        return starts, lengths
+
+    def _tokenise(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, end to end, and their counts. Invalid UTF-8 counts as U+FFFD."""
+        found, lengths = [np.zeros(0, "<u4")], [np.zeros(0, int)]
+        for start in range(0, len(words), _WORDS_PER_CALL):
             raw = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
             new = [word.decode(errors="replace") for word in raw]
             (encoding,) = self._tokenizer.encode_batch_fast(
@@ -85,8 +101,7 @@ class WordwiseEncoder:
             word_offsets = arrays.offsets_of([len(word.encode()) for word in new])
             token_offsets = arrays.offsets_of(self._token_bytes[found[-1]])
             lengths.append(np.diff(np.searchsorted(token_offsets, word_offsets)))
-        self._words, self._ids = words, np.concatenate(found)
-        self._offsets = arrays.offsets_of(np.concatenate(lengths))
+        return np.concatenate(found), np.concatenate(lengths)
 
 
 class SharedEncoder:

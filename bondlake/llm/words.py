@@ -36,9 +36,7 @@ class Words:
     def hashes(self, halves: int = 1) -> list[np.ndarray]:
         """One or both 64-bit halves of each word's 128-bit hash."""
         distinct, numbers = self.vocabulary()
-        digests = b"".join(map(xxhash.xxh3_128_digest, distinct.to_numpy(zero_copy_only=False)))
-        table = np.frombuffer(digests, "<u8").reshape(-1, 2)
-        return [table[:, half].copy()[numbers] for half in range(halves)]
+        return [half[numbers] for half in hash_halves(distinct)[:halves]]
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Every run of `length` words, as the number of its text and its position in that."""
@@ -46,6 +44,12 @@ class Words:
         return np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
 
 
+def hash_halves(words: pa.Array) -> np.ndarray:
+    """Two rows: the halves of the 128-bit hash of each of some byte strings."""
+    digests = b"".join(map(xxhash.xxh3_128_digest, words.to_numpy(zero_copy_only=False)))
+    return np.frombuffer(digests, "<u8").reshape(-1, 2).T.copy()
+
+
 def combine_hashes(values: np.ndarray, starts: np.ndarray, steps: range | list[int]) -> np.ndarray:
     """For each start, a hash of the sequence of `values[start + step]`."""
     hashes = np.zeros(len(starts), np.uint64)

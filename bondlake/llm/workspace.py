@@ -4,10 +4,15 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bondlake.llm.arrays import CHUNK_BYTES
 from bondlake.scratch import scratch_folder
 from bondlake.settings import overridden
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+_PHASE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    # Executors and Python workers keep the memory of the largest batch that they have passed.
+    "spark.sql.execution.arrow.maxBytesPerBatch": CHUNK_BYTES,
+}
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -42,6 +47,6 @@ class Workspace:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    with overridden(rows.sparkSession, _RELEASE_SHUFFLES):
+    with overridden(rows.sparkSession, _PHASE_SETTINGS):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
