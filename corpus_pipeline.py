@@ -11,6 +11,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bondlake.functions.binding import computed_once
 from bondlake.llm.decontamination import flag_contamination
 from bondlake.llm.near_dedup import group_near_duplicates
 from bondlake.llm.packing import cut_pieces, pack_pieces
@@ -32,8 +33,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that occur twice, and drop the documents that had nothing else."""
     cut = remove_repeated_bytes(_wrapped(docs))
-    left = cut.where((F.size("removed_spans") == 0) | F.col("kept_text").rlike(r"\S"))
-    shortened = _unwrapped(left.withColumn("text", F.col("kept_text")), docs)
+    stays = (F.size("removed_spans") == 0) | F.col("kept_text").rlike(r"\S")
+    left = cut.withColumn("text", computed_once(F.when(stays, F.col("kept_text"))))
+    shortened = _unwrapped(left.where("text IS NOT NULL"), docs)
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
