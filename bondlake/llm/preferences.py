@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bondlake.llm import arrays
 from bondlake.llm.tokens import SharedEncoder, WordwiseEncoder
+from bondlake.operators.frames import union_all
 from bondlake.operators.ordered import OrderedGroups, scan_groups
 from bondlake.operators.skew import hot_keys
 
@@ -70,7 +71,24 @@ def format_preferences(
     tokenizer: str | None = None,
     turns_per_row: int = 1024,
 ) -> DataFrame:
-    """Pair the conversations of two tables of `conv_id`, `turn`, `role` and `text` by their id.
+    """`format_paired_turns` for sides that lie in a table each, and so need no column `side`."""
+    turns = union_all(
+        rows.select("conv_id", F.lit(side).alias("side"), "turn", "role", "text")
+        for side, rows in zip(_SIDES, (chosen, rejected))
+    )
+    return format_paired_turns(turns, template, tokenizer, turns_per_row)
+
+
+def format_paired_turns(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    tokenizer: str | None = None,
+    turns_per_row: int = 1024,
+) -> DataFrame:
+    """Pair the conversations of a table of `conv_id`, `side`, `turn`, `role` and `text` by id.
+
+    A `side` is `chosen` or `rejected`. A turn with any other, or none, belongs to both. The turns
+    are shuffled once, and where both sides lie close together, what they share compresses away.
 
     Returns a row per `conv_id` and `part`. A pair is the one part 0 unless it has more than
     `turns_per_row` turns; then each column continues in the next part. The columns are:
@@ -84,11 +102,17 @@ def format_preferences(
     is unknown, and a null id is an id like any other. A missing side, or one that ends within the
     prompt, has an empty completion. Other columns are not read, and no rows give no rows.
     """
-    both = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
+    said = F.struct(
+        F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    )
+    both = turns.select("conv_id", "side", "turn", said.alias("said"))
+    own_sides = F.when(F.col("side").isin(*_SIDES), F.array("side")).otherwise(F.lit([*_SIDES]))
 
     def parts(rows: DataFrame, groups: OrderedGroups) -> DataFrame:
         by_side = replace(groups, keys=["conv_id", "side"], order=["turn", "said"])
-        placed = by_side.running_sum(rows.distinct(), "place", F.lit(1))
+        sided = rows.withColumn("side", F.explode(own_sides)).distinct()
+        placed = by_side.running_sum(sided, "place", F.lit(1))
         abreast = placed.groupBy("conv_id", "place").agg(
             *(F.max(F.when(F.col("side") == side, F.col("said"))).alias(side) for side in _SIDES)
         )
@@ -105,15 +129,7 @@ def format_preferences(
     rest = F.filter("steps", lambda step: ~step["shared"])
     sides = [F.array_compact(rest[side]).alias(side) for side in _SIDES]
     split = rows.select("conv_id", "part", prompt.alias("prompt"), *sides)
-    return _rendered(split, template, SharedEncoder(chosen.sparkSession, tokenizer))
-
-
-def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
-    said = F.struct(
-        F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
-    return conversations.select("conv_id", F.lit(side).alias("side"), "turn", said.alias("said"))
+    return _rendered(split, template, SharedEncoder(turns.sparkSession, tokenizer))
 
 
 def _rendered(split: DataFrame, template: ChatTemplate, shared: SharedEncoder) -> DataFrame:

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from tokenizers import Tokenizer
 
-from bondlake.llm.preferences import format_preferences
+from bondlake.llm.preferences import format_paired_turns, format_preferences
 from bondlake.llm.tokens import DEFAULT_TOKENIZER
 from tests.llm import support
 
@@ -85,5 +85,27 @@ def test_odd_rows(spark, tokenizer):
     assert rows[0]["chosen_ids"].count(tokenizer.token_to_id(CLOSING)) == 1
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_a_turn_of_neither_side_belongs_to_both(spark, request, large):
+    if large:
+        request.getfixturevalue("at_scale")
+    rows = [(1, None, turn, "system", "be brief") for turn in range(-8, 0)]
+    rows += [(1, "prompt", 0, "user", "hi"), (1, "chosen", 0, "user", "hi")]
+    rows += [(1, "chosen", 1, "assistant", "yes"), (1, "rejected", 1, "assistant", "no")]
+    rows += [(1, None, 2, "user", "why?")]
+    schema = "conv_id long, side string, turn long, role string, text string"
+    paired = support.with_clashing_columns(spark.createDataFrame(rows, schema), "said", "place")
+    (row,) = format_paired_turns(paired).collect()
+    assert row.prompt == spelt([("system", "be brief")] * 8 + [("user", "hi")])
+    assert row.chosen == spelt([("assistant", "yes"), ("user", "why?")])
+    assert row.rejected == spelt([("assistant", "no"), ("user", "why?")])
+
+
+def test_the_turns_are_shuffled_once(spark, capsys):
+    side = spark.range(4).selectExpr("id AS conv_id", "id AS turn", "'user' AS role", "'a' AS text")
+    format_preferences(side, side).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_no_rows(spark):
     assert format_preferences(turns(spark), turns(spark)).collect() == []
