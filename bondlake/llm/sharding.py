@@ -111,6 +111,16 @@ def assign_shards(docs: DataFrame, ring: Ring, ring_key: str = "doc_id") -> Data
     return keyed.attach(placed)
 
 
+def write_shards(placed: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Write the rows of `assign_shards` to a new folder, as Parquet under `shard=<number>`.
+
+    A file holds consecutive slots in order, at most `rows_per_file` of them. Tasks take ranges of
+    slots, so a shard of any size is written by many. A shard without rows has no folder.
+    """
+    writer = placed.orderBy("shard", "slot").write.option("maxRecordsPerFile", rows_per_file)
+    writer.partitionBy("shard").parquet(path)
+
+
 def _grants_by_node(points: DataFrame, ring: Ring, counts: Mapping[int, int]) -> DataFrame:
     by_node = {node: [] for node in counts}
     for node, *grant in ring.grants(counts):

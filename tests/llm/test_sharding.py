@@ -2,11 +2,12 @@ import zlib
 from bisect import bisect_left
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from bondlake.llm.queries import document_shards
-from bondlake.llm.sharding import Ring, assign_shards
+from bondlake.llm.sharding import Ring, assign_shards, write_shards
 from tests.llm import support
 
 
@@ -60,8 +61,25 @@ def test_odd_rows(spark):
     support.assert_clashing_columns_survive(rows)
 
 
-def test_no_rows(spark):
-    assert assign_shards(support.documents(spark, []), Ring(3)).collect() == []
+def test_files_hold_every_row_once_in_runs_of_consecutive_slots(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = support.documents(spark, [None, "", *["hot"] * 100, *map(str, range(200))])
+    placed = assign_shards(support.with_clashing_columns(docs), Ring(3), "text")
+    write_shards(placed, str(tmp_path / "shards"), rows_per_file=25)
+
+    written = []
+    for file in (tmp_path / "shards").glob("shard=*/*.parquet"):
+        rows = pq.ParquetFile(file).read().to_pylist()
+        slots = [row["slot"] for row in rows]
+        assert slots == list(range(slots[0], slots[-1] + 1)) and len(slots) <= 25
+        written += [row | {"shard": int(file.parent.name.removeprefix("shard="))} for row in rows]
+    assert sorted(written, key=lambda row: row["doc_id"]) == support.in_order(placed)
+
+
+def test_no_rows(spark, tmp_path):
+    placed = assign_shards(support.documents(spark, []), Ring(3))
+    write_shards(placed, str(tmp_path / "shards"))
+    assert placed.collect() == [] and not any((tmp_path / "shards").glob("shard=*"))
 
 
 def test_the_query_on_the_sample(spark, data_root):
