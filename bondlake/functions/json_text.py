@@ -40,7 +40,7 @@ _PLAIN_VALUES = {
 _PLAIN_MEMBERS = ", ?".join(
     f'"{field.name}": ?(?:{_PLAIN_VALUES[field.dataType]}|null)' for field in _DECLARED
 )
-_SEQ_MEMBER = r', ?"seq": ?(-?(?:0|[1-9]\d{0,18}+))'
+_SEQ_MEMBER = r' ?"seq": ?(-?(?:0|[1-9]\d{0,18}+))'
 
 
 def encode_record(*extra_columns: str) -> Column:
@@ -63,8 +63,9 @@ def is_plain_record(payload: Column) -> Column:
 
 def record_seq(payload: Column) -> Column:
     """The tie-breaker that `encode_record("seq")` puts after the nine fields, or null."""
-    digits = F.regexp_extract_all(payload, F.lit(rf"{_SEQ_MEMBER}\}}\s*\z"), 1)
-    return F.when(payload.contains('"seq"'), F.get(digits, 0).try_cast(LONG))
+    last_member = F.substring_index(payload, ",", -1)
+    digits = F.regexp_extract_all(last_member, F.lit(rf"\A{_SEQ_MEMBER}\}}\s*\z"), 1)
+    return F.when(payload.contains(","), F.get(digits, 0).try_cast(LONG))
 
 
 def decode_record(payload: Column) -> Column:
@@ -75,7 +76,7 @@ def decode_record(payload: Column) -> Column:
     marked_names = [_MARK + name for name in _DECLARED.names]
     tokens = struct_of(**dict.fromkeys([*marked_names, _LAST_MEMBER], STRING))
     checked = bind(_parse_marked(payload, tokens), _typed_record)
-    needs_no_check = payload.rlike(rf"\A\{{{_PLAIN_MEMBERS}(?:{_SEQ_MEMBER})?\}}\r?\z")
+    needs_no_check = payload.rlike(rf"\A\{{{_PLAIN_MEMBERS}(?:,{_SEQ_MEMBER})?\}}\r?\z")
     return F.when(needs_no_check, decode_own_record(payload)).otherwise(checked)
 
 

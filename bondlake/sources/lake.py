@@ -202,7 +202,7 @@ def read_report(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def _records_of(lines: DataFrame) -> DataFrame:
     line = F.col("value")
-    parsed = lines.where(line.rlike(r"\S")).select(
+    parsed = lines.where(line.startswith("{") | line.rlike(r"\S")).select(
         record_seq(line).alias("seq"),
         F.col("_metadata.file_path").alias("file"),
         to_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
