@@ -74,7 +74,7 @@ class _Matcher:
     def buckets(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each text that has words, a hash of each band of its samples."""
         for chunk in arrays.text_chunks(batches):
-            sets = self.weights.weigh(chunk["text"])
+            sets = self.weights.weigh(chunk)
             keys = chunk["key"].filter(np.diff(sets.offsets) > 0)
             filled = sets._replace(offsets=np.unique(sets.offsets))
             samples = sample_sets(filled, self.bands * self.band_size).ravel()
@@ -86,7 +86,7 @@ class _Matcher:
     def links(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """In each tile, compare the probes with the other rows."""
         for batch in arrays.whole_groups(arrays.text_chunks(batches), "tile"):
-            sets = self.weights.weigh(batch["text"])
+            sets = self.weights.weigh(batch)
             keys, labels = batch["key"].to_numpy(), batch["label"].to_numpy()
             probes = batch["is_probe"].to_numpy(zero_copy_only=False)
             tiles, found = arrays.run_offsets(batch["tile"].to_numpy()), []
@@ -120,9 +120,11 @@ class _Matcher:
 
 def _classes(texts: DataFrame, matcher: _Matcher, tile_bytes: int, work: Workspace) -> DataFrame:
     """`key` and `label` of each distinct text that is not the least of its class."""
-    sketches = texts.mapInArrow(matcher.buckets, "key long, buckets array<long>")
+    rare = work.store(matcher.weights.rare_frequencies(texts), "rare-frequencies")
+    counted = texts.join(rare, "key", "left")
+    sketches = counted.mapInArrow(matcher.buckets, "key long, buckets array<long>")
     members = _shared_buckets(work.store(sketches, "sketches"), work)
-    candidates = work.store(_texts_of(members, texts), "candidate-texts")
+    candidates = work.store(_texts_of(members, texts).join(rare, "key", "left"), "candidate-texts")
 
     def verified(probes: DataFrame, targets: DataFrame) -> DataFrame:
         rows = probes.withColumn("is_probe", F.lit(True))
@@ -175,7 +177,8 @@ def _tiles(rows: DataFrame, tile_bytes: int) -> DataFrame:
     )
     tile = F.when(is_probe, F.xxhash64("group", "own", "other"))
     tile = tile.otherwise(F.xxhash64("group", "other", "own"))
-    tiled = spread.select(tile.alias("tile"), "key", "label", "is_probe", "text")
+    content = ["text", "rare_hashes", "rare_dfs"]
+    tiled = spread.select(tile.alias("tile"), "key", "label", "is_probe", *content)
     return tiled.repartition("tile").sortWithinPartitions("tile", "key")
 
 

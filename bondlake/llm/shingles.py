@@ -1,9 +1,8 @@
 """Word shingles and their TF-IDF weights.
 
-A shingle weighs `(1 + ln tf) * (1 + ln(N / df))`, where `df` of the `N` texts have it. A `df` below
-a floor counts as the floor. That keeps a small group of near copies from discounting the very text
-it shares, and it bounds the table of frequencies: the floor is the share `1 / max_common` of all
-(text, shingle) pairs, so fewer than `max_common` shingles can exceed it, at any size of corpus.
+A shingle weighs `(1 + ln tf) * (1 + ln(N / df))`, where exactly `df` of the `N` texts have it. The
+frequencies of the most common shingles are broadcast. All others are counted in a shuffle, which
+no common shingle can then skew, and are joined to the texts that have them.
 """
 
 import math
@@ -20,11 +19,14 @@ from pyspark.sql import functions as F
 
 from bondlake.llm import arrays
 from bondlake.llm.words import Words, combine_hashes
+from bondlake.llm.workspace import store
 
 _SLICES, _SLICE_COUNTERS = 2**8, 2**14
 _COUNTERS = _SLICES * _SLICE_COUNTERS
 # The counters of so many tasks are added up first, so that no task hears from all.
 _FAN_IN = 256
+# Rare shingles are shuffled in bins. There are enough to spread them evenly and to keep each small.
+_LEAST_BINS, _BIN_SHINGLES = 2**11, 2**19
 
 
 class ShingleSets(NamedTuple):
@@ -54,41 +56,119 @@ def count_shingles(texts: pa.Array, length: int) -> ShingleSets:
 
 @dataclass(frozen=True)
 class TfIdf:
-    """Weights scaled so that a rare shingle which a text has once weighs exactly 1."""
+    """Weights scaled so that a shingle which occurs once in all texts weighs exactly 1."""
 
     length: int
+    size: int
+    bins: int
     common: Broadcast
 
     @classmethod
     def fit(cls, texts: DataFrame, length: int, max_common: int = 500_000) -> "TfIdf":
-        """Count exactly, over all of the column `text`, the shingles that exceed the floor.
+        """Count the common shingles of the column `text`. No weight depends on `max_common`.
 
+        A shingle is common if it has over the share `1 / max_common` of all (text, shingle) pairs.
         As in Park, Chen and Yu (1995), a first pass adds shingles into a fixed number of counters.
-        The second has to count only the shingles whose counter exceeds the floor.
+        The second has to count only the shingles whose counter exceeds that share.
         """
         context = texts.sparkSession.sparkContext
         counters = _hashed_counts(texts, length)
-        floor = max(counters.sum() / max_common, 1.0)
-        counted = _exact_counts(texts, length, context.broadcast(counters > floor))
-        common = counted.where(F.col("df") > float(floor)).toArrow().sort_by("hash")
+        share = max(counters.sum() / max_common, 1.0)
+        counted = _exact_counts(texts, length, context.broadcast(counters > share))
+        common = counted.where(F.col("df") > float(share)).toArrow()
 
-        hashes, size = common["hash"].to_numpy(), max(texts.count(), floor)
-        idf = (1 + np.log(size / common["df"].to_numpy())) / (1 + math.log(size / floor))
-        screen = np.zeros(_COUNTERS, bool)
-        screen[_counter_of(hashes)] = True
-        return cls(length, context.broadcast((screen, hashes, idf)))
+        table = _Frequencies.of(common["hash"].to_numpy(), common["df"].to_numpy())
+        bins = _LEAST_BINS * (1 + int(counters.sum()) // (_LEAST_BINS * _BIN_SHINGLES))
+        return cls(length, max(texts.count(), 1), bins, context.broadcast(table))
+
+    def rare_frequencies(self, texts: DataFrame) -> DataFrame:
+        """By `key`, the `rare_hashes` and `rare_dfs` of all shared shingles that are not common.
 
-    def weigh(self, texts: pa.Array) -> ShingleSets:
-        screen, common, idf = self.common.value
-        hashes, counts, offsets = count_shingles(texts, self.length)
+        A text without such a shingle has no row.
+        """
+        binned = texts.mapInArrow(self._binned, "bin long, pairs binary")
+        binned = binned.repartition("bin").sortWithinPartitions("bin")
+        shared = binned.mapInArrow(_shared_shingles, "key long, hash long, df long")
+        by_text = shared.repartition("key").groupBy("key")
+        lists = by_text.agg(F.collect_list(F.struct("hash", "df")).alias("rare"))
+        return lists.selectExpr("key", "rare.hash AS rare_hashes", "rare.df AS rare_dfs")
+
+    def weigh(self, texts: pa.RecordBatch) -> ShingleSets:
+        """The weights of rows that have `text`, left-joined with their `rare_frequencies`."""
+        hashes, counts, offsets = count_shingles(texts["text"], self.length)
         weights = np.ones(len(hashes))
         weights[counts > 1] += np.log(counts[counts > 1])
-        screened = np.flatnonzero(screen[_counter_of(hashes)])
-        sought = hashes[screened].view(np.int64)
-        places = np.minimum(np.searchsorted(common, sought), len(common) - 1)
-        weights[screened] *= np.where(common[places] == sought, idf[places], 1.0)
+        rare = (texts[name].flatten().to_numpy() for name in ("rare_hashes", "rare_dfs"))
+        for table in (self.common.value, _Frequencies.of(*rare)):
+            places, dfs = table.find(hashes)
+            weights[places] *= 1 - np.log(dfs) / (1 + math.log(self.size))
         return ShingleSets(hashes, weights, offsets)
 
+    def _binned(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The shingles that are not common and the keys of their texts, a row per chunk and bin."""
+        for chunk in arrays.text_chunks(batches):
+            rows = chunk.sort_by("key")
+            hashes, _, offsets = count_shingles(rows["text"], self.length)
+            keys = np.repeat(rows["key"].to_numpy(), np.diff(offsets))
+            common, _ = self.common.value.find(hashes)
+            hashes, keys = np.delete(hashes, common).view(np.int64), np.delete(keys, common)
+            bins = (hashes % self.bins).astype(np.min_scalar_type(self.bins))
+            order = np.argsort(bins, kind="stable")
+            cuts = arrays.run_offsets(bins[order])
+            yield pa.record_batch(
+                {
+                    "bin": bins[order[cuts[:-1]]].astype(np.int64),
+                    "pairs": _packed(hashes[order], keys[order], cuts),
+                }
+            )
+
+
+class _Frequencies(NamedTuple):
+    """Sorted `hashes` with their `dfs`, and a `screen` that spares most other hashes the search."""
+
+    screen: np.ndarray
+    hashes: np.ndarray
+    dfs: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, dfs: np.ndarray) -> "_Frequencies":
+        screen, order = np.zeros(_COUNTERS, bool), np.argsort(hashes)
+        screen[_counter_of(hashes)] = True
+        return cls(screen, hashes[order], dfs[order])
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places in `hashes` of those that are listed, and their frequencies."""
+        screened = np.flatnonzero(self.screen[_counter_of(hashes)])
+        sought = hashes[screened].view(np.int64)
+        places = np.minimum(np.searchsorted(self.hashes, sought), len(self.hashes) - 1)
+        listed = self.hashes[places] == sought
+        return screened[listed], self.dfs[places[listed]]
+
+
+def _packed(hashes: np.ndarray, keys: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """Each list of pairs with its keys as steps and like bytes together, so that it compresses."""
+    steps = np.diff(keys, prepend=0)
+    steps[cuts[:-1]] = keys[cuts[:-1]]
+    pairs = np.column_stack([hashes, steps]).view(np.uint8)
+    return pa.array([pairs[a:b].T.tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    lists = [np.frombuffer(own, np.uint8).reshape(16, -1) for own in packed.to_pylist()]
+    hashes, steps = np.hstack(lists).T.copy().view(np.int64).T.copy()
+    sizes, sums = [own.shape[1] for own in lists], np.cumsum(steps)
+    return hashes, sums - np.repeat((sums - steps)[arrays.offsets_of(sizes)[:-1]], sizes)
+
+
+def _shared_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.whole_groups(batches, "bin"):
+        hashes, keys = _unpacked(batch["pairs"])
+        order = np.argsort(hashes)
+        counts = np.diff(arrays.run_offsets(hashes[order]))
+        dfs = np.repeat(counts, counts)
+        shared = order[dfs > 1]
+        yield pa.record_batch({"key": keys[shared], "hash": hashes[shared], "df": dfs[dfs > 1]})
+
 
 def _counter_of(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & (_COUNTERS - 1)
@@ -108,7 +188,7 @@ def _hashed_counts(texts: DataFrame, length: int) -> np.ndarray:
     sums = texts.mapInArrow(count, schema).withColumn("team", F.spark_partition_id() / _FAN_IN)
     for keys in (["slice", F.floor("team")], ["slice"]):
         sums = sums.repartition(*keys).mapInArrow(add, schema)
-    return _summed(sums.toArrow().to_batches())
+    return _summed(store(sums, "shingle-counters").toArrow().to_batches())
 
 
 def _counter_slices(counters: np.ndarray) -> pa.RecordBatch:

@@ -16,19 +16,18 @@ from bondlake.llm.weighted_sampling import sample_sets
 from tests.llm import support
 
 
-def tf_idf(texts: list[str], length: int, max_common: int = 500_000) -> list[Counter]:
+def tf_idf(texts: list[str], length: int) -> list[Counter]:
     counts = []
     for words in (text.encode().lower().split() for text in texts):
         starts = range(max(len(words) - length + 1, bool(words)))
         counts.append(Counter(tuple(words[i : i + length]) for i in starts))
     df = Counter(shingle for own in counts for shingle in own)
-    floor = max(df.total() / max_common, 1)
 
     def idf(frequency: float) -> float:
-        return 1 + math.log(len(texts) / max(frequency, floor))
+        return 1 + math.log(len(texts) / frequency)
 
     return [
-        Counter({run: (1 + math.log(tf)) * idf(df[run]) / idf(floor) for run, tf in own.items()})
+        Counter({run: (1 + math.log(tf)) * idf(df[run]) / idf(1) for run, tf in own.items()})
         for own in counts
     ]
 
@@ -70,16 +69,28 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(first, s
     assert (samples[0] == samples[1]).mean() == pytest.approx(similarity, abs=0.012)
 
 
-@pytest.mark.parametrize("max_common", [500_000, 150])
+@pytest.mark.parametrize("max_common", [500_000, 150, 1])
 def test_weights_come_from_exact_frequencies(spark, max_common):
     rng = random.Random(1)
     texts = [" ".join(rng.choices("aAabbcdefghij", k=rng.randrange(40))) for _ in range(60)]
-    model = TfIdf.fit(support.documents(spark, texts), 2, max_common)
-    _, weights, offsets = model.weigh(pa.array(texts))
-    for own, expected in zip(np.split(weights, offsets[1:-1]), tf_idf(texts, 2, max_common)):
+    docs = support.documents(spark, texts).withColumnRenamed("doc_id", "key")
+    model = TfIdf.fit(docs, 2, max_common)
+    counted = docs.join(model.rare_frequencies(docs), "key", "left").toArrow().sort_by("key")
+    _, weights, offsets = model.weigh(pa.concat_batches(counted.to_batches()))
+    for own, expected in zip(np.split(weights, offsets[1:-1]), tf_idf(texts, 2)):
         assert sorted(own) == pytest.approx(sorted(expected.values()))
 
 
+def test_planted_groups_keep_their_classes_when_much_unrelated_text_is_added(spark):
+    templated = [f"{support.prose(1, 400)} {support.prose(seed, 40)}" for seed in range(2, 6)]
+    copies = [support.prose(6, 400), edited(support.prose(6, 400), random.Random(4), 1)]
+    unrelated = [support.prose(seed, 210_000) for seed in range(10, 20)]
+    for texts in (templated + copies, templated + copies + unrelated):
+        result = group_near_duplicates(support.documents(spark, texts)).drop("text")
+        classes = [row["class_id"] for row in support.in_order(result)]
+        assert classes == [0, 1, 2, 3, 4, 4, *range(6, len(texts))]
+
+
 def test_chains_and_borderline_groups_lose_no_link_when_cut_into_tiles(spark):
     rng = random.Random(2)
     texts = [edited(support.prose(1, 300), rng, rng.randrange(2, 7)) for _ in range(70)]
