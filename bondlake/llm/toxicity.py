@@ -65,13 +65,12 @@ def train_toxicity_model(
     pairing: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = 30_000,
-    max_features: int = 1000,
 ) -> ToxicityModel:
     """Learn from `docs` and from `labels`, which have `doc_id` and `toxic`, 0 or 1.
 
     `pairing` weighs the counterfactual penalty, and 0 turns it off. The model is fitted on at most
-    `max_examples` labelled documents, chosen by a hash of their id, and on the `max_features`
-    features that most clearly go with toxicity in them. Only those features' values are collected.
+    `max_examples` labelled documents, chosen by a hash of their id, and on every feature that
+    clearly goes with toxicity in them. Only those features' values are collected.
 
     A null id or label teaches nothing. An id is toxic if any of its labels says so, and of its
     texts the greatest counts. Without any labels every text scores 0.5.
@@ -82,7 +81,7 @@ def train_toxicity_model(
     joined = docs.select("doc_id", _valid_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = store(joined.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), "examples")
 
-    features = _telling_features(examples, max_features)
+    features = _telling_features(examples)
     vectoriser = _Vectoriser(pa.array(features, pa.string()), IdentitySwaps(identity_terms))
     vectors = examples.mapInArrow(vectoriser.vectorise, _VECTOR_SCHEMA)
     rows = vectors.groupBy(*vectors.columns).count().toArrow()
@@ -187,7 +186,7 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch([kind.dictionary, *counts], ["feature", "toxic", "clean"])
 
 
-def _telling_features(examples: DataFrame, most: int) -> list[str]:
+def _telling_features(examples: DataFrame) -> list[str]:
     """The features that toxic texts have more often than clean ones, by the G-test."""
     toxic_texts, clean_texts = examples.selectExpr("count_if(toxic)", "count_if(!toxic)").first()
     counts = examples.mapInArrow(_count_features, "feature string, toxic long, clean long")
@@ -202,4 +201,4 @@ def _telling_features(examples: DataFrame, most: int) -> list[str]:
         F.when(toxic * clean_texts > clean * toxic_texts, evidence).alias("evidence")
     )
     best = rated.where(F.col("evidence") > _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "feature")
-    return [row["feature"] for row in best.take(most)]
+    return [row["feature"] for row in best.collect()]

@@ -48,6 +48,16 @@ def test_the_penalty_clears_neutral_mentions_and_still_catches_abuse(spark):
     assert named == pytest.approx(other, abs=0.01) and named < 0.1 and abuse > 0.9
 
 
+def test_every_word_of_a_large_toxic_vocabulary_is_learnt(spark):
+    # No two words share a stem, so each brings five features.
+    insults = [f"{number:04}fool" for number in range(250)]
+    toxic, clean = insults * 8, ["good day"] * 4000
+    marks = labels(spark, *((i, int(i < len(toxic))) for i in range(len(toxic + clean))))
+    model = train_toxicity_model(support.documents(spark, toxic + clean), marks)
+    harmless, *abuse = scores(spark, model, "good day", *insults)
+    assert sum(score > 0.5 for score in abuse) == len(insults) and harmless < 0.1
+
+
 def test_odd_rows(spark):
     texts = ["you idiot"] * 30 + ["good day"] * 60 + [None, "", "good day", "good day", "nameless"]
     docs = support.documents(spark, texts, [*range(92), 92, 92, None])
