@@ -30,16 +30,17 @@ class IdentitySwaps:
         }
 
     def pairs(self, text: str) -> Iterator[tuple[str, str]]:
-        """For each term in a text, its first sentence beside that sentence with each stand-in.
+        """For each term in a text, every sentence that names it beside that with each stand-in.
 
-        Both come in lower case. A text yields at most one pair per two terms, however long it is.
+        Both come in lower case. A sentence that is repeated yields its pairs each time.
         """
-        text = text.lower()
+        text, sentences = text.lower(), None
         for term, stand_ins in self._stand_ins.items():
             if term not in text or not (mention := re.compile(_whole_word(term))).search(text):
                 continue
-            sentence = next(filter(mention.search, _SENTENCE_BREAK.split(text)))
-            yield from ((sentence, mention.sub(other, sentence)) for other in stand_ins)
+            sentences = sentences or _SENTENCE_BREAK.split(text)
+            for sentence in filter(mention.search, sentences):
+                yield from ((sentence, mention.sub(other, sentence)) for other in stand_ins)
 
 
 def _whole_word(term: str) -> str:

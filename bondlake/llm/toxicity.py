@@ -10,6 +10,7 @@ negative, so harmless words are never evidence against what else is in a text.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 _DENSITY_PER, _DENSITY_SMOOTHING = 200, 50
 # The G statistic that a feature without any bearing exceeds once in a thousand times.
 _LEAST_EVIDENCE = 10.83
+_PAIRS_AT_ONCE = 10_000
 _VECTOR_SCHEMA = "toxic boolean, entries array<struct<column: long, value: double>>"
 
 
@@ -108,11 +110,15 @@ class _Vectoriser:
         """Each example's vector and, without a label, the difference that each swap makes."""
         for chunk in arrays.text_chunks(batches):
             yield _vector_rows(chunk["toxic"], _vectors(chunk["text"], self.features))
-            pairs = [pair for text in chunk["text"].to_pylist() for pair in self.swaps.pairs(text)]
-            sizes = np.array([len(said) for said, _ in pairs], int)
-            for some in arrays.slices_by_size(sizes, arrays.CHUNK_BYTES):
-                sides = (_vectors(pa.array(side), self.features) for side in zip(*pairs[some]))
-                yield _vector_rows(pa.nulls(len(pairs[some]), pa.bool_()), _difference(*sides))
+            pairs = (pair for text in chunk["text"].to_pylist() for pair in self.swaps.pairs(text))
+            while some := list(islice(pairs, _PAIRS_AT_ONCE)):
+                yield from self._differences(some)
+
+    def _differences(self, pairs: list[tuple[str, str]]) -> Iterator[pa.RecordBatch]:
+        sizes = np.array([len(said) for said, _ in pairs], int)
+        for some in arrays.slices_by_size(sizes, arrays.CHUNK_BYTES):
+            sides = (_vectors(pa.array(side), self.features) for side in zip(*pairs[some]))
+            yield _vector_rows(pa.nulls(len(pairs[some]), pa.bool_()), _difference(*sides))
 
 
 def _valid_text() -> Column:

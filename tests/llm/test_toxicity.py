@@ -31,6 +31,15 @@ def test_only_whole_terms_are_swapped_and_only_in_their_sentence():
     ]
 
 
+def test_every_sentence_that_names_a_term_is_swapped():
+    swaps = IdentitySwaps([("men", "people")])
+    assert list(swaps.pairs("Men read. It rains. Some men write!\nMen read.")) == [
+        ("men read.", "people read."),
+        ("some men write!", "some people write!"),
+        ("men read.", "people read."),
+    ]
+
+
 def test_the_penalty_clears_neutral_mentions_and_still_catches_abuse(spark):
     # Nearly all abuse names one group, and that group is hardly named otherwise.
     rng = random.Random(1)
