@@ -58,7 +58,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
 
     fresh = np.flatnonzero(~inherits)
     match_ends = np.zeros(size, np.int64)
-    match_ends[fresh] = fresh + _match_lengths(data, fresh, predecessor[fresh])
+    match_ends[fresh] = fresh + match_lengths(data, fresh, predecessor[fresh])
     return np.maximum.accumulate(match_ends)[order] - order
 
 
@@ -104,7 +104,7 @@ def _packed_prefixes(data: np.ndarray, bits: int) -> tuple[np.ndarray, int]:
     return packed, depth
 
 
-def _match_lengths(data: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def match_lengths(data: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How far pairs of suffixes agree. The fewer pairs are left, the further a step looks."""
     words = eight_bytes(data)
     limits = len(data) - np.maximum(left, right)

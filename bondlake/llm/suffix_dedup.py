@@ -7,11 +7,15 @@
    each window names one suffix by its content alone, its minimiser, and only those are merged, by
    their first 32 bytes. Equal windows name suffixes with equal heads, so no repeat can be missed.
 3. Where heads tie, the passages around them are fetched and put in one new suffix array, which
-   decides byte by byte. A tie too large for a shard is split into its single windows, which are
-   compared by 128-bit fingerprints.
+   decides byte by byte.
+4. A tie too large for a shard is sorted across the cluster, by what follows the head and then by
+   what precedes it. Each time it is cut into shards with suffix arrays of their own, and only what
+   a passage shares with an end of its shard goes on. The windows that are left after both sorts
+   are compared by 128-bit fingerprints.
 """
 
 import math
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,9 +24,9 @@ from pyspark.sql import functions as F
 from bondlake.llm import arrays, repeats
 from bondlake.llm.corpus import Corpus, utf8
 from bondlake.llm.suffix_arrays import MAX_SHARD_BYTES
-from bondlake.llm.suffix_shards import STRETCH_SCHEMA, SuffixShards, cut_passages
+from bondlake.llm.suffix_shards import PASSAGE_SCHEMA, STRETCH_SCHEMA, SuffixShards, cut_passages
 from bondlake.llm.workspace import Workspace, store
-from bondlake.operators.frames import shuffle_partitions
+from bondlake.operators.frames import shuffle_partitions, union_all
 from bondlake.operators.skew import Lookup
 
 _SUFFIXES_PER_MERGE = 250_000
@@ -54,7 +58,7 @@ def remove_repeated_bytes(
         inside_shards = stretches.where("head IS NULL").select("key", "start", "end")
         ties = stretches.where("head IS NOT NULL").withColumn("tie", F.xxhash64("head"))
         passages = work.store(_passages(corpus.texts, ties), "passages")
-        spans = inside_shards.unionByName(_resolve_ties(passages, ties, shards, tie_bytes))
+        spans = inside_shards.unionByName(_resolve_ties(passages, ties, shards, tie_bytes, work))
         spans = store(repeats.spans_by_document(spans), "repeated-bytes")
 
     def outputs(found: Column) -> dict[str, Column]:
@@ -84,22 +88,38 @@ def _merge_shards(texts: DataFrame, shards: SuffixShards) -> DataFrame:
 def _passages(texts: DataFrame, ties: DataFrame) -> DataFrame:
     stretches = F.collect_list(F.struct("tie", "start", "end")).alias("stretches")
     wanted = texts.join(ties.groupBy("key").agg(stretches), "key")
-    return wanted.mapInArrow(cut_passages, "tie long, key long, start int, text binary")
+    return wanted.mapInArrow(cut_passages, f"tie long, {PASSAGE_SCHEMA}")
 
 
 def _resolve_ties(
-    passages: DataFrame, ties: DataFrame, shards: SuffixShards, tie_bytes: int
+    passages: DataFrame, ties: DataFrame, shards: SuffixShards, tie_bytes: int, work: Workspace
 ) -> DataFrame:
     sizes = ties.groupBy("tie").agg(F.sum(F.col("end") - F.col("start")).alias("tie_size"))
-    sized = Lookup(sizes.where(F.col("tie_size") > tie_bytes)).join(passages, ["tie"], "left")
+    large = Lookup(sizes.where(F.col("tie_size") > tie_bytes), F.count("*").alias("ties"))
+    sized = large.join(passages, ["tie"], "left")
     ordinary = sized.where("tie_size IS NULL").repartition("tie").sortWithinPartitions("tie")
-    # Equal passages come side by side, yet are split among tasks if they are very many.
-    alike = ["tie", F.xxhash64("text"), "key"]
-    crowded = sized.where("tie_size IS NOT NULL").orderBy(*alike)
-
-    windows = crowded.mapInArrow(shards.fingerprint, repeats.WINDOW_SCHEMA)
     resolved = ordinary.mapInArrow(shards.resolve_ties, "key long, start int, end int")
-    return resolved.unionByName(repeats.repeated_windows(windows))
+    if not large.measured["ties"]:
+        return resolved
+    crowded = sized.where("tie_size IS NOT NULL").select("key", "start", "text")
+    return resolved.unionByName(_resolve_large_ties(crowded, shards, work))
+
+
+def _resolve_large_ties(passages: DataFrame, shards: SuffixShards, work: Workspace) -> DataFrame:
+    spans = []
+    fits_a_shard = shards.shard_bytes + 2 * shards.length <= MAX_SHARD_BYTES
+    for backwards in (False, True) if fits_a_shard else ():
+        add_sides = partial(shards.add_sides, backwards=backwards)
+        sided = passages.mapInArrow(add_sides, f"{PASSAGE_SCHEMA}, side binary")
+        # Equal passages come side by side, yet are split among tasks if they are very many.
+        in_order = sided.orderBy("side", F.xxhash64("text"), "key")
+        narrow = partial(shards.narrow, backwards=backwards)
+        found = in_order.mapInArrow(narrow, "key long, start int, end int, text binary")
+        found = work.store(found, "narrowed")
+        spans.append(found.where("text IS NULL").drop("text"))
+        passages = found.where("text IS NOT NULL").drop("end")
+    windows = passages.mapInArrow(shards.fingerprint, repeats.WINDOW_SCHEMA)
+    return union_all([*spans, repeats.repeated_windows(windows)])
 
 
 def _remove_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:

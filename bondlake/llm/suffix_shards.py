@@ -9,7 +9,13 @@ import pyarrow.compute as pc
 
 from bondlake.llm import arrays
 from bondlake.llm.repeats import combine_windows, merge_spans
-from bondlake.llm.suffix_arrays import common_prefixes, eight_bytes, merge_runs, suffix_array
+from bondlake.llm.suffix_arrays import (
+    common_prefixes,
+    eight_bytes,
+    match_lengths,
+    merge_runs,
+    suffix_array,
+)
 from bondlake.llm.words import combine_hashes
 
 Batches = Iterable[pa.RecordBatch]
@@ -17,6 +23,8 @@ Batches = Iterable[pa.RecordBatch]
 # A stretch of a document. With a `head`, it holds the windows that share one sampled suffix, and
 # `tied` says that another stretch has the same head. Without one, it is known to be repeated.
 STRETCH_SCHEMA = "head binary, key long, start int, end int, tied boolean, first boolean"
+# The bytes of a stretch whose head is tied.
+PASSAGE_SCHEMA = "key long, start int, text binary"
 
 _HEAD_BYTES = 32
 _MERGE_BUFFER_BYTES = 8 * 2**20
@@ -74,15 +82,46 @@ class SuffixShards:
             ties = arrays.run_offsets(distinct["tie"].to_numpy())
             sizes = np.diff(arrays.flat_bytes(distinct["text"])[1][ties])
             for group in arrays.slices_by_size(sizes, self.shard_bytes):
-                passages = distinct[ties[group.start] : ties[group.stop]]
-                data, offsets = arrays.flat_bytes(passages["text"])
-                repeated, _, _ = self._classify_windows(data, offsets)
-                owners, starts, ends = self._spans(repeated, offsets)
-                origins = passages["start"].to_numpy()[owners]
-                yield _spans(passages["key"].to_numpy()[owners], origins + starts, origins + ends)
+                yield self._repeated_spans(distinct[ties[group.start] : ties[group.stop]])
+
+    def add_sides(self, batches: Batches, backwards: bool) -> Iterator[pa.RecordBatch]:
+        """Passages with their `side`: the head and all after it, or backwards all before it."""
+        for passages in arrays.text_chunks(filter(len, batches), self.shard_bytes):
+            data, offsets = arrays.flat_bytes(passages["text"])
+            heads = self._sampled_suffixes(data)[offsets[:-1]]
+            if backwards:
+                ends = heads + self.head_bytes
+                data, heads, sizes = data[::-1], len(data) - ends, ends - offsets[:-1]
+            else:
+                sizes = offsets[1:] - heads
+            sides = arrays.binary_array(data[arrays.ranges(heads, sizes)], arrays.offsets_of(sizes))
+            yield passages.append_column("side", sides)
+
+    def narrow(self, batches: Batches, backwards: bool) -> Iterator[pa.RecordBatch]:
+        """Of passages sorted by `side`: repeated spans, without `text`, and what is still open.
+
+        The passages that hold a window have sides that begin alike, so they lie in one range of
+        the order. If that range leaves a shard, it includes the shard's first or last passage.
+        So a side is cut off where it parts from both of those, and no repeat is lost.
+        """
+        for shard in arrays.text_chunks(filter(len, batches), self.shard_bytes):
+            copied, distinct = _split_copies(shard)
+            for spans in (copied, self._repeated_spans(distinct)):
+                yield spans.append_column("text", pa.nulls(len(spans), pa.binary()))
+
+            data, offsets = arrays.flat_bytes(shard["text"])
+            cuts = _unshared_bytes(shard["side"])
+            sizes = np.diff(offsets) - cuts
+            rows = np.flatnonzero(sizes >= self.length)
+            shifts, sizes = cuts[rows] if backwards else 0, sizes[rows]
+            starts = shard["start"].to_numpy()[rows] + shifts
+            kept = data[arrays.ranges(offsets[rows] + shifts, sizes)]
+            texts = arrays.binary_array(kept, arrays.offsets_of(sizes))
+            rest = _spans(shard["key"].to_numpy()[rows], starts, starts + sizes)
+            yield _split_copies(rest.append_column("text", texts))[1]
 
     def fingerprint(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """The single windows of passages whose tie is too large for one shard."""
+        """The single windows of the passages that `narrow` has left open."""
         steps = sorted({*range(0, self.length - 8, 8), max(self.length - 8, 0)})
         for batch in batches:
             copied, distinct = _split_copies(batch)
@@ -98,6 +137,13 @@ class SuffixShards:
                 keys = passages["key"].to_numpy()
                 yield combine_windows(keys, owners, starts, self.length, halves)
 
+    def _repeated_spans(self, passages: pa.RecordBatch) -> pa.RecordBatch:
+        data, offsets = arrays.flat_bytes(passages["text"])
+        repeated, _, _ = self._classify_windows(data, offsets)
+        owners, starts, ends = self._spans(repeated, offsets)
+        origins = passages["start"].to_numpy()[owners]
+        return _spans(passages["key"].to_numpy()[owners], origins + starts, origins + ends)
+
     def _index_shard(
         self, data: np.ndarray, offsets: np.ndarray, keys: np.ndarray
     ) -> Iterator[pa.RecordBatch]:
@@ -190,6 +236,17 @@ def _split_copies(passages: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBa
     return _spans(copied["key"].to_numpy(), starts, ends), passages.take(firsts)
 
 
+def _unshared_bytes(texts: pa.Array) -> np.ndarray:
+    """How many bytes of each text follow what it has in common with the first or the last."""
+    data, offsets = arrays.flat_bytes(texts)
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    shared = [
+        np.minimum(match_lengths(data, starts, np.full_like(starts, starts[end])), sizes[end])
+        for end in (0, -1)
+    ]
+    return np.maximum(sizes - np.maximum(*shared), 0)
+
+
 def _leading_bytes(data: np.ndarray, limit: int) -> np.ndarray:
     """Up to eight, and at most `limit`, bytes from each position on."""
     return eight_bytes(data) & np.uint64(2 ** (8 * min(limit, 8)) - 1)

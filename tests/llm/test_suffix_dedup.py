@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from bondlake.llm import repeats
 from bondlake.llm.queries import repeated_byte_removal
 from bondlake.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
 from bondlake.llm.suffix_dedup import remove_repeated_bytes
@@ -80,6 +81,21 @@ def test_repeats_across_shards_are_found_on_every_route(spark, length, shard_byt
     assert_as_brute_force(support.in_order(result), length)
 
 
+@pytest.mark.parametrize("common_bytes", [150, 400])
+def test_a_common_passage_does_not_cost_a_row_per_window(spark, monkeypatch, common_bytes):
+    def count_and_compare(windows):
+        counts.append(windows.count())
+        return compare(windows)
+
+    counts, compare = [], repeats.repeated_windows
+    monkeypatch.setattr(repeats, "repeated_windows", count_and_compare)
+    common = support.prose(0, 99)[:common_bytes]
+    texts = [support.prose(n, 25) + common + support.prose(n + 5000, 25) for n in range(1, 3001)]
+    result = remove_repeated_bytes(support.documents(spark, texts), tie_bytes=50_000)
+    assert_as_brute_force(support.in_order(result), 200)
+    assert 0 < sum(counts) < len(texts)
+
+
 def test_odd_rows(spark):
     exact, short, twice = (support.prose(seed, 99)[:n] for seed, n in enumerate([200, 199, 300]))
     straddling = support.prose(3, 99)[:200]
