@@ -19,6 +19,10 @@ SESSION_DEFAULTS = {
 # A backlog is cut into batches. Spark would by default skip a file a week older than the newest.
 FILE_STREAM_OPTIONS = {"maxFilesPerTrigger": "10000", "maxFileAge": "36500d"}
 
+# JSON Lines repeat every field name, so even the fastest level shrinks them several times over.
+# A gzip file is read by one task: write it with a limit on its records.
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # A stream copies the session's settings as it starts, so threads take turns at starting one.
 STARTING_A_STREAM = RLock()
 

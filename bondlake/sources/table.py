@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bondlake.operators.frames import join_keys, local_frame
+from bondlake.settings import FAST_GZIP
 from bondlake.sources.storage import CommitLog, Folder
 
 # The values of the partition columns, as text.
@@ -25,10 +26,11 @@ MERGE_FOLDERS = 32
 _MERGED = "-merged"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LOSSLESS_JSON = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_WRITE_OPTIONS = {"json": {**_LOSSLESS_JSON, **FAST_GZIP}}
 
 
 class LakeTable:
-    """Rows in Parquet or JSON folders under `path`, for one writer at a time.
+    """Rows in folders of Parquet or gzipped JSON Lines under `path`, for one writer at a time.
 
     Partition values are listed in the commit file, so partition by something that the calendar
     or the configuration bounds, such as family and month. A commit can carry `marks`, small
@@ -188,7 +190,7 @@ class LakeTable:
             format=self.file_format,
             partitionBy=list(self.partition_by),
             maxRecordsPerFile=max_records_per_file,
-            **_LOSSLESS_JSON,
+            **_WRITE_OPTIONS.get(self.file_format, {}),
         )
         return self._folders_of(name)
 

@@ -1,3 +1,5 @@
+import gzip
+import json
 import logging
 import math
 from datetime import date, datetime
@@ -362,6 +364,17 @@ def test_compaction_keeps_every_record_in_few_bounded_files(archive, dirty_recor
     assert archive.table.version() == 2
 
 
+def test_archived_files_are_compressed_json_lines(spark, tmp_path):
+    stored = BronzeArchive(spark, str(tmp_path))
+    records = bronze(spark, *(record(dt_update=n, compramanha=None) for n in range(500)))
+    stored.append(records.coalesce(1), max_records_per_file=100)
+    stored.compact()
+    files = [path.read_bytes() for path in data_files(tmp_path)]
+    lines = b"".join(map(gzip.decompress, files))
+    assert [json.loads(line)["CompraManha"] for line in lines.splitlines()] == [None] * 1000
+    assert len(files) == 6 and sum(map(len, files)) < len(lines) / 4
+
+
 def test_compaction_also_splits_an_oversized_file(spark, tmp_path):
     stored = BronzeArchive(spark, str(tmp_path))
     stored.append(bronze(spark, *[record()] * 25).coalesce(1))
