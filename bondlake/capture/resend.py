@@ -10,6 +10,7 @@ from bondlake.capture.transport import land_pending
 from bondlake.functions.json_text import encode_record
 from bondlake.functions.times import epoch_millis, timestamp, utc_now
 from bondlake.operators.frames import run_each
+from bondlake.operators.skew import reduce_by_key
 from bondlake.operators.verification import expect_count
 from bondlake.plans.publishing import IncrementalLake
 from bondlake.plans.silver import has_prices
@@ -65,16 +66,21 @@ def missed_quotes(sources: DataFrame, silver: DataFrame, repair_time: datetime)
     sightings = sightings.unionByName(
         silver.select(*columns, stamp.alias("in_silver")), allowMissingColumns=True
     )
-    per_value = sightings.groupBy(*FAMILY_KEY, "numbers").agg(
-        F.max("in_source").alias("in_source"), F.max("in_silver").alias("in_silver")
-    )
-    contender = F.struct("in_source", F.isnotnull("in_silver").alias("agrees"), "numbers")
-    per_key = per_value.groupBy(*FAMILY_KEY).agg(
-        F.max(contender).alias("best"), F.max("in_silver").alias("held")
-    )
+    per_key = reduce_by_key(sightings, FAMILY_KEY, _best_sightings)
     winning_stamp = F.greatest(epoch_millis(timestamp(repair_time)), F.col("held.dt_update") + 1)
     return (
         per_key.where("best.in_source IS NOT NULL AND NOT best.agrees")
         .select("*", "best.numbers.*", winning_stamp.alias("dt_update"))
         .selectExpr("family", "IF(held IS NULL, 'missing', 'different') AS reason", *FIELDS)
     )
+
+
+def _best_sightings(sightings: DataFrame) -> DataFrame:
+    """Per key, the `best` of the newest source rows, and the stamp that is `held` in Silver."""
+    per_value = sightings.groupBy(*FAMILY_KEY, "numbers").agg(
+        F.max("in_source").alias("in_source"), F.max("in_silver").alias("in_silver")
+    )
+    contender = F.struct("in_source", F.isnotnull("in_silver").alias("agrees"), "numbers")
+    return per_value.groupBy(*FAMILY_KEY).agg(
+        F.max(contender).alias("best"), F.max("in_silver").alias("held")
+    )

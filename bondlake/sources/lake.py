@@ -27,7 +27,7 @@ from bondlake.schema import (
     struct_of,
     types_of,
 )
-from bondlake.settings import FILE_STREAM_OPTIONS
+from bondlake.settings import FAST_GZIP, FILE_STREAM_OPTIONS
 from bondlake.sources.storage import Folder
 from bondlake.sources.table import LakeTable
 
@@ -127,11 +127,14 @@ def per_family(
     return local_frame(spark, [], struct_of(family=STRING, **types_of(schema)))
 
 
-def write_records(records: DataFrame, folder: str, max_records_per_file: int = 0) -> None:
+def write_records(
+    records: DataFrame, folder: str, max_records_per_file: int = 0, compressed: bool = False
+) -> None:
     """Write records to a new folder as JSON Lines: the nine fields, and `seq` if they have it."""
     tie_breaker = ["seq"] if "seq" in records.columns else []
     lines = records.select(encode_record(*tie_breaker))
-    lines.write.option("maxRecordsPerFile", max_records_per_file).text(folder)
+    options = FAST_GZIP if compressed else {}
+    lines.write.options(maxRecordsPerFile=max_records_per_file, **options).text(folder)
 
 
 def read_bronze(spark: SparkSession, folder: str) -> DataFrame:

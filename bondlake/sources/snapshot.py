@@ -60,6 +60,7 @@ EXTRACT_SCHEMAS = {
 }
 
 _LINES_PER_PIECE = 20_000
+_RECORDS_PER_FILE = 100_000
 
 
 class Snapshot:
@@ -183,10 +184,11 @@ class Snapshot:
 
 
 def land_records(records: DataFrame, lake: Lake, name: str) -> None:
-    """Write records as JSON Lines to a new subfolder of their family's Bronze folder."""
+    """Write records as gzipped JSON Lines to a new subfolder of their family's Bronze folder."""
 
     def land(family: str) -> None:
-        write_records(records.where(F.col("family") == family), f"{lake.bronze(family)}/{name}")
+        own = records.where(F.col("family") == family)
+        write_records(own, f"{lake.bronze(family)}/{name}", _RECORDS_PER_FILE, compressed=True)
 
     run_each(records.sparkSession, lake.families, land)
 
