@@ -33,5 +33,9 @@ def land_pending(topics: Topics, lake: Lake, state_folder: str) -> None:
     """Land the messages that were published since the saved position."""
     # Read straight from its topic, a message comes once, so no identifiers need remembering.
     land_topics(
-        topics.read_stream(), lake.topic_roots(), f"{state_folder}/landing", redeliveries=False
+        topics.read_stream(),
+        lake.topic_roots(),
+        f"{state_folder}/landing",
+        redeliveries=False,
+        columnar=topics.columnar,
     ).awaitTermination()

@@ -124,12 +124,14 @@ def _capture(spark: SparkSession, args: Namespace) -> None:
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Append the topics' messages to Bronze."""
+    topics = _topics(spark, args)
     land_topics(
-        _topics(spark, args).read_stream(),
+        topics.read_stream(),
         _lake(args).topic_roots(),
         f"{args.state}/landing",
         max_records_per_file=args.records_per_file,
         redeliveries=not args.unique_offsets,
+        columnar=topics.columnar,
         interval=_interval(args),
     ).awaitTermination()
 

@@ -26,6 +26,8 @@ class Topics(ABC):
     """A set of topics to publish to and to consume."""
 
     exactly_once: bool
+    # Whether a read skips the columns and topics that it does not need.
+    columnar = False
 
     @abstractmethod
     def publish(self, topic: str, messages: DataFrame, publication: str) -> None:
@@ -65,6 +67,7 @@ class FolderTopics(Topics):
     """
 
     exactly_once = True
+    columnar = True
 
     def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
         self._spark = spark

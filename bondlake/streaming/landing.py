@@ -1,6 +1,7 @@
 """Streams that append: raw messages into Bronze, and typed changes without their copies."""
 
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +25,15 @@ def land_topics(
     *,
     max_records_per_file: int = 1_000_000,
     redeliveries: bool = True,
+    columnar: bool = False,
     interval: str | None = None,
     after_batch: Callable[[], object] | None = None,
 ) -> StreamingQuery:
     """Append each message, unparsed, as one line to its topic's Bronze folder, exactly once.
 
     `roots` is the lake's root, or a root for each topic that is to land. Empty payloads are
-    skipped. A source without `redeliveries` needs no state. A batch counts as done only when
+    skipped. A source without `redeliveries` needs no state. If it is also `columnar`, each topic
+    is read from it directly, and no batch is cached. A batch counts as done only when
     `after_batch` has returned.
 
     Each micro-batch becomes a subfolder that appears whole or not at all. Unlike Spark's file
@@ -49,7 +52,7 @@ def land_topics(
             writer = lines.write.option("maxRecordsPerFile", max_records_per_file)
             Folder(rows.sparkSession, bronze_folder(root, topic)).publish(str(batch), writer.text)
 
-        with cached(rows):
+        with nullcontext() if columnar and not redeliveries else cached(rows):
             topics = [row.topic for row in rows.select("topic").distinct().collect()]
             run_each(rows.sparkSession, topics, land)
         if after_batch:

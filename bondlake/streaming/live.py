@@ -26,6 +26,7 @@ def run_lake(
         layers.lake.topic_roots(),
         f"{state_folder}/landing",
         redeliveries=redeliveries,
+        columnar=topics.columnar,
         interval=interval,
         after_batch=layers.update,
     )

@@ -12,11 +12,13 @@ from pyspark.sql.streaming import DataStreamReader
 from bondlake.capture.continuous import TableWatcher, watch_tables
 from bondlake.capture.cursors import CursorLog
 from bondlake.capture.polling import poll, published_records
+from bondlake.capture.transport import land_pending
 from bondlake.quality.delivery import offset_gaps
-from bondlake.sources.lake import read_landed_lines
+from bondlake.sources.lake import Lake, read_landed_lines
 from bondlake.sources.source_tables import DatabaseStore, open_store
 from bondlake.sources.storage import Folder
 from bondlake.sources.topics import FolderTopics, KafkaTopics, from_kafka, open_topics
+from bondlake.streaming import landing
 from bondlake.streaming.landing import land_topics
 from tests.support import (
     IPCA_TOPIC,
@@ -288,3 +290,13 @@ def test_the_options_for_a_broker(spark, monkeypatch):
         {**reading, "subscribe": "t", "maxOffsetsPerTrigger": "500"},
         {**broker, "topic": "t"},
     ]
+
+
+def test_folder_topics_land_without_a_cached_copy_of_the_backlog(spark, tmp_path, monkeypatch):
+    topics, lake = FolderTopics(spark, f"{tmp_path}/topics"), Lake.under(str(tmp_path))
+    for topic in lake.topic_roots():
+        topics.publish(topic, spark.range(3).selectExpr("string(id) AS payload"), "first")
+    monkeypatch.setattr(landing, "cached", crash)
+    land_pending(topics, lake, f"{tmp_path}/state")
+    expected = [(topic, line) for topic in lake.topic_roots() for line in "012"]
+    assert tuples(read_landed_lines(spark, str(tmp_path))) == expected
