@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondlake.functions.times import millis_to_date, month_start
-from bondlake.operators.frames import cached, join_keys
+from bondlake.operators.frames import cached, join_keys, row_hash
 from bondlake.operators.ranking import newest
 from bondlake.operators.skew import Lookup
 from bondlake.operators.verification import expect_count, row_counts
@@ -85,10 +85,8 @@ class SilverStore:
         )
         incoming = incoming.select(*table.schema.names)
         if table.folders():
-            stored = table.read(table.partitions_of(incoming))
-            with cached(self._winners(stored.unionByName(incoming))) as merged:
-                changed = table.partitions_of(merged.where(F.col("updated_in") == version))
-                table.replace(merged.where(table.is_in(changed)), changed, {feed: batch})
+            with cached(incoming):
+                self._upsert(incoming, version, {feed: batch})
         else:
             table.replace(self._winners(incoming), marks={feed: batch})
         rewritten = table.changed_since(version - 1)
@@ -119,6 +117,24 @@ class SilverStore:
             log.info("Deleted %d rows from %d Silver folders", deleted_rows, len(affected))
         return decode_times(deleted)
 
+    def _upsert(self, incoming: DataFrame, version: int, marks: dict[str, int]) -> None:
+        """Where the batch's keys can be broadcast, only the stored rows of those are compared.
+
+        A hash stands for a key. If two share it, one more row is compared, and wins unopposed.
+        """
+        table, key_hash = self.table, row_hash(self._key)
+        hashes = Lookup(incoming.select(key_hash.alias("hash")).distinct())
+        in_batch = F.broadcast(hashes.table), key_hash == F.col("hash")
+        rivals = table.read(table.partitions_of(incoming))
+        if hashes.is_small:
+            rivals = rivals.join(*in_batch, "left_semi")
+        with cached(self._winners(rivals.unionByName(incoming))) as merged:
+            changed = table.partitions_of(merged.where(F.col("updated_in") == version))
+            rows = merged.where(table.is_in(changed))
+            if hashes.is_small:
+                rows = rows.unionByName(table.read(changed).join(*in_batch, "left_anti"))
+            table.replace(rows, changed, marks)
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         """One row per key. A stored row beats its own redelivery, which is then no change."""
         contender = F.struct(*self._record, (-F.col("updated_in")).alias("seniority"))
